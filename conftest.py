@@ -1,0 +1,7 @@
+"""Test configuration."""
+
+pytest_plugins = ["tests.support.fixtures"]
+
+
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.001", help="the folder of TEST_DATA_DIR on which the jobs are compared")

@@ -1,0 +1,67 @@
+"""The Spark session and the table folders that tests run on."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+import pytest
+
+from tests.support.awkward import write_awkward_tables
+from tests.support.compare import Tables, settings
+from waybill.operators.skew import GROUP_ROWS, SMALL_BYTES
+from waybill.session import build_session
+
+# With these, a few rows take the paths meant for huge inputs: no broadcasts, salted joins and windows cut into blocks.
+AT_SCALE = {SMALL_BYTES: "0", GROUP_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+        },
+    )
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def at_scale(spark):
+    with settings(spark, AT_SCALE):
+        yield
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_root, pytestconfig):
+    return Tables(data_root / pytestconfig.getoption("sample"))
+
+
+@pytest.fixture(scope="session")
+def awkward(data_root, tmp_path_factory):
+    return write_awkward_tables(Tables(data_root / "sf0.001"), tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request):
+    """The sample tables as they are, then awkward ones treated as if they were huge."""
+    if request.param == "awkward":
+        request.getfixturevalue("at_scale")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def out(tmp_path):
+    return str(tmp_path / "out")
