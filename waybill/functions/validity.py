@@ -57,6 +57,11 @@ def is_number(text: Column) -> Column:
     return trimmed(text).rlike(_NUMBER)
 
 
+def as_number(text: Column) -> Column:
+    """The value of a text that `is_number` accepts and that is in ASCII digits, else null."""
+    return F.when(is_number(text), F.replace(trimmed(text), F.lit("_")).try_cast("double"))
+
+
 def iso_date(text: Column) -> Column:
     """The day that an ISO 8601 calendar or week date names, or null if the whole text is no such day."""
     calendar_day = F.regexp_replace(text, _CALENDAR_DAY, "$1-$3-$4").try_cast("date")
@@ -73,11 +78,6 @@ def _week_date(text: Column) -> Column:
     return F.when(in_range, F.date_add(thursday, weekday - 4))
 
 
-def unknown_directives(date_format: str) -> list[str]:
-    """The directives of a format that `formatted_date` would take as plain characters."""
-    return [token for token in re.findall("%.?", date_format) if token != "%%" and token not in _DIRECTIVES]
-
-
 def formatted_date(text: Column, date_format: str) -> Column:
     """The day that a text names in a strftime-style format, or null if the whole text is no real day in it.
 

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from waybill.functions.columns import column_or_null, labels_where, money_total, named
 from waybill.literals import local_table
@@ -186,6 +187,8 @@ def orphans(rows: DataFrame, column: str, known: DataFrame, row_key: str) -> Dat
 
     Both sides shrink to distinct values before they meet, so a popular parent costs the join one row.
     """
+    if isinstance(rows.schema[column].dataType, StringType) != isinstance(known.schema[0].dataType, StringType):
+        raise TypeError(f"{column} and {known.columns[0]} are never equal, as only one of them is text")
     used = rows.groupBy(named(column).alias("orphan_id")).agg(
         F.count("*").alias("row_count"), F.min(row_key).alias(f"first_{row_key}")
     )

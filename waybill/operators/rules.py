@@ -11,7 +11,8 @@
 | duplicate | columns, or else column       | is shared with another row                                      |
 
 Null passes datatype, length, date and ri. A column that the table lacks is null in every row. Text never equals a
-number. A rule that cannot be understood fails no row; `Rule.problem` says why, and strict loading refuses it.
+number, unless a business rule sets `coerce` to have the text read as one. A rule that cannot be understood fails no
+row; `Rule.problem` says why, and strict loading refuses it.
 """
 
 from __future__ import annotations
@@ -132,6 +133,8 @@ def _is_unlisted(value: Column, data_type: T.DataType, params: Mapping[str, Any]
 
 
 def _breaks_condition(value: Column, data_type: T.DataType, params: Mapping[str, Any]) -> Column:
+    if params.get("coerce") and isinstance(data_type, T.StringType):
+        value, data_type = validity.as_number(value), T.DoubleType()
     negated = params["op"] == "ne"
     op = "eq" if negated else params["op"]
     operand = _comparable(params.get("value"), data_type)

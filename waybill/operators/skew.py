@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,24 +120,20 @@ def with_positions(
     and last row to the next block. `order` ascends, nulls first, and must be unique within a key.
     """
     place = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
-    cut_count, cuts = _sample_cuts(rows, place)
-    if not cut_count:
+    cuts = _sample_cuts(rows, place)
+    if not cuts:
         return _numbered(rows, keys, order, previous)
+    placed = _with_block(rows.withColumn("_place", place), cuts)
 
-    # A binary search, written out step by step, for the number of cuts at or before each row.
+    # Only the key of a cut can run on over it, so there is one handover per cut and the broadcast is bounded.
     block = F.col("_block")
-    placed = rows.withColumns({"_place": place, "_block": F.lit(0)})
-    for power in reversed(range(cut_count.bit_length())):
-        further = block + (1 << power)
-        reached = F.try_element_at(cuts, further) <= F.col("_place")
-        placed = placed.withColumn("_block", F.when(reached, further).otherwise(block))
-
-    # Only the key of a cut can run on over it, so there is at most one handover per cut.
-    running_on = placed.where(F.col("_place.key") == F.get(cuts, block)["key"])
-    tails = running_on.groupBy(F.col("_place.key").alias("_key"), "_block").agg(
-        F.count("*").alias("_rows"), F.max_by(F.struct(F.lit(0), *previous), "_place.order").alias("_last")
+    running_on = F.when(F.col("_place.key") == F.get(_array_of(rows, cuts), block)["key"], F.col("_place"))
+    tails = placed.groupBy(block).agg(
+        F.max(running_on)["key"].alias("_key"),
+        F.count(running_on).alias("_rows"),
+        F.max_by(F.struct(F.lit(0), *previous), running_on).alias("_last"),
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy("_key").orderBy("_block"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy("_key").orderBy(block))
     handovers = tails.select("_key", "_last", rows_so_far.alias("_rows"), (block + 1).alias("_block"))
 
     numbered = _numbered(placed.drop("_place"), [*keys, "_block"], order, previous)
@@ -157,13 +154,29 @@ def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], previo
     return rows.withColumns({"position": F.row_number().over(window).cast("bigint"), **lagged})
 
 
-def _sample_cuts(rows: DataFrame, place: Column) -> tuple[int, Column | None]:
-    """Draw the rows at which blocks begin, as a sorted array that the number of shuffle partitions bounds."""
+def _sample_cuts(rows: DataFrame, place: Column) -> pa.Array | None:
+    """Draw the rows at which blocks begin, sorted. Fetching them makes every task and retry see the same blocks."""
     row_count = 0 if is_small(rows) else rows.count()
     wanted = min(row_count // _setting(rows, GROUP_ROWS), _BLOCKS_PER_PARTITION * _setting(rows, _SHUFFLE_PARTITIONS))
     if not wanted:
-        return 0, None
-    sample = rows.select(place.alias("place")).sample(wanted / row_count, seed=0).limit(2 * wanted)
-    # Fetching the sample fixes the cuts, so every task and every retry sees the same blocks.
-    cuts = sample.agg(F.sort_array(F.collect_list("place")).alias("cuts")).toArrow()
-    return len(cuts["cuts"][0]), rows.sparkSession.createDataFrame(cuts).scalar()
+        return None
+    sample = rows.select(place.alias("place")).sample(wanted / row_count, seed=0)
+    return sample.orderBy("place").limit(2 * wanted).toArrow()["place"].combine_chunks()
+
+
+def _with_block(rows: DataFrame, cuts: pa.Array) -> DataFrame:
+    """Add `_block`, the number of cuts at or before `_place`, by descending a binary search tree level by level.
+
+    Do not filter on `_block` right away: pushing that filter down would double its size at every level.
+    """
+    block = F.col("_block")
+    rows = rows.withColumn("_block", F.lit(0))
+    for stride in (1 << power for power in reversed(range(len(cuts).bit_length()))):
+        level = _array_of(rows, cuts[stride - 1 :: 2 * stride])
+        rows = rows.withColumn("_block", 2 * block + F.when(F.get(level, block) <= F.col("_place"), 1).otherwise(0))
+    return rows
+
+
+def _array_of(rows: DataFrame, values: pa.Array) -> Column:
+    as_one_cell = pa.ListArray.from_arrays([0, len(values)], values)
+    return rows.sparkSession.createDataFrame(pa.table({"values": as_one_cell})).scalar()
