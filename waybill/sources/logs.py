@@ -26,6 +26,10 @@ class AppendLog:
         """The complete parts, ascending."""
         return sorted(int(name.partition("=")[2]) for name in storage.child_names(self.spark, self.folder))
 
+    def has(self, part: int) -> bool:
+        """Whether this part is complete."""
+        return storage.exists(self.spark, self.path(part))
+
     def next_part(self) -> int:
         """The number after the highest part."""
         return max(self.parts(), default=-1) + 1

@@ -2,6 +2,7 @@
 
     <folder>/files/unit=<unit>/file_no=<n>/   one CSV file with a header
     <folder>/manifest/                        which record went into which file
+    <folder>/units/                           which folder each unit has
 
 Text is quoted as in RFC 4180. An empty field is null and `""` is the empty text.
 """
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from waybill import storage
 from waybill.functions.columns import named
-from waybill.operators.skew import reusable, with_positions
+from waybill.operators.skew import lookup_join, reusable, with_positions
 from waybill.session import side_by_side
 
 RECORDS_PER_FILE = 2000
@@ -28,18 +29,12 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_NO_UNIT = "~none"
 
 
 def _folder_name(unit: Column) -> Column:
-    """A unit as a folder name that no other unit has; one that is not plain upper-case text is spelled in hex."""
-    encoded = F.when(unit.rlike(r"\A[A-Z0-9][A-Z0-9_-]*\z"), unit).otherwise(F.concat(F.lit("~"), F.hex(unit)))
-    return F.coalesce(encoded, F.lit(_NO_UNIT))
-
-
-def _unit_of(folder_name: Column) -> Column:
-    decoded = F.try_to_binary(F.ltrim(folder_name, F.lit("~")), F.lit("hex")).cast("string")
-    return F.when(folder_name.startswith("~"), decoded).otherwise(folder_name)
+    """A folder name that no other unit has: the unit itself if that is a plain code, else a hash of it."""
+    name = F.when(unit.rlike(r"\A[A-Z0-9][A-Z0-9_-]{0,63}\z"), unit).otherwise(F.concat(F.lit("~"), F.sha2(unit, 256)))
+    return F.coalesce(name, F.lit("~none"))
 
 
 def write_payloads(
@@ -64,6 +59,7 @@ def write_payloads(
             spark,
             lambda: files.write.options(**_CSV).partitionBy("unit", "file_no").csv(f"{draft}/files"),
             lambda: storage.write_table(placed.select(key, unit, "unit", "file_no"), f"{draft}/manifest"),
+            lambda: storage.write_table(placed.select(unit, "unit").distinct(), f"{draft}/units"),
         )
 
 
@@ -73,5 +69,5 @@ def read_payloads(spark: SparkSession, folder: str, schema: StructType, unit: st
     layout = StructType([*content, *StructType.fromDDL("unit string, file_no bigint")])
     # Spark reads a quoted value as null if it equals nullValue, which by default is the empty text.
     reader = spark.read.schema(layout).options(**_CSV, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    records = reader.csv(f"{folder}/files").withColumn(unit, _unit_of(F.col("unit")))
-    return records.select(*map(named, schema.names), "file_no")
+    units = spark.read.schema(f"`{unit}` string, unit string").parquet(f"{folder}/units")
+    return lookup_join(reader.csv(f"{folder}/files"), units, ["unit"]).select(*map(named, schema.names), "file_no")

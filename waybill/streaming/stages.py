@@ -43,8 +43,15 @@ def _keep_current(
     """Upsert the groups that each batch changes, after `finish`, into a table."""
     spark = aggregate.sparkSession
     table = KeyedTable(spark, f"{folder}/table", finish(local_table(spark, [], aggregate.schema)).schema, keys)
-    writer = _each_batch(aggregate, folder, lambda changed, batch_id: table.upsert(finish(changed), batch_id))
-    return LiveTable(writer.outputMode("update"), table)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.changes.has(batch_id):
+            # The rows were stored before a crash, but Spark only saves its state of a batch that is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(finish(changed), batch_id)
+
+    return LiveTable(_each_batch(aggregate, folder, store).outputMode("update"), table)
 
 
 def land_in_bronze(
