@@ -16,6 +16,10 @@ from waybill.session import build_session
 AT_SCALE = {SMALL_BYTES: "0", GROUP_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.001", help="the folder of TEST_DATA_DIR on which the jobs are compared")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -25,6 +29,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("work")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
+            # Tiny tables never repay the JVM's optimizing compiler or the formatting of plans.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from tests.support.compare import Tables
 from waybill.sources.tables import SCHEMAS, table_path
 
-ODD_TEXTS = ["", " ", "　Ünï\xa0", 'a"b,\\c', "two\r\nlines\r", "😀é", "0", "null", "٤٢", "|", "a/b=c%"]
+ODD_TEXTS = ["", " ", "\u3000Ünï\xa0", 'a"b,\\c', "two\r\nlines\r", "😀e\u0301", "0", "null", "٤٢", "|", "a/b=c%"]
 ODD_AMOUNTS = [Decimal("0.00"), Decimal("-0.01"), Decimal("9999999999999999.99")]
 
 ALWAYS_FILLED = {

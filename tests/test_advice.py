@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tests.support.compare import Tables, assert_rows, table
 from waybill.operators import catalog, explain, learning, suggest
 from waybill.plans import advice, discovery, operations, stated_sql
-from waybill.sources.tables import SCHEMAS
+from waybill.sources.dictionary import VIEWS, read_dictionary
+from waybill.sources.relational import ParquetSource
+from waybill.sources.tables import SCHEMAS, table_path
+from waybill.storage import publish
 
 
 def area_under_curve(labels, scores):
@@ -93,22 +96,26 @@ def test_every_table_gets_an_undecided_draft(spark, tables, out):
     assert_rows(spark.read.parquet(f"{out}/sql").select("allowed", "decision").distinct(), [(True, None)])
 
 
-def test_dictionary_from_separate_views(spark):
-    owned = "owner_name string, table_name string"
-    listed = [("AP", "BILLS", "ID", "NUMBER", 22, 15, None, "N", 1), ("AP", "BILLS", "IBAN", "CHAR", 34, 9, 9, "Y", 2)]
-    columns = table(spark, SCHEMAS["dict_columns"].removesuffix(", comment_text string"), *listed, ("GL", *listed[0][1:]))
-    comments = table(spark, f"{owned}, column_name string, comment_text string", ("AP", "BILLS", "ID", "Key"))
-    constraints = table(spark, f"{owned}, constraint_name string, constraint_type string", ("AP", "BILLS", "PK", "P"))
-    members = table(spark, "owner_name string, constraint_name string, column_name string", ("AP", "PK", "ID"))
-    described = catalog.describe_columns(
-        catalog.narrowed(catalog.with_comments(columns, comments), " ap", "bills"),
-        catalog.with_column_names(constraints, members),
-    )
-    expected = [
+def test_dictionary_from_catalog_views(spark, out):
+    views = {
+        "all_tab_columns": [
+            ("AP", "BILLS", "IBAN", "CHAR", "34", "9", "9", "Y", "2"),
+            ("AP", "BILLS", "ID", "NUMBER", "22", "15", None, "N", "1"),
+            ("GL", "BILLS", "IBAN", "CHAR", "34", None, None, "N", "1"),
+        ],
+        "all_col_comments": [("AP", "BILLS", "ID", "Key")],
+        "all_constraints": [("AP", "PK", "P", "BILLS", None, None), ("GL", "PK", "P", "BILLS", None, None)],
+        "all_cons_columns": [("AP", "PK", "ID", "1"), ("GL", "PK", "IBAN", "1")],
+    }
+    for name, rows in views.items():
+        schema = ", ".join(f"{column} string" for column in VIEWS[name].split())
+        publish(table(spark, schema, *rows), f"{out}/{name}")
+    for name, rows in read_dictionary(spark, ParquetSource({name: f"{out}/{name}" for name in views})).items():
+        publish(rows, table_path(out, name))
+    assert discovery.discover_schema(spark, out, owner=" ap", table="bills").drop(*catalog.TABLE).collect() == [
         ("ID", 1, "NUMBER", "15,0", False, True, "Key", "none"),
         ("IBAN", 2, "CHAR", "34", True, False, None, "aead_blind_index"),
     ]
-    assert_rows(described.drop(*catalog.TABLE), expected)
 
 
 def test_explanations_account_for_every_failure(spark, tables):

@@ -46,7 +46,7 @@ def test_whitespace_is_what_python_strips():
 
 
 def test_trimming_and_case(spark):
-    texts = random_texts([*text.WHITESPACE, *"aßİΣ😀​﻿" * 4], 1000, 6)
+    texts = random_texts([*text.WHITESPACE, *"aßİΣ😀\u200b\ufeff" * 4], 1000, 6)
     assert_computes(spark, text.normalized, lambda one: one.strip().lower(), texts)
     assert_computes(spark, text.code_form, lambda one: one.strip().upper(), texts)
 
@@ -56,7 +56,7 @@ def test_masking_covers_every_script(spark):
         category = unicodedata.category(character)
         return {"Lu": "X", "Nd": "n"}.get(category) or ("x" if category[0] in "LM" else character)
 
-    texts = random_texts("AnXx7 -@Éǅ織٤²😀𝐀𝟗́", 1000, 5)
+    texts = random_texts("AnXx7 -@Éǅ織٤²😀𝐀𝟗\u0301", 1000, 5)
     assert_computes(spark, text.masked, lambda one: "".join(map(shape, one)), texts)
 
 
@@ -66,7 +66,7 @@ def test_pascal_case(spark):
         "OLD__CODE_": "OldCode",
         "REF#NO": "Ref#no",
         "LINE_3RD": "Line3rd",
-        "_　": "",
+        "_\u3000": "",
         "post\xa0code": "PostCode",
         "ßx_ǆa": "Ssxǅa",
     }
@@ -75,7 +75,7 @@ def test_pascal_case(spark):
 
 @pytest.mark.parametrize(("check", "parse"), [(validity.is_integer, int), (validity.is_number, float)])
 def test_numbers_read_as_python_reads_them(spark, check, parse):
-    texts = random_texts([*"00112٤𝟗+-._eE \n　d,", "nan", "INF", "inity", "0x"], 20_000, 6)
+    texts = random_texts([*"00112٤𝟗+-._eE \n\u3000d,", "nan", "INF", "inity", "0x"], 20_000, 6)
     assert_computes(spark, check, lambda one: by_hand.parsed(parse, one.strip()) is not None, texts)
 
 

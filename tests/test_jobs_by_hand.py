@@ -86,6 +86,27 @@ def test_rule_trend(spark, tables):
     assert_rows(quality.dq_trend_by_extract(spark, tables.folder), expected)
 
 
+def test_cleansing_priorities(spark, tables):
+    expected = []
+    for dataset in DATASETS:
+        rules, rows = judged(tables, dataset)
+        for rule in rules:
+            if failures := [len(row["failed"]) for row in failing(rows, rule)]:
+                expected.append((dataset, rule["rule_id"], len(failures), failures.count(1), sum(1 / n for n in failures)))
+    assert_rows(quality.dq_cleansing_priorities(spark, tables.folder), expected)
+
+
+def test_rules_proposed_from_data_fail_as_many_rows_as_they_say(spark, tables):
+    proposals = profiling.suggest_rules_from_data(spark, tables.folder, min_support=0.8).collect()
+    rows = {dataset: tables.rows(dataset) for dataset in DATASETS}
+    for proposal in proposals:
+        rule = {"rule_id": 1, "rule_type": proposal.rule_type, **json.loads(proposal.params)}
+        assert len(failing(by_hand.judged(rows[proposal.dataset], [rule]), rule)) == proposal.would_fail
+    readings = {tuple(json.loads(one.params).values()) for one in proposals if one.rule_type in ("datatype", "date")}
+    assert readings >= {("exchange_rate", "number"), ("start_date", "date"), ("due_date", "%d/%m/%Y")}
+    assert not any(column in ("vendor_name", "amount") for column, _ in readings)
+
+
 def test_daily_rule_counts_from_a_stream(spark, tables):
     rules, rows = judged(tables, "erp_invoices")
     expected = [

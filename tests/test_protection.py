@@ -78,6 +78,14 @@ def test_keyring_from_a_secret_handle(monkeypatch, tmp_path):
         Keyring({"v1": b"short"})
 
 
+def test_wrapped_keys_open_only_with_their_master_key(spark):
+    master_key, bare = bytes(range(200, 232)), Keyring(index_key=KEYS.index_key)
+    wrapped = KEYS.wrapped(spark, master_key)
+    assert bare.with_unwrapped(spark, wrapped, master_key) == KEYS
+    with pytest.raises(MissingKeyError, match="v1, v2"):
+        bare.with_unwrapped(spark, wrapped, bytes(32))
+
+
 def test_choices_suggested_by_name(spark):
     expected = {
         **dict.fromkeys(["TAX_ID", "payee_bank_account", "EMAIL_ADDRESS", "vendor_vat_number"], AEAD_BLIND_INDEX),

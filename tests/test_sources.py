@@ -17,7 +17,7 @@ from waybill.storage import publish
 # Made-up statements and why each is refused. None of them is run.
 REASONS = {
     "SELECT last_update_date, lock_id, édrop FROM payees": None,
-    "　with p as (select 1) select(1) from p;;\xa0": None,
+    "\u3000with p as (select 1) select(1) from p;;\xa0": None,
     "select 'it''s; DELETE' /* drop\n; */ from payees -- ; grant": None,
     "select '" + "ab''" * 50_000 + "'": None,
     None: "empty",
@@ -75,7 +75,7 @@ def test_database_rows_arrive_unchanged_however_the_fetch_is_divided(spark, tmp_
 
 def test_payload_files_read_back_exactly(spark, out):
     chance = random.Random(1)
-    pieces = [*"\"',\\\n\r\t #;é😀\0﻿ \x85", "\r\n", '""', "null", "\\N", "a"]
+    pieces = [*"\"',\\\n\r\t #;é😀\0\ufeff\u2028\x85", "\r\n", '""', "null", "\\N", "a"]
     texts = [None, "", *pieces, "x" * 100_000, *("".join(chance.choices(pieces, k=4)) for _ in range(1500))]
     units = [None, "", "OU1", "ou1", "007", "~none", "a/b=c% é", "__HIVE_DEFAULT_PARTITION__", "織" * 200]
     values = [

@@ -6,6 +6,7 @@ import hashlib
 import json
 import sys
 from collections.abc import Iterator
+from json.encoder import encode_basestring_ascii
 from typing import Any
 
 import pyarrow as pa
@@ -14,17 +15,22 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINK_TYPE = "struct<position: bigint, prev_hash: string, entry_hash: string>"
+_LINK = pa.struct({"position": pa.int64(), "prev_hash": pa.string(), "entry_hash": pa.string()})
+
 
 class _Number(str):
     """A JSON number as it was written."""
 
 
 def _render(node: Any) -> str:
+    if isinstance(node, str):
+        return node if isinstance(node, _Number) else encode_basestring_ascii(node)
     if isinstance(node, dict):
-        return "{" + ",".join(f"{json.dumps(key)}:{_render(node[key])}" for key in sorted(node)) + "}"
+        return "{" + ",".join(f"{encode_basestring_ascii(key)}:{_render(node[key])}" for key in sorted(node)) + "}"
     if isinstance(node, list):
         return "[" + ",".join(map(_render, node)) + "]"
-    return node if isinstance(node, _Number) else json.dumps(node)
+    return json.dumps(node)
 
 
 def _render_entry(entry: dict[str, str | None], decoder: json.JSONDecoder) -> str:
@@ -42,17 +48,15 @@ def canonical_entries(entries: pa.Array) -> pa.Array:
 
 
 def link_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add prev_hash and entry_hash to entries sorted by chain and position, holding one batch at a time."""
-    chain = latest = None
+    """Add its `link` to each event of a task. Events come sorted by chain and order, one batch at a time."""
+    chain, position, latest = None, 0, None
     for batch in batches:
-        before, after = [], []
+        links = []
         columns = (batch[name].to_pylist() for name in ("chain_id", "head_hash", "canonical"))
         for chain_id, head_hash, canonical in zip(*columns, strict=True):
-            if latest is None or chain_id != chain:
-                chain, latest = chain_id, head_hash
-            before.append(latest)
-            latest = hashlib.sha256(f"{latest}|{canonical}".encode()).hexdigest()
-            after.append(latest)
-        linked = batch.drop_columns(["head_hash", "canonical"])
-        linked = linked.append_column("prev_hash", pa.array(before, pa.string()))
-        yield linked.append_column("entry_hash", pa.array(after, pa.string()))
+            if not position or chain_id != chain:
+                chain, position, latest = chain_id, 0, head_hash
+            position += 1
+            before, latest = latest, hashlib.sha256(f"{latest}|{canonical}".encode()).hexdigest()
+            links.append((position, before, latest))
+        yield batch.drop_columns(["head_hash", "canonical"]).append_column("link", pa.array(links, _LINK))

@@ -7,16 +7,18 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from waybill.functions.crypto import hmac_pads
+from waybill.functions.crypto import encrypt, hmac_pads, try_decrypt
 from waybill.literals import local_table
 
 KEY_BYTES = 32
+WRAP_CONTEXT = "data-key"
 
 SecretResolver = Callable[[str], Mapping[str, Any]]
 
@@ -66,6 +68,23 @@ class Keyring:
         data_keys = {version: hashlib.sha256(f"data-{version}".encode()).digest() for version in versions}
         return cls(data_keys, hashlib.sha256(b"index").digest(), versions[-1])
 
+    def wrapped(self, spark: SparkSession, master_key: bytes, context: str = WRAP_CONTEXT) -> dict[str, str]:
+        """The data keys encrypted under a master key, safe to store. Changing the master key only takes a new wrap."""
+        rows = [(version, key, master_key) for version, key in self.data_keys.items()]
+        keys = local_table(spark, rows, "version string, key binary, master binary")
+        return dict(keys.select("version", encrypt(F.col("key"), F.col("master"), context)).collect())
+
+    def with_unwrapped(
+        self, spark: SparkSession, wrapped: Mapping[str, str], master_key: bytes, context: str = WRAP_CONTEXT
+    ) -> Keyring:
+        """This keyring with wrapped data keys added. Raises MissingKeyError for any that the master key cannot open."""
+        rows = [(version, cell, master_key) for version, cell in wrapped.items()]
+        cells = local_table(spark, rows, "version string, cell string, master binary")
+        opened = dict(cells.select("version", try_decrypt(F.col("cell"), F.col("master"), context).cast("binary")).collect())
+        if lost := [version for version, key in opened.items() if key is None]:
+            raise MissingKeyError(f"data key {', '.join(lost)} could not be unwrapped")
+        return replace(self, data_keys={**self.data_keys, **{version: bytes(key) for version, key in opened.items()}})
+
     def data_key(self, spark: SparkSession, version: str | None = None) -> Column:
         """The data key of `version`, by default the active one."""
         version = version or self.active_version

@@ -9,10 +9,12 @@ Checking an entry takes only the entry and the stored hash before it, so even on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.chaining import canonical_entries, link_entries
+from waybill.functions.chaining import LINK_TYPE, canonical_entries, link_entries
 from waybill.operators.skew import lookup_join, with_positions
 
 # The prev_hash of a chain's first entry.
@@ -41,7 +43,7 @@ def with_canonical_json(entries: DataFrame) -> DataFrame:
         return F.octet_length(F.replace(text, F.lit(" ")))
 
     usual = details.startswith("{") & ~F.concat_ws(" ", action, details, object_ref).rlike(_UNUSUAL_JSON)
-    compacted = entries.withColumn("_compact", F.when(usual, F.to_json(F.try_parse_json(details))))
+    compacted = entries.withColumn("_compact", F.when(usual, F.try_parse_json(details).cast("string")))
     compact = F.col("_compact")
     faithful = (printed_length(compact) == printed_length(details)) & ~F.concat_ws("", action, object_ref).contains('"')
     quoted_ref = F.coalesce(F.concat(F.lit('"'), object_ref, F.lit('"')), F.lit("null"))
@@ -134,24 +136,24 @@ def chain_heads(log: DataFrame) -> DataFrame:
     )
 
 
-def stamp(events: DataFrame, heads: DataFrame) -> DataFrame:
-    """Turn events into entries that continue the chains at `heads`; a chain without a head starts anew.
+def stamp(events: DataFrame, heads: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Turn events into entries that continue, in `order`, the chains at `heads`; a chain without a head starts anew.
 
-    Events have chain_id, action_name, object_ref, details, `canonical`, and `position` from 1 within their chain.
-    Each hash needs the one before, so a chain's events stream through one task in order, in constant memory.
-    `AuditTrail.append` bounds how many do at a time.
+    Events have chain_id, action_name, object_ref and details, and get audit_id, seq, prev_hash and entry_hash. Their
+    JSON is rendered in parallel. Each hash needs the one before, so a chain's events then stream through one task,
+    in constant memory; `AuditTrail.append` bounds how many do at a time.
     """
-    position = F.col("position")
-    placed = lookup_join(events, heads, ["chain_id"]).withColumns(
-        {
-            "audit_id": F.coalesce("head_id", F.lit(0)) + position,
-            "seq": F.coalesce("head_seq", F.lit(0)) + position,
-            "head_hash": F.coalesce("head_hash", F.lit(GENESIS_HASH)),
-        }
+    placed = lookup_join(with_canonical_json(events), heads, ["chain_id"], keys_like=events)
+    placed = placed.fillna({"head_id": 0, "head_seq": 0, "head_hash": GENESIS_HASH})
+    schema = f"{placed.drop('head_hash', 'canonical').schema.toDDL()}, link {LINK_TYPE}"
+    linked = placed.repartition("chain_id").sortWithinPartitions("chain_id", *order).mapInArrow(link_entries, schema)
+    return linked.select(
+        *events.columns,
+        (F.col("head_id") + F.col("link.position")).alias("audit_id"),
+        (F.col("head_seq") + F.col("link.position")).alias("seq"),
+        "link.prev_hash",
+        "link.entry_hash",
     )
-    ordered = placed.drop("position", "head_id", "head_seq").repartition("chain_id")
-    schema = ordered.drop("head_hash", "canonical").schema.toDDL() + ", prev_hash string, entry_hash string"
-    return ordered.sortWithinPartitions("chain_id", "seq").mapInArrow(link_entries, schema)
 
 
 def daily_anchors(log: DataFrame) -> DataFrame:

@@ -16,18 +16,7 @@ from waybill.operators.skew import lookup_join, reusable, with_positions
 
 TABLE = ["owner_name", "table_name"]
 COLUMN = [*TABLE, "column_name"]
-_CONSTRAINT = ["owner_name", "constraint_name"]
-
-
-def with_comments(columns: DataFrame, comments: DataFrame) -> DataFrame:
-    """Add comment_text for a database that keeps column comments in a view of their own."""
-    return columns.join(comments.select(*COLUMN, "comment_text"), COLUMN, "left")
-
-
-def with_column_names(constraints: DataFrame, members: DataFrame) -> DataFrame:
-    """Add column_names for a database that lists a constraint's columns, a few dozen at most, row by row."""
-    names = members.groupBy(*_CONSTRAINT).agg(F.sort_array(F.collect_set("column_name")).alias("column_names"))
-    return constraints.join(names, _CONSTRAINT, "left")
+CONSTRAINT = ["owner_name", "constraint_name"]
 
 
 def narrowed(dictionary: DataFrame, owner: str | None = None, table: str | None = None) -> DataFrame:
@@ -81,7 +70,7 @@ def dependencies(columns: DataFrame, constraints: DataFrame) -> DataFrame:
     known = lookup_join(constraints, columns.select(*TABLE).distinct(), TABLE, "left_semi")
     table, target = F.struct(*TABLE), ["r_owner_name", "r_constraint_name"]
     foreign_keys = known.where(F.col("constraint_type") == "R").select(*target, table.alias("child"))
-    targets = known.select(*_CONSTRAINT, table).toDF(*target, "parent")
+    targets = known.select(*CONSTRAINT, table).toDF(*target, "parent")
     linked = lookup_join(foreign_keys, targets, target, "inner", keys_like=constraints)
     return linked.select("child", "parent").where("child != parent").distinct()
 

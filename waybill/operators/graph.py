@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.skew import lookup_join
-from waybill.storage import materialize, materialize_measuring
+from waybill.operators.skew import is_small, lookup_join, reusable
+from waybill.storage import materialize_measuring
 
 # Distances around a cycle double for ever; holding them here keeps them from overflowing.
 _FAR = 2**31 - 1
 # An edge skips over a node only while that node waits on at most this many others. Wider nodes are passed once
 # enough of their dependencies have finished, which takes more passes but keeps the number of edges from exploding.
-_SKIP_WIDTH = 8
+_SKIP_WIDTH = 16
+# Once the links are broadcast, a further jump needs no shuffle and is much cheaper than a further pass.
+_BROADCAST_JUMPS = 7
 
 
 def climb(links: DataFrame) -> DataFrame:
@@ -30,15 +32,15 @@ def climb(links: DataFrame) -> DataFrame:
     before = None
     # A line that ends has a node finishing in every pass, so a pass that finishes none leaves only loops.
     while climbing not in (0, before):
-        onward = state.toDF("top", "next_top", "next_steps", "next_done")
-        jumped = lookup_join(state.where("NOT done"), onward, ["top"]).selectExpr(
-            "node",
-            "coalesce(next_top, top) AS top",
-            "steps + coalesce(next_steps, 0) AS steps",
-            "coalesce(next_done, true) AS done",
-        )
-        before = climbing
-        state, climbing = materialize_measuring(state.where("done").unionByName(jumped).hint("rebalance"), unfinished)
+        onward, before = state.toDF("top", "next_top", "next_steps", "next_done"), climbing
+        for _ in range(_BROADCAST_JUMPS if is_small(onward) else 1):
+            state = lookup_join(state, onward, ["top"]).selectExpr(
+                "node",
+                "coalesce(next_top, top) AS top",
+                "steps + coalesce(next_steps, 0) AS steps",
+                "coalesce(next_done, true) AS done",
+            )
+        state, climbing = materialize_measuring(state, unfinished)
     return state.selectExpr("node", "if(done, top, NULL) AS top", "if(done, steps, NULL) AS steps")
 
 
@@ -60,7 +62,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's lower end on to that node's own lowest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("other")).toDF("other", "lowest")
     moved = lookup_join(edges.select("node", "other"), lowest, ["other"])
-    return materialize(moved.selectExpr("node", "coalesce(lowest, other) AS other", "lowest IS NOT NULL AS moved"))
+    return reusable(moved.selectExpr("node", "coalesce(lowest, other) AS other", "lowest IS NOT NULL AS moved"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -78,24 +80,26 @@ def dependency_depths(dependencies: DataFrame) -> DataFrame:
     The depth is null for a node that lies on a cycle or needs, at any distance, one that does.
     """
     # An edge whose `needed` is null has reached the end of its chain.
-    state = materialize(dependencies.toDF("node", "needed").withColumn("steps", F.lit(1).cast("bigint")))
-    before = None
+    edges = dependencies.toDF("node", "needed").withColumn("steps", F.lit(1).cast("bigint"))
+    waits, before = F.col("waits"), None
     while True:
-        nodes = state.groupBy("node").agg(F.count("needed").alias("waits"), F.max("steps").alias("steps"))
-        waiting, widest = nodes.agg(F.count_if(F.col("waits") > 0), F.max("waits")).first()
+        nodes = edges.groupBy("node").agg(F.count("needed").alias("waits"), F.max("steps").alias("steps"))
+        state, (waiting, widest) = materialize_measuring(
+            edges.unionByName(nodes, allowMissingColumns=True), F.struct(F.count_if(waits > 0), F.max(waits))
+        )
+        edges, nodes = state.where(waits.isNull()).drop("waits"), state.where(waits.isNotNull())
         # Without a cycle some waiting node needs only finished ones, and it finishes in the next pass.
         if waiting in (0, before):
             return nodes.selectExpr("node", "if(waits = 0, steps, NULL) AS depth")
-        before = waiting
-        onward = state
+        onward, before = edges, waiting
         if widest > _SKIP_WIDTH:
-            wide = nodes.where(F.col("waits") > _SKIP_WIDTH).select("node")
+            wide = nodes.where(waits > _SKIP_WIDTH).select("node")
             stay = wide.selectExpr("node", "node AS needed", "0L AS steps")
-            onward = lookup_join(state, wide, ["node"], "left_anti").unionByName(stay)
-        extended = lookup_join(state, onward.toDF("needed", "further", "more_steps"), ["needed"]).selectExpr(
+            onward = lookup_join(edges, wide, ["node"], "left_anti").unionByName(stay)
+        extended = lookup_join(edges, onward.toDF("needed", "further", "more_steps"), ["needed"]).selectExpr(
             "node", "further AS needed", f"least(steps + coalesce(more_steps, 0), {_FAR}) AS steps"
         )
-        state = materialize(extended.groupBy("node", "needed").agg(F.max("steps").alias("steps")))
+        edges = extended.groupBy("node", "needed").agg(F.max("steps").alias("steps"))
 
 
 def reachable(edges: DataFrame) -> DataFrame:

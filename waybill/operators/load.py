@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.columns import column_or_null, is_empty, is_unset, labels_where, named
 from waybill.operators.quality import SAMPLE_ROWS
-from waybill.operators.skew import lookup_join, top_rows
+from waybill.operators.ragged import union_shapes
+from waybill.operators.skew import lookup_join, reusable, top_rows, with_positions
 
 SUBMISSION = ["idempotency_key", "submit_id"]
 
@@ -79,25 +80,23 @@ def replay_outcomes(rejected: DataFrame, accepted: DataFrame, key: str) -> DataF
     Adds `outcome`: 'recovered' if such a load had the same `key` accepted, 'failed_again' if it was only rejected
     again, else 'not_replayed'; and `recovered_by`, the highest record_id among those accepted retries.
 
-    Rejects and retries of one key are never paired. Both shrink to one row per submission, and each submission looks
-    at the ones after it.
+    Rejects and retries are never paired. They are lined up from the last submission backwards, so that each reject
+    comes after exactly the retries that count for it.
     """
-    step = ["idempotency_key", key, "submit_id"]
-    resent = [F.col("replay_of"), named(key), F.col("submit_id"), F.lit(True)]
-    nobody = F.lit(None).cast("bigint")
-    timeline = (
-        rejected.select(*map(named, step), F.lit(False).alias("retried"), nobody.alias("recovered_by"))
-        .union(rejected.select(*resent, nobody))
-        .union(accepted.select(*resent, "record_id"))
-        .dropna(subset=step)
-        .groupBy(*step)
-        .agg(F.max("retried").alias("retried"), F.max("recovered_by").alias("recovered_by"))
+
+    def in_line(rows: DataFrame, load: str, is_retry: bool) -> DataFrame:
+        place = {"load": F.col(load), "age": F.bitwise_not("submit_id"), "is_retry": F.lit(is_retry)}
+        return rows.withColumns(place)
+
+    retries = union_shapes([rejected, accepted.withColumn("accepted_id", F.col("record_id"))])
+    retries = retries.select("replay_of", key, "submit_id", "record_id", "accepted_id").dropna(subset=["replay_of", key])
+    line = union_shapes([in_line(rejected, "idempotency_key", False), in_line(retries, "replay_of", True)])
+    seen = with_positions(reusable(line), ["load", key], ["age", "is_retry", "record_id"], highest=["is_retry", "accepted_id"])
+    recovered_by = F.col("highest_accepted_id")
+    outcome = F.when(recovered_by.isNotNull(), "recovered").when(F.col("highest_is_retry"), "failed_again")
+    return seen.where(~F.col("is_retry")).select(
+        *rejected.columns, outcome.otherwise("not_replayed").alias("outcome"), recovered_by.alias("recovered_by")
     )
-    later = Window.partitionBy("idempotency_key", key).orderBy(F.desc("submit_id"))
-    later = later.rowsBetween(Window.unboundedPreceding, -1)
-    prospects = timeline.withColumns({name: F.max(name).over(later) for name in ("retried", "recovered_by")})
-    outcome = F.when(F.col("recovered_by").isNotNull(), "recovered").when(F.col("retried"), "failed_again")
-    return lookup_join(rejected, prospects, step).withColumn("outcome", outcome.otherwise("not_replayed")).drop("retried")
 
 
 def merge_actions(before: DataFrame, after: DataFrame, key: str, fields: Sequence[str], written: Column) -> DataFrame:

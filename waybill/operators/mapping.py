@@ -177,6 +177,8 @@ def version_impact(
 
     names = list(dict.fromkeys(mapping.target_field for mapping in [*old, *new]))
     outcomes = gold.groupBy(F.array(*map(outcome, names)).alias("outcomes")).count()
+    # A row that counts for nothing gives every field its line also if the table is empty.
+    outcomes = outcomes.union(local_table(rows.sparkSession, [(["same"] * len(names), 0)], outcomes.schema))
     per_field = outcomes.select("count", F.posexplode("outcomes").alias("index", "outcome")).groupBy(
         F.get(F.lit(names), "index").alias("target_field"),
         F.get(F.lit([presence(name) for name in names]), "index").alias("presence"),

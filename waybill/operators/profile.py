@@ -13,7 +13,7 @@ from waybill.functions.text import masked, normalized
 from waybill.literals import local_table
 from waybill.operators.quality import with_failed_rules
 from waybill.operators.rules import Rule
-from waybill.operators.skew import top_rows
+from waybill.operators.skew import spread, top_rows
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -36,7 +36,7 @@ def value_counts(rows: DataFrame) -> DataFrame:
     return cells.groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
 
 
-def _per_column(rows: DataFrame, *measures: Column) -> DataFrame:
+def per_column(rows: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate `value_counts` to one row per column, also for a table without rows."""
     counts = value_counts(rows)
     placeholders = local_table(rows.sparkSession, [(name, None, 0) for name in rows.columns], _VALUE_COUNTS)
@@ -55,8 +55,8 @@ def profile(rows: DataFrame) -> DataFrame:
     finite = F.when(F.abs(number) < float("inf"), number)
     text = F.coalesce(text_of(T.StringType, T.DateType), F.substring_index(text_of(*TIME_TYPES), ".", 1))
     length = F.length(text_of(T.StringType))
-    return _per_column(
-        rows,
+    return per_column(
+        spread(rows),
         total(count).alias("row_count"),
         total(F.when(value.isNull(), count)).alias("null_count"),
         total(F.when(value == "", count)).alias("empty_count"),
@@ -72,7 +72,7 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def top_values(rows: DataFrame, count: int) -> DataFrame:
     """Each column's most frequent non-null values, with their rank and their share of all rows."""
-    counts = value_counts(rows).where(F.col("value_text").isNotNull())
+    counts = value_counts(spread(rows)).where(F.col("value_text").isNotNull())
     top = top_rows(counts, ["column_name"], [F.desc("row_count"), "value_text"], count)
     share = F.col("row_count") / rows.agg(F.count("*")).scalar()
     return top.select("column_name", F.col("rank").alias("value_rank"), "value_text", "row_count", share.alias("share"))
@@ -98,7 +98,7 @@ def index_eligibility(rows: DataFrame, min_distinct_share: float) -> DataFrame:
     An index shows which rows hold equal values, so on a column with few values it gives them away by frequency.
     """
     holders = F.when(F.col("value_text").isNotNull(), F.col("row_count"))
-    spread = _per_column(
+    variety = per_column(
         rows.select(*[normalized(named(name)).alias(name) for name in rows.columns]),
         total(holders).alias("filled"),
         F.count(holders).alias("distinct_values"),
@@ -106,7 +106,7 @@ def index_eligibility(rows: DataFrame, min_distinct_share: float) -> DataFrame:
         F.coalesce(F.max(holders), F.lit(0)).alias("top_count"),
     )
     varied = F.col("distinct_values") >= F.col("filled") * min_distinct_share
-    return spread.withColumn("eligible", (F.col("filled") > 0) & varied)
+    return variety.withColumn("eligible", (F.col("filled") > 0) & varied)
 
 
 def approximate_distinct(rows: DataFrame, scope: str) -> DataFrame:
@@ -124,9 +124,11 @@ def approximate_distinct(rows: DataFrame, scope: str) -> DataFrame:
     per_scope = rows.groupBy(named(scope).alias("own")).agg(F.array(*map(summary, rows.schema)).alias("summaries"))
     scopes = F.explode(F.array(F.col("own").cast("string"), F.lit("all")))
     sketches = per_scope.select("own", F.inline("summaries")).withColumn("scope", scopes)
+    placeholders = [(name, "all", 0) for name in rows.columns]
+    placeholders = local_table(rows.sparkSession, placeholders, "column_name string, scope string, filled bigint")
     # Uniting a sketch with itself drops what it remembers of the order of its values.
     merged = F.hll_union_agg("sketch")
-    return sketches.groupBy("column_name", "scope").agg(
+    return sketches.unionByName(placeholders, allowMissingColumns=True).groupBy("column_name", "scope").agg(
         F.sum("filled").alias("filled_count"),
         F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("distinct_estimate"),
     )

@@ -14,7 +14,7 @@ from waybill.functions.columns import named, total
 from waybill.functions.text import masked
 from waybill.keys import Keyring
 from waybill.literals import local_table
-from waybill.operators.skew import top_rows
+from waybill.operators.skew import spread, top_rows
 
 NONE = "none"
 AEAD = "aead"
@@ -70,7 +70,7 @@ def protect(rows: DataFrame, choices: Mapping[str, str], keys: Keyring) -> DataF
     pads = keys.index_pads(spark) if indexed else None
     cells = {name: crypto.encrypt(text, key, name) for name, text in texts.items()}
     indexes = {index_name(name): crypto.blind_index(texts[name], pads, name) for name in indexed}
-    return rows.withColumns({**cells, **indexes})
+    return spread(rows).withColumns({**cells, **indexes}) if cells else rows
 
 
 def reveal(stored: DataFrame, schema: StructType, encrypted: Sequence[str], key: Column) -> DataFrame:

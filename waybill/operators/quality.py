@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from waybill.functions.columns import column_or_null, labels_where, money_total, named
+from waybill.functions.columns import MONEY, column_or_null, labels_where, named
 from waybill.literals import local_table
 from waybill.operators.rules import Rule
-from waybill.operators.skew import latest, lookup_join, top_rows
+from waybill.operators.skew import latest, lookup_join, spread, top_rows
 from waybill.storage import materialize
 
 SAMPLE_ROWS = 5
@@ -47,7 +47,7 @@ def duplicates(rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFra
 def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()) -> DataFrame:
     """Add `failed_rule_ids`, ascending. Rows only count as duplicates if they also agree in the `within` columns."""
     failed = F.col("failed_rule_ids")
-    flagged = rows.withColumn("failed_rule_ids", _failed_by_itself(rows, rules))
+    flagged = spread(rows).withColumn("failed_rule_ids", _failed_by_itself(rows, rules))
     for rule in (rule for rule in rules if rule.spans_rows):
         flagged = _join_duplicate_groups(flagged, rows, _compared_columns(rows, rule, within), "left")
         extended = F.when(F.col("group_size").isNull(), failed).otherwise(F.concat(failed, F.lit([rule.rule_id])))
@@ -58,7 +58,7 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], within: Sequence[s
 def violations(rows: DataFrame, rules: Sequence[Rule], row_key: str) -> DataFrame:
     """One row per failing row and rule: rule_id, row_key and, for a duplicate, its group's lowest key as group_key."""
     key = named(row_key)
-    found = [rows.select(F.explode(_failed_by_itself(rows, rules)), key, key)]
+    found = [spread(rows).select(F.explode(_failed_by_itself(rows, rules)), key, key)]
     for rule in (rule for rule in rules if rule.spans_rows):
         repeated = duplicates(rows, _compared_columns(rows, rule), row_key)
         found.append(repeated.select(F.lit(rule.rule_id), key, f"first_{row_key}"))
@@ -115,21 +115,31 @@ def tally(
     With `amount` it adds its sum over the failing rows as failed_amount, and with `row_key` the lowest failing key
     as first_failed_<row_key>.
     """
-
-    def measures(rule_id: int | None) -> Column:
-        rule = F.lit(rule_id).cast("bigint")
-        fails = F.array_contains("failed_rule_ids", rule)
-        failed = F.count_if(fails)
-        fields = [rule.alias("rule_id"), (F.count("*") - failed).alias("passed"), failed.alias("failed")]
+    outcomes = flagged.select(
+        *by,
+        "failed_rule_ids",
+        F.lit(1).alias("_rows"),
+        (F.lit(0) if amount is None else amount).alias("_amount"),
+        (F.lit(0) if row_key is None else named(row_key)).alias("_key"),
+    )
+    if not flagged.isStreaming:
+        # Few combinations of failures occur, so merging rows that fail alike leaves little work per rule.
+        merged = [F.sum("_rows").alias("_rows"), F.sum("_amount").alias("_amount"), F.min("_key").alias("_key")]
+        outcomes = outcomes.groupBy(*by, "failed_rule_ids").agg(*merged)
+
+    def measures(rule_id: int | str) -> Column:
+        failing = f"FILTER (WHERE array_contains(failed_rule_ids, bigint({rule_id})))"
+        failed = f"coalesce(sum(_rows) {failing}, 0)"
+        fields = [f"bigint({rule_id}) AS rule_id", f"sum(_rows) - {failed} AS passed", f"{failed} AS failed"]
         if amount is not None:
-            fields.append(money_total(F.when(fails, amount)).alias("failed_amount"))
+            fields.append(f"cast(coalesce(sum(_amount) {failing}, 0) AS {MONEY}) AS failed_amount")
         if row_key is not None:
-            fields.append(F.min(F.when(fails, named(row_key))).alias(f"first_failed_{row_key}"))
-        return F.struct(*fields)
+            fields.append(f"min(_key) {failing} AS `first_failed_{row_key}`")
+        return F.expr(f"struct({', '.join(fields)})")
 
     # Without rules a placeholder gives the empty result its columns.
-    per_rule = F.array(*map(measures, [rule.rule_id for rule in rules] or [None]))
-    counted = flagged.groupBy(*by).agg(per_rule.alias("per_rule")).select(*by, F.inline("per_rule"))
+    per_rule = F.array(*map(measures, [rule.rule_id for rule in rules] or ["NULL"]))
+    counted = outcomes.groupBy(*by).agg(per_rule.alias("per_rule")).select(*by, F.inline("per_rule"))
     return counted.where(F.col("rule_id").isNotNull())
 
 
@@ -152,6 +162,21 @@ def trend(rows: DataFrame, rules: Sequence[Rule], period: str) -> DataFrame:
     )
 
 
+def priorities(flagged: DataFrame) -> DataFrame:
+    """What fixing each failing rule would gain, from the output of `with_failed_rules`.
+
+    released_rows fail no other rule and would be clean. attributed_rows divides every failing row evenly among the
+    rules that it fails, so over all rules it adds up to the number of failing rows.
+    """
+    outcomes = flagged.groupBy("failed_rule_ids").count()
+    failures, rows = F.size("failed_rule_ids"), F.col("count")
+    return outcomes.select("*", F.explode("failed_rule_ids").alias("rule_id")).groupBy("rule_id").agg(
+        F.sum(rows).alias("failed"),
+        F.sum(F.when(failures == 1, rows).otherwise(0)).alias("released_rows"),
+        F.sum(rows / failures).alias("attributed_rows"),
+    )
+
+
 def failing_values(rows: DataFrame, rules: Sequence[Rule], row_key: str) -> DataFrame:
     """A cleansing list: column_name, each distinct bad_value, its row_count and first_<row_key>, per rule_id."""
     cells = [

@@ -11,9 +11,12 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, StringType
 
 from waybill.functions.columns import MONEY, money_total, named, text_form, total
+from waybill.functions.text import has_content, normalized
 from waybill.operators.skew import lookup_join
+from waybill.storage import materialize
 
 LISTED_KEYS = 50
 
@@ -150,6 +153,38 @@ def field_differences(source: DataFrame, actual: DataFrame, key: str, fields: Se
     return pairs.select(key, F.inline(F.array(*map(difference, fields)))).where(F.col("field_name").isNotNull())
 
 
+def difference_causes(differences: DataFrame, revisions: DataFrame, key: str) -> DataFrame:
+    """Add to `field_differences` the first `cause` that explains each.
+
+    The target holds an older revision ('stale'), has no value ('dropped'), filled in a blank ('defaulted'), changed
+    case or outer white space ('normalized'), cut a text short ('truncated'), moved a decimal by less than one
+    ('rounded') or a date at all ('shifted'); anything else is 'replaced'. `revisions` has `key` and the compared
+    fields of every source row.
+    """
+    fields = [column for column in revisions.schema if column.name != key]
+
+    def of_type(kind: type) -> Column:
+        return F.col("field_name").isin([column.name for column in fields if isinstance(column.dataType, kind)])
+
+    differences = materialize(differences)
+    affected = lookup_join(revisions, differences.select(key).distinct(), [key], "left_semi")
+    texts = affected.select(key, *[text_form(named(c.name), c.dataType).alias(c.name) for c in fields])
+    once_sent = texts.unpivot(key, None, "field_name", "actual_value").distinct()
+    marked = lookup_join(differences, once_sent.withColumn("_sent", F.lit(True)), once_sent.columns, match_nulls=True)
+    expected, found = F.col("expected_value"), F.col("actual_value")
+    cause = (
+        F.when(F.col("_sent"), "stale")
+        .when(found.isNull(), "dropped")
+        .when(expected.isNull() | ~has_content(expected), "defaulted")
+        .when(normalized(expected) == normalized(found), "normalized")
+        .when(of_type(StringType) & expected.startswith(found), "truncated")
+        .when(of_type(DecimalType) & (F.abs(expected.try_cast(MONEY) - found.try_cast(MONEY)) < 1), "rounded")
+        .when(of_type(DateType), "shifted")
+        .otherwise("replaced")
+    )
+    return marked.withColumn("cause", cause).drop("_sent")
+
+
 def variance(
     source: DataFrame, actual: DataFrame, key: str, by: Sequence[str], amount: str, target_id: str
 ) -> DataFrame:
@@ -159,12 +194,12 @@ def variance(
     match and the others are doubles.
     """
     unnumbered = source.withColumn(target_id, F.lit(None).cast(actual.schema[target_id].dataType))
-    is_source, value = F.col("is_source"), named(amount)
+    is_source, value = F.col("is_source"), F.zeroifnull(named(amount))
     keys = _stacked(unnumbered, actual, [*by, key, amount, target_id]).groupBy(*by, key).agg(
         match_state(F.bool_or(is_source), ~F.bool_and(is_source)).alias("state"),
-        money_total(F.when(is_source, value)).alias("sent"),
-        money_total(F.when(~is_source, value)).alias("held"),
-        F.coalesce(F.max_by(value, target_id), F.lit(0)).cast(MONEY).alias("matched"),
+        F.max(F.when(is_source, value)).alias("sent"),
+        F.sum(F.when(~is_source, value)).alias("held"),
+        F.max_by(value, target_id).alias("matched"),
     )
 
     def amount_if(state: str, part: Column) -> Column:

@@ -30,16 +30,31 @@ _SALTED_KEYS = 1_000
 # How often a key of `groupRows` rows shows up in the sample that finds hot keys.
 _SAMPLED_PER_GROUP = 100
 _BLOCKS_PER_PARTITION = 16
+# The size of one file split, and the least input that is worth a task.
+_SPLIT_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 128 << 10
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind `rows`; an input of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Check the size that Spark derives from the input files; an unknown size is not small."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= _setting(rows, SMALL_BYTES)
+    """Whether `rows` derive from so little data that no key in them can overload a task."""
+    return _input_bytes(rows) <= _setting(rows, SMALL_BYTES)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the input is small and Spark also expects nothing on the way, such as a join, to make it large."""
+    if not is_small(rows):
+        return False
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _setting(rows, SMALL_BYTES)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -47,15 +62,29 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan of a few files before costly work on each row. Larger inputs have enough splits as they are."""
+    if rows.isStreaming or (size := _input_bytes(rows)) > _SPLIT_BYTES:
+        return rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * len(rows.inputFiles()) else rows
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Keep each key's row with the highest `order`, which must not be null. A null key is a key.
 
-    Every task reduces its rows to one per key before the shuffle, and unused columns are never read.
+    Every task reduces its rows to one per key before the shuffle. Ordered by a named column, each other column is
+    picked on its own, so that unused ones are never read; an expression is evaluated once, for the row as a whole.
     """
-    others = [F.max_by(named(name), order).alias(name) for name in rows.columns if name not in keys]
+    others = [name for name in rows.columns if name not in keys]
+    groups = rows.groupBy(*map(named, keys))
     if not others:
         return rows.distinct()
-    return rows.groupBy(*map(named, keys)).agg(*others).select(*map(named, rows.columns))
+    if isinstance(order, str):
+        newest = groups.agg(*[F.max_by(named(name), order).alias(name) for name in others])
+    else:
+        newest = groups.agg(F.max_by(F.struct(*map(named, others)), order).alias("_row")).select("*", "_row.*")
+    return newest.select(*map(named, rows.columns))
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -88,9 +117,9 @@ def lookup_join(
         named(name).eqNullSafe(F.col(alias)) if match_nulls else named(name) == F.col(alias)
         for name, alias in table_keys.items()
     ]
-    if is_small(table):
+    if _fits_broadcast(table):
         right = F.broadcast(right)
-    elif not is_small(rows) and (hot := _hot_key_hashes(rows if keys_like is None else keys_like, on)):
+    elif hot := _hot_key_hashes(rows if keys_like is None else keys_like, on):
         salts = _setting(rows, _SHUFFLE_PARTITIONS)
         # The input partition is the salt: it also separates exact copies, and a retried task repeats it.
         salt = F.when(F.xxhash64(*map(named, on)).isin(hot), F.spark_partition_id() % salts).otherwise(0)
@@ -103,6 +132,8 @@ def lookup_join(
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    if rows.isStreaming or is_small(rows):
+        return []
     group_rows = _setting(rows, GROUP_ROWS)
     fraction = min(1.0, _SAMPLED_PER_GROUP / group_rows)
     sample = rows.select(F.xxhash64(*map(named, keys)).alias("key_hash")).sample(fraction, seed=0)
@@ -111,47 +142,59 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def with_positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], previous: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], previous: Sequence[str] = (), highest: Sequence[str] = ()
 ) -> DataFrame:
-    """Number each key's rows from 1 in `position`, and add `previous_<name>` from the row before.
+    """Number each key's rows from 1 in `position`; add `previous_<name>` from the row before and `highest_<name>` so far.
 
-    This equals row_number and lag over a window by `keys`, but no task receives a whole key. The sorted table is cut
-    into blocks at sampled rows, each block is numbered by itself, and a key that runs on over a cut hands its count
-    and last row to the next block. `order` ascends, nulls first, and must be unique within a key.
+    This equals row_number, lag and max over a window by `keys`, but no task receives a whole key. The sorted table is
+    cut into blocks at sampled rows, each block is numbered by itself, and a key that runs on over a cut hands its
+    figures to the next block. `order` ascends, nulls first, and must be unique within a key.
     """
+
+    def over_window(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {
+            "position": F.row_number().over(window).cast("bigint"),
+            **{f"previous_{name}": F.lag(name).over(window) for name in previous},
+            **{f"highest_{name}": F.max(name).over(so_far) for name in highest},
+        }
+
     place = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
     cuts = _sample_cuts(rows, place)
     if not cuts:
-        return _numbered(rows, keys, order, previous)
+        return rows.withColumns(over_window(*keys))
+
     placed = _with_block(rows.withColumn("_place", place), cuts)
+    numbered = placed.drop("_place").withColumns(over_window(*keys, "_block"))
+    # Only the key of a cut can run on over it, so there is one handover per cut.
+    joined = numbered.join(F.broadcast(_handovers(placed, cuts, previous, highest)), "_block", "left")
+    position, handed = F.col("position"), F.when(F.col("_key") == F.struct(*keys), F.col("_handed"))
+    mended = {"position": position + F.zeroifnull(handed["rows"])}
+    for name in previous:
+        mended[f"previous_{name}"] = F.when(position == 1, handed[f"last_{name}"]).otherwise(F.col(f"previous_{name}"))
+    for name in highest:
+        mended[f"highest_{name}"] = F.greatest(f"highest_{name}", handed[f"highest_{name}"])
+    return joined.select(*map(named, rows.columns), *[column.alias(name) for name, column in mended.items()])
 
-    # Only the key of a cut can run on over it, so there is one handover per cut and the broadcast is bounded.
+
+def _handovers(placed: DataFrame, cuts: pa.Array, previous: Sequence[str], highest: Sequence[str]) -> DataFrame:
+    """For each `_block`, the `_key` with which it begins and what earlier blocks have `_handed` over for that key."""
     block = F.col("_block")
-    running_on = F.when(F.col("_place.key") == F.get(_array_of(rows, cuts), block)["key"], F.col("_place"))
-    tails = placed.groupBy(block).agg(
-        F.max(running_on)["key"].alias("_key"),
-        F.count(running_on).alias("_rows"),
-        F.max_by(F.struct(F.lit(0), *previous), running_on).alias("_last"),
+    runs_on = F.col("_place.key") == F.get(_array_of(placed, cuts), block)["key"]
+    tails = placed.withColumn("_place", F.when(runs_on, F.col("_place"))).groupBy(block).agg(
+        F.max("_place.key").alias("_key"),
+        F.count("_place").alias("rows"),
+        *[F.max_by(name, "_place").alias(f"last_{name}") for name in previous],
+        *[F.max(F.when(F.col("_place").isNotNull(), F.col(name))).alias(f"highest_{name}") for name in highest],
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy("_key").orderBy(block))
-    handovers = tails.select("_key", "_last", rows_so_far.alias("_rows"), (block + 1).alias("_block"))
-
-    numbered = _numbered(placed.drop("_place"), [*keys, "_block"], order, previous)
-    continues = F.col("_key") == F.struct(*keys)
-    position = F.col("position")
-    mended = {"position": position + F.when(continues, F.col("_rows")).otherwise(0)}
-    for name in previous:
-        handed_over = F.when(continues & (position == 1), F.col("_last")[name])
-        mended[f"previous_{name}"] = handed_over.otherwise(F.col(f"previous_{name}"))
-    return numbered.join(F.broadcast(handovers), "_block", "left").select(
-        *map(named, rows.columns), *[column.alias(name) for name, column in mended.items()]
+    so_far = Window.partitionBy("_key").orderBy(block)
+    handed = F.struct(
+        F.sum("rows").over(so_far).alias("rows"),
+        *[f"last_{name}" for name in previous],
+        *[F.max(f"highest_{name}").over(so_far).alias(f"highest_{name}") for name in highest],
     )
-
-
-def _numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], previous: Sequence[str]) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(*order)
-    lagged = {f"previous_{name}": F.lag(name).over(window) for name in previous}
-    return rows.withColumns({"position": F.row_number().over(window).cast("bigint"), **lagged})
+    return tails.select("_key", handed.alias("_handed"), (block + 1).alias("_block"))
 
 
 def _sample_cuts(rows: DataFrame, place: Column) -> pa.Array | None:

@@ -1,4 +1,4 @@
-"""Design-time proposals, drawn from dictionary metadata alone. A person approves them; no job applies them."""
+"""Design-time proposals, drawn from metadata and profiles alone. A person approves them; no job applies them."""
 
 from __future__ import annotations
 
@@ -6,12 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from waybill.functions.columns import labels_where
+from waybill.functions.columns import labels_where, total
 from waybill.functions.text import pascal_case
 from waybill.operators.catalog import TABLE, describe_tables, with_primary_keys
+from waybill.operators.profile import per_column
 from waybill.operators.protect import NONE, suggested_choice
-from waybill.operators.skew import lookup_join, with_positions
+from waybill.operators.rules import DATATYPES, Rule
+from waybill.operators.skew import lookup_join, spread, top_rows, with_positions
 from waybill.operators.statements import screen
 
 # Confidence in a mapping proposed for a primary key column, and for any other.
@@ -21,12 +24,10 @@ OTHER_CONFIDENCE = 0.6
 # Databases commonly allow 1000 columns in a select list; the rest is room for the key.
 COLUMNS_PER_STATEMENT = 950
 
-DECISIONS = ("approved", "edited", "rejected")
-
+# The formats, besides ISO, in which text dates are tried.
+DATE_FORMATS = ("%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%d-%b-%Y", "%d-%b-%y")
 
-def undecided(proposals: DataFrame) -> DataFrame:
-    """Add the empty decision fields with which proposals are stored for review."""
-    return proposals.withColumns({name: F.lit(None).cast("string") for name in ("decision", "decided_by")})
+DECISIONS = ("approved", "edited", "rejected")
 
 
 def mappings(columns: DataFrame, constraints: DataFrame) -> DataFrame:
@@ -63,6 +64,38 @@ def rules(columns: DataFrame, constraints: DataFrame) -> DataFrame:
     )
 
 
+def rules_from_data(rows: DataFrame, min_support: float, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
+    """Propose the rules that the data nearly keeps already: column_name, rule_type, params, would_fail and support.
+
+    A column may earn a null rule, a duplicate rule and, if it is text, the reading as integer, number or date that
+    fits the most of its values. Each distinct value is tested once, and none appears in a proposal.
+    """
+    value, count = F.col("value_text"), F.col("row_count")
+    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
+    readings = [("datatype", {"datatype": datatype}) for datatype in DATATYPES]
+    readings += [("date", {"format": date_format}) for date_format in date_formats]
+    schema = StructType.fromDDL("value_text string")
+
+    def trial(number: int, aspect: str, rule_type: str, params: dict[str, str]) -> Column:
+        judged = is_text & value.isNotNull() if aspect == "reading" else F.lit(True)
+        fails = count > 1 if rule_type == "duplicate" else Rule(number, rule_type, {"column": "value_text", **params}).fails(schema)
+        settings = [F.col("column_name").alias("column"), *(F.lit(text).alias(name) for name, text in params.items())]
+        return F.struct(
+            F.lit(number).alias("number"),
+            F.lit(aspect).alias("aspect"),
+            F.lit(rule_type).alias("rule_type"),
+            F.to_json(F.struct(*settings)).alias("params"),
+            total(F.when(judged & fails, count)).alias("would_fail"),
+            total(F.when(judged, count)).alias("judged"),
+        )
+
+    candidates = [("presence", "null", {}), ("uniqueness", "duplicate", {}), *(("reading", *one) for one in readings)]
+    trials = per_column(spread(rows), F.array(*[trial(n, *one) for n, one in enumerate(candidates)]).alias("trials"))
+    best = top_rows(trials.select("column_name", F.inline("trials")), ["column_name", "aspect"], ["would_fail", "number"], 1)
+    support = (1 - F.try_divide("would_fail", "judged")).alias("support")
+    return best.select("column_name", "rule_type", "params", "would_fail", support).where(F.col("support") >= min_support)
+
+
 def _quoted(identifier: Column | str) -> Column:
     quote = F.lit('"')
     return F.concat(quote, F.replace(identifier, quote, F.lit('""')), quote)

@@ -26,9 +26,12 @@ def _for_training(label: str) -> Column:
     return F.when(~F.col("is_holdout"), F.col(label))
 
 
-def _json_text(document: Column, field: str) -> Column:
-    value = F.try_variant_get(document, f"$.{field}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _json_text(body: str, field: str) -> Column:
+    """A field of a JSON object if it is text, else null."""
+    # The parser ignores what follows a value; inside a list, such a tail is an error or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    value, tail = (F.try_variant_get(listed, path, "variant") for path in (f"$[0].{field}", "$[1]"))
+    return F.when((F.schema_of_variant(value) == "STRING") & tail.isNull(), value.cast("string"))
 
 
 def suggestion_review_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +69,10 @@ def learn_suggestion_approval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_mapping_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from approved mappings which target field an abbreviated source field name stands for."""
-    body = F.try_parse_json("body_json")
     proposals = read_table(spark, data_dir, "suggestions").where(F.col("kind") == "mapping").select(
         "suggestion_id",
-        _json_text(body, "source_field").alias("source_field"),
-        F.when(F.col("decision") == "approved", _json_text(body, "target_field")).alias("approved_target"),
+        _json_text("body_json", "source_field").alias("source_field"),
+        F.when(F.col("decision") == "approved", _json_text("body_json", "target_field")).alias("approved_target"),
     )
     named = materialize(_with_holdout(proposals.where(F.col("source_field").isNotNull()), "suggestion_id"))
     return learning.with_likely_label(named, "source_field", _for_training("approved_target"), "predicted_target")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.operators import catalog, suggest
+from waybill.plans.inputs import file_for_review
 from waybill.sources.tables import read_table
-from waybill.storage import publish, work_folder
 
 
 def _dictionary(
@@ -16,16 +17,15 @@ def _dictionary(
     return [catalog.narrowed(view, owner, table) for view in views]
 
 
-def _file_for_review(proposals: DataFrame, kind: str, out: str | None) -> DataFrame:
-    folder = out or work_folder(proposals.sparkSession, "proposals")
-    return publish(suggest.undecided(proposals), f"{folder}/{kind}").select(*proposals.columns)
-
-
 def discover_schema(
     spark: SparkSession, data_dir: str, *, owner: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Build the column dictionary, with primary keys, lengths and a suggested encryption for each column."""
-    return catalog.describe_columns(*_dictionary(spark, data_dir, owner, table))
+    """Build the column dictionary, with primary keys, lengths and a suggested encryption for each column.
+
+    If a `table` is named, its columns come in their order.
+    """
+    described = catalog.describe_columns(*_dictionary(spark, data_dir, owner, table))
+    return described.orderBy("owner_name", F.asc_nulls_last("column_no")) if table else described
 
 
 def catalog_tables(spark: SparkSession, data_dir: str, *, owner: str | None = None) -> DataFrame:
@@ -45,14 +45,14 @@ def catalog_extraction_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_mappings(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Propose a target field and a confidence for every source column."""
-    return _file_for_review(suggest.mappings(*_dictionary(spark, data_dir)), "mapping", out)
+    return file_for_review(suggest.mappings(*_dictionary(spark, data_dir)), "mapping", out)
 
 
 def suggest_dq_rules(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Propose data-quality rules for every table from its keys and column types."""
-    return _file_for_review(suggest.rules(*_dictionary(spark, data_dir)), "dq_rule", out)
+    return file_for_review(suggest.rules(*_dictionary(spark, data_dir)), "dq_rule", out)
 
 
 def suggest_extraction_sql(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Draft a read-only extraction statement for every table, with hints on how to split and protect it."""
-    return _file_for_review(suggest.extraction_statements(*_dictionary(spark, data_dir)), "sql", out)
+    return file_for_review(suggest.extraction_statements(*_dictionary(spark, data_dir)), "sql", out)

@@ -13,6 +13,7 @@ from waybill.operators.rules import Rule, load_rules
 from waybill.operators.skew import latest
 from waybill.session import side_by_side
 from waybill.sources.tables import read_table
+from waybill.storage import publish, work_folder
 
 SUPPLIERS = "erp_suppliers"
 INVOICES = "erp_invoices"
@@ -54,6 +55,12 @@ def extraction_version() -> Column:
     return F.concat(F.lit("extract-"), "extract_no")
 
 
+def file_for_review(proposals: DataFrame, kind: str, out: str | None) -> DataFrame:
+    """Store proposals with an empty decision, and return them as re-read."""
+    undecided = proposals.withColumns({name: F.lit(None).cast("string") for name in ("decision", "decided_by")})
+    return publish(undecided, f"{out or work_folder(proposals.sparkSession, 'proposals')}/{kind}").select(*proposals.columns)
+
+
 def per_dataset(
     spark: SparkSession,
     data_dir: str,

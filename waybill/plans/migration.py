@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import suppress
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -149,18 +150,33 @@ def _totals_by_currency(gold: DataFrame, stored: DataFrame, rejected: DataFrame)
 def run_staged_migration(
     invoices: DataFrame, *, keys: Keyring, out: str, on_stored: Callable[[int], None] | None = None
 ) -> DataFrame:
-    """Take each extraction in turn through extract, load and reconcile, and return what is stored for each.
+    """Take each extraction through extract, load and reconcile, and return what is stored for each.
 
-    `on_stored` is given the extract_no once that batch is in the store and before the ledger records it.
+    Every stage takes the batches in ascending order, and the stages overlap: while one batch loads, the next is
+    extracted and the one before is reconciled against the store as that batch left it. `on_stored` is given the
+    extract_no once a batch is in the store and before the ledger records it.
     """
     spark = invoices.sparkSession
     target = invoice_target(spark, f"{out}/target")
-    for (extract_no,) in sorted(collect_config(invoices.select("extract_no").distinct(), "extractions")):
-        run = Run(spark, out, batch=f"extract-{extract_no}")
-        rows = invoices.where(F.col("extract_no") == extract_no)
-        batch = run.extract(rows, "invoices", INVOICE_CHOICES, keys).read(run.batch)
-        loaded = run.load(target, batch, "row_id", on_stored and partial(on_stored, extract_no))
-        run.reconcile(batch, target.read_back(batch), target.key, loaded.rejected)
+    numbers = sorted(row[0] for row in collect_config(invoices.select("extract_no").distinct(), "extractions"))
+    runs = {number: Run(spark, out, batch=f"extract-{number}") for number in numbers}
+    batches: dict[int, DataFrame] = {}
+    loaded: dict[int, Row] = {}
+
+    def extract(number: int) -> None:
+        run, rows = runs[number], invoices.where(F.col("extract_no") == number)
+        batches[number] = run.extract(rows, "invoices", INVOICE_CHOICES, keys).read(run.batch)
+
+    def load(number: int) -> None:
+        loaded[number] = runs[number].load(target, batches[number], "row_id", on_stored and partial(on_stored, number))
+
+    def reconcile(number: int) -> None:
+        found = target.read_back(batches[number], as_of=loaded[number].submit_id)
+        runs[number].reconcile(batches[number], found, target.key, loaded[number].rejected)
+
+    for due in zip_longest(numbers, [None, *numbers], [None, None, *numbers]):
+        stages = zip((extract, load, reconcile), due, strict=True)
+        side_by_side(spark, *[partial(stage, number) for stage, number in stages if number is not None])
 
     facts = union_shapes(
         [

@@ -54,8 +54,8 @@ def workflow_signoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     jobs = read_table(spark, data_dir, "job_runs").where(F.col("workflow_id").isNotNull())
     last_jobs = latest(jobs, ["workflow_id", "version_no", "job_type"], F.struct("created_at", "job_id"))
-    succeeded = F.col("status") == "succeeded"
-    open_stages = labels_where((stage, ~F.bool_or(succeeded & (F.col("job_type") == stage))) for stage in STAGES)
+    job_type, succeeded = F.col("job_type"), F.col("status") == "succeeded"
+    open_stages = labels_where((stage, F.count_if(succeeded & (job_type == stage)) == 0) for stage in STAGES)
     versions = last_jobs.groupBy("workflow_id", "version_no").agg(open_stages.alias("open_stages"))
     # Inside a struct the null version of a trial run sorts lowest and is not skipped.
     newest = latest(versions, ["workflow_id"], F.struct("version_no"))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.functions.text import code_form
-from waybill.operators import profile
-from waybill.plans.inputs import INVOICES, SUPPLIERS, per_dataset, rules_for
+from waybill.operators import profile, suggest
+from waybill.plans.inputs import INVOICES, SUPPLIERS, file_for_review, per_dataset, rules_for
 from waybill.sources.tables import read_table
 from waybill.storage import publish, work_folder
 
@@ -29,6 +29,14 @@ def readiness_report(spark: SparkSession, data_dir: str, *, out: str | None = No
     return publish(report, f"{out or work_folder(spark, 'readiness')}/report")
 
 
+def suggest_rules_from_data(
+    spark: SparkSession, data_dir: str, *, min_support: float = 0.9, out: str | None = None
+) -> DataFrame:
+    """Propose rules from what most values look like. This finds the numbers and dates that a source keeps as text."""
+    proposals = per_dataset(spark, data_dir, lambda _, rows: suggest.rules_from_data(rows, min_support))
+    return file_for_review(proposals, "dq_rule_from_data", out)
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the extracted tables: nulls, empties, distinct values, ranges and lengths."""
     return per_dataset(spark, data_dir, lambda _, rows: profile.profile(rows))

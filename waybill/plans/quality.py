@@ -68,6 +68,15 @@ def dq_trend_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_dataset(spark, data_dir, trend).drop("dataset")
 
 
+def dq_cleansing_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows each rule alone keeps from being clean, so that cleansing starts where it frees the most."""
+
+    def gains(dataset: str, rows: DataFrame) -> DataFrame:
+        return quality.priorities(quality.with_failed_rules(rows, rules_for(spark, data_dir, dataset)))
+
+    return per_dataset(spark, data_dir, gains)
+
+
 def dq_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the text values that will not convert to the integers and numbers the target expects."""
 

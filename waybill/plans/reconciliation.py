@@ -89,6 +89,15 @@ def reconcile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.field_differences(source, target, "invoice_id", COMPARED_FIELDS)
 
 
+def reconcile_difference_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boil the field differences down to what the target does to each field, so that each cause is fixed once."""
+    revisions = read_table(spark, data_dir, INVOICES).select("invoice_id", *COMPARED_FIELDS)
+    explained = reconcile.difference_causes(reconcile_fields(spark, data_dir), revisions, "invoice_id")
+    return explained.groupBy("field_name", "cause").agg(
+        F.count("*").alias("invoices"), F.min("invoice_id").alias("first_invoice_id")
+    )
+
+
 def reconcile_supplier_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each supplier's difference in totals by missing, unexpected, doubled and changed invoices."""
     source, target = _books(spark, data_dir, "vendor_id", "invoice_id")

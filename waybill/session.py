@@ -20,6 +20,12 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The JVM only interprets methods over 8000 bytes, and a whole rule set fused into one method is longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches and graph passes repeat the same stages, so their generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Rule sets compile to thousands of expressions; recording a call site for each one is slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -36,6 +42,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     One action's tasks fill the cores that another leaves idle. All actions have ended when this returns or raises.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

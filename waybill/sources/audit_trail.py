@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import column_or_null
 from waybill.operators import audit
-from waybill.operators.skew import with_positions
+from waybill.operators.skew import reusable, with_positions
 from waybill.sources.logs import AppendLog
-from waybill.storage import materialize_measuring
+from waybill.storage import materialize
 
 _ENTRY = """
     chain_id bigint, audit_id bigint, seq bigint, event_id bigint, workspace_id bigint, actor string,
@@ -19,7 +19,7 @@ _ENTRY = """
     created_at timestamp_ntz"""
 
 # The most entries of one chain that a task hashes before they are stored.
-SEGMENT_ENTRIES = 5_000_000
+SEGMENT_ENTRIES = 2_000_000
 
 
 class AuditTrail:
@@ -41,13 +41,15 @@ class AuditTrail:
         """
         if self._log.parts():
             stamped = self.entries().where(F.col("event_id").isNotNull())
-            events = events.join(stamped, ["chain_id", "event_id"], "left_anti")
-        position = F.col("position")
-        numbered = audit.with_canonical_json(with_positions(events, ["chain_id"], order))
-        pending, longest = materialize_measuring(numbered, F.max(position))
-        for done in range(0, longest or 0, segment_entries):
-            segment = pending.where(position.between(done + 1, done + segment_entries))
-            self._store(audit.stamp(segment.withColumn("position", position - done), audit.chain_heads(self.entries())))
+            events = reusable(events.join(stamped, ["chain_id", "event_id"], "left_anti"))
+        longest = events.groupBy("chain_id").count().orderBy(F.desc("count")).first()
+        segments = [events] if longest else []
+        if longest and longest["count"] > segment_entries:
+            numbered = materialize(with_positions(events, ["chain_id"], order))
+            starts = range(0, longest["count"], segment_entries)
+            segments = [numbered.where(F.col("position").between(done + 1, done + segment_entries)) for done in starts]
+        for segment in segments:
+            self._store(audit.stamp(segment, audit.chain_heads(self.entries()), order))
 
     def _store(self, entries: DataFrame, part: int | None = None) -> None:
         columns = [column_or_null(entries.schema, c.name)[0].cast(c.dataType).alias(c.name) for c in self._log.schema]

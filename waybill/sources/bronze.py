@@ -44,6 +44,7 @@ class Bronze:
         self.workspace = storage.safe_name(workspace)
         self.dataset = storage.safe_name(dataset)
         self.folder = storage.qualified(spark, f"{root}/{workspace}/bronze/{dataset}")
+        self._written: dict[str, StructType] = {}
 
     def versions(self) -> list[str]:
         """The complete snapshots, in name order."""
@@ -118,6 +119,7 @@ class Bronze:
             with storage.staged(self.spark, f"{self.folder}/{version}") as snapshot:
                 for part in ("data", "manifest"):
                     storage.move(self.spark, f"{draft}/{part}/{_VERSION}={version}", f"{snapshot}/{part}")
+            self._written[version] = stored
 
     def _measure(self, data: str) -> DataFrame:
         """Each file of a draft with its checksum, its size and the row count in its footer."""
@@ -140,7 +142,9 @@ class Bronze:
 
     def read(self, *versions: str) -> DataFrame:
         """Snapshots as stored, with their ciphertexts and indexes; by default all of them."""
-        return self.spark.read.parquet(*map(self.data_path, versions or self.versions()))
+        versions = versions or self.versions()
+        schema = self._written.get(versions[0]) if len(versions) == 1 else None
+        return self.spark.read.load(list(map(self.data_path, versions)), "parquet", schema, mergeSchema=len(versions) > 1)
 
     def read_plain(self, version: str, keys: Keyring) -> DataFrame:
         """A snapshot as it was extracted, decrypted with the key that its manifest names."""

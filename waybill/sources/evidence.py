@@ -7,12 +7,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import storage
 from waybill.literals import local_table
 from waybill.operators import reconcile
+from waybill.session import side_by_side
 
 SUMMARY_SCHEMA = """
     source_count bigint, actual_count bigint, loaded_count bigint, failed_count bigint, unmatched_count bigint,
@@ -36,14 +39,10 @@ def reconcile_with_evidence(
     spark = source.sparkSession
     if not storage.exists(spark, folder):
         with storage.staged(spark, folder) as draft:
-            # The counts are taken while the keys pass by, so the two sides are matched only once.
-            counted = Observation()
-            keys = reconcile.match_keys(source, actual, key).observe(counted, reconcile.match_counts().alias("counts"))
-            unmatched = keys.where(F.col("match_state").isin("missing", "unexpected")).select(key, "match_state")
-            unmatched = storage.publish(unmatched, f"{draft}/unmatched_keys")
-            storage.write_table(_summary(counted.get["counts"].asDict(), unmatched, key, failed), f"{draft}/summary")
+            writes = [partial(_write_findings, reconcile.match_keys(source, actual, key), key, failed, draft)]
             if control_totals is not None:
-                storage.write_table(control_totals, f"{draft}/control_totals")
+                writes.append(partial(storage.write_table, control_totals, f"{draft}/control_totals"))
+            side_by_side(spark, *writes)
     return read_summary(spark, folder)
 
 
@@ -52,9 +51,14 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{folder}/summary")
 
 
-def _summary(counts: dict[str, int], unmatched: DataFrame, key: str, failed: int) -> DataFrame:
-    schema = ", ".join(f"{name} bigint" for name in counts)
-    return local_table(unmatched.sparkSession, [tuple(counts.values())], schema).select(
+def _write_findings(keys: DataFrame, key: str, failed: int, folder: str) -> None:
+    # The counts are taken while the keys pass by, so the two sides are matched only once.
+    counted = Observation()
+    passing = keys.observe(counted, reconcile.match_counts().alias("counts"))
+    unmatched = passing.where(F.col("match_state").isin("missing", "unexpected")).select(key, "match_state")
+    unmatched = storage.publish(unmatched, f"{folder}/unmatched_keys")
+    counts = counted.get["counts"]
+    summary = local_table(keys.sparkSession, [counts], ", ".join(f"{name} bigint" for name in counts.asDict())).select(
         "source_count",
         "actual_count",
         "loaded_count",
@@ -65,3 +69,4 @@ def _summary(counts: dict[str, int], unmatched: DataFrame, key: str, failed: int
         "null_key_rows",
         reconcile.status(failed).alias("status"),
     )
+    storage.write_table(summary, f"{folder}/summary")

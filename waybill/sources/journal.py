@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from datetime import UTC, datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from waybill import storage
 
 MAX_ATTEMPTS = 3
 
+Result = TypeVar("Result")
+
 _MARK = "stage string, attempt int, status string, error_type string, at timestamp"
 
 
@@ -27,25 +30,26 @@ class Journal:
         self.folder = folder
         self.max_attempts = max_attempts
 
-    def run(self, stage: str, action: Callable[[], object]) -> None:
-        """Make one attempt at `action`, unless the stage has succeeded before.
+    def run(self, stage: str, action: Callable[[], Result]) -> Result | None:
+        """Make one attempt at `action` and return its result, unless the stage has succeeded before.
 
         An attempt counts from its start, so one that was killed counts too. The action must be safe to repeat.
         """
         marks = storage.child_names(self.spark, f"{self.folder}/{storage.safe_name(stage)}")
         if any(mark.endswith("-succeeded.json") for mark in marks):
-            return
+            return None
         attempt = 1 + sum(mark.endswith("-running.json") for mark in marks)
         if attempt > self.max_attempts:
             raise StageGivenUpError(f"{stage} has not succeeded in {self.max_attempts} attempts")
         self._mark(stage, attempt, "running")
         try:
-            action()
+            result = action()
         except Exception as error:
             # The message may quote source values, so only the type is kept.
             self._mark(stage, attempt, "failed", type(error).__name__)
             raise
         self._mark(stage, attempt, "succeeded")
+        return result
 
     def _mark(self, stage: str, attempt: int, status: str, error_type: str | None = None) -> None:
         now = datetime.now(UTC).isoformat()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from waybill import storage
@@ -89,7 +88,7 @@ class KeyedTable:
         rows = self.changes.read(changes)
         if states:
             rows = rows.unionByName(self._states.read(states))
-        return (latest(rows, self.keys, F.col("part")) if len(states) + len(changes) > 1 else rows).drop("part")
+        return (latest(rows, self.keys, "part") if len(states) + len(changes) > 1 else rows).drop("part")
 
     def _parts_of(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The newest written-out state up to `as_of`, if any, and the changes after it."""

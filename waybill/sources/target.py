@@ -126,12 +126,15 @@ class Target:
         return self.submit(corrected, idempotency_key, order_by, replay_of=job_id.removeprefix("job-"))
 
     def records(self, as_of: int | None = None) -> DataFrame:
-        """What the store holds, re-read from storage, each record with the submission that wrote it."""
+        """What the store holds, re-read from storage, each record with the submission that wrote it.
+
+        `as_of` goes back to an earlier state: 0 after seeding, or the submit_id that `submit` gave a payload.
+        """
         return self._store.read(as_of)
 
-    def read_back(self, requests: DataFrame) -> DataFrame:
+    def read_back(self, requests: DataFrame, as_of: int | None = None) -> DataFrame:
         """The stored record for each requested key that has one."""
-        return reconcile.read_back(requests, self.records(), self.key)
+        return reconcile.read_back(requests, self.records(as_of), self.key)
 
     def ledger(self) -> DataFrame:
         """One row per completed load."""

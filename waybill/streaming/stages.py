@@ -7,9 +7,10 @@ ERP rows arrive months late, and dropping one would falsify the proof of the mig
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -82,8 +83,15 @@ def alert_on_duplicates(stream: DataFrame, on: Sequence[str], key: str, time: st
     The state has one entry per value and key and a counter per value, never a set that grows in one place.
     """
     rows = stream.select(*on, key, time)
-    first_sightings = rows.dropDuplicates([*on, key]).withColumn("is_new", F.lit(True))
-    values = first_sightings.unionByName(rows.withColumn("is_new", F.lit(False))).groupBy(*on).agg(
+
+    # Streaming deduplication shuffles every row it gets, so each task first drops the copies that it can see.
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    sightings = rows.drop(time)
+    first_sightings = sightings.mapInArrow(without_copies, sightings.schema).distinct().withColumn("is_new", F.lit(True))
+    values = rows.unionByName(first_sightings, allowMissingColumns=True).groupBy(*on).agg(
         F.count_if("is_new").alias("distinct_keys"),
         F.min(key).alias(f"first_{key}"),
         F.max(key).alias(f"last_{key}"),

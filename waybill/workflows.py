@@ -17,7 +17,7 @@ from waybill.literals import local_table
 from waybill.sources.audit_trail import AuditTrail
 from waybill.sources.bronze import Bronze
 from waybill.sources.evidence import read_summary, reconcile_with_evidence
-from waybill.sources.journal import Journal
+from waybill.sources.journal import Journal, Result
 from waybill.sources.target import Target
 from waybill.storage import publish
 
@@ -35,9 +35,9 @@ class Run:
         self.journal = Journal(spark, f"{out}/journal")
         self.trail = AuditTrail(spark, f"{out}/audit/{batch}")
 
-    def stage(self, name: str, action: Callable[[], object]) -> None:
-        """Do `action` unless the journal has it as done."""
-        self.journal.run(f"{self.batch}.{name}", action)
+    def stage(self, name: str, action: Callable[[], Result]) -> Result | None:
+        """Do `action` and return its result, or return None if the journal has it as done."""
+        return self.journal.run(f"{self.batch}.{name}", action)
 
     def extract(self, rows: DataFrame, dataset: str, choices: Mapping[str, str], keys: Keyring) -> Bronze:
         """Snapshot `rows` as this batch's Bronze version."""
@@ -53,8 +53,8 @@ class Run:
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store the table that `build` describes, such as rule results or Gold."""
         path = f"{self.out}/{name}/{self.batch}"
-        self.stage(name, lambda: publish(build(), path))
-        return self.spark.read.parquet(path)
+        built = self.stage(name, lambda: publish(build(), path))
+        return self.spark.read.parquet(path) if built is None else built
 
     def load(
         self, target: Target, payload: DataFrame, order_by: str, on_stored: Callable[[], None] | None = None
