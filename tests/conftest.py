@@ -8,13 +8,9 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward import write_awkward_tables
-from tests.support.compare import Tables, settings
-from waybill.operators.skew import GROUP_ROWS, SMALL_BYTES
+from tests.support.compare import AT_SCALE, Tables, settings
 from waybill.session import build_session
 
-# With these, a few rows take the paths meant for huge inputs: no broadcasts, salted joins and windows cut into blocks.
-AT_SCALE = {SMALL_BYTES: "0", GROUP_ROWS: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.001", help="the folder of TEST_DATA_DIR on which the jobs are compared")

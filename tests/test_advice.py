@@ -28,7 +28,8 @@ def area_under_curve(labels, scores):
 )
 def test_scores_rank_and_match_held_out_outcomes(spark, data_root, job, scale, least_area, most_bias):
     scored = job(spark, Tables(data_root / scale).folder).collect()
-    labels, scores = zip(*[(label, score) for _, label, held, score in scored if held and label is not None], strict=True)
+    held_out = [(label, score) for _, label, is_holdout, score in scored if is_holdout and label is not None]
+    labels, scores = zip(*held_out, strict=True)
     assert area_under_curve(labels, scores) >= least_area
     assert fmean(scores) == pytest.approx(fmean(labels), abs=most_bias)
 
@@ -78,10 +79,14 @@ def test_likely_labels(spark):
 
 def test_drafted_statements_run_and_cover_every_column(spark):
     types = {"ID": "NUMBER", 'odd "name"': "VARCHAR2", "IBAN": "VARCHAR2", "LAST_UPDATE_DATE": "DATE", "LOCK": None}
-    described = [("AP", "My Table", name, kind, 9, None, None, "Y", n, None) for n, (name, kind) in enumerate(types.items())]
+    described = [("AP", "My Table", name, types[name], 9, None, None, "Y", n, None) for n, name in enumerate(types)]
     constraints = table(spark, SCHEMAS["dict_constraints"], ("AP", "PK", "P", "My Table", ["ID", "GONE"], None, None))
     drafts = suggest.extraction_statements(table(spark, SCHEMAS["dict_columns"], *described), constraints, 2)
-    hints = [(1, "ID", None, ['odd "name"'], True), (2, None, "LAST_UPDATE_DATE", ["IBAN"], True), (3, None, None, [], False)]
+    hints = [
+        (1, "ID", None, ['odd "name"'], True),
+        (2, None, "LAST_UPDATE_DATE", ["IBAN"], True),
+        (3, None, None, [], False),
+    ]
     assert_rows(drafts.drop(*catalog.TABLE, "sql_text"), hints)
     with duckdb.connect() as database:
         database.register("shape", pd.DataFrame(columns=list(types)))

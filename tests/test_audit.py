@@ -47,10 +47,11 @@ def test_canonical_form_of_random_entries(spark):
         return "".join(chance.choices("aabBe1 /{}:,'" * 4 + '"\\\né😀\x01', k=chance.randint(0, 3)))
 
     def node(depth):
-        leaves = [None, True, word(), chance.randint(-9, 10**20), round(chance.uniform(-2, 2), 1), 1e-9]
+        leaves = [None, True, word(), chance.randint(-9, 10**20), chance.randint(-20, 20) / 10, 1e-9]
         if not depth:
             return chance.choice(leaves)
-        return {word(): chance.choice([node(0), [node(depth - 1)], node(depth - 1)]) for _ in range(chance.randint(0, 3))}
+        names = [word() for _ in range(chance.randint(0, 3))]
+        return {name: chance.choice([node(0), [node(depth - 1)], node(depth - 1)]) for name in names}
 
     contents = [dict(action=word(), object_ref=chance.choice([None, word()]), details=node(2)) for _ in range(3000)]
     rows = [(one["action"], one["object_ref"], json.dumps(one["details"], ensure_ascii=False)) for one in contents]

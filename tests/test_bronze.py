@@ -1,6 +1,7 @@
 """Bronze is write-once, complete or absent, and verifiable. The damage done to files here is made up for the tests."""
 
 import hashlib
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -35,7 +36,8 @@ def test_manifest_describes_the_stored_files(spark, out):
 
 def test_fingerprint_covers_names_and_types(spark):
     schema = table(spark, "id bigint, amount decimal(18,2), at timestamp_ntz").schema
-    assert schema_fingerprint(schema) == hashlib.sha256(b"id:bigint,amount:decimal(18,2),at:timestamp_ntz").hexdigest()[:16]
+    signature = b"id:bigint,amount:decimal(18,2),at:timestamp_ntz"
+    assert schema_fingerprint(schema) == hashlib.sha256(signature).hexdigest()[:16]
 
 
 def test_a_version_is_written_once(spark, out):
@@ -95,7 +97,7 @@ def test_verification_finds_every_kind_of_damage(spark, tmp_path):
 
 
 def test_each_extraction_becomes_a_version(spark, tables, out):
-    counts = tables.sql("SELECT 'extract-' || extract_no AS version_id, count(*) AS row_count FROM erp_invoices GROUP BY 1")
+    counts = Counter(f"extract-{row['extract_no']}" for row in tables.rows("erp_invoices")).items()
     manifests = bronze_versions(spark, tables.folder, out=out)
     assert_rows(manifests.select("version_id", "row_count"), counts)
     assert_rows(Bronze(spark, out, "invoices").read(), tables.rows("erp_invoices"))

@@ -86,7 +86,8 @@ def test_numbers_may_be_of_any_length(spark):
 
 def test_iso_dates(spark):
     days = [moment.date() for moment in random_moments(1, 9999)] + [date.min, date.max, date(1582, 10, 10)]
-    weeks = ["{:04d}-W{:02d}-{}".format(*day.isocalendar()) for day in days] + ["9999-W52-6", "0000-W01-1", "2021-W00-1"]
+    weeks = ["{:04d}-W{:02d}-{}".format(*day.isocalendar()) for day in days]
+    weeks += ["9999-W52-6", "0000-W01-1", "2021-W00-1"]
     spelled = [*map(str, days), *weeks, *(f"{year}-W53" for year in range(2014, 2030)), "0000-01-01", "2023-02-29"]
     texts = mistyped([*spelled, *(one.replace("-", "") for one in spelled)], "0159-Ww \n٤")
     assert_computes(spark, validity.iso_date, by_hand.iso_day, texts)

@@ -42,7 +42,8 @@ def test_climbing(spark):
 
 
 def test_components(spark):
-    edges = [*chain(random.Random(1).sample(range(100), 100)), *((250, n) for n in range(200, 251)), *tangle(300, 90, 60)]
+    hub = [(250, spoke) for spoke in range(200, 251)]
+    edges = [*chain(random.Random(1).sample(range(100), 100)), *hub, *tangle(300, 90, 60)]
     both_ways = [pair for one, other in edges if one != other for pair in ((one, other), (other, one))]
     expected = [(node, min(reached)) for node, reached in distances(both_ways).items()]
     assert_rows(graph.connected_components(table(spark, EDGE, *edges)), expected)

@@ -92,7 +92,8 @@ def test_cleansing_priorities(spark, tables):
         rules, rows = judged(tables, dataset)
         for rule in rules:
             if failures := [len(row["failed"]) for row in failing(rows, rule)]:
-                expected.append((dataset, rule["rule_id"], len(failures), failures.count(1), sum(1 / n for n in failures)))
+                gains = (len(failures), failures.count(1), sum(1 / count for count in failures))
+                expected.append((dataset, rule["rule_id"], *gains))
     assert_rows(quality.dq_cleansing_priorities(spark, tables.folder), expected)
 
 
@@ -238,7 +239,8 @@ def test_trusted_points_from_a_stream(spark, tables):
 
 def test_signoff(spark, tables):
     chains, expected = by_hand.checked_chains(tables.rows("audit_log")), []
-    workflows = grouped(sorted(tables.rows("job_runs"), key=lambda job: (job["created_at"], job["job_id"])), "workflow_id")
+    run_log = sorted(tables.rows("job_runs"), key=lambda job: (job["created_at"], job["job_id"]))
+    workflows = grouped(run_log, "workflow_id")
     workflows.pop(None, None)
     for workflow_id, jobs in workflows.items():
         version = max({job["version_no"] for job in jobs} - {None}, default=None)

@@ -100,7 +100,8 @@ def test_evidence_holds_every_unmatched_key_and_the_totals(spark, out):
     totals = table(spark, "currency string, total decimal(38,2)", ("QMD", Decimal("1.25")))
     summary = reconcile_with_evidence(spark.range(200), spark.range(199, 201), "id", out, control_totals=totals)
     assert summary.first().missing_keys == sorted(map(str, range(199)))[:50]
-    assert_rows(spark.read.parquet(f"{out}/unmatched_keys"), [*((n, "missing") for n in range(199)), (200, "unexpected")])
+    unmatched = [*((number, "missing") for number in range(199)), (200, "unexpected")]
+    assert_rows(spark.read.parquet(f"{out}/unmatched_keys"), unmatched)
     assert_rows(spark.read.parquet(f"{out}/control_totals"), totals.collect())
 
 

@@ -21,7 +21,9 @@ KEYS = Keyring({"v1": bytes(range(32)), "v2": bytes(range(100, 132))}, bytes(ran
 
 
 def index_of(domain, value):
-    return None if value is None else hmac.digest(KEYS.index_key, f"{domain}|{value.strip().lower()}".encode(), "sha256").hex()
+    if value is None:
+        return None
+    return hmac.digest(KEYS.index_key, f"{domain}|{value.strip().lower()}".encode(), "sha256").hex()
 
 
 def test_cells_have_the_standard_gcm_layout(spark):
@@ -36,7 +38,8 @@ def test_protected_rows_come_back_with_their_types(spark):
     rows = table(spark, "`full.name` string, pay decimal(9,2), born date, status string", *values)
     choices = {"full.name": AEAD_BLIND_INDEX, "pay": AEAD, "born": AEAD, "status": NONE, "absent": AEAD}
     stored = protect(rows, choices, KEYS)
-    assert_rows(stored.select("status", "`full.name_bidx`"), [(row[3], index_of("full.name", row[0])) for row in values])
+    indexed = [(status, index_of("full.name", name)) for name, *_, status in values]
+    assert_rows(stored.select("status", "`full.name_bidx`"), indexed)
     assert_rows(reveal(stored, rows.schema, rows.columns[:3], KEYS.data_key(spark)), values)
 
 
@@ -65,12 +68,14 @@ def test_keys_show_in_no_plan_or_repr(spark):
     stored.collect()
     shown = (stored._jdf.queryExecution().toString() + repr(KEYS)).lower()
     for secret in (KEYS.data_keys["v1"], KEYS.index_key, *crypto.hmac_pads(KEYS.index_key)):
-        assert not any(form.lower() in shown for form in (secret.hex(), base64.b64encode(secret).decode(), repr(secret)))
+        spellings = (secret.hex(), base64.b64encode(secret).decode(), repr(secret))
+        assert not any(spelling.lower() in shown for spelling in spellings)
 
 
 def test_keyring_from_a_secret_handle(monkeypatch, tmp_path):
     encoded = {version: base64.b64encode(key).decode() for version, key in KEYS.data_keys.items()}
-    secret = json.dumps({"data_keys": encoded, "index_key": base64.b64encode(KEYS.index_key).decode(), "active_version": "v1"})
+    index_key = base64.b64encode(KEYS.index_key).decode()
+    secret = json.dumps({"data_keys": encoded, "index_key": index_key, "active_version": "v1"})
     monkeypatch.setenv("MIGRATION_KEYS", secret)
     (tmp_path / "keys").write_text(secret)
     assert Keyring.from_secret("env:MIGRATION_KEYS") == Keyring.from_secret(f"file:{tmp_path}/keys") == KEYS

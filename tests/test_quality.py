@@ -89,7 +89,8 @@ def test_no_rows_and_no_rules(spark):
 
 
 def test_strict_loading_refuses_what_would_pass_silently(spark):
-    stored = table(spark, SCHEMAS["dq_rules"], (1, "t", "pattern", "{}"), (2, "t", "length", "[1"), (3, "u", "null", ""))
+    rows = [(1, "t", "pattern", "{}"), (2, "t", "length", "[1"), (3, "u", "null", "")]
+    stored = table(spark, SCHEMAS["dq_rules"], *rows)
     assert [rule.rule_id for rule in load_rules(stored, "t")] == [1, 2]
     with pytest.raises(ValueError, match="rule 1: unknown rule type 'pattern'; rule 2: no max"):
         load_rules(stored, "t", strict=True)
@@ -122,7 +123,8 @@ def test_distinct_estimates(spark, tables):
         rows = tables.rows(dataset)
         for scope, own in {**grouped(rows, "extract_no"), "all": rows}.items():
             for column in rows[0]:
-                values = ["nan" if row[column] != row[column] else row[column] for row in own if row[column] is not None]
+                cells = (row[column] for row in own if row[column] is not None)
+                values = ["nan" if cell != cell else cell for cell in cells]
                 exact[dataset, column, str(scope)] = len(values), len(set(values))
     estimates = profiling.profile_distinct_approx(spark, tables.folder).collect()
     assert sorted(row[:3] for row in estimates) == sorted(exact)

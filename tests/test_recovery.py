@@ -18,6 +18,7 @@ from waybill.sources.journal import Journal, StageGivenUpError
 from waybill.sources.tables import SCHEMAS
 from waybill.streaming import stages
 from waybill.streaming.feeds import Feed, drain
+from waybill.workflows import Run
 
 
 def feed_of(spark, folder, schema):
@@ -58,8 +59,16 @@ def test_running_a_migration_again_changes_nothing(spark, sample, out, job):
     assert trail.verify().first().is_valid
 
 
+def test_a_run_does_not_resume_with_other_rules(spark, out):
+    for _ in range(2):
+        Run(spark, out).freeze({"rules": [Rule(1, "null", {"column": "name"})]})
+    with pytest.raises(ValueError, match="another configuration"):
+        Run(spark, out).freeze({"rules": [Rule(1, "null", {"column": "tax_id"})]})
+
+
 def test_a_repeated_batch_lands_in_bronze_once(spark, out):
-    feed, bronze, keys = feed_of(spark, f"{out}/feed", "iban string"), Bronze(spark, out, "bills"), Keyring.for_rehearsal("v1")
+    feed, bronze = feed_of(spark, f"{out}/feed", "iban string"), Bronze(spark, out, "bills")
+    keys = Keyring.for_rehearsal("v1")
     writer = stages.land_in_bronze(feed.stream(), bronze, {"iban": AEAD}, keys, out)
     deliver(feed, 0, "XZ1", "XZ1")
     drain(writer)
@@ -106,7 +115,7 @@ def test_a_late_older_revision_does_not_overwrite_gold(spark, out):
 
 def test_either_side_of_a_key_may_come_first(spark, out):
     source, target = (feed_of(spark, f"{out}/{side}", "id int, revision int, value int") for side in ("sent", "held"))
-    matches = stages.match_sides(source.stream(), target.stream(), "id", out)
+    matches = stages.match_sides(source.stream(batch_bytes=1), target.stream(), "id", out)
     deliver(source, 0, (1, 1, 10))
     deliver(target, 0, (2, 7, None))
     drain(matches.writer)

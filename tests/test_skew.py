@@ -14,7 +14,8 @@ UNMERGED = {"spark.sql.adaptive.enabled": "false", GROUP_ROWS: "200"}
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("count")).collect()]
+    # Hashing all columns keeps the optimizer from dropping the join or window under test.
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.hash("*") != 0)).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -67,9 +68,9 @@ def test_positions_equal_a_plain_window(spark, at_scale, group_rows):
     ]
     rows = table(spark, "key string, at timestamp_ntz, id int, note string", *cells)
     window = Window.partitionBy("key").orderBy("at", "id")
-    expected = rows.select("*", F.row_number().over(window), F.lag("note").over(window)).collect()
+    expected = rows.select("*", F.row_number().over(window), F.lag("note").over(window), F.max("note").over(window))
     with settings(spark, {GROUP_ROWS: group_rows, "spark.sql.shuffle.partitions": "40"}):
-        assert_rows(with_positions(rows, ["key"], ["at", "id"], previous=["note"]), expected)
+        assert_rows(with_positions(rows, ["key"], ["at", "id"], ["note"], ["note"]), expected.collect())
 
 
 def test_positions_spread_a_hot_key(spark, at_scale):

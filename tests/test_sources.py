@@ -1,5 +1,7 @@
 """The read-only screen, SQL over Parquet, the JDBC source and CSV payload files."""
 
+import csv
+import io
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -65,7 +67,7 @@ def test_database_rows_arrive_unchanged_however_the_fetch_is_divided(spark, tmp_
     rows = table(spark, "ID bigint, NAME string, AMOUNT decimal(18,2), CHANGED timestamp_ntz", *values)
     rows.coalesce(1).write.jdbc(url, "BILLS", properties=account)
     for split_column, partitions in ((None, 1), ("ID", 3)):
-        source = JdbcSource(url, "erp", fetch_size=2, split_column=split_column, connections=3, resolve=lambda _: account)
+        source = JdbcSource(url, "erp", 2, split_column, connections=3, resolve=lambda _: account)
         fetched = source.query(spark, "SELECT * FROM BILLS;")
         assert_rows(fetched, values)
         assert fetched.dtypes == rows.dtypes
@@ -88,4 +90,7 @@ def test_payload_files_read_back_exactly(spark, out):
     assert_rows(read_payloads(spark, out, records.schema, "org"), placed)
     manifest = spark.read.parquet(f"{out}/manifest").select("org", "id", "file_no")
     assert_rows(manifest, [(row[0], row[1], row[-1]) for row in placed])
-    assert len(list(Path(out).rglob("*.csv"))) == 2 * len(units)
+    files = [io.StringIO(path.read_bytes().decode(), newline="") for path in Path(out).rglob("*.csv")]
+    assert len(files) == 2 * len(units)
+    read_elsewhere = {int(record["id"]): record["note"] for file in files for record in csv.DictReader(file)}
+    assert read_elsewhere == {n: text or "" for n, text in enumerate(texts)}

@@ -80,7 +80,8 @@ class Keyring:
         """This keyring with wrapped data keys added. Raises MissingKeyError for any that the master key cannot open."""
         rows = [(version, cell, master_key) for version, cell in wrapped.items()]
         cells = local_table(spark, rows, "version string, cell string, master binary")
-        opened = dict(cells.select("version", try_decrypt(F.col("cell"), F.col("master"), context).cast("binary")).collect())
+        unwrapped = try_decrypt(F.col("cell"), F.col("master"), context).cast("binary")
+        opened = dict(cells.select("version", unwrapped).collect())
         if lost := [version for version, key in opened.items() if key is None]:
             raise MissingKeyError(f"data key {', '.join(lost)} could not be unwrapped")
         return replace(self, data_keys={**self.data_keys, **{version: bytes(key) for version, key in opened.items()}})

@@ -14,10 +14,11 @@ from waybill.operators.skew import lookup_join
 from waybill.storage import materialize_measuring
 
 _HASHED_FEATURES = 1 << 14
-# Pseudo-sightings that discount the vote of a rarely seen token.
+_OPTIMIZER_STEPS = 25
+# Pseudo-sightings that discount a rarely seen token.
 _TOKEN_PRIOR = 5
-# A token that raises a label's odds less than this says nothing about it.
-_MIN_VOTE = 0.01
+# A label's share among a token's sightings is taken to be at least this, as wrong labels alone can produce it.
+_NOISE_SHARE = 0.01
 
 
 def magnitude(number: Column, steps_per_decade: int = 2) -> Column:
@@ -43,7 +44,8 @@ def with_probability(rows: DataFrame, features: Sequence[Column], label: Column,
 
     vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES).transform(examples)
     # A standard normal prior on each weight: it restrains rare categories and fades as examples accumulate.
-    model = LogisticRegression(weightCol="count", regParam=1 / seen, standardization=False, tol=1e-4).fit(vectors)
+    prior = {"regParam": 1 / seen, "standardization": False}
+    model = LogisticRegression(weightCol="count", maxIter=_OPTIMIZER_STEPS, **prior).fit(vectors)
     # HashingTF and `hash` are the same Murmur3, so rows are scored in generated code without building vectors.
     weights = local_table(rows.sparkSession, [(model.coefficients.toArray(),)], "weights array<double>").scalar()
     margin = sum((F.get(weights, F.pmod(F.hash(term), _HASHED_FEATURES)) for term in terms), F.lit(model.intercept))
@@ -60,22 +62,24 @@ def _tokens(name: Column) -> Column:
 def with_likely_label(rows: DataFrame, text: str, label: Column, name: str) -> DataFrame:
     """Learn which label a name such as OLD_BNK_CTRY stands for where `label` is not null, and predict it for all rows.
 
-    Each token votes for labels by how often it came with them, which outvotes the odd wrong label. A name without a
-    telling token gets the most common label. The model is a table, so it may hold any number of tokens and labels,
-    and as a token's votes sum to less than one, it has fewer than 1 / _MIN_VOTE rows in it.
+    Each token votes for a label with the logarithm of that label's share among its sightings, so the label on which
+    several tokens agree wins. A name without a telling token gets the most common label. The model is a table and may
+    hold any number of tokens and labels. Shares at the noise floor vote zero and need no row, which leaves a token
+    fewer than 1 / _NOISE_SHARE rows.
     """
+    count = F.sum("count").alias("count")
     spelled = rows.withColumn("_name", F.lower(text))
     taught = spelled.where(label.isNotNull()).groupBy("_name", label.alias("label")).count()
     token = F.explode(_tokens(F.col("_name"))).alias("token")
-    together = taught.select(token, "label", "count").groupBy("token", "label").agg(F.sum("count").alias("count"))
+    together = taught.select(token, "label", "count").groupBy("token", "label").agg(count)
     sightings = together.groupBy("token").agg(F.sum("count").alias("sightings"))
+    share = F.col("count") / (F.col("sightings") + _TOKEN_PRIOR)
     # Whole numbers add up the same in any order, so ties break the same way in every run.
-    vote = F.col("count") / (F.col("sightings") + _TOKEN_PRIOR)
-    votes = lookup_join(together, sightings, ["token"], "inner").where(vote >= _MIN_VOTE)
-    votes = votes.select("token", "label", (vote * 1e9).cast("bigint").alias("vote"))
+    vote = (F.log(share / _NOISE_SHARE) * 1e9).cast("bigint").alias("vote")
+    votes = lookup_join(together, sightings, ["token"], "inner").select("token", "label", vote).where("vote > 0")
 
     ballots = lookup_join(spelled.select("_name").distinct().select("_name", token), votes, ["token"], "inner")
     scores = ballots.groupBy("_name", "label").agg(F.sum("vote").alias("score"))
     winners = scores.groupBy("_name").agg(F.max_by("label", F.struct("score", "label")).alias(name))
-    common = taught.groupBy("label").agg(F.sum("count").alias("count")).agg(F.max_by("label", F.struct("count", "label")))
-    return lookup_join(spelled, winners, ["_name"]).withColumn(name, F.coalesce(name, common.scalar())).drop("_name")
+    most_common = taught.groupBy("label").agg(count).agg(F.max_by("label", F.struct("count", "label"))).scalar()
+    return lookup_join(spelled, winners, ["_name"]).withColumn(name, F.coalesce(name, most_common)).drop("_name")

@@ -21,7 +21,7 @@ SUBMISSION = ["idempotency_key", "submit_id"]
 
 
 def missing_fields(schema: StructType, required: Sequence[str], key: str | None = None) -> Column:
-    """The fields for which the target rejects a record: required ones that are null, '', zero or false, and a null key."""
+    """Why the target rejects a record: the required fields that are null, '', zero or false, and a null key."""
     tests = {name: is_unset(*column_or_null(schema, name)) for name in required}
     if key is not None:
         tests.setdefault(key, named(key).isNull())
@@ -38,6 +38,11 @@ def error_text(missing: Column | str) -> Column:
     return F.concat(F.lit("missing ['"), F.array_join(missing, "', '"), F.lit("']"))
 
 
+def submission_age() -> Column:
+    """A number that is higher the earlier a submission came; unlike negation, the complement cannot overflow."""
+    return F.bitwise_not("submit_id")
+
+
 def first_submissions(records: DataFrame) -> DataFrame:
     """Keep the records of each idempotency key's first submission; later ones have no effect."""
     firsts = records.groupBy("idempotency_key").agg(F.min("submit_id").alias("submit_id"))
@@ -85,13 +90,12 @@ def replay_outcomes(rejected: DataFrame, accepted: DataFrame, key: str) -> DataF
     """
 
     def in_line(rows: DataFrame, load: str, is_retry: bool) -> DataFrame:
-        place = {"load": F.col(load), "age": F.bitwise_not("submit_id"), "is_retry": F.lit(is_retry)}
-        return rows.withColumns(place)
+        return rows.withColumns({"load": F.col(load), "age": submission_age(), "is_retry": F.lit(is_retry)})
 
-    retries = union_shapes([rejected, accepted.withColumn("accepted_id", F.col("record_id"))])
-    retries = retries.select("replay_of", key, "submit_id", "record_id", "accepted_id").dropna(subset=["replay_of", key])
-    line = union_shapes([in_line(rejected, "idempotency_key", False), in_line(retries, "replay_of", True)])
-    seen = with_positions(reusable(line), ["load", key], ["age", "is_retry", "record_id"], highest=["is_retry", "accepted_id"])
+    resent = union_shapes([rejected, accepted.withColumn("accepted_id", F.col("record_id"))])
+    retries = resent.dropna(subset=["replay_of", key]).select("replay_of", key, "submit_id", "record_id", "accepted_id")
+    line = reusable(union_shapes([in_line(rejected, "idempotency_key", False), in_line(retries, "replay_of", True)]))
+    seen = with_positions(line, ["load", key], ["age", "is_retry", "record_id"], highest=["is_retry", "accepted_id"])
     recovered_by = F.col("highest_accepted_id")
     outcome = F.when(recovered_by.isNotNull(), "recovered").when(F.col("highest_is_retry"), "failed_again")
     return seen.where(~F.col("is_retry")).select(

@@ -47,7 +47,8 @@ def read_back(requests: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def coverage(expected: DataFrame, actual: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group of `expected`, how many of its distinct keys the target holds, and how many it does not."""
     found = actual.select(key).distinct().withColumn("_found", F.lit(True))
-    checked = lookup_join(expected.select(*by, key).distinct(), found, [key], keys_like=expected)
+    # A key brings one row per group to the join, however often it is repeated.
+    checked = expected.select(*by, key).distinct().join(found, key, "left")
     expected_count, found_count = F.count(key), F.count("_found")
     return checked.groupBy(*by).agg(
         expected_count.alias("expected_count"),

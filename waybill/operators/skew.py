@@ -142,9 +142,13 @@ def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def with_positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], previous: Sequence[str] = (), highest: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    previous: Sequence[str] = (),
+    highest: Sequence[str] = (),
 ) -> DataFrame:
-    """Number each key's rows from 1 in `position`; add `previous_<name>` from the row before and `highest_<name>` so far.
+    """Add each row's `position` from 1 in its key, `previous_<name>` from the row before and `highest_<name>` so far.
 
     This equals row_number, lag and max over a window by `keys`, but no task receives a whole key. The sorted table is
     cut into blocks at sampled rows, each block is numbered by itself, and a key that runs on over a cut hands its

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from waybill.functions.columns import labels_where, total
 from waybill.functions.text import pascal_case
@@ -70,30 +70,34 @@ def rules_from_data(rows: DataFrame, min_support: float, date_formats: Sequence[
     A column may earn a null rule, a duplicate rule and, if it is text, the reading as integer, number or date that
     fits the most of its values. Each distinct value is tested once, and none appears in a proposal.
     """
-    value, count = F.col("value_text"), F.col("row_count")
-    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
     readings = [("datatype", {"datatype": datatype}) for datatype in DATATYPES]
     readings += [("date", {"format": date_format}) for date_format in date_formats]
-    schema = StructType.fromDDL("value_text string")
-
-    def trial(number: int, aspect: str, rule_type: str, params: dict[str, str]) -> Column:
-        judged = is_text & value.isNotNull() if aspect == "reading" else F.lit(True)
-        fails = count > 1 if rule_type == "duplicate" else Rule(number, rule_type, {"column": "value_text", **params}).fails(schema)
-        settings = [F.col("column_name").alias("column"), *(F.lit(text).alias(name) for name, text in params.items())]
-        return F.struct(
-            F.lit(number).alias("number"),
-            F.lit(aspect).alias("aspect"),
-            F.lit(rule_type).alias("rule_type"),
-            F.to_json(F.struct(*settings)).alias("params"),
-            total(F.when(judged & fails, count)).alias("would_fail"),
-            total(F.when(judged, count)).alias("judged"),
-        )
-
-    candidates = [("presence", "null", {}), ("uniqueness", "duplicate", {}), *(("reading", *one) for one in readings)]
-    trials = per_column(spread(rows), F.array(*[trial(n, *one) for n, one in enumerate(candidates)]).alias("trials"))
-    best = top_rows(trials.select("column_name", F.inline("trials")), ["column_name", "aspect"], ["would_fail", "number"], 1)
-    support = (1 - F.try_divide("would_fail", "judged")).alias("support")
-    return best.select("column_name", "rule_type", "params", "would_fail", support).where(F.col("support") >= min_support)
+    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
+    trials = [
+        _trial("presence", "null", {}, F.lit(True)),
+        _trial("uniqueness", "duplicate", {}, F.lit(True)),
+        *[_trial("reading", *reading, is_text & F.col("value_text").isNotNull()) for reading in readings],
+    ]
+    tried = per_column(spread(rows), F.array(*trials).alias("trials"))
+    tried = tried.select("column_name", F.posexplode("trials")).select("column_name", "pos", "col.*")
+    best = top_rows(tried, ["column_name", "aspect"], ["would_fail", "pos"], 1).where(F.col("support") >= min_support)
+    return best.select("column_name", "rule_type", "params", "would_fail", "support")
+
+
+def _trial(aspect: str, rule_type: str, params: dict[str, str], applies: Column) -> Column:
+    """An aggregate over a column's value counts: how a rule would fare on the values to which it `applies`."""
+    count = F.col("row_count")
+    rule = Rule(0, rule_type, {"column": "value_text", **params})
+    fails = count > 1 if rule.spans_rows else rule.fails(StructType().add("value_text", StringType()))
+    would_fail = total(F.when(applies & fails, count))
+    settings = [F.col("column_name").alias("column"), *(F.lit(text).alias(name) for name, text in params.items())]
+    return F.struct(
+        F.lit(aspect).alias("aspect"),
+        F.lit(rule_type).alias("rule_type"),
+        F.to_json(F.struct(*settings)).alias("params"),
+        would_fail.alias("would_fail"),
+        (1 - F.try_divide(would_fail, total(F.when(applies, count)))).alias("support"),
+    )
 
 
 def _quoted(identifier: Column | str) -> Column:
@@ -120,10 +124,11 @@ def extraction_statements(
 
     numbered = with_positions(with_primary_keys(columns, constraints), TABLE, ["column_order"])
     part_no = F.ceil(F.col("position") / columns_per_statement).cast("int").alias("part_no")
+    stamps_changes = data_type.rlike("^(DATE$|TIMESTAMP)") & name.rlike("(?i)update|modif|chang")
     parts = numbered.groupBy(*TABLE, part_no).agg(
         all_where(F.lit(True)).alias("selected"),
         first_where(F.col("is_pk") & data_type.startswith("NUMBER")).alias("split_column"),
-        first_where(data_type.rlike(r"^(DATE$|TIMESTAMP)") & name.rlike("(?i)update|modif|chang")).alias("change_column"),
+        first_where(stamps_changes).alias("change_column"),
         all_where(suggested_choice(name) != NONE).alias("protected_columns"),
     )
     keyed = lookup_join(parts, describe_tables(columns, constraints), TABLE, keys_like=columns)

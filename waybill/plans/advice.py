@@ -48,9 +48,10 @@ def learn_silent_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         **{name: learning.magnitude(F.length(name), steps_per_decade=3) for name in ("invoice_num", "description")},
         **{name: F.col(name).isNull() for name in ("vendor_id", "invoice_date", "due_date", "remit_iban")},
     }
-    invoices = current_invoices(spark, data_dir).select("invoice_id", *[c.alias(name) for name, c in traits.items()])
-    held = read_table(spark, data_dir, "target_invoices").select("invoice_id", F.lit(False).alias("was_lost")).distinct()
-    outcomes = materialize(_with_holdout(invoices.join(held, "invoice_id", "left").fillna(True, ["was_lost"]), "invoice_id"))
+    invoices = current_invoices(spark, data_dir).withColumns(traits).select("invoice_id", *traits)
+    held = read_table(spark, data_dir, "target_invoices").selectExpr("invoice_id", "false AS was_lost").distinct()
+    labelled = invoices.join(held, "invoice_id", "left").fillna({"was_lost": True})
+    outcomes = materialize(_with_holdout(labelled, "invoice_id"))
     scored = learning.with_probability(outcomes, list(map(F.col, traits)), _for_training("was_lost"), "risk")
     return scored.select("invoice_id", "was_lost", "is_holdout", "risk")
 

@@ -39,7 +39,9 @@ def audit_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_broken_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every tampered or unlinked audit entry with what was expected of it."""
     broken = audit.check_entries(read_table(spark, data_dir, "audit_log")).where(audit.is_broken())
-    return broken.select("audit_id", "chain_id", "seq", "link_ok", "content_ok", "expected_prev_hash", "recomputed_hash")
+    return broken.select(
+        "audit_id", "chain_id", "seq", "link_ok", "content_ok", "expected_prev_hash", "recomputed_hash"
+    )
 
 
 def audit_anchor_emit(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -53,6 +55,6 @@ def audit_anchor_emit(spark: SparkSession, data_dir: str, *, out: str | None = N
 def audit_anchor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the anchors that jobs recorded, to catch chains that were cut, deleted or rewritten and still verify."""
     jobs = read_table(spark, data_dir, "job_runs")
-    anchors = jobs.selectExpr("job_id", "workflow_id AS chain_id", "anchor_audit_id AS audit_id", "anchor_hash").dropna()
-    checked = audit.check_anchors(anchors, read_table(spark, data_dir, "audit_log"))
+    anchors = jobs.selectExpr("job_id", "workflow_id AS chain_id", "anchor_audit_id AS audit_id", "anchor_hash")
+    checked = audit.check_anchors(anchors.dropna(), read_table(spark, data_dir, "audit_log"))
     return checked.select("job_id", "chain_id", F.col("audit_id").alias("anchor_audit_id"), "found_hash", "verdict")

@@ -81,10 +81,9 @@ def stream_duplicate_invoices(
     """Raise an alert when a supplier's invoice number arrives under a second id, however far apart the two are."""
     out = out or work_folder(spark, "cutover")
     feed = _feed(spark, data_dir, INVOICES, out, deliveries)
-    numbered = feed.stream().dropna(subset=["invoice_id", "vendor_id"]).withColumn("match_num", normalized("invoice_num"))
-    alerts = stages.alert_on_duplicates(
-        numbered.where(F.col("match_num") != ""), ["vendor_id", "match_num"], "invoice_id", "last_update_date", out
-    )
+    identified = feed.stream().dropna(subset=["invoice_id", "vendor_id"])
+    numbered = identified.withColumn("match_num", normalized("invoice_num")).where(F.col("match_num") != "")
+    alerts = stages.alert_on_duplicates(numbered, ["vendor_id", "match_num"], "invoice_id", "last_update_date", out)
     replay([feed], [alerts.writer], deliveries)
     return alerts.table.read().withColumnsRenamed({"distinct_keys": "invoices", "last_seen": "last_update"})
 
@@ -131,7 +130,9 @@ def stream_reconcile(spark: SparkSession, data_dir: str, *, deliveries: int = 2,
     return matches.table.read().toDF("invoice_id", "match_state", "last_row_id", "last_target_id", "amount_ok")
 
 
-def stream_audit_verify(spark: SparkSession, data_dir: str, *, deliveries: int = 2, out: str | None = None) -> DataFrame:
+def stream_audit_verify(
+    spark: SparkSession, data_dir: str, *, deliveries: int = 2, out: str | None = None
+) -> DataFrame:
     """Verify audit entries as they are appended, keeping the last point of each chain that can still be trusted."""
     out = out or work_folder(spark, "cutover")
     feed = _feed(spark, data_dir, "audit_log", out, deliveries)

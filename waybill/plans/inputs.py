@@ -58,7 +58,8 @@ def extraction_version() -> Column:
 def file_for_review(proposals: DataFrame, kind: str, out: str | None) -> DataFrame:
     """Store proposals with an empty decision, and return them as re-read."""
     undecided = proposals.withColumns({name: F.lit(None).cast("string") for name in ("decision", "decided_by")})
-    return publish(undecided, f"{out or work_folder(proposals.sparkSession, 'proposals')}/{kind}").select(*proposals.columns)
+    folder = out or work_folder(proposals.sparkSession, "proposals")
+    return publish(undecided, f"{folder}/{kind}").select(*proposals.columns)
 
 
 def per_dataset(

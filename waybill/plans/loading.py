@@ -18,7 +18,8 @@ from waybill.sources.tables import read_table
 from waybill.sources.target import Target
 from waybill.storage import work_folder
 
-SUPPLIER_RECORD = "supplier_number string, supplier_name string, tax_id string, country string, credit_limit decimal(18,2)"
+SUPPLIER_RECORD = """
+    supplier_number string, supplier_name string, tax_id string, country string, credit_limit decimal(18,2)"""
 SUPPLIER_KEY = "supplier_number"
 SUPPLIER_REQUIRED = ("supplier_number", "supplier_name", "tax_id", "credit_limit")
 
@@ -84,10 +85,9 @@ def supplier_load_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order suppliers so that parents load before children, and flag lines that dangle or loop."""
     links = reusable(current_suppliers(spark, data_dir).select("vendor_id", "parent_vendor_id"))
     has_parent = F.col("parent_vendor_id").isNotNull()
-    roots = links.where(~has_parent).select("vendor_id")
-    climbed = graph.climb(links.where(has_parent))
-    lines = lookup_join(climbed, roots.selectExpr("vendor_id AS top", "true AS rooted"), ["top"])
-    lines = lines.unionByName(roots.selectExpr("vendor_id AS node", "vendor_id AS top", "0L AS steps", "true AS rooted"))
+    roots = links.where(~has_parent).selectExpr("vendor_id AS top", "true AS rooted")
+    lines = lookup_join(graph.climb(links.where(has_parent)), roots, ["top"])
+    lines = lines.unionByName(roots.selectExpr("*", "top AS node", "0L AS steps"))
     top, rooted = F.col("top"), F.col("rooted")
     return lines.select(
         F.col("node").alias("vendor_id"),
@@ -157,7 +157,11 @@ def load_merge_invoices(spark: SparkSession, data_dir: str, *, out: str | None =
 
 
 def load_payload_files(
-    spark: SparkSession, data_dir: str, *, records_per_file: int = payload_files.RECORDS_PER_FILE, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    records_per_file: int = payload_files.RECORDS_PER_FILE,
+    out: str | None = None,
 ) -> DataFrame:
     """Write the invoices as bounded CSV import files per operating unit, and total each file as re-read."""
     invoices = current_invoices(spark, data_dir).select("org_code", *PAYLOAD_FIELDS)

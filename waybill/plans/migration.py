@@ -54,16 +54,17 @@ def run_supplier_migration(
     """Migrate suppliers into an empty store keyed by name, and return the run's figures. Rule failures stop nothing."""
     spark = source.sparkSession
     run = Run(spark, out)
+    rules, mappings = load_rules(dq_rules, SUPPLIERS), approved_mappings(field_mappings, SUPPLIERS, version)
+    run.freeze({"version": version, "rules": rules, "mappings": mappings})
     bronze = run.extract(source, "suppliers", SUPPLIER_CHOICES, keys)
     suppliers = bronze.read_plain(run.batch, keys)
 
     def check() -> DataFrame:
-        return run.table("rule_results", lambda: quality.evaluate(suppliers, load_rules(dq_rules, SUPPLIERS), "row_id"))
+        return run.table("rule_results", lambda: quality.evaluate(suppliers, rules, "row_id"))
 
     def to_gold() -> DataFrame:
         # A required field that nothing maps is null, so that the load rejects the records and says why.
-        mappings = [*map(FieldMapping, SUPPLIER_REQUIRED), *approved_mappings(field_mappings, SUPPLIERS, version)]
-        return apply_mappings(suppliers, mappings, xrefs, keep=["row_id"])
+        return apply_mappings(suppliers, [*map(FieldMapping, SUPPLIER_REQUIRED), *mappings], xrefs, keep=["row_id"])
 
     def move() -> dict[str, Row]:
         gold = run.table("gold", to_gold)
@@ -92,17 +93,19 @@ def run_invoice_migration(
     spark = invoices.sparkSession
     run = Run(spark, out)
     target = Target(spark, f"{out}/target", StructType.fromDDL(INVOICE_GOLD), "invoice_id", INVOICE_REQUIRED)
+    existing = conform(current(held, target.key, "target_id"), INVOICE_GOLD)
     invoice_bronze, supplier_bronze, _ = side_by_side(
         spark,
         lambda: run.extract(invoices, "invoices", INVOICE_CHOICES, keys),
         lambda: run.extract(suppliers.select("row_id", "vendor_id", "vendor_number"), "supplier_numbers", {}, keys),
-        lambda: run.stage("copy-target", lambda: target.seed(conform(current(held, target.key, "target_id"), INVOICE_GOLD))),
+        lambda: run.stage("copy-target", lambda: target.seed(existing)),
     )
     # No Gold field is encrypted, so the stored form serves and remit_iban stays sealed throughout.
     extracted = invoice_bronze.read()
 
     def to_gold() -> DataFrame:
-        numbers = current(supplier_bronze.read(), "vendor_id").selectExpr("vendor_id", "vendor_number AS supplier_number")
+        master = current(supplier_bronze.read(), "vendor_id")
+        numbers = master.selectExpr("vendor_id", "vendor_number AS supplier_number")
         cleaned = {"invoice_num": trimmed("invoice_num"), "currency": F.upper("currency")}
         return conform(resolve(current(extracted, target.key).withColumns(cleaned), numbers, "vendor_id"), INVOICE_GOLD)
 
@@ -110,7 +113,10 @@ def run_invoice_migration(
         return extracted.where(F.col(target.key).isNull()).withColumn("reason", F.lit("no invoice_id"))
 
     gold, _, manifest = side_by_side(
-        spark, lambda: run.table("gold", to_gold), lambda: run.table("unkeyed", unkeyed), invoice_bronze.manifests().first
+        spark,
+        lambda: run.table("gold", to_gold),
+        lambda: run.table("unkeyed", unkeyed),
+        invoice_bronze.manifests().first,
     )
     loaded = run.load(target, gold, order_by=target.key)
     stored = target.records()

@@ -44,7 +44,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_top_values(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Show the most frequent values of key and code columns, which reveal skew, defaults and stray codes."""
-    return per_dataset(spark, data_dir, lambda name, rows: profile.top_values(rows.select(*KEYS_AND_CODES[name]), count))
+
+    def top_values(dataset: str, rows: DataFrame) -> DataFrame:
+        return profile.top_values(rows.select(*KEYS_AND_CODES[dataset]), count)
+
+    return per_dataset(spark, data_dir, top_values)
 
 
 def profile_masked_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def blind_index_join(spark: SparkSession, data_dir: str, *, keys: Keyring = REHE
     pads = keys.index_pads(spark)
 
     def accounts(rows: DataFrame, column: str, *kept: str) -> DataFrame:
-        return rows.where(has_content(column)).select(*kept, blind_index(F.col(column), pads, "iban").alias("blind_index"))
+        index = blind_index(F.col(column), pads, "iban").alias("blind_index")
+        return rows.where(has_content(column)).select(*kept, index)
 
     claims = accounts(current_invoices(spark, data_dir), "remit_iban", "invoice_id", "vendor_id")
     holdings = accounts(read_table(spark, data_dir, SUPPLIERS), "iban", "vendor_id")

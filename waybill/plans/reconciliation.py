@@ -14,7 +14,8 @@ from waybill.sources.evidence import reconcile_with_evidence
 from waybill.sources.tables import read_table
 from waybill.storage import publish, work_folder
 
-COMPARED_FIELDS = ("vendor_id", "invoice_num", "org_code", "currency", "amount", "invoice_date", "description")
+HEADER_FIELDS = ("vendor_id", "invoice_num", "org_code", "currency", "amount", "invoice_date")
+COMPARED_FIELDS = (*HEADER_FIELDS, "description")
 
 
 def _rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -31,10 +32,8 @@ def _books(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]
 
 def target_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-read from the target the record that it holds for each extracted invoice row."""
-    found = reconcile.read_back(read_table(spark, data_dir, INVOICES), stored_invoices(spark, data_dir), "invoice_id")
-    return found.select(
-        "invoice_id", "target_id", "vendor_id", "invoice_num", "org_code", "currency", "amount", "invoice_date", "stored_at"
-    )
+    stored = stored_invoices(spark, data_dir).select("invoice_id", "target_id", *HEADER_FIELDS, "stored_at")
+    return reconcile.read_back(read_table(spark, data_dir, INVOICES), stored, "invoice_id")
 
 
 def readback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ WITH cells AS (
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 ), masked AS (
     SELECT *, regexp_replace(regexp_replace(regexp_replace(
-               cell, '[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\pM]', 'x', 'g'), '\p{Lu}', 'X', 'g'), '\p{Nd}', 'n', 'g') AS value_pattern
+               cell, '[\p{Ll}\p{Lt}\p{Lm}\p{Lo}\pM]', 'x', 'g'), '\p{Lu}', 'X', 'g'), '\p{Nd}', 'n', 'g')
+               AS value_pattern
     FROM cells
 )
 SELECT dataset, column_name, value_pattern, count(*) AS row_count,

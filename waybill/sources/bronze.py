@@ -76,12 +76,12 @@ class Bronze:
         self, rows: DataFrame, version: Column, choices: Mapping[str, str] | None = None, keys: Keyring | None = None
     ) -> list[str]:
         """Store one snapshot per value of `version` in a single pass over `rows`, and return the versions."""
-        stored = protect(rows, choices or {}, keys or Keyring())
+        stored = protect(rows.withColumn(_VERSION, version), choices or {}, keys or Keyring())
         draft = storage.staging_path(self.folder)
-        storage.write_table(stored.withColumn(_VERSION, version), f"{draft}/data", [_VERSION])
+        storage.write_table(stored, f"{draft}/data", [_VERSION])
         versions = [name.partition("=")[2] for name in storage.child_names(self.spark, f"{draft}/data")]
         self._refuse_taken(versions)
-        self._seal(draft, versions, rows.schema, stored.schema, choices or {}, keys)
+        self._seal(draft, versions, rows.schema, stored.drop(_VERSION).schema, choices or {}, keys)
         return versions
 
     def _refuse_taken(self, versions: Sequence[str]) -> None:
@@ -119,7 +119,7 @@ class Bronze:
             with storage.staged(self.spark, f"{self.folder}/{version}") as snapshot:
                 for part in ("data", "manifest"):
                     storage.move(self.spark, f"{draft}/{part}/{_VERSION}={version}", f"{snapshot}/{part}")
-            self._written[version] = stored
+            self._written[self.data_path(version)] = stored
 
     def _measure(self, data: str) -> DataFrame:
         """Each file of a draft with its checksum, its size and the row count in its footer."""
@@ -142,9 +142,9 @@ class Bronze:
 
     def read(self, *versions: str) -> DataFrame:
         """Snapshots as stored, with their ciphertexts and indexes; by default all of them."""
-        versions = versions or self.versions()
-        schema = self._written.get(versions[0]) if len(versions) == 1 else None
-        return self.spark.read.load(list(map(self.data_path, versions)), "parquet", schema, mergeSchema=len(versions) > 1)
+        paths = [self.data_path(version) for version in versions or self.versions()]
+        known_schema = self._written.get(paths[0]) if len(paths) == 1 else None
+        return self.spark.read.load(paths, "parquet", known_schema, mergeSchema=len(paths) > 1)
 
     def read_plain(self, version: str, keys: Keyring) -> DataFrame:
         """A snapshot as it was extracted, decrypted with the key that its manifest names."""

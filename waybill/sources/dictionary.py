@@ -12,7 +12,9 @@ from waybill.sources.tables import SCHEMAS
 
 # The columns that are read from each catalog view.
 VIEWS = {
-    "all_tab_columns": "owner table_name column_name data_type data_length data_precision data_scale nullable column_id",
+    "all_tab_columns": (
+        "owner table_name column_name data_type data_length data_precision data_scale nullable column_id"
+    ),
     "all_col_comments": "owner table_name column_name comments",
     "all_constraints": "owner constraint_name constraint_type table_name r_owner r_constraint_name",
     "all_cons_columns": "owner constraint_name column_name position",

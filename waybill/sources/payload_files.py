@@ -25,6 +25,8 @@ RECORDS_PER_FILE = 2000
 _CSV = {
     "header": True,
     "escape": '"',
+    # Left unset this is NUL, and a NUL beside a quote would be lost.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

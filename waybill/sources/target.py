@@ -88,7 +88,7 @@ class Target:
         """
         checked = self.validate(records)
         results = checked.groupBy(*load.SUBMISSION).agg(*_verdict_counts())
-        results = latest(results, ["idempotency_key"], F.bitwise_not("submit_id"))
+        results = latest(results, ["idempotency_key"], load.submission_age())
         if self._ledger.parts():
             results = storage.materialize(results.join(self.ledger(), "idempotency_key", "left_anti"))
             if results.isEmpty():

@@ -6,6 +6,7 @@ needs an atomic folder rename, as Spark's own streaming checkpoints do. Nothing
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -15,9 +16,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# Keeps a file small enough for one task to checksum.
+# Keeps a file small enough for one task to checksum. For very wide rows, set spark.sql.files.maxRecordsPerFile lower.
 MAX_FILE_ROWS = 1_000_000
 
+_log = logging.getLogger(__name__)
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -108,14 +110,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write zstd Parquet to a path that must be new."""
-    writer = rows.write.mode("errorifexists").options(compression="zstd", maxRecordsPerFile=MAX_FILE_ROWS)
+    file_rows = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or MAX_FILE_ROWS
+    writer = rows.write.mode("errorifexists").options(compression="zstd", maxRecordsPerFile=file_rows)
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a table once and return it as re-read. A table that is already there is kept, so a run can resume."""
     spark = rows.sparkSession
-    if not exists(spark, path):
+    if exists(spark, path):
+        _log.warning("keeping %s from an earlier start", path)
+    else:
         with staged(spark, path) as draft:
             write_table(rows, draft, partition_by)
     return spark.read.schema(rows.schema).parquet(path)

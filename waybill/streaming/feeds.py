@@ -21,12 +21,17 @@ class Feed:
         self.folder = folder
         self.schema = schema
 
-    def stream(self) -> DataFrame:
-        """The arriving rows. A micro-batch holds whole deliveries, in the order of their arrival."""
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The arriving rows. A micro-batch holds whole deliveries, in the order of their arrival.
+
+        `batch_bytes` bounds a micro-batch instead, for the stages that take rows in any order.
+        """
         storage.make_folder(self.spark, f"{self.folder}/arrived")
-        reader = self.spark.readStream.schema(self.schema)
         # A delivery may hold files that were written long before it arrives.
-        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(f"{self.folder}/arrived")
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(f"{self.folder}/arrived")
 
     def deliver(self, rows: DataFrame, number: int) -> None:
         """Hand in one delivery; handing it in again does nothing."""
@@ -34,7 +39,8 @@ class Feed:
 
     def schedule(self, rows: DataFrame, order: str, deliveries: int) -> None:
         """Divide a table into deliveries of ascending, numeric `order`, to be released one by one."""
-        cuts = rows.approxQuantile(order, [n / deliveries for n in range(1, deliveries)], 0.01) if deliveries > 1 else []
+        shares = [number / deliveries for number in range(1, deliveries)]
+        cuts = rows.approxQuantile(order, shares, 0.01) if shares else []
         number = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
         storage.publish(rows.withColumn("delivery", number), f"{self.folder}/scheduled", ["delivery"])
 

@@ -8,6 +8,7 @@ ERP rows arrive months late, and dropping one would falsify the proof of the mig
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -90,8 +91,9 @@ def alert_on_duplicates(stream: DataFrame, on: Sequence[str], key: str, time: st
             yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
     sightings = rows.drop(time)
-    first_sightings = sightings.mapInArrow(without_copies, sightings.schema).distinct().withColumn("is_new", F.lit(True))
-    values = rows.unionByName(first_sightings, allowMissingColumns=True).groupBy(*on).agg(
+    first_sightings = sightings.mapInArrow(without_copies, sightings.schema).distinct()
+    flagged = rows.unionByName(first_sightings.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    values = flagged.groupBy(*on).agg(
         F.count_if("is_new").alias("distinct_keys"),
         F.min(key).alias(f"first_{key}"),
         F.max(key).alias(f"last_{key}"),
@@ -107,7 +109,8 @@ def keep_gold_current(
     needed = [name for name in stream.columns if name == order or any(m.source_field == name for m in mappings)]
     newest = [F.max_by(named(name), order).alias(name) for name in needed if name != key]
     current = stream.where(named(key).isNotNull()).groupBy(key).agg(F.count("*").alias("revisions"), *newest)
-    return _keep_current(current, [key], folder, lambda rows: apply_mappings(rows, mappings, xrefs, [key, order, "revisions"]))
+    to_gold = partial(apply_mappings, mappings=mappings, xrefs=xrefs, keep=[key, order, "revisions"])
+    return _keep_current(current, [key], folder, to_gold)
 
 
 def quarantine_unkeyed(stream: DataFrame, key: str, folder: str) -> DataStreamWriter:
@@ -135,7 +138,9 @@ def match_sides(source: DataFrame, actual: DataFrame, key: str, folder: str) ->
     state = match_state(F.col("source_revision").isNotNull(), F.col("target_revision").isNotNull())
     agree = F.when(state == "loaded", F.col("source_value").eqNullSafe(F.col("target_value")))
     keys = sides.where(named(key).isNotNull()).groupBy(key).agg(*measures)
-    matched = keys.select(key, state.alias("match_state"), "source_revision", "target_revision", agree.alias("values_agree"))
+    matched = keys.select(
+        key, state.alias("match_state"), "source_revision", "target_revision", agree.alias("values_agree")
+    )
     return _keep_current(matched, [key], folder)
 
 

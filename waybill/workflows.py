@@ -6,8 +6,11 @@ same folder skips it if it has finished, and otherwise repeats it without creati
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Mapping
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from waybill.sources.bronze import Bronze
 from waybill.sources.evidence import read_summary, reconcile_with_evidence
 from waybill.sources.journal import Journal, Result
 from waybill.sources.target import Target
-from waybill.storage import publish
+from waybill.storage import child_names, publish, write_text
 
 _EVENT = "chain_id bigint, event_id bigint, action_name string, object_ref string, details string"
 
@@ -35,6 +38,15 @@ class Run:
         self.journal = Journal(spark, f"{out}/journal")
         self.trail = AuditTrail(spark, f"{out}/audit/{batch}")
 
+    def freeze(self, configuration: Mapping[str, Any]) -> None:
+        """Store the rules and mappings that the run works by, and refuse to resume it with others."""
+        text = json.dumps(configuration, default=asdict, indent=1, sort_keys=True)
+        folder, name = f"{self.out}/configuration/{self.batch}", f"{hashlib.sha256(text.encode()).hexdigest()}.json"
+        if not (frozen := child_names(self.spark, folder)):
+            write_text(self.spark, f"{folder}/{name}", text)
+        elif frozen != [name]:
+            raise ValueError(f"the run in {self.out} began with another configuration; give this one a new folder")
+
     def stage(self, name: str, action: Callable[[], Result]) -> Result | None:
         """Do `action` and return its result, or return None if the journal has it as done."""
         return self.journal.run(f"{self.batch}.{name}", action)
