@@ -14,12 +14,6 @@ from waybill.storage import publish
 APPROVED = datetime(2024, 5, 1)
 
 
-@pytest.fixture
-def xrefs(spark):
-    entries = [(1, "land", "XA", "old"), (4, "land", "XA", "XAR"), (2, "land", "XB", None), (3, "Land", "XC", "XCR")]
-    return table(spark, SCHEMAS["xrefs"], *entries, (5, "size", "3", "small"))
-
-
 def test_copies_ops_and_constants(spark):
     rows = table(spark, "name string, amount decimal(18,2)", ("\xa0Straße ", Decimal("2.50")), (None, None))
     mappings = [
@@ -36,7 +30,11 @@ def test_copies_ops_and_constants(spark):
     assert_rows(gold, [filled, ("LEGACY", *[None] * 7)])
 
 
-def test_lookups(spark, xrefs):
+@pytest.mark.parametrize(("padding", "joins"), [(0, 0), (500, 1)])
+def test_lookups_in_short_and_long_lists(spark, padding, joins):
+    entries = [(4, "land", "XA", "XAR"), (1, "land", "XA", "old"), (2, "land", "XB", None), (3, "Land", "XC", "XCR")]
+    entries += [(5, "size", "3", "small"), *((9 + n, "land", f"unused{n}", "") for n in range(padding))]
+    xrefs = table(spark, SCHEMAS["xrefs"], *entries)
     rows = table(spark, "land string, size int", ("XA", 3), ("XB", 3), ("XC", 3), ("xa", 3), (None, 3))
     mappings = [
         FieldMapping("by_field", "land", "xref", {"xref": "", "default": "?"}),
@@ -45,11 +43,17 @@ def test_lookups(spark, xrefs):
         FieldMapping("not_text", "size", "xref", {"default": "?"}),
     ]
     gold = apply_mappings(rows, mappings, xrefs, keep=["land"])
-    assert plan_of(gold).count("Join") == 1
+    assert plan_of(gold).count("Join") == joins
     misses = [(land, "?", None, "?", "?") for land in ("XC", "xa", None)]
     assert_rows(gold, [("XA", "XAR", "XAR", "?", "?"), ("XB", None, None, "?", "?"), *misses])
 
 
+def test_a_list_may_name_the_null_value(spark):
+    xrefs = table(spark, SCHEMAS["xrefs"], (1, "land", None, "none given"))
+    gold = apply_mappings(table(spark, "land string", None, ""), [FieldMapping("shown", "land", "xref")], xrefs)
+    assert_rows(gold, [("none given",), (None,)])
+
+
 def test_only_approved_mappings_of_the_version_run(spark):
     stored = table(
         spark,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -52,6 +54,11 @@ def is_unset(value: Column, data_type: T.DataType) -> Column:
     return is_empty(value, data_type)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the conditions is."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def labels_where(conditions: Iterable[tuple[Any, Column]], label_type: str = "string") -> Column:
     """An array of the labels whose condition holds, in the given order."""
     array_type = f"array<{label_type}>"

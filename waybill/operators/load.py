@@ -10,9 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from waybill.functions.columns import column_or_null, is_empty, is_unset, labels_where, named
+from waybill.functions.columns import any_of, column_or_null, is_empty, is_unset, labels_where, named
 from waybill.operators.quality import SAMPLE_ROWS
 from waybill.operators.ragged import union_shapes
 from waybill.operators.skew import lookup_join, reusable, top_rows, with_positions
@@ -20,17 +19,12 @@ from waybill.operators.skew import lookup_join, reusable, top_rows, with_positio
 SUBMISSION = ["idempotency_key", "submit_id"]
 
 
-def missing_fields(schema: StructType, required: Sequence[str], key: str | None = None) -> Column:
-    """Why the target rejects a record: the required fields that are null, '', zero or false, and a null key."""
-    tests = {name: is_unset(*column_or_null(schema, name)) for name in required}
+def validate(records: DataFrame, required: Sequence[str], key: str | None = None) -> DataFrame:
+    """Add `is_complete` and `missing_fields`: the required fields that are null, '', zero or false, and a null key."""
+    lacks = {name: is_unset(*column_or_null(records.schema, name)) for name in required}
     if key is not None:
-        tests.setdefault(key, named(key).isNull())
-    return labels_where(tests.items())
-
-
-def empty_fields(schema: StructType, required: Sequence[str]) -> Column:
-    """The required fields that fail the null rule. Unlike the target, the rule lets zero and false pass."""
-    return labels_where((name, is_empty(*column_or_null(schema, name))) for name in required)
+        lacks.setdefault(key, named(key).isNull())
+    return records.withColumns({"is_complete": ~any_of(lacks.values()), "missing_fields": labels_where(lacks.items())})
 
 
 def error_text(missing: Column | str) -> Column:
@@ -67,10 +61,10 @@ def predict_rejects(
 
 
 def prediction_gap(records: DataFrame, required: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per payload, how many records the null rule predicts to fail and how many the target really rejects."""
-    predicted = F.count_if(F.size(empty_fields(records.schema, required)) > 0)
-    rejected = F.count_if(F.size(missing_fields(records.schema, required)) > 0)
-    return records.groupBy(*by).agg(
+    """Per payload, the records that fail the null rule, which lets zero and false pass, and those really rejected."""
+    predicted = F.count_if(any_of(is_empty(*column_or_null(records.schema, name)) for name in required))
+    rejected = F.count_if(~F.col("is_complete"))
+    return validate(records, required).groupBy(*by).agg(
         F.count("*").alias("records"),
         predicted.alias("predicted"),
         rejected.alias("rejected"),

@@ -31,6 +31,11 @@ KINDS = ("one_to_one", "one_to_many", "static", "xref", "lookup")
 
 _TEXT_OPS = {"upper": F.upper, "lower": F.lower, "trim": trimmed}
 
+# A constant map is searched entry by entry, so beyond this many a hash join is faster.
+_INLINE_ENTRIES = 200
+# A list's name and the source field that is looked up in it.
+_Lookup = tuple[str, str]
+
 _IMPACT = """
     target_field string, presence string, same_rows bigint, changed_rows bigint, filled_rows bigint,
     emptied_rows bigint"""
@@ -90,24 +95,39 @@ def apply_mappings(
     """Project `rows` onto the `keep` columns and the mapped fields; of two mappings to one field the later wins.
 
     `xrefs` has xref_id, xref_name, source_value and target_value and may be of any size; of two entries for one value
-    the higher xref_id wins. Mappings that look the same column up in the same list share one join.
+    the higher xref_id wins. Short lists become constants in the projection. Long ones are joined, once for each list
+    and source field.
     """
     mappings = _last_per_target(mappings)
     text_columns = [column.name for column in rows.schema if isinstance(column.dataType, T.StringType)]
-    lookups = [(m.xref_name, m.source_field) for m in mappings if m.xref_name and m.source_field in text_columns]
-    joined, hits = rows, {}
-    for number, (xref_name, source_field) in enumerate(dict.fromkeys(lookups if xrefs is not None else [])):
-        # The struct tells an entry whose target is null from a miss.
-        entry = F.max_by(F.struct("target_value"), "xref_id").alias(f"_hit_{number}")
-        listed = xrefs.where(F.col("xref_name") == xref_name).groupBy(F.col("source_value").alias(source_field))
-        joined = lookup_join(joined, listed.agg(entry), [source_field], match_nulls=True, keys_like=rows)
-        hits[xref_name, source_field] = F.col(f"_hit_{number}")
+    lookups = {(m.xref_name, m.source_field) for m in mappings if m.xref_name and m.source_field in text_columns}
+    joined, hits = _look_up(rows, sorted(lookups), xrefs) if lookups and xrefs is not None else (rows, {})
     fields = [
         _gold_value(m, rows.schema, hits.get((m.xref_name, m.source_field))).alias(m.target_field) for m in mappings
     ]
     return joined.select(*map(named, keep), *fields)
 
 
+def _look_up(rows: DataFrame, lookups: Sequence[_Lookup], xrefs: DataFrame) -> tuple[DataFrame, dict[_Lookup, Column]]:
+    """Find each row's entry in each list. A hit is a struct, which tells an entry with a null target from a miss."""
+    used = xrefs.where(F.col("xref_name").isin([xref_name for xref_name, _ in lookups]))
+    entries = sorted(used.take(_INLINE_ENTRIES + 1), key=lambda entry: entry.xref_id)
+    # A constant map has no room for an entry whose source value is null.
+    inline = len(entries) <= _INLINE_ENTRIES and all(entry.source_value is not None for entry in entries)
+    joined, hits = rows, {}
+    for number, (xref_name, source_field) in enumerate(lookups):
+        if inline:
+            listed = {e.source_value: {"target_value": e.target_value} for e in entries if e.xref_name == xref_name}
+            constant = F.from_json(F.lit(json.dumps(listed)), "map<string, struct<target_value: string>>")
+            hits[xref_name, source_field] = F.try_element_at(constant, named(source_field))
+        else:
+            values = used.where(F.col("xref_name") == xref_name).groupBy(F.col("source_value").alias(source_field))
+            table = values.agg(F.max_by(F.struct("target_value"), "xref_id").alias(f"_hit_{number}"))
+            joined = lookup_join(joined, table, [source_field], match_nulls=True, keys_like=rows)
+            hits[xref_name, source_field] = F.col(f"_hit_{number}")
+    return joined, hits
+
+
 def _gold_value(mapping: FieldMapping, schema: T.StructType, hit: Column | None) -> Column:
     settings = mapping.transform
     if mapping.kind == "static":

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions import crypto
-from waybill.functions.columns import named, total
+from waybill.functions.columns import any_of, named, total
 from waybill.functions.text import masked
 from waybill.keys import Keyring
 from waybill.literals import local_table
@@ -89,8 +89,8 @@ def reveal_history(stored: DataFrame, encrypted: Sequence[str], keys: Keyring) -
     attempts = F.struct(*[crypto.try_decrypt(named(name), key, name).alias(name) for name in encrypted])
     opened = stored.withColumn("_plain", F.when(key.isNotNull(), attempts))
     plain = F.col("_plain")
-    unreadable = F.array(*[named(name).isNotNull() & plain[name].isNull() for name in encrypted])
-    outcome = F.when(plain.isNull(), "no_key").when(F.array_contains(unreadable, True), "corrupt").otherwise("ok")
+    unreadable = any_of(named(name).isNotNull() & plain[name].isNull() for name in encrypted)
+    outcome = F.when(plain.isNull(), "no_key").when(unreadable, "corrupt").otherwise("ok")
     cells = {name: F.when(F.col("outcome") == "ok", plain[name]).otherwise(named(name)) for name in encrypted}
     return opened.withColumn("outcome", outcome).withColumns(cells).drop("_plain")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,11 +13,14 @@ from pyspark.sql.types import StringType
 from waybill.functions.columns import MONEY, column_or_null, labels_where, named
 from waybill.literals import local_table
 from waybill.operators.rules import Rule
-from waybill.operators.skew import latest, lookup_join, spread, top_rows
-from waybill.storage import materialize
+from waybill.operators.skew import latest, lookup_join, top_rows
+from waybill.session import side_by_side
+from waybill.storage import materialize_measuring
 
 SAMPLE_ROWS = 5
 
+_RESULT = "rule_id bigint, rule_type string, column_name string, passed bigint, failed bigint"
+
 
 def _failed_by_itself(rows: DataFrame, rules: Sequence[Rule]) -> Column:
     return labels_where(((rule.rule_id, rule.fails(rows.schema)) for rule in rules if not rule.spans_rows), "bigint")
@@ -47,7 +51,7 @@ def duplicates(rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFra
 def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()) -> DataFrame:
     """Add `failed_rule_ids`, ascending. Rows only count as duplicates if they also agree in the `within` columns."""
     failed = F.col("failed_rule_ids")
-    flagged = spread(rows).withColumn("failed_rule_ids", _failed_by_itself(rows, rules))
+    flagged = rows.withColumn("failed_rule_ids", _failed_by_itself(rows, rules))
     for rule in (rule for rule in rules if rule.spans_rows):
         flagged = _join_duplicate_groups(flagged, rows, _compared_columns(rows, rule, within), "left")
         extended = F.when(F.col("group_size").isNull(), failed).otherwise(F.concat(failed, F.lit([rule.rule_id])))
@@ -58,7 +62,7 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], within: Sequence[s
 def violations(rows: DataFrame, rules: Sequence[Rule], row_key: str) -> DataFrame:
     """One row per failing row and rule: rule_id, row_key and, for a duplicate, its group's lowest key as group_key."""
     key = named(row_key)
-    found = [spread(rows).select(F.explode(_failed_by_itself(rows, rules)), key, key)]
+    found = [rows.select(F.explode(_failed_by_itself(rows, rules)), key, key)]
     for rule in (rule for rule in rules if rule.spans_rows):
         repeated = duplicates(rows, _compared_columns(rows, rule), row_key)
         found.append(repeated.select(F.lit(rule.rule_id), key, f"first_{row_key}"))
@@ -70,24 +74,22 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule], row_key: str, sample_rows:
 
     The sample holds the `row_key` of the first failing rows; duplicates are listed group by group.
     """
-    failures = materialize(violations(rows, rules, row_key))
-    counts = failures.groupBy("rule_id").count()
-    first = top_rows(failures, ["rule_id"], ["group_key", "row_key"], sample_rows)
-    samples = first.groupBy("rule_id").agg(F.sort_array(F.collect_list(F.struct("rank", "row_key"))).alias("sample"))
-    listed = local_table(
-        rows.sparkSession,
-        [(rule.rule_id, rule.rule_type, rule.column) for rule in rules],
-        "rule_id bigint, rule_type string, column_name string",
-    )
-    failed = F.coalesce("count", F.lit(0))
-    # Both summaries have at most one row per rule.
-    joined = listed.join(F.broadcast(counts), "rule_id", "left").join(F.broadcast(samples), "rule_id", "left")
-    return joined.select(
-        *listed.columns,
-        (rows.agg(F.count("*")).scalar() - failed).alias("passed"),
-        failed.alias("failed"),
-        F.coalesce("sample.row_key", F.array()).alias("sample_row_ids"),
+    spark = rows.sparkSession
+    per_rule = F.array(*[F.count_if(F.col("rule_id") == rule.rule_id) for rule in rules])
+    (failures, counts), row_count = side_by_side(
+        spark, lambda: materialize_measuring(violations(rows, rules, row_key), per_rule), rows.count
     )
+    samples = defaultdict(list)
+    first = top_rows(failures, ["rule_id"], ["group_key", "row_key"], sample_rows)
+    # At most `sample_rows` rows per rule.
+    for failure in sorted(first.collect(), key=lambda failure: failure.rank):
+        samples[failure.rule_id].append(failure.row_key)
+    results = [
+        (rule.rule_id, rule.rule_type, rule.column, row_count - failed, failed, samples[rule.rule_id])
+        for rule, failed in zip(rules, counts, strict=True)
+    ]
+    key_type = rows.schema[row_key].dataType.simpleString()
+    return local_table(spark, results, f"{_RESULT}, sample_row_ids array<{key_type}>")
 
 
 def with_sample_rows(results: DataFrame, rows: DataFrame, row_key: str) -> DataFrame:

@@ -140,7 +140,7 @@ def load_replay_failed(spark: SparkSession, data_dir: str, *, out: str | None =
     records = read_table(spark, data_dir, "load_records")
     target = supplier_target(spark, out or work_folder(spark, "load"))
     target.submit_all(records)
-    replays = target.validate(records.where(F.col("replay_of").isNotNull())).where(F.size("missing_fields") == 0)
+    replays = target.validate(records.where(F.col("replay_of").isNotNull())).where("is_complete")
     accepted = lookup_join(replays, target.ledger().select(*load.SUBMISSION), load.SUBMISSION, "left_semi")
     outcomes = load.replay_outcomes(target.errors(), accepted, target.key)
     return outcomes.select("record_id", "idempotency_key", "supplier_number", "outcome", "recovered_by")

@@ -83,13 +83,12 @@ def explain_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("detail"),
     )
     records = load.first_submissions(read_table(spark, data_dir, "load_records"))
-    checked = records.withColumn("missing", load.missing_fields(records.schema, SUPPLIER_REQUIRED))
-    rejected_records = checked.where(F.size("missing") > 0).select(
+    rejected_records = load.validate(records, SUPPLIER_REQUIRED).where("NOT is_complete").select(
         F.lit("record").alias("origin"),
         F.lit("load").alias("stage"),
         F.col("record_id").alias("failure_id"),
         F.col("submitted_at").alias("failed_at"),
-        load.error_text("missing").alias("message"),
-        F.array_join("missing", ", ").alias("detail"),
+        load.error_text("missing_fields").alias("message"),
+        F.array_join("missing_fields", ", ").alias("detail"),
     )
     return explain.explain(failed_jobs.unionByName(rejected_records), ["origin", "stage"])

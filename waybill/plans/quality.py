@@ -37,7 +37,8 @@ def dq_evaluate_rules(spark: SparkSession, data_dir: str, *, run_id: str = "1",
     if storage.exists(spark, path):
         stored = spark.read.parquet(path)
     else:
-        stored = storage.publish(per_dataset(spark, data_dir, results), path)
+        # One row per rule needs only one file.
+        stored = storage.publish(per_dataset(spark, data_dir, results).coalesce(1), path)
     return stored.select("rule_id", "dataset", "rule_type", "column_name", "passed", "failed", "sample_row_ids")
 
 

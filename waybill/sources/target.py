@@ -29,7 +29,7 @@ def _label(prefix: str) -> Column:
 
 
 def _verdict_counts() -> list[Column]:
-    is_complete = F.size("missing_fields") == 0
+    is_complete = F.col("is_complete")
     return [F.count_if(is_complete).alias("accepted"), F.count_if(~is_complete).alias("rejected")]
 
 
@@ -55,8 +55,8 @@ class Target:
         self._store.upsert(records.withColumns(no_origin), part=0)
 
     def validate(self, records: DataFrame) -> DataFrame:
-        """Add `missing_fields`; a record is accepted if that is empty."""
-        return records.withColumn("missing_fields", load.missing_fields(records.schema, self.required, self.key))
+        """Add `is_complete`, which tells whether a record would be accepted, and its `missing_fields`."""
+        return load.validate(records, self.required, self.key)
 
     def submit(
         self,
@@ -77,7 +77,7 @@ class Target:
             submission = {"idempotency_key": F.lit(idempotency_key), "submit_id": F.lit(part).cast("bigint")}
             origin = {"record_id": named(order_by).cast("bigint"), "replay_of": F.lit(replay_of).cast("string")}
             checked = self.validate(payload).withColumns({**submission, **origin})
-            self._commit(checked, checked.agg(*_verdict_counts()).withColumns(submission), part, on_stored)
+            self._commit(checked, "record_id", checked.agg(*_verdict_counts()).withColumns(submission), part, on_stored)
         return self.result(idempotency_key)
 
     def submit_all(self, records: DataFrame) -> None:
@@ -96,17 +96,22 @@ class Target:
         else:
             results = reusable(results)
         effective = lookup_join(checked, results.select(*load.SUBMISSION), load.SUBMISSION, "left_semi")
-        self._commit(effective, results, self._next_part())
+        self._commit(effective, F.struct("submit_id", "record_id"), results, self._next_part())
 
     def _next_part(self) -> int:
         # A load that stopped halfway may have left either table's part behind, so its number is not used again.
         return max(self._store.changes.next_part(), self._errors.next_part())
 
     def _commit(
-        self, checked: DataFrame, results: DataFrame, part: int, on_stored: Callable[[], None] | None = None
+        self,
+        checked: DataFrame,
+        order: Column | str,
+        results: DataFrame,
+        part: int,
+        on_stored: Callable[[], None] | None = None,
     ) -> None:
-        is_complete = F.size("missing_fields") == 0
-        winners = latest(checked.where(is_complete), [self.key], F.struct("submit_id", "record_id"))
+        is_complete = F.col("is_complete")
+        winners = latest(checked.where(is_complete), [self.key], order)
         rejects = checked.where(~is_complete).withColumns(
             {"job_id": _label("job"), "error_text": load.error_text("missing_fields")}
         )
