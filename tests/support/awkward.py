@@ -71,4 +71,4 @@ def write_awkward_tables(sample: Tables, folder: Path) -> Tables:
         path.mkdir()
         for number in range(FILES):
             pq.write_table(pa.Table.from_pylist(rows[number::FILES], source.schema), path / f"part-{number}.parquet")
-    return Tables(folder)
+    return Tables(folder, deliveries=FILES)

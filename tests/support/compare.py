@@ -18,10 +18,11 @@ AT_SCALE = {SMALL_BYTES: "0", GROUP_ROWS: "8", "spark.sql.autoBroadcastJoinThres
 
 
 class Tables:
-    """A folder of migration tables."""
+    """A folder of migration tables. Streams get them in so many `deliveries`, or else read them in place."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, deliveries=None):
         self.folder = str(folder)
+        self.deliveries = deliveries
 
     def arrow(self, name):
         return pq.read_table(table_path(self.folder, name))

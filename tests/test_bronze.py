@@ -71,10 +71,10 @@ def test_old_snapshots_stay_readable_after_a_key_change(spark, out):
     bronze.write(spark.range(1), "first", {"id": AEAD_BLIND_INDEX}, Keyring.for_rehearsal("v1"))
     bronze.write(spark.range(1), "second", {"id": AEAD_BLIND_INDEX}, both)
     assert_rows(bronze.manifests().select("version_id", "key_version"), [("first", "v1"), ("second", "v2")])
-    assert_rows(bronze.read_plain("first", both).union(bronze.read_plain("second", both)), [(0,), (0,)])
+    assert_rows(bronze.read_plain(both), [(0,), (0,)])
     assert bronze.read().select("id_bidx").distinct().count() == 1
     with pytest.raises(MissingKeyError):
-        bronze.read_plain("first", Keyring.for_rehearsal("v2"))
+        bronze.read_plain(Keyring.for_rehearsal("v2"), "first")
 
 
 def test_verification_finds_every_kind_of_damage(spark, tmp_path):

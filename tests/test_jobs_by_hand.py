@@ -117,7 +117,7 @@ def test_daily_rule_counts_from_a_stream(spark, tables):
         if rule["rule_type"] != "duplicate"
         for bad in [failing(own, rule)]
     ]
-    assert_rows(cutover.stream_dq_daily(spark, tables.folder), expected)
+    assert_rows(cutover.stream_dq_daily(spark, tables.folder, deliveries=tables.deliveries), expected)
 
 
 def test_readiness(spark, tables):
@@ -163,7 +163,7 @@ def test_gold_suppliers_from_a_stream(spark, tables, out):
     suppliers = grouped(gold_rows(tables, "erp_suppliers"), "vendor_id")
     unkeyed = suppliers.pop(None, [])
     current = [{**revisions[-1], "revisions": len(revisions)} for revisions in suppliers.values()]
-    assert_columns_of(cutover.stream_map_to_gold(spark, tables.folder, out=out), current)
+    assert_columns_of(cutover.stream_map_to_gold(spark, tables.folder, deliveries=tables.deliveries, out=out), current)
     assert_columns_of(spark.read.schema("row_id bigint").parquet(f"{out}/quarantine/rows"), unkeyed)
 
 
@@ -234,7 +234,7 @@ def test_trusted_points_from_a_stream(spark, tables):
         point = (trusted[-1]["audit_id"], trusted[-1]["entry_hash"]) if trusted else (None, ZEROS)
         first_broken = next((entry["audit_id"] for entry in entries[len(trusted) :]), None)
         expected.append((chain_id, len(entries), len(trusted), *point, first_broken))
-    assert_rows(cutover.stream_audit_verify(spark, tables.folder, deliveries=3), expected)
+    assert_rows(cutover.stream_audit_verify(spark, tables.folder, deliveries=tables.deliveries), expected)
 
 
 def test_signoff(spark, tables):

@@ -62,6 +62,11 @@ def test_a_load_that_stops_before_the_ledger_is_done_again(spark, target):
     assert_rows(held(target), [("Alder", "X1")])
 
 
+def test_fields_may_not_hide_the_bookkeeping(spark, out):
+    with pytest.raises(ValueError, match="JOB_ID"):
+        Target(spark, out, StructType.fromDDL("name string, JOB_ID int"), "name")
+
+
 def test_loading_all_submissions_again_changes_no_table(spark, sample, out):
     results = loading.load_submit(spark, sample.folder, out=out).collect()
     before = file_contents(out)

@@ -4,27 +4,22 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows, file_contents, table
 from waybill.keys import Keyring
 from waybill.operators.mapping import FieldMapping
 from waybill.operators.protect import AEAD
 from waybill.operators.rules import Rule
-from waybill.plans import migration
+from waybill.plans import cutover, migration, stated_sql
 from waybill.sources.audit_trail import AuditTrail
 from waybill.sources.bronze import Bronze
 from waybill.sources.journal import Journal, StageGivenUpError
-from waybill.sources.tables import SCHEMAS
+from waybill.sources.tables import SCHEMAS, read_table, table_path
 from waybill.streaming import stages
 from waybill.streaming.feeds import Feed, drain
 from waybill.workflows import Run
 
 
-def feed_of(spark, folder, schema):
-    return Feed(spark, folder, StructType.fromDDL(schema))
-
-
 def deliver(feed, number, *rows):
     feed.deliver(table(feed.spark, feed.schema, *rows), number)
 
@@ -67,7 +62,7 @@ def test_a_run_does_not_resume_with_other_rules(spark, out):
 
 
 def test_a_repeated_batch_lands_in_bronze_once(spark, out):
-    feed, bronze = feed_of(spark, f"{out}/feed", "iban string"), Bronze(spark, out, "bills")
+    feed, bronze = Feed(spark, f"{out}/feed", "iban string"), Bronze(spark, out, "bills")
     keys = Keyring.for_rehearsal("v1")
     writer = stages.land_in_bronze(feed.stream(), bronze, {"iban": AEAD}, keys, out)
     deliver(feed, 0, "XZ1", "XZ1")
@@ -75,13 +70,22 @@ def test_a_repeated_batch_lands_in_bronze_once(spark, out):
     forget_commit(out, 0)
     deliver(feed, 1, "XZ2", None)
     drain(writer)
-    first, second = (bronze.read_plain(version, keys) for version in bronze.versions())
-    assert_rows(first.union(second), [("XZ1",), ("XZ1",), ("XZ2",), (None,)])
+    assert_rows(bronze.read_plain(keys), [("XZ1",), ("XZ1",), ("XZ2",), (None,)])
     assert bronze.read().where("iban IN ('XZ1', 'XZ2')").isEmpty()
 
 
+def test_a_job_started_again_reads_only_the_new_files(spark, sample, tmp_path, out):
+    invoices = read_table(spark, sample.folder, "erp_invoices")
+    growing = Feed(spark, table_path(str(tmp_path), "erp_invoices"), invoices.schema)
+    for number, (rows, versions) in enumerate([("extract_no > 1", ["v1"]), ("extract_no = 1", ["v1", "v2"])]):
+        growing.deliver(invoices.where(rows), number)
+        keys = Keyring.for_rehearsal(*versions)
+        totals = cutover.stream_bronze_ingest(spark, str(tmp_path), keys=keys, deliveries=None, out=out)
+    assert_rows(totals, sample.sql(stated_sql("stream_bronze_ingest")))
+
+
 def test_a_repeated_batch_is_counted_once(spark, out):
-    feed = feed_of(spark, f"{out}/feed", "id int, day string, code string")
+    feed = Feed(spark, f"{out}/feed", "id int, day string, code string")
     counts = stages.count_rule_failures(feed.stream(), [Rule(7, "null", {"column": "code"})], ["day"], "id", out)
     deliver(feed, 0, (5, "mon", None), (6, None, "x"))
     drain(counts.writer)
@@ -93,7 +97,7 @@ def test_a_repeated_batch_is_counted_once(spark, out):
 
 
 def test_an_alert_comes_with_the_second_id_however_late(spark, out):
-    feed = feed_of(spark, f"{out}/feed", "number string, id int, at timestamp_ntz")
+    feed = Feed(spark, f"{out}/feed", "number string, id int, at timestamp_ntz")
     alerts = stages.alert_on_duplicates(feed.stream(), ["number"], "id", "at", out)
     deliver(feed, 0, ("a", 4, None), ("a", 4, datetime(2025, 1, 1)), ("b", 5, None))
     drain(alerts.writer)
@@ -104,7 +108,7 @@ def test_an_alert_comes_with_the_second_id_however_late(spark, out):
 
 
 def test_a_late_older_revision_does_not_overwrite_gold(spark, out):
-    feed = feed_of(spark, f"{out}/feed", "id int, revision int, name string")
+    feed = Feed(spark, f"{out}/feed", "id int, revision int, name string")
     mappings = [FieldMapping("shown", "name", transform={"op": "upper"})]
     gold = stages.keep_gold_current(feed.stream(), mappings, table(spark, SCHEMAS["xrefs"]), "id", "revision", out)
     for number, rows in enumerate([[(1, 9, None), (2, 1, "old")], [(1, 3, "stale"), (2, 2, "new"), (None, 4, "x")]]):
@@ -114,7 +118,7 @@ def test_a_late_older_revision_does_not_overwrite_gold(spark, out):
 
 
 def test_either_side_of_a_key_may_come_first(spark, out):
-    source, target = (feed_of(spark, f"{out}/{side}", "id int, revision int, value int") for side in ("sent", "held"))
+    source, target = (Feed(spark, f"{out}/{side}", "id int, revision int, value int") for side in ("sent", "held"))
     matches = stages.match_sides(source.stream(batch_bytes=1), target.stream(), "id", out)
     deliver(source, 0, (1, 1, 10))
     deliver(target, 0, (2, 7, None))

@@ -67,7 +67,7 @@ def test_database_rows_arrive_unchanged_however_the_fetch_is_divided(spark, tmp_
     rows = table(spark, "ID bigint, NAME string, AMOUNT decimal(18,2), CHANGED timestamp_ntz", *values)
     rows.coalesce(1).write.jdbc(url, "BILLS", properties=account)
     for split_column, partitions in ((None, 1), ("ID", 3)):
-        source = JdbcSource(url, "erp", 2, split_column, connections=3, resolve=lambda _: account)
+        source = JdbcSource(url, "erp", 2, split_column, connections=3, options={}, resolve=lambda _: account)
         fetched = source.query(spark, "SELECT * FROM BILLS;")
         assert_rows(fetched, values)
         assert fetched.dtypes == rows.dtypes

@@ -67,7 +67,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or (size := _input_bytes(rows)) > _SPLIT_BYTES:
         return rows
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * len(rows.inputFiles()) else rows
+    return rows.repartition(tasks) if 0 < 2 * len(rows.inputFiles()) < tasks else rows
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -77,9 +77,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFra
     picked on its own, so that unused ones are never read; an expression is evaluated once, for the row as a whole.
     """
     others = [name for name in rows.columns if name not in keys]
-    groups = rows.groupBy(*map(named, keys))
     if not others:
         return rows.distinct()
+    groups = rows.groupBy(*map(named, keys))
     if isinstance(order, str):
         newest = groups.agg(*[F.max_by(named(name), order).alias(name) for name in others])
     else:
@@ -109,7 +109,7 @@ def lookup_join(
 
     A small table is broadcast. Otherwise a sample finds the hot keys, their rows are salted over all reducers, and
     only their table rows are copied to each salt. `keys_like` is a cheaper table with the same frequent keys, to be
-    sampled in place of `rows`. `how` is left, inner, left_semi or left_anti.
+    sampled in place of `rows`. `how` is left, inner, left_semi or left_anti. A key is text on both sides or on neither.
     """
     table_keys = {name: f"_key_{number}" for number, name in enumerate(on)}
     right = table.withColumnsRenamed(table_keys)

@@ -1,7 +1,8 @@
-"""Rehearse a continuous cutover: replay the stored tables through the streaming stages.
+"""Keep the migration's results current while extracts go on arriving during cutover.
 
-Each table arrives in `deliveries` parts, and the streams are stopped and restarted between them. The results do not
-depend on that number. In production, point the same stages at a `Feed` that extracts are delivered to.
+A job streams its tables from where they lie and stops when it has caught up. Started again with the same `out`, it
+reads only the files that have arrived since. With `deliveries` it rehearses that instead: a copy of each table arrives
+in so many parts, and the streams are stopped and restarted between them. The results are the same either way.
 """
 
 from __future__ import annotations
@@ -12,25 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import money_total
-from waybill.functions.crypto import decrypt
 from waybill.functions.text import normalized
 from waybill.keys import Keyring
+from waybill.literals import local_table
 from waybill.operators.mapping import approved_mappings, conform
 from waybill.operators.protect import AEAD
 from waybill.plans.inputs import CURRENT_VERSION, INVOICES, REHEARSAL_KEYS, SUPPLIERS, rules_for
 from waybill.plans.loading import supplier_target
 from waybill.session import side_by_side
 from waybill.sources.bronze import Bronze
-from waybill.sources.tables import read_table
+from waybill.sources.tables import SCHEMAS, read_table, table_path
 from waybill.storage import publish, work_folder
 from waybill.streaming import stages
-from waybill.streaming.feeds import Feed, replay
+from waybill.streaming.feeds import Feed, Replay, catch_up
 
 LIVE_SUPPLIER_GOLD = """
     vendor_id bigint, row_id bigint, revisions bigint, supplier_number string, supplier_name string, tax_id string,
     email string, country string, supplier_type string, status string"""
 
-# The column in whose order each table arrives.
+# The column in whose order each table is replayed.
 ARRIVAL_ORDER = {
     SUPPLIERS: "row_id",
     INVOICES: "row_id",
@@ -40,22 +41,25 @@ ARRIVAL_ORDER = {
 }
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str, out: str, deliveries: int) -> Feed:
-    rows = read_table(spark, data_dir, table)
-    feed = Feed(spark, f"{out}/feeds/{table}", rows.schema)
-    feed.schedule(rows, ARRIVAL_ORDER[table], deliveries)
-    return feed
+def _feed(spark: SparkSession, data_dir: str, table: str, out: str, deliveries: int | None) -> Feed:
+    if deliveries:
+        return Replay(read_table(spark, data_dir, table), f"{out}/feeds/{table}", ARRIVAL_ORDER[table], deliveries)
+    return Feed(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
 def stream_bronze_ingest(
-    spark: SparkSession, data_dir: str, *, keys: Keyring = REHEARSAL_KEYS, deliveries: int = 3, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keys: Keyring = REHEARSAL_KEYS,
+    deliveries: int | None = 3,
+    out: str | None = None,
 ) -> DataFrame:
     """Land arriving invoices in encrypted Bronze exactly once, and total each extraction as re-read."""
     out = out or work_folder(spark, "cutover")
     feed, bronze = _feed(spark, data_dir, INVOICES, out, deliveries), Bronze(spark, out, "invoices")
-    replay([feed], [stages.land_in_bronze(feed.stream(), bronze, {"remit_iban": AEAD}, keys, out)], deliveries)
-    landed = spark.read.schema(feed.schema).parquet(*map(bronze.data_path, bronze.versions()))
-    plain = landed.withColumn("remit_iban", decrypt(F.col("remit_iban"), keys.data_key(spark), "remit_iban"))
+    catch_up([feed], stages.land_in_bronze(feed.stream(), bronze, {"remit_iban": AEAD}, keys, out))
+    plain = bronze.read_plain(keys) if bronze.versions() else local_table(spark, [], feed.schema)
     return plain.groupBy("extract_no").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("row_id").alias("distinct_rows"),
@@ -65,18 +69,20 @@ def stream_bronze_ingest(
     )
 
 
-def stream_dq_daily(spark: SparkSession, data_dir: str, *, deliveries: int = 2, out: str | None = None) -> DataFrame:
+def stream_dq_daily(
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, out: str | None = None
+) -> DataFrame:
     """Keep running data-quality counts per rule and day while invoices arrive."""
     out = out or work_folder(spark, "cutover")
     feed = _feed(spark, data_dir, INVOICES, out, deliveries)
     dated = feed.stream().withColumn("update_day", F.col("last_update_date").cast("date"))
     counts = stages.count_rule_failures(dated, rules_for(spark, data_dir, INVOICES), ["update_day"], "row_id", out)
-    replay([feed], [counts.writer], deliveries)
+    catch_up([feed], counts.writer)
     return counts.table.read().select("rule_id", "update_day", "passed", "failed", "first_failed_row_id")
 
 
 def stream_duplicate_invoices(
-    spark: SparkSession, data_dir: str, *, deliveries: int = 2, out: str | None = None
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, out: str | None = None
 ) -> DataFrame:
     """Raise an alert when a supplier's invoice number arrives under a second id, however far apart the two are."""
     out = out or work_folder(spark, "cutover")
@@ -84,12 +90,17 @@ def stream_duplicate_invoices(
     identified = feed.stream().dropna(subset=["invoice_id", "vendor_id"])
     numbered = identified.withColumn("match_num", normalized("invoice_num")).where(F.col("match_num") != "")
     alerts = stages.alert_on_duplicates(numbered, ["vendor_id", "match_num"], "invoice_id", "last_update_date", out)
-    replay([feed], [alerts.writer], deliveries)
+    catch_up([feed], alerts.writer)
     return alerts.table.read().withColumnsRenamed({"distinct_keys": "invoices", "last_seen": "last_update"})
 
 
 def stream_map_to_gold(
-    spark: SparkSession, data_dir: str, *, version: int = CURRENT_VERSION, deliveries: int = 2, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    version: int = CURRENT_VERSION,
+    deliveries: int | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Keep one Gold record per supplier current while revisions arrive, by mappings frozen at the first start."""
     out = out or work_folder(spark, "cutover")
@@ -102,19 +113,26 @@ def stream_map_to_gold(
     mappings = approved_mappings(field_mappings, SUPPLIERS, version)
     gold = stages.keep_gold_current(feed.stream(), mappings, xrefs, "vendor_id", "row_id", f"{out}/gold")
     quarantine = stages.quarantine_unkeyed(feed.stream(), "vendor_id", f"{out}/quarantine")
-    replay([feed], [gold.writer, quarantine], deliveries)
+    catch_up([feed], gold.writer, quarantine)
     return conform(gold.table.read(), LIVE_SUPPLIER_GOLD)
 
 
-def stream_load_upsert(spark: SparkSession, data_dir: str, *, deliveries: int = 2, out: str | None = None) -> DataFrame:
-    """Load supplier submissions as they arrive, once per idempotency key, and return the final store."""
+def stream_load_upsert(
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = 2, out: str | None = None
+) -> DataFrame:
+    """Load supplier submissions as they arrive, once per idempotency key, and return the final store.
+
+    Submissions must arrive whole and in order; give `deliveries=None` for a table that is known to grow that way.
+    """
     out = out or work_folder(spark, "cutover")
     feed, target = _feed(spark, data_dir, "load_records", out, deliveries), supplier_target(spark, f"{out}/target")
-    replay([feed], [stages.load_submissions(feed.stream(), target, out)], deliveries)
+    catch_up([feed], stages.load_submissions(feed.stream(), target, out))
     return target.records().select(*target.fields, "record_id", "idempotency_key")
 
 
-def stream_reconcile(spark: SparkSession, data_dir: str, *, deliveries: int = 2, out: str | None = None) -> DataFrame:
+def stream_reconcile(
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, out: str | None = None
+) -> DataFrame:
     """Match arriving source invoices with arriving read-back records, whichever side comes first."""
     out = out or work_folder(spark, "cutover")
     source, target = side_by_side(
@@ -126,16 +144,19 @@ def stream_reconcile(spark: SparkSession, data_dir: str, *, deliveries: int = 2,
         "invoice_id",
         out,
     )
-    replay([source, target], [matches.writer], deliveries)
+    catch_up([source, target], matches.writer)
     return matches.table.read().toDF("invoice_id", "match_state", "last_row_id", "last_target_id", "amount_ok")
 
 
 def stream_audit_verify(
-    spark: SparkSession, data_dir: str, *, deliveries: int = 2, out: str | None = None
+    spark: SparkSession, data_dir: str, *, deliveries: int | None = 2, out: str | None = None
 ) -> DataFrame:
-    """Verify audit entries as they are appended, keeping the last point of each chain that can still be trusted."""
+    """Verify audit entries as they are appended, keeping the last point of each chain that can still be trusted.
+
+    A chain's entries must arrive in order; give `deliveries=None` for a table that is known to grow that way.
+    """
     out = out or work_folder(spark, "cutover")
     feed = _feed(spark, data_dir, "audit_log", out, deliveries)
     chains = stages.follow_audit_chains(feed.stream(), out)
-    replay([feed], [chains.writer], deliveries)
+    catch_up([feed], chains.writer)
     return chains.table.read()

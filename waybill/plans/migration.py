@@ -24,6 +24,7 @@ from waybill.operators.mapping import FieldMapping, apply_mappings, approved_map
 from waybill.operators.protect import AEAD, AEAD_BLIND_INDEX
 from waybill.operators.ragged import union_shapes
 from waybill.operators.rules import load_rules
+from waybill.operators.skew import spread
 from waybill.plans.inputs import CURRENT_VERSION, INVOICES, REHEARSAL_KEYS, SUPPLIERS, current
 from waybill.plans.loading import invoice_target
 from waybill.session import side_by_side
@@ -56,8 +57,8 @@ def run_supplier_migration(
     run = Run(spark, out)
     rules, mappings = load_rules(dq_rules, SUPPLIERS), approved_mappings(field_mappings, SUPPLIERS, version)
     run.freeze({"version": version, "rules": rules, "mappings": mappings})
-    bronze = run.extract(source, "suppliers", SUPPLIER_CHOICES, keys)
-    suppliers = bronze.read_plain(run.batch, keys)
+    bronze = run.extract(spread(source), "suppliers", SUPPLIER_CHOICES, keys)
+    suppliers = bronze.read_plain(keys, run.batch)
 
     def check() -> DataFrame:
         return run.table("rule_results", lambda: quality.evaluate(suppliers, rules, "row_id"))
@@ -96,7 +97,7 @@ def run_invoice_migration(
     existing = conform(current(held, target.key, "target_id"), INVOICE_GOLD)
     invoice_bronze, supplier_bronze, _ = side_by_side(
         spark,
-        lambda: run.extract(invoices, "invoices", INVOICE_CHOICES, keys),
+        lambda: run.extract(spread(invoices), "invoices", INVOICE_CHOICES, keys),
         lambda: run.extract(suppliers.select("row_id", "vendor_id", "vendor_number"), "supplier_numbers", {}, keys),
         lambda: run.stage("copy-target", lambda: target.seed(existing)),
     )

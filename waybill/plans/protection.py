@@ -11,6 +11,7 @@ from waybill.functions.crypto import blind_index
 from waybill.functions.text import has_content
 from waybill.keys import Keyring
 from waybill.operators import matching, profile, protect
+from waybill.operators.skew import spread
 from waybill.plans.inputs import REHEARSAL_KEYS, SUPPLIERS, current_invoices, current_suppliers, per_dataset
 from waybill.sources.bronze import Bronze
 from waybill.sources.tables import read_table
@@ -29,7 +30,7 @@ def protect_suggested_columns(
 
     def protected(dataset: str, rows: DataFrame) -> DataFrame:
         bronze, choices = Bronze(spark, root, dataset), protect.suggested_choices(rows)
-        bronze.write(rows, version, choices, keys)
+        bronze.write(spread(rows), version, choices, keys)
         return protect.protection_report(bronze.read(version), choices)
 
     return per_dataset(spark, data_dir, protected)

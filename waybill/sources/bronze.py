@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from waybill import storage
 from waybill.functions.columns import total
 from waybill.keys import Keyring
 from waybill.operators.protect import encrypted_columns, protect, reveal
+from waybill.operators.ragged import union_shapes
 
 MANIFEST_SCHEMA = """
     workspace_id string, dataset_name string, version_id string, key_version string, schema_fingerprint string,
@@ -146,14 +148,24 @@ class Bronze:
         known_schema = self._written.get(paths[0]) if len(paths) == 1 else None
         return self.spark.read.load(paths, "parquet", known_schema, mergeSchema=len(paths) > 1)
 
-    def read_plain(self, version: str, keys: Keyring) -> DataFrame:
-        """A snapshot as it was extracted, decrypted with the key that its manifest names."""
-        header = self.file_manifests(version).select("source_schema", "choices", "key_version").first()
-        if header.key_version is None:
-            return self.read(version)
-        schema = StructType.fromJson(json.loads(header.source_schema))
-        key = keys.data_key(self.spark, header.key_version)
-        return reveal(self.read(version), schema, encrypted_columns(schema.names, header.choices), key)
+    def read_plain(self, keys: Keyring, *versions: str) -> DataFrame:
+        """Snapshots as they were extracted, each decrypted with the key that its manifest names; by default all."""
+        choices = F.to_json("choices").alias("choices")
+        headers = self.file_manifests(*versions).select("version_id", "key_version", "source_schema", choices)
+        # Snapshots that were written alike share one scan, so the plan grows with key changes and not with batches.
+        alike = defaultdict(list)
+        for version, *header in headers.take(1) if len(versions) == 1 else headers.distinct().collect():
+            alike[tuple(header)].append(version)
+        return union_shapes(self._revealed(self.read(*group), keys, *header) for header, group in alike.items())
+
+    def _revealed(
+        self, stored: DataFrame, keys: Keyring, key_version: str | None, schema: str, choices: str
+    ) -> DataFrame:
+        if key_version is None:
+            return stored
+        source = StructType.fromJson(json.loads(schema))
+        encrypted = encrypted_columns(source.names, json.loads(choices))
+        return reveal(stored, source, encrypted, keys.data_key(self.spark, key_version))
 
     def file_manifests(self, *versions: str) -> DataFrame:
         """One row per data file, its file_path relative to the snapshot; by default for all snapshots."""

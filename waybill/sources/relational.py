@@ -13,6 +13,8 @@ from waybill.functions.text import WHITESPACE
 from waybill.keys import SecretResolver, resolve_secret
 from waybill.operators.statements import require_read_only
 
+READ_ONLY_SESSION = {"sessionInitStatement": "SET TRANSACTION READ ONLY"}
+
 
 class Source(Protocol):
     """Anything that rows can be extracted from."""
@@ -53,8 +55,8 @@ class JdbcSource:
 
     `secret` is a handle to `{"user": ..., "password": ...}`, resolved for each query and never kept. With a
     `split_column` of numbers, dates or times, the fetch is divided over `connections` equal ranges of that column, so
-    an evenly spread key serves best. `options` go to Spark's JDBC reader; `sessionInitStatement` can, for instance,
-    make each session read-only.
+    an evenly spread key serves best. `options` go to Spark's JDBC reader. By default they make each fetching
+    transaction read-only; give others for a database that lacks that statement.
     """
 
     url: str
@@ -62,7 +64,7 @@ class JdbcSource:
     fetch_size: int = 1000
     split_column: str | None = None
     connections: int = 8
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=READ_ONLY_SESSION.copy)
     resolve: SecretResolver = field(default=resolve_secret, repr=False)
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:

@@ -22,6 +22,8 @@ from waybill.sources.logs import AppendLog, KeyedTable
 _ORIGIN = "record_id bigint, submit_id bigint, idempotency_key string, replay_of string"
 _ERROR = "job_id string, missing_fields array<string>, error_text string"
 _LEDGER = "idempotency_key string, submit_id bigint, job_id string, file_id string, accepted bigint, rejected bigint"
+# The part of the store that comes before all loads.
+_SEED_PART = 0
 
 
 def _label(prefix: str) -> Column:
@@ -45,14 +47,18 @@ class Target:
         self.required = list(required or [key])
         self._origin = StructType.fromDDL(_ORIGIN)
         stored = StructType([*schema, *self._origin])
+        rejected = StructType([*stored, *StructType.fromDDL(_ERROR)])
+        reserved = {"part", "is_complete", *rejected.names[len(schema) :]}
+        if clashing := [name for name in self.fields if name.lower() in reserved]:
+            raise ValueError(f"the target keeps these field names for itself: {', '.join(clashing)}")
         self._store = KeyedTable(spark, f"{folder}/store", stored, [key])
-        self._errors = AppendLog(spark, f"{folder}/errors", StructType([*stored, *StructType.fromDDL(_ERROR)]))
+        self._errors = AppendLog(spark, f"{folder}/errors", rejected)
         self._ledger = AppendLog(spark, f"{folder}/ledger", _LEDGER)
 
     def seed(self, records: DataFrame) -> None:
         """Start the store from what the target already holds, one record per key. They have no origin."""
         no_origin = {column.name: F.lit(None).cast(column.dataType) for column in self._origin}
-        self._store.upsert(records.withColumns(no_origin), part=0)
+        self._store.upsert(records.withColumns(no_origin), _SEED_PART)
 
     def validate(self, records: DataFrame) -> DataFrame:
         """Add `is_complete`, which tells whether a record would be accepted, and its `missing_fields`."""
@@ -69,8 +75,8 @@ class Target:
     ) -> DataFrame:
         """Load one payload, unless its key was loaded before, and return the key's ledger entry.
 
-        Of records with one target key, the highest `order_by` wins. `on_stored` is told when the records are in the
-        store and before the ledger says so.
+        Of records with one target key, the highest in the integer column `order_by` wins. `on_stored` is told when the
+        records are in the store and before the ledger says so.
         """
         if not self._ledger.parts() or self.result(idempotency_key).isEmpty():
             part = self._next_part()
@@ -100,7 +106,7 @@ class Target:
 
     def _next_part(self) -> int:
         # A load that stopped halfway may have left either table's part behind, so its number is not used again.
-        return max(self._store.changes.next_part(), self._errors.next_part())
+        return max(self._store.changes.next_part(), self._errors.next_part(), _SEED_PART + 1)
 
     def _commit(
         self,
@@ -133,7 +139,7 @@ class Target:
     def records(self, as_of: int | None = None) -> DataFrame:
         """What the store holds, re-read from storage, each record with the submission that wrote it.
 
-        `as_of` goes back to an earlier state: 0 after seeding, or the submit_id that `submit` gave a payload.
+        `as_of` goes back to an earlier state: 0 for the seed alone, or the submit_id that `submit` gave a payload.
         """
         return self._store.read(as_of)
 

@@ -68,12 +68,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder, with its parents, unless it is there."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder, refusing a destination that is taken."""
     file_system, target = _locate(spark, destination)

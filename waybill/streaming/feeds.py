@@ -1,4 +1,4 @@
-"""Landing folders in which extracts arrive, and the replay of stored tables through them."""
+"""Tables that grow by arriving Parquet files, and the replay of a stored table as such a feed."""
 
 from __future__ import annotations
 
@@ -14,11 +14,11 @@ from waybill import storage
 
 
 class Feed:
-    """A folder into which deliveries, each a folder of Parquet files, are moved whole."""
+    """A Parquet table to which files, or whole folders of them, are added over time."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.path = path
         self.schema = schema
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
@@ -26,31 +26,42 @@ class Feed:
 
         `batch_bytes` bounds a micro-batch instead, for the stages that take rows in any order.
         """
-        storage.make_folder(self.spark, f"{self.folder}/arrived")
         # A delivery may hold files that were written long before it arrives.
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(f"{self.folder}/arrived")
+        # As a pattern, the path may also be a single file or not exist yet.
+        parent, _, name = storage.qualified(self.spark, self.path).rpartition("/")
+        return reader.parquet(f"{parent}/{{{name}}}")
 
     def deliver(self, rows: DataFrame, number: int) -> None:
-        """Hand in one delivery; handing it in again does nothing."""
-        storage.publish(rows, self._path("arrived", number))
+        """Hand in one delivery as a whole; handing it in again does nothing."""
+        storage.publish(rows, f"{self.path}/delivery={number}")
 
-    def schedule(self, rows: DataFrame, order: str, deliveries: int) -> None:
-        """Divide a table into deliveries of ascending, numeric `order`, to be released one by one."""
+    def advance(self) -> bool:
+        """Let a delivery arrive that is being held back, and tell whether there was one."""
+        return False
+
+
+class Replay(Feed):
+    """A copy of a table that arrives in `deliveries` of ascending, numeric `order`, for rehearsals."""
+
+    def __init__(self, rows: DataFrame, folder: str, order: str, deliveries: int) -> None:
+        super().__init__(rows.sparkSession, f"{folder}/arrived", rows.schema)
+        self._held_back = f"{folder}/held_back"
         shares = [number / deliveries for number in range(1, deliveries)]
         cuts = rows.approxQuantile(order, shares, 0.01) if shares else []
         number = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-        storage.publish(rows.withColumn("delivery", number), f"{self.folder}/scheduled", ["delivery"])
-
-    def release(self, number: int) -> None:
-        """Let a scheduled delivery arrive, if it has rows and has not arrived yet."""
-        if storage.exists(self.spark, self._path("scheduled", number)):
-            storage.move(self.spark, self._path("scheduled", number), self._path("arrived", number))
+        storage.publish(rows.withColumn("delivery", number), self._held_back, ["delivery"])
+        self.advance()
 
-    def _path(self, state: str, number: int) -> str:
-        return f"{self.folder}/{state}/delivery={number}"
+    def advance(self) -> bool:
+        """Let the next delivery arrive, and tell whether there was one."""
+        waiting = storage.child_names(self.spark, self._held_back)
+        if waiting:
+            due = min(waiting, key=lambda name: int(name.partition("=")[2]))
+            storage.move(self.spark, f"{self._held_back}/{due}", f"{self.path}/{due}")
+        return bool(waiting)
 
 
 def drain(*writers: DataStreamWriter) -> None:
@@ -64,9 +75,8 @@ def drain(*writers: DataStreamWriter) -> None:
             query.awaitTermination()
 
 
-def replay(feeds: Sequence[Feed], writers: Sequence[DataStreamWriter], deliveries: int) -> None:
-    """Release the scheduled deliveries in turn, stopping and restarting the streams between them."""
-    for number in range(deliveries):
-        for feed in feeds:
-            feed.release(number)
+def catch_up(feeds: Sequence[Feed], *writers: DataStreamWriter) -> None:
+    """Drain the streams, and start them again for each delivery that their feeds still hold back."""
+    drain(*writers)
+    while sum(feed.advance() for feed in feeds):
         drain(*writers)
