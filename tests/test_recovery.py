@@ -1,11 +1,14 @@
 """Runs and streams that are stopped, started again or given a batch twice end as undisturbed ones do."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, file_contents, table
+from waybill import storage
 from waybill.keys import Keyring
 from waybill.operators.mapping import FieldMapping
 from waybill.operators.protect import AEAD
@@ -54,6 +57,28 @@ def test_running_a_migration_again_changes_nothing(spark, sample, out, job):
     assert trail.verify().first().is_valid
 
 
+def test_a_staged_migration_survives_a_stop_in_every_stage(spark, sample, out, monkeypatch):
+    invoices = read_table(spark, sample.folder, "erp_invoices")
+    in_two_batches = invoices.withColumn("extract_no", F.least("extract_no", F.lit(2)))
+    start = partial(migration.run_staged_migration, in_two_batches, keys=Keyring.for_rehearsal("v1"))
+    undisturbed = start(out=f"{out}/calm").collect()
+    outages, move = ["invoices/extract-2", "errors/part=2", "ledger/part=3", "evidence/extract-2"], storage.move
+
+    def move_unless_out(session, source, destination):
+        if outages and destination.endswith(outages[0]):
+            raise ConnectionError(outages.pop(0))
+        move(session, source, destination)
+
+    monkeypatch.setattr(storage, "move", move_unless_out)
+    while outages:
+        with pytest.raises(ConnectionError):
+            start(out=f"{out}/rough")
+    assert_rows(start(out=f"{out}/rough"), undisturbed)
+    for batch in ("extract-1", "extract-2"):
+        calm, rough = (Run(spark, f"{out}/{run}", batch).summary() for run in ("calm", "rough"))
+        assert_rows(rough, calm.collect())
+
+
 def test_a_run_does_not_resume_with_other_rules(spark, out):
     for _ in range(2):
         Run(spark, out).freeze({"rules": [Rule(1, "null", {"column": "name"})]})

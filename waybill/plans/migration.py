@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import suppress
 from functools import partial
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from waybill.operators.rules import load_rules
 from waybill.operators.skew import spread
 from waybill.plans.inputs import CURRENT_VERSION, INVOICES, REHEARSAL_KEYS, SUPPLIERS, current
 from waybill.plans.loading import invoice_target
-from waybill.session import side_by_side
+from waybill.session import background, side_by_side
 from waybill.sources.bronze import Bronze
 from waybill.sources.tables import read_table
 from waybill.sources.target import Target
@@ -41,6 +40,8 @@ INVOICE_CHOICES = {"remit_iban": AEAD}
 INVOICE_GOLD = "invoice_id bigint, invoice_num string, currency string, amount decimal(18,2), supplier_number string"
 INVOICE_REQUIRED = ("invoice_num", "currency", "amount", "supplier_number")
 
+_BATCHES_IN_FLIGHT = 3
+
 
 def run_supplier_migration(
     source: DataFrame,
@@ -159,35 +160,38 @@ def run_staged_migration(
 ) -> DataFrame:
     """Take each extraction through extract, load and reconcile, and return what is stored for each.
 
-    Every stage takes the batches in ascending order, and the stages overlap: while one batch loads, the next is
-    extracted and the one before is reconciled against the store as that batch left it. `on_stored` is given the
-    extract_no once a batch is in the store and before the ledger records it.
+    Batches load strictly in ascending order. Meanwhile later ones are extracted, and earlier ones are reconciled
+    against the store as they left it. `on_stored` is given the extract_no once a batch is in the store and before the
+    ledger records it.
     """
     spark = invoices.sparkSession
     target = invoice_target(spark, f"{out}/target")
     numbers = sorted(row[0] for row in collect_config(invoices.select("extract_no").distinct(), "extractions"))
     runs = {number: Run(spark, out, batch=f"extract-{number}") for number in numbers}
-    batches: dict[int, DataFrame] = {}
-    loaded: dict[int, Row] = {}
 
-    def extract(number: int) -> None:
+    def extract(number: int) -> DataFrame:
         run, rows = runs[number], invoices.where(F.col("extract_no") == number)
-        batches[number] = run.extract(rows, "invoices", INVOICE_CHOICES, keys).read(run.batch)
+        return run.extract(rows, "invoices", INVOICE_CHOICES, keys).read(run.batch)
 
-    def load(number: int) -> None:
-        loaded[number] = runs[number].load(target, batches[number], "row_id", on_stored and partial(on_stored, number))
+    def reconcile(run: Run, batch: DataFrame, loaded: Row) -> None:
+        run.reconcile(batch, target.read_back(batch, as_of=loaded.submit_id), target.key, loaded.rejected)
 
-    def reconcile(number: int) -> None:
-        found = target.read_back(batches[number], as_of=loaded[number].submit_id)
-        runs[number].reconcile(batches[number], found, target.key, loaded[number].rejected)
+    with background(spark, _BATCHES_IN_FLIGHT) as start:
+        extracts = {number: start(extract, number) for number, run in runs.items() if not run.has_reconciled()}
+        reconciliations = []
+        for number, extracted in extracts.items():
+            run, batch = runs[number], extracted.result()
+            loaded = run.load(target, batch, "row_id", on_stored and partial(on_stored, number))
+            reconciliations.append(start(reconcile, run, batch, loaded))
+    for reconciliation in reconciliations:
+        reconciliation.result()
+    return _stored_by_batch(Bronze(spark, out, "invoices"), target)
 
-    for due in zip_longest(numbers, [None, *numbers], [None, None, *numbers]):
-        stages = zip((extract, load, reconcile), due, strict=True)
-        side_by_side(spark, *[partial(stage, number) for stage, number in stages if number is not None])
 
+def _stored_by_batch(bronze: Bronze, target: Target) -> DataFrame:
     facts = union_shapes(
         [
-            Bronze(spark, out, "invoices").manifests().selectExpr("version_id AS idempotency_key", "snapshot_path"),
+            bronze.manifests().selectExpr("version_id AS idempotency_key", "snapshot_path"),
             target.ledger().select("idempotency_key", "accepted", "rejected"),
             target.records().select("idempotency_key", "invoice_id", "amount"),
         ]

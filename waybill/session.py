@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,11 +38,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order.
+@contextmanager
+def background(spark: SparkSession, workers: int) -> Iterator[Callable[..., Future]]:
+    """Yield `start(action, *arguments)`, which runs Spark actions beside the caller's, `workers` at a time.
 
-    One action's tasks fill the cores that another leaves idle. All actions have ended when this returns or raises.
+    One action's tasks fill the cores that another leaves idle. The block is only left once all actions have ended.
     """
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(workers) as pool:
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order."""
+    with background(spark, len(actions)) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

@@ -30,15 +30,18 @@ class Journal:
         self.folder = folder
         self.max_attempts = max_attempts
 
+    def has_succeeded(self, stage: str) -> bool:
+        """Whether the stage is done."""
+        return self._count(stage, "succeeded") > 0
+
     def run(self, stage: str, action: Callable[[], Result]) -> Result | None:
         """Make one attempt at `action` and return its result, unless the stage has succeeded before.
 
         An attempt counts from its start, so one that was killed counts too. The action must be safe to repeat.
         """
-        marks = storage.child_names(self.spark, f"{self.folder}/{storage.safe_name(stage)}")
-        if any(mark.endswith("-succeeded.json") for mark in marks):
+        if self.has_succeeded(stage):
             return None
-        attempt = 1 + sum(mark.endswith("-running.json") for mark in marks)
+        attempt = 1 + self._count(stage, "running")
         if attempt > self.max_attempts:
             raise StageGivenUpError(f"{stage} has not succeeded in {self.max_attempts} attempts")
         self._mark(stage, attempt, "running")
@@ -51,6 +54,10 @@ class Journal:
         self._mark(stage, attempt, "succeeded")
         return result
 
+    def _count(self, stage: str, status: str) -> int:
+        marks = storage.child_names(self.spark, f"{self.folder}/{storage.safe_name(stage)}")
+        return sum(mark.endswith(f"-{status}.json") for mark in marks)
+
     def _mark(self, stage: str, attempt: int, status: str, error_type: str | None = None) -> None:
         now = datetime.now(UTC).isoformat()
         mark = {"stage": stage, "attempt": attempt, "status": status, "error_type": error_type, "at": now}

@@ -86,6 +86,10 @@ class Run:
         self.stage("reconcile", prove)
         return self.summary()
 
+    def has_reconciled(self) -> bool:
+        """Whether this batch has been through its reconciliation, whatever that found."""
+        return self.journal.has_succeeded(f"{self.batch}.reconcile")
+
     def summary(self) -> DataFrame:
         """The stored summary of this batch's reconciliation."""
         return read_summary(self.spark, self.evidence)
