@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,13 @@ def test_each_extraction_becomes_a_version(spark, tables, out):
     assert_rows(bronze_versions(spark, tables.folder, out=out), manifests.collect())
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.work_folder(cluster, "scratch")
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored = storage.materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

@@ -86,6 +86,14 @@ def test_keyed_table_keeps_earlier_states_through_compaction(spark, out):
     assert not any("part=0" in path for path in keyed.read().inputFiles())
 
 
+def test_only_changed_rows_are_written_again(spark, out):
+    schema = "key string, value int"
+    keyed = KeyedTable(spark, out, schema, ["key"])
+    for value in (1, 1, 2):
+        keyed.upsert_changes(table(spark, schema, ("steady", None), ("moving", value)))
+    assert_rows(keyed.changes.read(), [("steady", None, 0), ("moving", 1, 0), ("moving", 2, 1)])
+
+
 @pytest.mark.parametrize(
     ("source", "actual", "failed", "expected"),
     [

@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 
 from waybill.jobs import Job, all_jobs
 from waybill.keys import Keyring
 from waybill.session import build_session
 from waybill.sources.relational import JdbcSource
-from waybill.storage import staged, write_table
+from waybill.storage import staged, work_folder, write_table
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -39,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )
         command.add_argument("data_dir", help="the folder that holds the tables")
-        command.add_argument("--report", metavar="PATH", help="write the whole report there and not its start here")
+        command.add_argument("--report", metavar="PATH", help="store the whole report instead of showing its start")
         command.set_defaults(job=job)
         _add_job_options(command, job)
     return parser
@@ -50,6 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, destination = options.pop("job"), options.pop("report", None)
     spark = build_session()
+    if "out" not in options and "out" in inspect.signature(job).parameters:
+        options["out"] = work_folder(spark, job.__name__)
+        print(f"storing this run in {options['out']}", file=sys.stderr)
     report = job(spark, **options)
     if destination:
         with staged(spark, destination) as draft:

@@ -113,12 +113,14 @@ def explain(failures: DataFrame, by: Sequence[str], causes: Sequence[Cause] = CA
     """One row per group, cause and detail, with occurrences, first and last time, an example and the advice.
 
     `failures` has failure_id, failed_at, message, and `detail`: text that is known to hold no source value, or null.
-    The first cause whose pattern is found applies, and the last one must match everything.
+    The first cause whose pattern is found applies; the last one takes all other messages.
     """
     message = F.coalesce("message", F.lit(""))
-    cause = F.coalesce(*[F.when(message.rlike(f"(?i){known.pattern}"), known.cause) for known in causes])
+    *recognized, fallback = causes
+    matches = [F.when(message.rlike(f"(?i){known.pattern}"), known.cause) for known in recognized]
+    cause = F.coalesce(*matches, F.lit(fallback.cause))
     shape = F.regexp_replace(F.regexp_replace(masked(trimmed(message)), "[Xx]+", "x"), "n+", "n")
-    detail = F.coalesce("detail", F.when(F.col("cause") == causes[-1].cause, shape))
+    detail = F.coalesce("detail", F.when(F.col("cause") == fallback.cause, shape))
     groups = failures.withColumn("cause", cause).groupBy(*by, "cause", detail.alias("detail")).agg(
         F.count("*").alias("occurrences"),
         F.min("failed_at").alias("first_seen_at"),

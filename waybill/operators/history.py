@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import labels_where, named, total
-from waybill.operators.skew import latest, lookup_join, with_positions
+from waybill.operators.skew import latest, lookup_join, reusable, with_positions
 
 _DATASET = ["workspace_id", "dataset_name"]
 
@@ -30,6 +30,25 @@ def changes(rows: DataFrame, key: str, period: str, order: str, fields: Sequence
     return paired.select(key, period, f"previous_{period}", changed.alias("changed_fields"), kind.alias("change_type"))
 
 
+def late_arrivals(rows: DataFrame, by: Sequence[str], period: str, time: str) -> DataFrame:
+    """Per group and `period`, the rows that an extract of "everything newer than last time" would have missed.
+
+    The watermark is the newest `time` of all earlier periods. Gives row_count, undated_rows, the late_rows stamped at
+    or before the watermark, and most_days_late, the look-back that would have caught them all.
+    """
+    stamp, watermark, group = named(time), F.col("watermark"), [*by, period]
+    # The window sees one row per period.
+    earlier = Window.partitionBy(*by).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    watermarks = rows.groupBy(*group).agg(F.max(F.max(stamp)).over(earlier).alias("watermark"))
+    days_late = F.when(stamp <= watermark, F.datediff(watermark, stamp))
+    return lookup_join(rows, reusable(watermarks), group, match_nulls=True).groupBy(*group, watermark).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(stamp.isNull()).alias("undated_rows"),
+        F.count(days_late).alias("late_rows"),
+        F.max(days_late).alias("most_days_late"),
+    )
+
+
 def schema_drift(manifests: DataFrame, order: Sequence[str]) -> DataFrame:
     """Set each manifest against its dataset's previous one: snapshot_no, previous_fingerprint, drifted, row_change."""
     numbered = with_positions(manifests, _DATASET, order, previous=["schema_fingerprint", "row_count"])
@@ -73,7 +92,7 @@ def exact_percentiles(
     """
     values = rows.where(named(value).isNotNull()).select(*by, value, row_key)
     ranked = with_positions(values, by, [value, row_key])
-    sized = lookup_join(ranked, values.groupBy(*by).count(), by, match_nulls=True, keys_like=values)
+    sized = lookup_join(ranked, reusable(values.groupBy(*by).count()), by, match_nulls=True, keys_like=values)
     picks = [
         F.min(F.when(F.col("position") * 100 >= F.col("count") * percent, named(value))).alias(name)
         for name, percent in percents.items()

@@ -43,6 +43,33 @@ def first_submissions(records: DataFrame) -> DataFrame:
     return lookup_join(records, firsts, SUBMISSION, "left_semi")
 
 
+def conflicting_repeats(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Compare each later submission of an idempotency key with the first, regardless of record order.
+
+    A repeat is answered with the first result, so a sender who changed the payload never learns that nothing
+    happened. ignored_records are only in the repeat, and withdrawn_records only in the first submission.
+    """
+    sizes = records.groupBy(*SUBMISSION).count()
+    keys = sizes.groupBy("idempotency_key").agg(
+        F.min("submit_id").alias("first_submit_id"),
+        F.min_by("count", "submit_id").alias("first_size"),
+        F.count("*").alias("submissions"),
+    )
+    repeated = lookup_join(records, keys.where("submissions > 1"), ["idempotency_key"], "inner")
+    bags = reusable(repeated.groupBy(*SUBMISSION, "first_submit_id", "first_size", *fields).count())
+    content, is_first = ["idempotency_key", *fields], F.col("submit_id") == F.col("first_submit_id")
+    originals = bags.where(is_first).select(*content, F.col("count").alias("first_count"))
+    compared = lookup_join(bags.where(~is_first), originals, content, match_nulls=True)
+    sent, shared = F.sum("count"), F.sum(F.least("count", F.zeroifnull("first_count")))
+    ignored, withdrawn = sent - shared, F.max("first_size") - shared
+    return compared.groupBy(*SUBMISSION, "first_submit_id").agg(
+        sent.alias("records"),
+        ignored.alias("ignored_records"),
+        withdrawn.alias("withdrawn_records"),
+        (ignored + withdrawn > 0).alias("is_conflict"),
+    )
+
+
 def predict_rejects(
     records: DataFrame, required: Sequence[str], by: Sequence[str], sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:

@@ -17,11 +17,12 @@ from waybill.operators.skew import lookup_join, reusable
 _VALUE = ["column_name", "blind_index"]
 
 
-def index_cells(rows: DataFrame, key: str, columns: Sequence[str], keys: Keyring) -> DataFrame:
-    """One row per non-blank cell of `columns`: `key`, column_name and blind_index."""
-    cells = rows.unpivot(key, list(columns), "column_name", "value").where(has_content("value"))
+def index_cells(rows: DataFrame, kept: Sequence[str], columns: Sequence[str], keys: Keyring) -> DataFrame:
+    """One row per non-blank cell of `columns`: the `kept` columns, column_name and blind_index."""
+    cells = rows.unpivot(list(kept), list(columns), "column_name", "value").where(has_content("value"))
     index = blind_index(F.col("value"), keys.index_pads(rows.sparkSession), F.col("column_name"))
-    return cells.select(key, "column_name", index.alias("blind_index"))
+    # The index is never null here. Saying so keeps a later join from hashing every value again for its null check.
+    return cells.select(*kept, "column_name", F.coalesce(index, F.lit("")).alias("blind_index"))
 
 
 def shared_values(cells: DataFrame, key: str) -> DataFrame:
@@ -39,7 +40,7 @@ def check_ownership(claims: DataFrame, holdings: DataFrame, owner: str) -> DataF
     holds the value, 'other' if only others do, else 'unknown'. A value with many holders multiplies no claim.
     """
     claims = reusable(claims)
-    pairs = holdings.select("blind_index", owner).dropna().distinct()
+    pairs = reusable(holdings.where(named(owner).isNotNull()).select("blind_index", owner).distinct())
     values = pairs.groupBy("blind_index").agg(F.count("*").alias("holders"), F.min(owner).alias("first_holder_id"))
     joined = lookup_join(claims, values, ["blind_index"])
     joined = lookup_join(joined, pairs.withColumn("_own", F.lit(True)), pairs.columns, keys_like=claims)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from waybill.functions.columns import MONEY, column_or_null, labels_where, named
 from waybill.literals import local_table
 from waybill.operators.rules import Rule
-from waybill.operators.skew import latest, lookup_join, top_rows
+from waybill.operators.skew import latest, lookup_join, reusable, top_rows
 from waybill.session import side_by_side
 from waybill.storage import materialize_measuring
 
@@ -31,21 +31,23 @@ def _compared_columns(rows: DataFrame, rule: Rule, within: Sequence[str] = ()) -
     return [name for name in dict.fromkeys([*within, *rule.key_columns]) if name in rows.columns]
 
 
-def _join_duplicate_groups(
-    rows: DataFrame, source: DataFrame, columns: Sequence[str], how: str, *measures: Column
-) -> DataFrame:
-    """Give `rows` the size and the measures of their group in `source`, if that has several rows."""
-    groups = source.groupBy(*map(named, columns)).agg(F.count("*").alias("group_size"), *measures)
-    groups = groups.where(F.col("group_size") > 1)
-    if columns:
-        return lookup_join(rows, groups, columns, how, match_nulls=True, keys_like=source)
-    in_one_group = rows.withColumns({name: groups.select(name).scalar() for name in groups.columns})
-    return in_one_group if how == "left" else in_one_group.where(F.col("group_size").isNotNull())
+def _repeated_values(rows: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+    """The combinations of `columns` that several rows hold, with group_size and the `measures`."""
+    groups = rows.groupBy(*map(named, columns)).agg(F.count("*").alias("group_size"), *measures)
+    return groups.where(F.col("group_size") > 1)
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, columns: Sequence[str], keys_like: DataFrame) -> DataFrame:
+    """Add the measures of each row's group among `_repeated_values`, null for a row that stands alone."""
+    if not columns:
+        return rows.withColumns({name: groups.select(name).scalar() for name in groups.columns})
+    return lookup_join(rows, groups, columns, match_nulls=True, keys_like=keys_like)
 
 
 def duplicates(rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:
     """Every row that equals another in `columns`, nulls being equal, with `group_size` and `first_<row_key>`."""
-    return _join_duplicate_groups(rows, rows, columns, "inner", F.min(row_key).alias(f"first_{row_key}"))
+    groups = _repeated_values(rows, columns, F.min(row_key).alias(f"first_{row_key}"))
+    return _with_group(rows, groups, columns, rows).where(F.col("group_size").isNotNull())
 
 
 def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +55,9 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], within: Sequence[s
     failed = F.col("failed_rule_ids")
     flagged = rows.withColumn("failed_rule_ids", _failed_by_itself(rows, rules))
     for rule in (rule for rule in rules if rule.spans_rows):
-        flagged = _join_duplicate_groups(flagged, rows, _compared_columns(rows, rule, within), "left")
+        columns = _compared_columns(rows, rule, within)
+        # Once stored, the repeated values have a known size. If they are few, the rows need no shuffle.
+        flagged = _with_group(flagged, reusable(_repeated_values(rows, columns)), columns, rows)
         extended = F.when(F.col("group_size").isNull(), failed).otherwise(F.concat(failed, F.lit([rule.rule_id])))
         flagged = flagged.withColumn("failed_rule_ids", extended).drop("group_size")
     return flagged.withColumn("failed_rule_ids", F.sort_array(failed))

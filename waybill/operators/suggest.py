@@ -67,16 +67,16 @@ def rules(columns: DataFrame, constraints: DataFrame) -> DataFrame:
 def rules_from_data(rows: DataFrame, min_support: float, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Propose the rules that the data nearly keeps already: column_name, rule_type, params, would_fail and support.
 
-    A column may earn a null rule, a duplicate rule and, if it is text, the reading as integer, number or date that
-    fits the most of its values. Each distinct value is tested once, and none appears in a proposal.
+    A column may earn a null rule, a duplicate rule and, if it is text, an integer rule, a number rule and the date
+    rule that fits it best. Each distinct value is tested once, and none appears in a proposal.
     """
-    readings = [("datatype", {"datatype": datatype}) for datatype in DATATYPES]
-    readings += [("date", {"format": date_format}) for date_format in date_formats]
     is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
+    has_text = is_text & F.col("value_text").isNotNull()
     trials = [
         _trial("presence", "null", {}, F.lit(True)),
         _trial("uniqueness", "duplicate", {}, F.lit(True)),
-        *[_trial("reading", *reading, is_text & F.col("value_text").isNotNull()) for reading in readings],
+        *[_trial(datatype, "datatype", {"datatype": datatype}, has_text) for datatype in DATATYPES],
+        *[_trial("date", "date", {"format": date_format}, has_text) for date_format in date_formats],
     ]
     tried = per_column(spread(rows), F.array(*trials).alias("trials"))
     tried = tried.select("column_name", F.posexplode("trials")).select("column_name", "pos", "col.*")
@@ -85,7 +85,10 @@ def rules_from_data(rows: DataFrame, min_support: float, date_formats: Sequence[
 
 
 def _trial(aspect: str, rule_type: str, params: dict[str, str], applies: Column) -> Column:
-    """An aggregate over a column's value counts: how a rule would fare on the values to which it `applies`."""
+    """An aggregate over a column's value counts: how a rule would fare on the values to which it `applies`.
+
+    Of the rules that share an `aspect`, only the best is proposed.
+    """
     count = F.col("row_count")
     rule = Rule(0, rule_type, {"column": "value_text", **params})
     fails = count > 1 if rule.spans_rows else rule.fails(StructType().add("value_text", StringType()))

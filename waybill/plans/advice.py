@@ -26,12 +26,16 @@ def _for_training(label: str) -> Column:
     return F.when(~F.col("is_holdout"), F.col(label))
 
 
-def _json_text(body: str, field: str) -> Column:
-    """A field of a JSON object if it is text, else null."""
+def _with_text_fields(rows: DataFrame, body: str, *fields: str) -> DataFrame:
+    """Add the fields of a column of JSON objects, each null unless it is text."""
+
+    def text(field: str) -> Column:
+        value, tail = (F.try_variant_get(body, path, "variant") for path in (f"$[0].{field}", "$[1]"))
+        return F.when((F.schema_of_variant(value) == "STRING") & tail.isNull(), value.cast("string"))
+
     # The parser ignores what follows a value; inside a list, such a tail is an error or a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    value, tail = (F.try_variant_get(listed, path, "variant") for path in (f"$[0].{field}", "$[1]"))
-    return F.when((F.schema_of_variant(value) == "STRING") & tail.isNull(), value.cast("string"))
+    parsed = rows.withColumn(body, F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))))
+    return parsed.withColumns({field: text(field) for field in fields})
 
 
 def suggestion_review_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +74,9 @@ def learn_suggestion_approval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_mapping_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from approved mappings which target field an abbreviated source field name stands for."""
-    proposals = read_table(spark, data_dir, "suggestions").where(F.col("kind") == "mapping").select(
-        "suggestion_id",
-        _json_text("body_json", "source_field").alias("source_field"),
-        F.when(F.col("decision") == "approved", _json_text("body_json", "target_field")).alias("approved_target"),
-    )
-    named = materialize(_with_holdout(proposals.where(F.col("source_field").isNotNull()), "suggestion_id"))
+    proposals = read_table(spark, data_dir, "suggestions").where(F.col("kind") == "mapping")
+    fields = _with_text_fields(proposals, "body_json", "source_field", "target_field")
+    approved_target = F.when(F.col("decision") == "approved", F.col("target_field")).alias("approved_target")
+    labelled = materialize(fields.select("suggestion_id", "source_field", approved_target))
+    named = _with_holdout(labelled.where(F.col("source_field").isNotNull()), "suggestion_id")
     return learning.with_likely_label(named, "source_field", _for_training("approved_target"), "predicted_target")

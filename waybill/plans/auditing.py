@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators import audit
 from waybill.sources.audit_trail import AuditTrail
-from waybill.sources.logs import AppendLog
+from waybill.sources.logs import KeyedTable
 from waybill.sources.tables import read_table
 from waybill.storage import work_folder
 
@@ -45,11 +45,15 @@ def audit_broken_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_anchor_emit(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Record each chain's daily head in a table apart from the log. An anchor, once recorded, never changes."""
+    """Record each chain's daily head in a table apart from the log, so that later tampering shows.
+
+    If a day's head has changed since the last run, the new anchor is appended and the old one stays on record.
+    """
     anchors = audit.daily_anchors(read_table(spark, data_dir, "audit_log"))
-    recorded = AppendLog(spark, f"{out or work_folder(spark, 'audit')}/anchors", anchors.schema)
-    recorded.append_new(anchors, ["chain_id", "anchor_date"])
-    return recorded.read().drop("part")
+    folder = f"{out or work_folder(spark, 'audit')}/anchors"
+    recorded = KeyedTable(spark, folder, anchors.schema, ["chain_id", "anchor_date"])
+    recorded.upsert_changes(anchors)
+    return recorded.read()
 
 
 def audit_anchor_check(spark: SparkSession, data_dir: str) -> DataFrame:

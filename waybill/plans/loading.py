@@ -125,6 +125,12 @@ def load_submit(
     )
 
 
+def load_conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find submissions that reused an idempotency key with another payload, whose changes were silently ignored."""
+    fields = StructType.fromDDL(SUPPLIER_RECORD).names
+    return load.conflicting_repeats(read_table(spark, data_dir, "load_records"), fields)
+
+
 def load_error_log(
     spark: SparkSession, data_dir: str, *, job_id: str | None = None, out: str | None = None
 ) -> DataFrame:

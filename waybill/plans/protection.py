@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.crypto import blind_index
-from waybill.functions.text import has_content
 from waybill.keys import Keyring
 from waybill.operators import matching, profile, protect
 from waybill.operators.skew import spread
@@ -61,20 +59,16 @@ def blind_index_eligibility(spark: SparkSession, data_dir: str, *, min_distinct_
 
 def blind_index_duplicates(spark: SparkSession, data_dir: str, *, keys: Keyring = REHEARSAL_KEYS) -> DataFrame:
     """Find suppliers that share a tax id, bank account or email, comparing only blind indexes."""
-    cells = matching.index_cells(current_suppliers(spark, data_dir), "vendor_id", IDENTIFIERS, keys)
+    cells = matching.index_cells(current_suppliers(spark, data_dir), ["vendor_id"], IDENTIFIERS, keys)
     return matching.shared_values(cells, "vendor_id").withColumnRenamed("holders", "suppliers")
 
 
 def blind_index_join(spark: SparkSession, data_dir: str, *, keys: Keyring = REHEARSAL_KEYS) -> DataFrame:
     """Expose invoices that would be paid to another supplier's account or an unknown one, comparing only indexes."""
-    pads = keys.index_pads(spark)
-
-    def accounts(rows: DataFrame, column: str, *kept: str) -> DataFrame:
-        index = blind_index(F.col(column), pads, "iban").alias("blind_index")
-        return rows.where(has_content(column)).select(*kept, index)
-
-    claims = accounts(current_invoices(spark, data_dir), "remit_iban", "invoice_id", "vendor_id")
-    holdings = accounts(read_table(spark, data_dir, SUPPLIERS), "iban", "vendor_id")
+    # An index depends on its column's name, so the invoice's account takes the name that the supplier's has.
+    invoices = current_invoices(spark, data_dir).withColumnRenamed("remit_iban", "iban")
+    claims = matching.index_cells(invoices, ["invoice_id", "vendor_id"], ["iban"], keys).drop("column_name")
+    holdings = matching.index_cells(read_table(spark, data_dir, SUPPLIERS), ["vendor_id"], ["iban"], keys)
     return matching.check_ownership(claims, holdings, "vendor_id")
 
 
@@ -83,5 +77,5 @@ def supplier_match_clusters(
 ) -> DataFrame:
     """Group suppliers that are one firm by chains of shared identifiers, and pick each group's survivor."""
     suppliers = current_suppliers(spark, data_dir)
-    cells = matching.index_cells(suppliers, "vendor_id", IDENTIFIERS, keys)
+    cells = matching.index_cells(suppliers, ["vendor_id"], IDENTIFIERS, keys)
     return matching.clusters(suppliers, cells, "vendor_id", "row_id", max_holders)

@@ -23,6 +23,8 @@ from waybill.keys import Keyring
 from waybill.operators.protect import encrypted_columns, protect, reveal
 from waybill.operators.ragged import union_shapes
 
+DEFAULT_WORKSPACE = "default"
+
 MANIFEST_SCHEMA = """
     workspace_id string, dataset_name string, version_id string, key_version string, schema_fingerprint string,
     source_schema string, choices map<string, string>, created_at timestamp, file_path string, file_rows bigint,
@@ -41,7 +43,7 @@ def schema_fingerprint(schema: StructType) -> str:
 class Bronze:
     """The snapshots of one dataset."""
 
-    def __init__(self, spark: SparkSession, root: str, dataset: str, workspace: str = "default") -> None:
+    def __init__(self, spark: SparkSession, root: str, dataset: str, workspace: str = DEFAULT_WORKSPACE) -> None:
         self.spark = spark
         self.workspace = storage.safe_name(workspace)
         self.dataset = storage.safe_name(dataset)

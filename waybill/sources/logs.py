@@ -42,14 +42,6 @@ class AppendLog:
         path = self.path(self.next_part() if part is None else part)
         return storage.publish(rows.select(*map(named, self.schema.names)), path)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store those of `rows` whose keys the log lacks."""
-        if self.parts():
-            rows = storage.materialize(rows.join(self.read(), list(keys), "left_anti"))
-            if rows.isEmpty():
-                return
-        self.append(rows)
-
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The rows of `parts`, by default of all that exist now, each with its `part`."""
         paths = [self.path(part) for part in (self.parts() if parts is None else parts)]
@@ -82,6 +74,15 @@ class KeyedTable:
         if len(changes) >= self.compact_after:
             self._states.append(self.read(part), part)
 
+    def upsert_changes(self, rows: DataFrame) -> None:
+        """Upsert those of `rows` that are new or differ from the current ones; if none does, write nothing."""
+        part = self.changes.next_part()
+        if part:
+            rows = storage.materialize(rows.subtract(self.read()))
+            if rows.isEmpty():
+                return
+        self.upsert(rows, part)
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those that were current after part `as_of`."""
         states, changes = self._parts_of(as_of)
