@@ -79,6 +79,8 @@ def test_keyring_from_a_secret_handle(monkeypatch, tmp_path):
     monkeypatch.setenv("MIGRATION_KEYS", secret)
     (tmp_path / "keys").write_text(secret)
     assert Keyring.from_secret("env:MIGRATION_KEYS") == Keyring.from_secret(f"file:{tmp_path}/keys") == KEYS
+    with pytest.raises(ValueError, match="cannot read the secret"):
+        Keyring.from_secret(f"file:{tmp_path}/absent")
     with pytest.raises(ValueError, match="32 bytes"):
         Keyring({"v1": b"short"})
 

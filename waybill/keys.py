@@ -30,11 +30,13 @@ class MissingKeyError(LookupError):
 def resolve_secret(handle: str) -> Mapping[str, Any]:
     """Read the JSON object behind a handle of the form `env:VARIABLE` or `file:/mounted/secret`."""
     scheme, _, name = handle.partition(":")
-    if scheme == "env":
-        return json.loads(os.environ[name])
-    if scheme == "file":
-        return json.loads(Path(name).read_text(encoding="utf-8"))
-    raise ValueError("a secret handle starts with 'env:' or 'file:'")
+    if scheme not in ("env", "file"):
+        raise ValueError("a secret handle starts with 'env:' or 'file:'")
+    try:
+        return json.loads(os.environ[name] if scheme == "env" else Path(name).read_text(encoding="utf-8"))
+    except (KeyError, OSError, ValueError) as error:
+        # A parse error carries the secret's text with it, so it is not passed on.
+        raise ValueError(f"cannot read the secret {handle} ({type(error).__name__})") from None
 
 
 @dataclass(frozen=True)

@@ -29,6 +29,8 @@ _DEFAULTS = {SMALL_BYTES: 8 << 20, GROUP_ROWS: 20_000, _SHUFFLE_PARTITIONS: 200}
 _SALTED_KEYS = 1_000
 # How often a key of `groupRows` rows shows up in the sample that finds hot keys.
 _SAMPLED_PER_GROUP = 100
+# Salts and blocks are hashed to reducers, so several per reducer even out the collisions.
+_SALTS_PER_PARTITION = 4
 _BLOCKS_PER_PARTITION = 16
 # The size of one file split, and the least input that is worth a task.
 _SPLIT_BYTES = 128 << 20
@@ -120,7 +122,7 @@ def lookup_join(
     if _fits_broadcast(table):
         right = F.broadcast(right)
     elif hot := _hot_key_hashes(rows if keys_like is None else keys_like, on):
-        salts = _setting(rows, _SHUFFLE_PARTITIONS)
+        salts = _SALTS_PER_PARTITION * _setting(rows, _SHUFFLE_PARTITIONS)
         # The input partition is the salt: it also separates exact copies, and a retried task repeats it.
         salt = F.when(F.xxhash64(*map(named, on)).isin(hot), F.spark_partition_id() % salts).otherwise(0)
         typed_keys = [F.col(alias).try_cast(rows.schema[name].dataType) for name, alias in table_keys.items()]

@@ -62,7 +62,7 @@ def run_supplier_migration(
     suppliers = bronze.read_plain(keys, run.batch)
 
     def check() -> DataFrame:
-        return run.table("rule_results", lambda: quality.evaluate(suppliers, rules, "row_id"))
+        return run.table("rule_results", lambda: quality.evaluate(suppliers, rules, "row_id").coalesce(1))
 
     def to_gold() -> DataFrame:
         # A required field that nothing maps is null, so that the load rejects the records and says why.
