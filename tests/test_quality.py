@@ -39,11 +39,14 @@ CASES = [
     ("date", {"column": "at", "format": "%Y-%m-%d %H:%M:%S"}, []),
     ("date", {"column": "day", "format": "%d/%m/%Y"}, [1, 4]),
     ("length", {"column": "amount", "max": 4}, [4]),
+    ("length", {"column": "code", "max": "0"}, [1, 4]),
+    ("length", {"column": "code", "max": "wide"}, []),
     ("length", {"column": "absent", "max": 0}, []),
     ("ri", {"column": "code", "reference": [7, "", None]}, [1, 4]),
     ("ri", {"column": "id", "reference": ["1", 2, 3.0, 4.5]}, [1, 4]),
     ("ri", {"column": "share", "reference": list(range(20))}, [2, 4]),
     ("ri", {"column": "code"}, [1, 2, 4]),
+    ("ri", {"column": "id", "reference": 3}, [1, 2, 4]),
     ("business", {"column": "amount", "op": "ge", "value": 0.1}, [2, 3, 4]),
     ("business", {"column": "amount", "op": "ne", "value": 0}, [2]),
     ("business", {"column": "amount", "op": "lt", "value": 1e300}, [3]),
@@ -61,7 +64,7 @@ CASES = [
     ("duplicate", {"column": "day"}, [1, 4, 2, 3]),
     ("duplicate", {"column": "day", "columns": ["at", "day", "absent"]}, [2, 3]),
     ("duplicate", {"column": "code"}, []),
-    ("duplicate", {"column": "id"}, []),
+    ("duplicate", {"columns": "id"}, []),
     ("duplicate", {}, [1, 2, 3, 4]),
     ("pattern", {"column": "code"}, []),
 ]

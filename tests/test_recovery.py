@@ -109,6 +109,15 @@ def test_a_job_started_again_reads_only_the_new_files(spark, sample, tmp_path, o
     assert_rows(totals, sample.sql(stated_sql("stream_bronze_ingest")))
 
 
+def test_a_partitioned_table_streams_with_its_partition_column(spark, out):
+    rows = table(spark, "id int, day string, code string", (1, "mon", None), (2, "tue", "x"))
+    storage.publish(rows, f"{out}/rows", partition_by=["day"])
+    stream = Feed(spark, f"{out}/rows", rows.schema).stream()
+    counts = stages.count_rule_failures(stream, [Rule(7, "null", {"column": "code"})], ["day"], "id", out)
+    drain(counts.writer)
+    assert_rows(counts.table.read(), [("mon", 7, 0, 1, 1), ("tue", 7, 1, 0, None)])
+
+
 def test_a_repeated_batch_is_counted_once(spark, out):
     feed = Feed(spark, f"{out}/feed", "id int, day string, code string")
     counts = stages.count_rule_failures(feed.stream(), [Rule(7, "null", {"column": "code"})], ["day"], "id", out)

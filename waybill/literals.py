@@ -15,9 +15,14 @@ from pyspark.sql.types import StructType
 MAX_CONFIG_ROWS = 10_000
 
 
+def as_struct(schema: str | StructType) -> StructType:
+    """A schema that may be given as DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Build a DataFrame whose size Spark knows and whose scan needs no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import operator
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal
@@ -60,7 +61,7 @@ class Rule:
     @property
     def key_columns(self) -> list[str]:
         """The columns in which a duplicate rule compares rows."""
-        return list(self.params.get("columns") or filter(None, [self.column]))
+        return _as_list(self.params.get("columns") or self.column)
 
     def concerns(self, column: str) -> bool:
         """Whether the parameters name this column."""
@@ -76,8 +77,10 @@ class Rule:
             return f"unknown datatype {setting('datatype')!r}"
         if self.rule_type == "business" and setting("op") not in COMPARISONS:
             return f"unknown op {setting('op')!r}"
-        if self.rule_type == "length" and setting("max") is None:
+        if self.rule_type == "length" and not re.fullmatch(r"-?[0-9]+(\.[0-9]*)?", str(setting("max"))):
             return "no max"
+        if self.rule_type == "date" and not isinstance(setting("format") or "", str):
+            return "a format that is not text"
         return None
 
     def fails(self, schema: T.StructType) -> Column:
@@ -99,6 +102,13 @@ def load_rules(table: DataFrame, dataset: str, *, strict: bool = False) -> list[
     return sorted(rules, key=lambda rule: rule.rule_id)
 
 
+def _as_list(setting: Any) -> list[Any]:
+    """A setting that is meant as a list; a single value is a list of one."""
+    if setting is None:
+        return []
+    return list(setting) if isinstance(setting, (list, tuple, set)) else [setting]
+
+
 def _is_missing(value: Column, data_type: T.DataType, params: Mapping[str, Any]) -> Column:
     return is_empty(value, data_type)
 
@@ -114,7 +124,7 @@ def _has_wrong_type(value: Column, data_type: T.DataType, params: Mapping[str, A
 
 
 def _is_too_long(value: Column, data_type: T.DataType, params: Mapping[str, Any]) -> Column:
-    return F.length(text_form(value, data_type)) > int(params["max"])
+    return F.length(text_form(value, data_type)) > int(float(params["max"]))
 
 
 def _is_no_date(value: Column, data_type: T.DataType, params: Mapping[str, Any]) -> Column:
@@ -127,7 +137,7 @@ def _is_no_date(value: Column, data_type: T.DataType, params: Mapping[str, Any])
 
 
 def _is_unlisted(value: Column, data_type: T.DataType, params: Mapping[str, Any]) -> Column:
-    listed = (_comparable(entry, data_type) for entry in params.get("reference") or ())
+    listed = (_comparable(entry, data_type) for entry in _as_list(params.get("reference")))
     allowed = [entry for entry in listed if entry is not None]
     return ~value.isin(allowed) if allowed else value.isNotNull()
 

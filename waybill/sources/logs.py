@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from waybill import storage
 from waybill.functions.columns import named
-from waybill.literals import local_table
+from waybill.literals import as_struct, local_table
 from waybill.operators.skew import latest
 
 
@@ -19,7 +19,7 @@ class AppendLog:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema)
 
     def parts(self) -> list[int]:
         """The complete parts, ascending."""

@@ -8,31 +8,35 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from waybill import storage
+from waybill.functions.columns import named
+from waybill.literals import as_struct
 
 
 class Feed:
-    """A Parquet table to which files, or whole folders of them, are added over time."""
+    """A Parquet table to which files, partitions or whole deliveries are added over time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = as_struct(schema)
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """The arriving rows. A micro-batch holds whole deliveries, in the order of their arrival.
 
         `batch_bytes` bounds a micro-batch instead, for the stages that take rows in any order.
         """
+        layout = StructType([*self.schema, StructField("delivery", IntegerType())])
         # A delivery may hold files that were written long before it arrives.
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = self.spark.readStream.schema(layout).option("maxFileAge", "36500d")
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        # As a pattern, the path may also be a single file or not exist yet.
+        # Spark takes a single file, or a folder that is not there yet, only in the form of a pattern.
         parent, _, name = storage.qualified(self.spark, self.path).rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}")
+        location = self.path if storage.is_folder(self.spark, self.path) else f"{parent}/{{{name}}}"
+        return reader.parquet(location).select(*map(named, self.schema.names))
 
     def deliver(self, rows: DataFrame, number: int) -> None:
         """Hand in one delivery as a whole; handing it in again does nothing."""
