@@ -13,7 +13,7 @@ from waybill.operators import catalog, explain, learning, suggest
 from waybill.plans import advice, discovery, operations, stated_sql
 from waybill.sources.dictionary import VIEWS, read_dictionary
 from waybill.sources.relational import ParquetSource
-from waybill.sources.tables import SCHEMAS, table_path
+from waybill.sources.tables import SCHEMAS, read_table, table_path
 from waybill.storage import publish
 
 
@@ -41,6 +41,16 @@ def test_abbreviations_resolve_on_held_out_rows(spark, data_root):
     assert {row.predicted_target for row in predicted} <= {row.approved_target for row in predicted} - {None}
 
 
+@pytest.mark.parametrize("job", [advice.learn_suggestion_approval, advice.learn_mapping_targets])
+def test_held_out_decisions_move_no_prediction(spark, data_root, out, job):
+    original = str(data_root / "sf0.01")
+    overruled = F.when(F.col("suggestion_id") % advice.HOLDOUT_EVERY == 0, "approved").otherwise(F.col("decision"))
+    suggestions = read_table(spark, original, "suggestions")
+    publish(suggestions.withColumn("decision", overruled), table_path(out, "suggestions"))
+    before, after = (job(spark, folder).drop("was_approved", "approved_target") for folder in (original, out))
+    assert_rows(after, before.collect())
+
+
 def test_every_awkward_row_gets_a_score(spark, awkward, at_scale):
     invoices = awkward.sql("SELECT DISTINCT invoice_id FROM erp_invoices WHERE invoice_id IS NOT NULL")
     risks = advice.learn_silent_rejects(spark, awkward.folder)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from waybill.functions.columns import MONEY, column_or_null, labels_where, named
 from waybill.literals import local_table
 from waybill.operators.rules import Rule
-from waybill.operators.skew import latest, lookup_join, reusable, top_rows
+from waybill.operators.skew import latest, lookup_join, reusable, spread, top_rows
 from waybill.session import side_by_side
 from waybill.storage import materialize_measuring
 
@@ -53,7 +53,7 @@ def duplicates(rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFra
 def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], within: Sequence[str] = ()) -> DataFrame:
     """Add `failed_rule_ids`, ascending. Rows only count as duplicates if they also agree in the `within` columns."""
     failed = F.col("failed_rule_ids")
-    flagged = rows.withColumn("failed_rule_ids", _failed_by_itself(rows, rules))
+    flagged = spread(rows).withColumn("failed_rule_ids", _failed_by_itself(rows, rules))
     for rule in (rule for rule in rules if rule.spans_rows):
         columns = _compared_columns(rows, rule, within)
         # Once stored, the repeated values have a known size. If they are few, the rows need no shuffle.

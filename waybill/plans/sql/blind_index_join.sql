@@ -6,10 +6,12 @@ WITH invoices AS (
     SELECT invoice_id, vendor_id,
            lower(regexp_replace(remit_iban, '^[\s\v\pZ\x1c-\x1f\x85]+|[\s\v\pZ\x1c-\x1f\x85]+$', '', 'g')) AS account
     FROM invoices
+), holdings AS (
+    SELECT DISTINCT vendor_id, true AS is_own,
+           lower(regexp_replace(iban, '^[\s\v\pZ\x1c-\x1f\x85]+|[\s\v\pZ\x1c-\x1f\x85]+$', '', 'g')) AS account
+    FROM erp_suppliers WHERE vendor_id IS NOT NULL
 ), accounts AS (
-    SELECT lower(regexp_replace(iban, '^[\s\v\pZ\x1c-\x1f\x85]+|[\s\v\pZ\x1c-\x1f\x85]+$', '', 'g')) AS account,
-           list(DISTINCT vendor_id) AS owners
-    FROM erp_suppliers WHERE vendor_id IS NOT NULL GROUP BY account
+    SELECT account, count(*) AS owners, min(vendor_id) AS first_holder_id FROM holdings GROUP BY account
 ), pads AS (
     -- The inner and the outer HMAC pad of the public rehearsal index key.
     SELECT unhex(rpad('2df67d64a7f45c70ef2e25a70e8fa4e4e8a15b5e67e6bf0d32408e6dcde9f0d0', 128, '36')) AS inner_pad,
@@ -17,7 +19,6 @@ WITH invoices AS (
 )
 SELECT invoice_id, vendor_id, sha256((SELECT outer_pad FROM pads) || unhex(
                sha256((SELECT inner_pad FROM pads) || encode('iban|' || account)))) AS blind_index,
-       coalesce(len(owners), 0) AS holders, list_min(owners) AS first_holder_id,
-       CASE WHEN list_contains(owners, vendor_id) THEN 'own' WHEN owners IS NULL THEN 'unknown'
-            ELSE 'other' END AS verdict
-FROM claims LEFT JOIN accounts USING (account) WHERE account <> ''
+       coalesce(owners, 0) AS holders, first_holder_id,
+       CASE WHEN is_own THEN 'own' WHEN owners IS NULL THEN 'unknown' ELSE 'other' END AS verdict
+FROM claims LEFT JOIN accounts USING (account) LEFT JOIN holdings USING (account, vendor_id) WHERE account <> ''

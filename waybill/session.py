@@ -35,7 +35,12 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("waybill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Streams keep one state store per partition, and Spark's default of 200 is far too many for one machine.
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
 
 
 @contextmanager
