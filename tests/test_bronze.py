@@ -1,6 +1,7 @@
 """Bronze is write-once, complete or absent, and verifiable. The damage done to files here is made up for the tests."""
 
 import hashlib
+import shutil
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
@@ -80,18 +81,20 @@ def test_old_snapshots_stay_readable_after_a_key_change(spark, out):
 
 def test_verification_finds_every_kind_of_damage(spark, tmp_path):
     out = str(tmp_path / "data" / "with space")
-    versions = ["whole", "flipped", "thinned", "padded"]
+    versions = ["whole", "flipped", "thinned", "padded", "unlisted"]
     Bronze(spark, out, "items").write_each(table(spark, "name string", *versions), F.col("name"))
-    flipped, thinned, padded = (data_files(out, version)[0] for version in versions[1:])
+    flipped, thinned, padded = (data_files(out, version)[0] for version in versions[1:4])
     flipped.write_bytes(b"X" + flipped.read_bytes()[1:])
     thinned.unlink()
     padded.with_name("stray.parquet").write_bytes(padded.read_bytes())
+    shutil.rmtree(Path(out, "default/bronze/items/unlisted/manifest"))
     before = file_contents(out)
     expected = [
         ("whole", 1, 0, 0, 0, 1, True),
         ("flipped", 1, 1, 0, 0, 0, False),
         ("thinned", 1, 0, 1, 0, 0, False),
         ("padded", 1, 0, 0, 1, 1, False),
+        ("unlisted", 0, 0, 0, 1, 0, False),
     ]
     assert_rows(check_bronze(spark, out, dataset="items"), expected)
     assert file_contents(out) == before

@@ -18,7 +18,8 @@ from waybill.keys import Keyring
 from waybill.literals import local_table
 from waybill.operators.mapping import approved_mappings, conform
 from waybill.operators.protect import AEAD
-from waybill.plans.inputs import CURRENT_VERSION, INVOICES, REHEARSAL_KEYS, SUPPLIERS, rules_for
+from waybill.operators.rules import load_rules
+from waybill.plans.inputs import CURRENT_VERSION, INVOICES, REHEARSAL_KEYS, SUPPLIERS
 from waybill.plans.loading import supplier_target
 from waybill.session import side_by_side
 from waybill.sources.bronze import Bronze
@@ -47,6 +48,11 @@ def _feed(spark: SparkSession, data_dir: str, table: str, out: str, deliveries:
     return Feed(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
+def _frozen(spark: SparkSession, data_dir: str, table: str, out: str) -> DataFrame:
+    """A configuration table as it was at the run's first start; state built by one version means nothing to another."""
+    return publish(read_table(spark, data_dir, table), f"{out}/frozen/{table}")
+
+
 def stream_bronze_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -72,11 +78,12 @@ def stream_bronze_ingest(
 def stream_dq_daily(
     spark: SparkSession, data_dir: str, *, deliveries: int | None = None, out: str | None = None
 ) -> DataFrame:
-    """Keep running data-quality counts per rule and day while invoices arrive."""
+    """Keep running data-quality counts per rule and day while invoices arrive, by rules frozen at the first start."""
     out = out or work_folder(spark, "cutover")
     feed = _feed(spark, data_dir, INVOICES, out, deliveries)
     dated = feed.stream().withColumn("update_day", F.col("last_update_date").cast("date"))
-    counts = stages.count_rule_failures(dated, rules_for(spark, data_dir, INVOICES), ["update_day"], "row_id", out)
+    rules = load_rules(_frozen(spark, data_dir, "dq_rules", out), INVOICES)
+    counts = stages.count_rule_failures(dated, rules, ["update_day"], "row_id", out)
     catch_up([feed], counts.writer)
     return counts.table.read().select("rule_id", "update_day", "passed", "failed", "first_failed_row_id")
 
@@ -107,8 +114,8 @@ def stream_map_to_gold(
     feed, field_mappings, xrefs = side_by_side(
         spark,
         partial(_feed, spark, data_dir, SUPPLIERS, out, deliveries),
-        partial(publish, read_table(spark, data_dir, "field_mappings"), f"{out}/frozen/field_mappings"),
-        partial(publish, read_table(spark, data_dir, "xrefs"), f"{out}/frozen/xrefs"),
+        partial(_frozen, spark, data_dir, "field_mappings", out),
+        partial(_frozen, spark, data_dir, "xrefs", out),
     )
     mappings = approved_mappings(field_mappings, SUPPLIERS, version)
     gold = stages.keep_gold_current(feed.stream(), mappings, xrefs, "vendor_id", "row_id", f"{out}/gold")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,7 +152,7 @@ class Bronze:
 
     def read_plain(self, keys: Keyring, *versions: str) -> DataFrame:
         """Snapshots as they were extracted, each decrypted with the key that its manifest names; by default all."""
-        choices = F.to_json("choices").alias("choices")
+        versions, choices = versions or self.versions(), F.to_json("choices").alias("choices")
         headers = self.file_manifests(*versions).select("version_id", "key_version", "source_schema", choices)
         # Snapshots that were written alike share one scan, so the plan grows with key changes and not with batches.
         alike = defaultdict(list)
@@ -170,13 +170,18 @@ class Bronze:
         return reveal(stored, source, encrypted, keys.data_key(self.spark, key_version))
 
     def file_manifests(self, *versions: str) -> DataFrame:
-        """One row per data file, its file_path relative to the snapshot; by default for all snapshots."""
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(*map(self.manifest_path, versions or self.versions()))
+        """One row per data file, its file_path relative to the snapshot; by default from all manifests left."""
+        paths = map(self.manifest_path, versions) if versions else self._present(self.manifest_path)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(*paths)
+
+    def _present(self, path_of: Callable[[str], str]) -> list[str]:
+        """One folder of every snapshot, leaving out those that have been lost, which `verify` reports."""
+        return [path for path in map(path_of, self.versions()) if storage.exists(self.spark, path)]
 
     def manifests(self, *versions: str) -> DataFrame:
         """One row per snapshot, with its row_count, file_count and snapshot_path."""
         header = ["workspace_id", "dataset_name", "version_id", "key_version", "schema_fingerprint", "created_at"]
-        snapshots = self.file_manifests(*versions).groupBy(*header)
+        snapshots = self.file_manifests(*(versions or self.versions())).groupBy(*header)
         totals = snapshots.agg(total("file_rows").alias("row_count"), F.count("*").alias("file_count"))
         return totals.withColumn("snapshot_path", F.format_string("%s/%s/data", F.lit(self.folder), "version_id"))
 
@@ -185,7 +190,7 @@ class Bronze:
 
         One row per file: version_id, file_path, file_rows and a finding of 'ok', 'changed', 'missing' or 'extra'.
         """
-        folders = [path for path in map(self.data_path, self.versions()) if storage.exists(self.spark, path)]
+        folders = self._present(self.data_path)
         # A file system with checksums of its own refuses to read a damaged file. That file is then listed but not
         # hashed, and so counts as changed.
         hashed = self._checksums(folders, ignoreCorruptFiles=True)
