@@ -67,6 +67,12 @@ def labels_where(conditions: Iterable[tuple[Any, Column]], label_type: str = "st
     return F.array_except(candidates, F.array(F.lit(None)).cast(array_type))
 
 
+def distinct_estimate(sketch: Column, other: Column | None = None) -> Column:
+    """The number of distinct values in an HLL sketch, or in two together."""
+    # A union, also of a sketch with itself, drops what a sketch remembers of the order of its values.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch if other is None else other))
+
+
 def money_total(amount: Column | str) -> Column:
     """The exact sum of the non-null amounts, 0 if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount

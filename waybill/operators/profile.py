@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from waybill.functions.columns import FLOAT_TYPES, TIME_TYPES, labels_where, named, total
+from waybill.functions.columns import FLOAT_TYPES, TIME_TYPES, distinct_estimate, labels_where, named, total
 from waybill.functions.text import masked, normalized
 from waybill.literals import local_table
 from waybill.operators.quality import with_failed_rules
@@ -19,6 +19,7 @@ from waybill.operators.skew import spread, top_rows
 _HLL_LOG_REGISTERS = 14
 # A KLL sketch of this size places a quantile within about 0.02% of its rank.
 _KLL_SIZE = 16_384
+_MERGE_SHARES = 256
 _LONG_DIGITS = 18
 _VALUE_COUNTS = "column_name string, value_text string, row_count bigint"
 
@@ -109,6 +110,11 @@ def index_eligibility(rows: DataFrame, min_distinct_share: float) -> DataFrame:
     return variety.withColumn("eligible", (F.col("filled") > 0) & varied)
 
 
+def _in_shares(rows: DataFrame, *by: Column | str) -> GroupedData:
+    """Group by `by` and a share of the input, so that no task has to merge a group's sketches from all others."""
+    return rows.withColumn("_share", F.spark_partition_id() % _MERGE_SHARES).groupBy(*by, "_share")
+
+
 def approximate_distinct(rows: DataFrame, scope: str) -> DataFrame:
     """Per column: filled_count and distinct_estimate for each value of `scope`, and for 'all' of them together.
 
@@ -121,16 +127,14 @@ def approximate_distinct(rows: DataFrame, scope: str) -> DataFrame:
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), hashed), _HLL_LOG_REGISTERS)
         return F.struct(F.lit(column.name).alias("column_name"), F.count(value).alias("filled"), sketch.alias("sketch"))
 
-    per_scope = rows.groupBy(named(scope).alias("own")).agg(F.array(*map(summary, rows.schema)).alias("summaries"))
+    shares = _in_shares(rows, named(scope).alias("own")).agg(F.array(*map(summary, rows.schema)).alias("summaries"))
     scopes = F.explode(F.array(F.col("own").cast("string"), F.lit("all")))
-    sketches = per_scope.select("own", F.inline("summaries")).withColumn("scope", scopes)
+    sketches = shares.select("own", F.inline("summaries")).withColumn("scope", scopes)
     placeholders = [(name, "all", 0) for name in rows.columns]
     placeholders = local_table(rows.sparkSession, placeholders, "column_name string, scope string, filled bigint")
-    # Uniting a sketch with itself drops what it remembers of the order of its values.
-    merged = F.hll_union_agg("sketch")
     return sketches.unionByName(placeholders, allowMissingColumns=True).groupBy("column_name", "scope").agg(
         F.sum("filled").alias("filled_count"),
-        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("distinct_estimate"),
+        distinct_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
 
 
@@ -144,9 +148,10 @@ def quantiles(rows: DataFrame, by: Sequence[str], amount: str, percents: Sequenc
         raise TypeError(f"{amount} must be a decimal of at most {_LONG_DIGITS} digits")
     unit = 10**amount_type.scale
     sketch = F.kll_sketch_agg_bigint((named(amount) * unit).cast("bigint"), _KLL_SIZE)
-    picked = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
-    groups = rows.where(named(amount).isNotNull()).groupBy(*by)
-    summary = groups.agg(F.count("*").alias("value_count"), picked.alias("picked"))
+    shares = _in_shares(rows.where(named(amount).isNotNull()), *by).agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    picked = F.kll_sketch_get_quantile_bigint(merged, F.lit([percent / 100 for percent in percents]))
+    summary = shares.groupBy(*by).agg(F.sum("n").alias("value_count"), picked.alias("picked"))
     return summary.select("*", F.posexplode("picked").alias("index", "units")).select(
         *by,
         F.get(F.lit(list(percents)), "index").alias("pct"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType
 
-from waybill.functions.columns import MONEY, money_total, named, text_form, total
+from waybill.functions.columns import MONEY, distinct_estimate, money_total, named, text_form, total
 from waybill.functions.text import has_content, normalized
 from waybill.operators.skew import lookup_join
 from waybill.storage import materialize
@@ -21,9 +21,9 @@ from waybill.storage import materialize
 LISTED_KEYS = 50
 
 # Keys are hashed into disjoint slices with one sketch each. The slices' estimates add up, their merges run in
-# parallel, and together they keep 2^19 keys, for a standard error of 0.14% of the union.
+# parallel, and together they have 2^19 registers, for a standard error of 0.14%.
 _SKETCH_SLICES = 64
-_SKETCH_LOG_KEYS = 13
+_SKETCH_LOG_REGISTERS = 13
 
 
 def _stacked(source: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -218,23 +218,24 @@ def variance(
 
 
 def estimate_overlap(source: DataFrame, actual: DataFrame, key: str) -> DataFrame:
-    """Estimate the key counts of a reconciliation from theta sketches, without shuffling any key."""
+    """Estimate the key counts of a reconciliation from HLL sketches, of which a task shuffles a megabyte at most."""
     is_source, hashed = F.col("is_source"), F.when(named(key).isNotNull(), F.xxhash64(named(key)))
-    sent, held = (F.theta_sketch_agg(F.when(side, hashed), _SKETCH_LOG_KEYS) for side in (is_source, ~is_source))
+    sent, held = (F.hll_sketch_agg(F.when(side, hashed), _SKETCH_LOG_REGISTERS) for side in (is_source, ~is_source))
     slices = _stacked(source, actual, [key]).groupBy(F.pmod(hashed, F.lit(_SKETCH_SLICES))).agg(
         F.count_if(is_source).alias("source_rows"),
         F.count_if(~is_source).alias("target_rows"),
-        F.theta_sketch_estimate(F.theta_intersection(sent, held)).alias("loaded"),
-        F.theta_sketch_estimate(F.theta_difference(sent, held)).alias("missing"),
-        F.theta_sketch_estimate(F.theta_difference(held, sent)).alias("unexpected"),
+        distinct_estimate(sent).alias("in_source"),
+        distinct_estimate(held).alias("in_target"),
+        distinct_estimate(sent, held).alias("in_either"),
     )
-    loaded, missing, unexpected = map(total, ("loaded", "missing", "unexpected"))
+    in_source, in_target, in_either = map(total, ("in_source", "in_target", "in_either"))
+    loaded = F.greatest(F.least(in_source + in_target - in_either, in_source, in_target), F.lit(0))
     return slices.agg(
         total("source_rows").alias("source_rows"),
         total("target_rows").alias("target_rows"),
-        (loaded + missing).alias("source_estimate"),
-        (loaded + unexpected).alias("actual_estimate"),
+        in_source.alias("source_estimate"),
+        in_target.alias("actual_estimate"),
         loaded.alias("loaded_estimate"),
-        missing.alias("missing_estimate"),
-        unexpected.alias("unexpected_estimate"),
+        (in_source - loaded).alias("missing_estimate"),
+        (in_target - loaded).alias("unexpected_estimate"),
     )
