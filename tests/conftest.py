@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward import write_awkward_tables
-from tests.support.compare import AT_SCALE, Tables, settings
-from waybill.session import build_session
+from tests.support.compare import AT_SCALE, Tables
+from waybill.session import build_session, settings
 
 
 def pytest_addoption(parser):

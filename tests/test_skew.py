@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, plan_of, settings, table
+from tests.support.compare import assert_rows, plan_of, table
 from waybill.operators.skew import GROUP_ROWS, latest, lookup_join, top_rows, with_positions
+from waybill.session import settings
 
 UNMERGED = {"spark.sql.adaptive.enabled": "false", GROUP_ROWS: "200"}
 

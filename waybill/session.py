@@ -32,9 +32,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("waybill").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("waybill").config(map={**SETTINGS, **(overrides or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
     if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
@@ -43,6 +43,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def background(spark: SparkSession, workers: int) -> Iterator[Callable[..., Future]]:
     """Yield `start(action, *arguments)`, which runs Spark actions beside the caller's, `workers` at a time.

@@ -1,14 +1,15 @@
 """Write-once output and scratch tables on the cluster's shared file system.
 
 Output is written under a hidden staging folder and then renamed into place, so a path that exists is complete. This
-needs an atomic folder rename, as Spark's own streaming checkpoints do. Nothing here overwrites or deletes a file.
+needs an atomic folder rename, as Spark's own streaming checkpoints do. Nothing here overwrites a file, and the only
+thing ever deleted is a scratch table, by the `Scratch` that wrote it.
 """
 
 from __future__ import annotations
 
 import logging
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 # Keeps a file small enough for one task to checksum. For very wide rows, set spark.sql.files.maxRecordsPerFile lower.
 MAX_FILE_ROWS = 1_000_000
 
+WORK_DIR_VARIABLE = "WAYBILL_WORK_DIR"
+
 _log = logging.getLogger(__name__)
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
@@ -31,14 +34,16 @@ def safe_name(name: str) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
+    """Name a new folder under `spark.checkpoint.dir`.
+
+    Only a local session may leave that setting out. It then works under $WAYBILL_WORK_DIR, or else in its warehouse.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
-        root = context.getCheckpointDir()
+        root = os.environ.get(WORK_DIR_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/waybill.work"
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
@@ -126,15 +131,38 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one computation. They cut lineage, survive lost executors and have a measured size."""
+
+    def __init__(self) -> None:
+        self._written: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` to a new folder and return them as re-read."""
+        path = work_folder(rows.sparkSession, "scratch")
+        write_table(rows, path)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self._written[stored] = path
+        return stored
+
+    def store_measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Store `rows` and compute one aggregate over them in the same pass."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("measure")))
+        return stored, observation.get["measure"]
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Delete tables that `store` returned and that nothing will read again. Any other table raises KeyError."""
+        for table in tables:
+            file_system, location = _locate(table.sparkSession, self._written.pop(table))
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` with a scratch table, which survives lost executors and has a measured size."""
-    path = work_folder(rows.sparkSession, "scratch")
-    write_table(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store a scratch table that stays, because a result that is not computed yet will read it."""
+    return Scratch().store(rows)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize `rows` and compute one aggregate over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    return Scratch().store_measuring(rows, measure)
