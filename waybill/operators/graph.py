@@ -1,16 +1,19 @@
 """Hierarchies, dependencies and clusters of any depth.
 
-Every operator takes a two-column table of edges. Each pass reaches about twice as far as the one before and ends in
-a stored table, so long chains take few passes and a lost executor costs at most one. None has an iteration limit.
+Every operator takes a two-column table of edges. Each pass ends in a stored table, so a lost executor costs at most
+one, and removes the table that it supersedes. Except in `reachable`, a pass reaches about twice as far as the one
+before, so long chains take few. None has an iteration limit.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.skew import is_small, lookup_join, reusable
-from waybill.storage import materialize_measuring
+from waybill.operators.skew import is_small, lookup_join
+from waybill.storage import Scratch
 
 # Distances around a cycle double for ever; holding them here keeps them from overflowing.
 _FAR = 2**31 - 1
@@ -27,12 +30,12 @@ def climb(links: DataFrame) -> DataFrame:
     `top` is the first id on the way that has no link of its own. Both are null on and below a loop.
     """
     start = links.toDF("node", "top").withColumns({"steps": F.lit(1).cast("bigint"), "done": F.lit(False)})
-    unfinished = F.count_if(~F.col("done"))
-    state, climbing = materialize_measuring(start, unfinished)
+    scratch, unfinished = Scratch(), F.count_if(~F.col("done"))
+    state, climbing = scratch.store_measuring(start, unfinished)
     before = None
     # A line that ends has a node finishing in every pass, so a pass that finishes none leaves only loops.
     while climbing not in (0, before):
-        onward, before = state.toDF("top", "next_top", "next_steps", "next_done"), climbing
+        stored, onward, before = state, state.toDF("top", "next_top", "next_steps", "next_done"), climbing
         for _ in range(_BROADCAST_JUMPS if is_small(onward) else 1):
             state = lookup_join(state, onward, ["top"]).selectExpr(
                 "node",
@@ -40,7 +43,8 @@ def climb(links: DataFrame) -> DataFrame:
                 "steps + coalesce(next_steps, 0) AS steps",
                 "coalesce(next_done, true) AS done",
             )
-        state, climbing = materialize_measuring(state, unfinished)
+        state, climbing = scratch.store_measuring(state, unfinished)
+        scratch.discard(stored)
     return state.selectExpr("node", "if(done, top, NULL) AS top", "if(done, steps, NULL) AS steps")
 
 
@@ -51,9 +55,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014), which never add edges, until every component is a star around its lowest node.
     """
     downward = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    state, moving = materialize_measuring(downward.distinct(), F.count("*"))
+    scratch = Scratch()
+    state, moving = scratch.store_measuring(downward.distinct(), F.count("*"))
     while moving:
-        state, moving = materialize_measuring(_small_star(_large_star(state)), F.count_if("moved"))
+        superseded, moved = [state], _large_star(state)
+        if not is_small(state):
+            superseded.append(moved := scratch.store(moved))
+        state, moving = scratch.store_measuring(_small_star(moved), F.count_if("moved"))
+        scratch.discard(*superseded)
     centres = state.select("other").distinct().selectExpr("other AS node", "other")
     return state.select("node", "other").union(centres).toDF("node", "component")
 
@@ -62,7 +71,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's lower end on to that node's own lowest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("other")).toDF("other", "lowest")
     moved = lookup_join(edges.select("node", "other"), lowest, ["other"])
-    return reusable(moved.selectExpr("node", "coalesce(lowest, other) AS other", "lowest IS NOT NULL AS moved"))
+    return moved.selectExpr("node", "coalesce(lowest, other) AS other", "lowest IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -81,12 +90,14 @@ def dependency_depths(dependencies: DataFrame) -> DataFrame:
     """
     # An edge whose `needed` is null has reached the end of its chain.
     edges = dependencies.toDF("node", "needed").withColumn("steps", F.lit(1).cast("bigint"))
-    waits, before = F.col("waits"), None
+    scratch, superseded, waits, before = Scratch(), [], F.col("waits"), None
     while True:
         nodes = edges.groupBy("node").agg(F.count("needed").alias("waits"), F.max("steps").alias("steps"))
-        state, (waiting, widest) = materialize_measuring(
+        state, (waiting, widest) = scratch.store_measuring(
             edges.unionByName(nodes, allowMissingColumns=True), F.struct(F.count_if(waits > 0), F.max(waits))
         )
+        scratch.discard(*superseded)
+        superseded = [state]
         edges, nodes = state.where(waits.isNull()).drop("waits"), state.where(waits.isNotNull())
         # Without a cycle some waiting node needs only finished ones, and it finishes in the next pass.
         if waiting in (0, before):
@@ -103,16 +114,17 @@ def dependency_depths(dependencies: DataFrame) -> DataFrame:
 
 
 def reachable(edges: DataFrame) -> DataFrame:
-    """Every other node that each node reaches, with the fewest edges on the way: node, reached and hops."""
-    direct = edges.toDF("node", "reached").where("node != reached").distinct().withColumn("hops", F.lit(1))
-    horizon = 1
-    known, farthest = materialize_measuring(direct, F.max("hops"))
-    # A shortest path beyond the horizon passes a node at exactly that distance, so only those pairs are extended.
-    while farthest == horizon:
-        frontier = known.where(F.col("hops") == horizon)
-        longer = lookup_join(frontier, known.toDF("reached", "further", "more_hops"), ["reached"], "inner")
-        longer = longer.where("node != further").selectExpr("node", "further AS reached", "hops + more_hops AS hops")
-        shortest = known.unionByName(longer).groupBy("node", "reached").agg(F.min("hops").alias("hops"))
-        known, farthest = materialize_measuring(shortest, F.max("hops"))
-        horizon *= 2
-    return known
+    """Every other node that each node reaches, with the fewest edges on the way: node, reached and hops.
+
+    Each pass extends only the pairs that the one before found, by one direct edge, and stores only those that are new.
+    """
+    scratch, pair = Scratch(), ["node", "reached"]
+    direct, found = scratch.store_measuring(edges.toDF(*pair).where("node != reached").distinct(), F.count("*"))
+    levels = [direct.withColumn("hops", F.lit(1))]
+    while found:
+        longer = lookup_join(levels[-1], direct.toDF("reached", "further"), ["reached"], "inner")
+        longer = longer.where("node != further").selectExpr("node", "further AS reached", "hops + 1 AS hops")
+        shortest = reduce(DataFrame.union, levels, longer).groupBy(*pair).agg(F.min("hops").alias("hops"))
+        level, found = scratch.store_measuring(shortest.where(F.col("hops") > len(levels)), F.count("*"))
+        levels.append(level)
+    return reduce(DataFrame.union, levels)
