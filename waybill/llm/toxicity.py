@@ -6,7 +6,7 @@ words that set toxic documents apart. It then reads every text whole, where it l
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
-from waybill.llm.arrays import changes, covered, list_fields, offsets, owners, runs, struct_lists
+from waybill.llm.arrays import changes, covered, list_fields, runs, struct_lists
 from waybill.llm.crf import ChainCrf, Sequences
 from waybill.llm.frames import annotate, text_chunks, text_function
 from waybill.llm.words import ALPHANUMERIC, SPAN_FIELDS, HashIndex, Words, scramble, utf8, window_hashes
@@ -32,7 +32,9 @@ _LEAST_SUPPORT = (1, *[2] * len(_PREFIX_BYTES), 5, 5, 5)
 _SCORED_TOKENS = 4
 # How many times likelier a toxic word is taken to be in a toxic document than in a clean one.
 _LIFT = 50
+# Copies are recognised by about one in eight of their runs of five words.
 _COPY_SHINGLE = 5
+_COPY_STRIDE = 8
 
 
 @dataclass(frozen=True)
@@ -67,10 +69,7 @@ class ToxicityTagger:
         rows = labelled.select("text", spans).dropna().withColumn("toxic", F.size("spans") > 0)
         sample = _fetch(top_rows(rows, ["toxic"], [F.xxhash64("text")], bound.documents), bound)
         texts, spans = (sample[name].combine_chunks() for name in ("text", "spans"))
-        parts = list(text_chunks(texts, _BATCH_BYTES))
-        batches = [_tokens(texts[part]) for part in parts]
-        tags = [_tags_from_spans(words, spans[part]) for words, part in zip(batches, parts)]
-        return cls._fit(batches, tags, sample["toxic"].to_numpy())
+        return cls._fit(texts, sample["toxic"].to_numpy(), lambda words, part: _tags_from_spans(words, spans[part]))
 
     @classmethod
     def from_documents(
@@ -93,18 +92,23 @@ class ToxicityTagger:
         texts = docs.select(named(id_column).alias("id"), named(text_column).cast("string").alias("text")).dropna()
         sample = _fetch(texts.join(F.broadcast(drawn), "id").drop("id").distinct(), bound)
         texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-        batches = [_tokens(texts[part]) for part in text_chunks(texts, _BATCH_BYTES)]
-        return cls._fit(batches, _tags_from_verdicts(batches, toxic), toxic)
+        lexicon = _toxic_words(texts, toxic)
+        return cls._fit(texts, toxic, lambda words, part: lexicon.holds(words.hashes()) & toxic[part][words.texts])
 
     @classmethod
-    def _fit(cls, batches: Sequence[Words], tags: Sequence[np.ndarray], verdicts: np.ndarray) -> ToxicityTagger:
-        seen = [[hashes[toxic] for hashes in _feature_hashes(words)] for words, toxic in zip(batches, tags)]
+    def _fit(cls, texts: pa.Array, verdicts: np.ndarray, tags: Callable[[Words, slice], np.ndarray]) -> ToxicityTagger:
+        def batches() -> Iterator[tuple[Words, np.ndarray]]:
+            for part in text_chunks(texts, _BATCH_BYTES):
+                words = _tokens(texts[part])
+                yield words, tags(words, part)
+
+        seen = [[hashes[toxic] for hashes in _feature_hashes(words)] for words, toxic in batches()]
         supported = [np.empty(0, np.uint64)]
         for of_kind, least in zip(zip(*seen), _LEAST_SUPPORT):
             hashes, support = np.unique(np.concatenate(of_kind), return_counts=True)
             supported.append(hashes[support >= least])
         features = HashIndex(np.concatenate(supported))
-        examples = [(_sequences(features, words), toxic) for words, toxic in zip(batches, tags)]
+        examples = [(_sequences(features, words), toxic) for words, toxic in batches()]
         crf = ChainCrf.fit(examples, len(features.hashes))
         chances = [_at_least(crf.marginals(sequences), sequences.bounds) for sequences, _ in examples]
         rejected = np.hstack([np.empty((_SCORED_TOKENS, 0)), *chances]) >= 0.5
@@ -172,7 +176,7 @@ def _feature_hashes(words: Words) -> Iterator[np.ndarray]:
     """One hash per token for each kind of feature."""
     word, *prefixes = (words.hashes(size) for size in (None, *_PREFIX_BYTES))
     size = scramble((words.ends - words.starts).astype(np.uint64))
-    opens = changes(owners(words.bounds))
+    opens = changes(words.texts)
     before = np.where(opens, 0, np.roll(word, 1))
     after = np.roll(np.where(opens, 0, word), -1)
     for kind, hashes in enumerate([word, *prefixes, size, before, after]):
@@ -181,55 +185,61 @@ def _feature_hashes(words: Words) -> Iterator[np.ndarray]:
 
 def _sequences(features: HashIndex, words: Words) -> Sequences:
     tokens, numbers = zip(*map(features.find, _feature_hashes(words)))
-    return Sequences(words.bounds, np.concatenate(tokens), np.concatenate(numbers))
+    return Sequences(words.bounds, np.concatenate(tokens, dtype=np.int32), np.concatenate(numbers, dtype=np.int32))
 
 
 def _tags_from_spans(words: Words, spans: pa.Array) -> np.ndarray:
     # A text has no more code points than bytes, so adding its byte offset keeps the places of all texts in order.
     every, sizes = np.arange(len(words)), np.diff(words.text_starts) - 1
-    starts, ends = words.text_starts[owners(words.bounds)] + np.array(words.characters(every, every))
+    starts, ends = words.text_starts[words.texts] + np.array(words.characters(every, every))
     rows, *edges = list_fields(spans, "start", "end")
     start, end = words.text_starts[rows] + np.clip(edges, 0, sizes[rows])
     return covered(len(words), np.searchsorted(ends, start, "right"), np.searchsorted(starts, end))
 
 
-def _tags_from_verdicts(batches: Sequence[Words], toxic: np.ndarray) -> list[np.ndarray]:
-    """Label the tokens of toxic documents whose word is in too many toxic and too few clean documents for chance.
+def _toxic_words(texts: pa.Array, toxic: np.ndarray) -> HashIndex:
+    """The words that are in too many toxic and too few clean documents for chance.
 
     A word that only leans that way counts too, if it shares a prefix with several others that together pass the test.
     """
-    if not batches:
-        return []
-
-    def hashes(prefix_bytes: int | None = None) -> np.ndarray:
-        return np.concatenate([words.hashes(prefix_bytes) for words in batches])
-
-    spelled = hashes()
-    documents = owners(offsets(np.concatenate([words.counts for words in batches])))
-    counted = np.flatnonzero(_originals(spelled, documents)[documents])
-    examples, evidence = _evidence(spelled[counted], documents[counted], toxic)
-    examples, needed = counted[examples], np.log(len(examples) + 1)
+    is_original = _originals(texts)
+    texts, toxic = texts.filter(is_original), toxic[is_original]
+    counted = [_document_counts(_tokens(texts[part]), toxic[part]) for part in text_chunks(texts)]
+    if not counted:
+        return HashIndex(np.empty(0, np.uint64))
+    in_toxic, in_any, spellings, *prefixes = map(np.concatenate, zip(*counted))
+    words, examples, numbers = np.unique(spellings, return_index=True, return_inverse=True)
+    share = (in_toxic.sum() + 1) / (in_any.sum() + 2)
+    # The log-likelihood ratio of a word being toxic, which has to outweigh the number of words that are tried.
+    evidence = np.bincount(numbers, in_toxic * np.log(_LIFT) - in_any * np.log(1 + (_LIFT - 1) * share))
+    needed = np.log(len(words) + 1)
     proven = evidence > needed
-    for size in _PREFIX_BYTES:
-        family = np.unique(hashes(size)[examples], return_inverse=True)[1]
+    for prefix in prefixes:
+        family = np.unique(prefix[examples], return_inverse=True)[1]
         proven |= (evidence > 0) & (np.bincount(family, np.minimum(evidence, needed / 2))[family] > needed)
-    tags = HashIndex(spelled[examples[proven]]).holds(spelled) & toxic[documents]
-    return np.split(tags, offsets(list(map(len, batches)))[1:-1])
-
-
-def _originals(hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Which documents are mostly new. Copies of one toxic text would make all its rare words look toxic."""
-    novel = documents[np.unique(window_hashes(hashes, _COPY_SHINGLE), return_index=True)[1]]
-    sizes = np.bincount(documents)
-    return 2 * np.bincount(novel, minlength=len(sizes)) > sizes
-
-
-def _evidence(hashes: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct word, and the log-likelihood ratio of its being toxic, by the documents with it."""
+    return HashIndex(words[proven])
+
+
+def _originals(texts: pa.Array) -> np.ndarray:
+    """Which texts are mostly new. Copies of one toxic text would make all its rare words look toxic."""
+    shingles, holders = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for part in text_chunks(texts):
+        words = _tokens(texts[part])
+        hashes = window_hashes(words.hashes(), _COPY_SHINGLE)
+        compared = (hashes % _COPY_STRIDE == 0) & words.starts_window(_COPY_SHINGLE)
+        shingles.append(hashes[compared])
+        holders.append(part.start + words.texts[compared])
+    holders = np.concatenate(holders)
+    first_holders = holders[np.unique(np.concatenate(shingles), return_index=True)[1]]
+    return 2 * np.bincount(first_holders, minlength=len(texts)) >= np.bincount(holders, minlength=len(texts))
+
+
+def _document_counts(words: Words, toxic: np.ndarray) -> list[np.ndarray]:
+    """For each distinct word: the toxic texts and all the texts that hold it, its hash, and those of its prefixes."""
+    hashes = words.hashes()
     order = np.argsort(hashes, kind="stable")
-    order = order[changes(hashes[order], documents[order])]
-    hashes, in_toxic = hashes[order], toxic[documents[order]]
-    firsts = np.flatnonzero(changes(hashes))
-    share = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
-    ratios = np.where(in_toxic, np.log(_LIFT), 0) - np.log(1 + (_LIFT - 1) * share)
-    return order[firsts], np.add.reduceat(ratios, firsts)
+    order = order[changes(hashes[order], words.texts[order])]
+    firsts = np.flatnonzero(changes(hashes[order]))
+    in_toxic = toxic[words.texts[order]]
+    counts = [np.add.reduceat(held, firsts, dtype=np.int32) for held in (in_toxic, np.ones_like(in_toxic))]
+    return [*counts, *(words.hashes(size)[order[firsts]] for size in (None, *_PREFIX_BYTES))]

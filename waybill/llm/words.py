@@ -93,6 +93,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    @property
+    def texts(self) -> np.ndarray:
+        """The text in which each word stands."""
+        return owners(self.bounds)
+
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The text in which each of the given words stands."""
         return np.searchsorted(self.bounds, words, "right") - 1
@@ -103,7 +108,7 @@ class Words:
 
     def starts_window(self, size: int) -> np.ndarray:
         """Which words are the first of `size` words of one text."""
-        return np.arange(size, len(self) + size) <= self.bounds[1:][owners(self.bounds)]
+        return np.arange(size, len(self) + size) <= self.bounds[1:][self.texts]
 
     def cut(self, firsts: np.ndarray, lasts: np.ndarray) -> list[bytes]:
         """The text from each first word to its last."""
