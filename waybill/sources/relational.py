@@ -9,9 +9,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.functions.text import WHITESPACE
 from waybill.keys import SecretResolver, resolve_secret
-from waybill.operators.statements import require_read_only
+from waybill.operators.statements import read_only_query
 
 READ_ONLY_SESSION = {"sessionInitStatement": "SET TRANSACTION READ ONLY"}
 
@@ -23,10 +22,8 @@ class Source(Protocol):
         """The whole result of one read-only statement; anything else raises UnsafeStatementError."""
 
 
-def _as_subquery(spark: SparkSession, statement: str) -> str:
-    require_read_only(spark, statement)
-    # The line break ends a comment on the statement's last line.
-    return f"({statement.rstrip(WHITESPACE + ';')}\n) extraction"
+def _as_subquery(statement: str) -> str:
+    return f"({read_only_query(statement)}\n) extraction"
 
 
 @dataclass(frozen=True)
@@ -38,7 +35,7 @@ class ParquetSource:
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """Run Spark SQL over the datasets. Their names exist in this statement only, not in the session."""
-        body = _as_subquery(spark, statement).replace("{", "{{").replace("}", "}}")
+        body = _as_subquery(statement).replace("{", "{{").replace("}", "}}")
         if not self.paths or not all(name.isidentifier() for name in self.paths):
             raise ValueError("give at least one dataset, each with a plain identifier as its name")
         tables = {f"table_{name}": self._read(spark, name) for name in self.paths}
@@ -55,8 +52,9 @@ class JdbcSource:
 
     `secret` is a handle to `{"user": ..., "password": ...}`, resolved for each query and never kept. With a
     `split_column` of numbers, dates or times, the fetch is divided over `connections` equal ranges of that column, so
-    an evenly spread key serves best. `options` go to Spark's JDBC reader. By default they make each fetching
-    transaction read-only; give others for a database that lacks that statement.
+    an evenly spread key serves best. Without one, everything passes through one task, which must be asked for with
+    `connections=1`. `options` go to Spark's JDBC reader. By default they make each fetching transaction read-only; give
+    others for a database that lacks that statement.
     """
 
     url: str
@@ -69,7 +67,9 @@ class JdbcSource:
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """Screen the statement, then connect. Filters and projections on the result are pushed to the database."""
-        subquery = _as_subquery(spark, statement)
+        subquery = _as_subquery(statement)
+        if not self.split_column and self.connections != 1:
+            raise ValueError("give a split_column to divide the fetch, or connections=1 to send it through one task")
         options = {**self.options, "url": self.url, "fetchsize": self.fetch_size, "preferTimestampNTZ": True}
         if self.secret:
             account = self.resolve(self.secret)
