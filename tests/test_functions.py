@@ -3,8 +3,9 @@
 import random
 import sys
 import unicodedata
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.support import by_hand
 from tests.support.compare import assert_rows, table
 from waybill.functions import text, validity
 from waybill.functions.columns import is_unset, labels_where, named, text_form
+from waybill.operators.rules import Rule
 
 
 def random_texts(pieces, count, longest):
@@ -106,6 +108,25 @@ def test_formatted_dates(spark, date_format):
     )
 
 
+@pytest.mark.parametrize("stamp_format", ["%a %d/%m/%Y %I:%M %p %z", "%A, %d %B %Y %H:%M:%S%z", "%Y-%m-%d %I:%M %p"])
+def test_instants(spark, stamp_format):
+    def instant(one):
+        moment = by_hand.parsed(lambda given: datetime.strptime(given, stamp_format), one)
+        return moment and int(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp())
+
+    zones = cycle(["Z", "+0000", "+05:30", "-0800", "+23:59:30", "+2400", "CET"])
+    stamps = [moment.strftime(stamp_format.replace("%z", next(zones))) for moment in random_moments(1000, 9000)]
+    texts = mistyped(stamps, "0139: \u3000aP")
+    assert_computes(spark, lambda column: validity.formatted_instant(column, stamp_format), instant, texts)
+
+
+@pytest.mark.parametrize("date_format", ["%Y %Q", "%d%"])
+def test_an_unknown_directive_is_reported(spark, date_format):
+    assert "unknown directive" in Rule(1, "date", {"column": "day", "format": date_format}).problem
+    with pytest.raises(ValueError, match="unknown directive"):
+        validity.formatted_date(F.lit("2024"), date_format)
+
+
 def test_day_of_year_does_not_roll_over(spark):
     expected = {"2024.366": date(2024, 12, 31), "2023.366": None, "2023.1": date(2023, 1, 1), "2023.0": None}
     assert_computes(spark, lambda column: validity.formatted_date(column, "%Y.%j"), expected.get, expected)

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waybill.functions.text import trimmed
+from waybill.functions.text import WHITESPACE, trimmed
 
 # Possessive quantifiers keep matching linear and off the stack for values of any length.
 _DIGITS = r"\p{Nd}++(?:_\p{Nd}++)*+"
@@ -27,6 +27,7 @@ _LAST_WEEK_DAY = "9999525"
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
 
 # What each directive of a date format accepts.
 _DIRECTIVES = {
@@ -37,10 +38,15 @@ _DIRECTIVES = {
     "%B": f"(?i:{'|'.join(_MONTHS)})",
     "%d": "3[01]|[12][0-9]|[0 ]?[1-9]",
     "%j": "36[0-6]|3[0-5][0-9]|[12][0-9]{2}|0?[1-9][0-9]|0{0,2}[1-9]",
+    "%a": f"(?i:{'|'.join(weekday[:3] for weekday in _WEEKDAYS)})",
+    "%A": f"(?i:{'|'.join(_WEEKDAYS)})",
     "%H": "2[0-3]|[01]?[0-9]",
+    "%I": "1[0-2]|0?[1-9]",
+    "%p": "(?i:am|pm)",
     "%M": "[0-5]?[0-9]",
     "%S": "[0-5]?[0-9]",
     "%f": "[0-9]{1,6}",
+    "%z": "Z|[+-](?:2[0-3]|[01][0-9])(?:(?::[0-5][0-9]){1,2}|(?:[0-5][0-9]){1,2})",
 }
 
 # Two-digit years from here on lie in the 1900s, earlier ones in the 2000s.
@@ -78,16 +84,20 @@ def _week_date(text: Column) -> Column:
     return F.when(in_range, F.date_add(thursday, weekday - 4))
 
 
+def format_problem(date_format: str) -> str | None:
+    """Why a format cannot be read, or None if it can."""
+    unknown = [token for token in _tokens(date_format) if token[0] == "%" and token not in (*_DIRECTIVES, "%%")]
+    return f"unknown directive {unknown[0]!r} in the format" if unknown else None
+
+
 def formatted_date(text: Column, date_format: str) -> Column:
     """The day that a text names in a strftime-style format, or null if the whole text is no real day in it.
 
-    The directives are %Y %y %m %b %B %d %j %H %M %S %f and %%; all other characters stand for themselves. Parts that
-    the format leaves out come from 1900-01-01.
+    The directives are %Y %y %m %b %B %d %j %a %A %H %I %p %M %S %f %z and %%, and any other raises ValueError. White
+    space stands for any run of it, and all other characters for themselves. A weekday is not compared with the date.
+    Parts that the format leaves out come from 1900-01-01 00:00 UTC.
     """
-    tokens = re.findall("%.|.", date_format, re.DOTALL)
-    groups = {token: number for number, token in enumerate((t for t in tokens if t in _DIRECTIVES), start=1)}
-    body = "".join(f"({_DIRECTIVES[t]})" if t in _DIRECTIVES else re.escape(t.replace("%%", "%")) for t in tokens)
-    pattern = rf"\A{body}\z"
+    pattern, groups = _compiled(date_format)
     if groups.keys() >= {"%Y", "%m", "%d"}:
         reordered = F.regexp_replace(text, pattern, f"${groups['%Y']}-${groups['%m']}-${groups['%d']}")
         day = F.replace(reordered, F.lit(" ")).try_cast("date")
@@ -96,6 +106,45 @@ def formatted_date(text: Column, date_format: str) -> Column:
     return F.when(text.rlike(pattern), day)
 
 
+def formatted_instant(text: Column, date_format: str) -> Column:
+    """The whole seconds since 1970-01-01 UTC that a text names, or null where `formatted_date` is."""
+    pattern, groups = _compiled(date_format)
+
+    def part(directive: str) -> Column:
+        return F.regexp_extract(text, pattern, groups[directive]) if directive in groups else F.lit("0")
+
+    def seconds(*clock: Column) -> Column:
+        return sum(figure.try_cast("bigint") * unit for figure, unit in zip(clock, (3600, 60, 1), strict=True))
+
+    hour = part("%H")
+    if "%I" in groups:
+        hour = part("%I").try_cast("int") % 12 + F.when(F.upper(part("%p")) == "PM", 12).otherwise(0)
+    digits = F.rpad(F.translate(part("%z"), "+-:Z", ""), 6, "0")
+    offset = seconds(*[F.substring(digits, start, 2) for start in (1, 3, 5)])
+    ahead = F.when(part("%z").startswith("-"), -1).otherwise(1) * offset
+    days = F.unix_date(formatted_date(text, date_format)).cast("bigint")
+    return days * 86_400 + seconds(hour, part("%M"), part("%S")) - ahead
+
+
+def _tokens(date_format: str) -> list[str]:
+    return re.findall(r"%.|\s+|.", date_format, re.DOTALL)
+
+
+def _compiled(date_format: str) -> tuple[str, dict[str, int]]:
+    """The pattern of a format, and the group of each directive in it."""
+    if problem := format_problem(date_format):
+        raise ValueError(problem)
+
+    def accepted(token: str) -> str:
+        if token in _DIRECTIVES:
+            return f"({_DIRECTIVES[token]})"
+        return f"[{WHITESPACE}]++" if token.isspace() else re.escape(token.replace("%%", "%"))
+
+    tokens = _tokens(date_format)
+    groups = {token: number for number, token in enumerate((t for t in tokens if t in _DIRECTIVES), start=1)}
+    return rf"\A{''.join(map(accepted, tokens))}\z", groups
+
+
 def _date_of(parts: dict[str, Column]) -> Column:
     year = parts.get("%Y", F.lit("1900"))
     if "%y" in parts:

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from waybill.functions import validity
 from waybill.functions.columns import FLOAT_TYPES, column_or_null, is_empty, text_form
-from waybill.literals import collect_config, json_object
+from waybill.literals import json_object
 
 DATATYPES = ("int", "number", "date")
 COMPARISONS = ("gt", "ge", "lt", "le", "eq", "ne")
@@ -81,7 +81,7 @@ class Rule:
             return "no max"
         if self.rule_type == "date" and not isinstance(setting("format") or "", str):
             return "a format that is not text"
-        return None
+        return validity.format_problem(setting("format") or "") if self.rule_type == "date" else None
 
     def fails(self, schema: T.StructType) -> Column:
         """True, never null, for the rows that fail this rule. Duplicate rules need `operators.quality`."""
@@ -95,7 +95,7 @@ class Rule:
 
 def load_rules(table: DataFrame, dataset: str, *, strict: bool = False) -> list[Rule]:
     """Read a dataset's rules from the rule table, in rule_id order. `strict` refuses rules with a problem."""
-    stored = collect_config(table.where(F.col("dataset") == dataset), f"rules for {dataset}")
+    stored = table.where(F.col("dataset") == dataset).collect()
     rules = [Rule(row.rule_id, row.rule_type, json_object(row.params)) for row in stored]
     if strict and (problems := [f"rule {rule.rule_id}: {rule.problem}" for rule in rules if rule.problem]):
         raise ValueError("; ".join(problems))
