@@ -9,6 +9,7 @@ import pytest
 
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import AT_SCALE, Tables
+from waybill.keys import KEYS_VARIABLE, Keyring
 from waybill.session import build_session, settings
 
 
@@ -37,6 +38,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def rehearsal_keys():
+    """Jobs that are given no keys get these public ones, which protect nothing real."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(KEYS_VARIABLE, Keyring.for_rehearsal("v1").as_secret())
+        yield
+
+
 @pytest.fixture
 def at_scale(spark):
     with settings(spark, AT_SCALE):
@@ -45,6 +54,8 @@ def at_scale(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

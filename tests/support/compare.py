@@ -17,7 +17,7 @@ AT_SCALE = {SMALL_BYTES: "0", GROUP_ROWS: "8", "spark.sql.autoBroadcastJoinThres
 
 
 class Tables:
-    """A folder of migration tables. Streams get them in so many `deliveries`, or else read them in place."""
+    """A folder of migration tables. `arrivals.follow` lets them arrive in so many `deliveries`, if any."""
 
     def __init__(self, folder, deliveries=None):
         self.folder = str(folder)
@@ -67,3 +67,10 @@ def file_contents(folder):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_texts(folder):
+    """Every text in every Parquet file below a folder."""
+    files = filter(Path.is_file, Path(folder).rglob("*.parquet"))
+    columns = (column for path in files for column in pq.ParquetFile(path).read().columns)
+    return {cell for column in columns if column.type == "string" for cell in column.to_pylist()}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import Tables, assert_rows, table
 from waybill.operators import catalog, explain, learning, suggest
+from waybill.operators.statements import read_only_query
 from waybill.plans import advice, discovery, operations, stated_sql
-from waybill.sources.dictionary import VIEWS, read_dictionary
+from waybill.sources.dictionary import VIEWS
 from waybill.sources.relational import ParquetSource
 from waybill.sources.tables import SCHEMAS, read_table, table_path
 from waybill.storage import publish
@@ -51,6 +52,15 @@ def test_held_out_decisions_move_no_prediction(spark, data_root, out, job):
     assert_rows(after, before.collect())
 
 
+def test_held_out_losses_move_no_risk(spark, sample, out):
+    is_held_out = F.col("invoice_id") % advice.HOLDOUT_EVERY == 0
+    publish(read_table(spark, sample.folder, "erp_invoices"), table_path(out, "erp_invoices"))
+    publish(read_table(spark, sample.folder, "target_invoices").where(~is_held_out), table_path(out, "target_invoices"))
+    before, after = (advice.learn_silent_rejects(spark, folder) for folder in (sample.folder, out))
+    assert after.where("is_holdout AND NOT was_lost").isEmpty()
+    assert_rows(after.drop("was_lost"), before.drop("was_lost").collect())
+
+
 def test_every_awkward_row_gets_a_score(spark, awkward, at_scale):
     invoices = awkward.sql("SELECT DISTINCT invoice_id FROM erp_invoices WHERE invoice_id IS NOT NULL")
     risks = advice.learn_silent_rejects(spark, awkward.folder)
@@ -89,20 +99,21 @@ def test_likely_labels(spark):
 
 def test_drafted_statements_run_and_cover_every_column(spark):
     types = {"ID": "NUMBER", 'odd "name"': "VARCHAR2", "IBAN": "VARCHAR2", "LAST_UPDATE_DATE": "DATE", "LOCK": None}
-    described = [("AP", "My Table", name, types[name], 9, None, None, "Y", n, None) for n, name in enumerate(types)]
-    constraints = table(spark, SCHEMAS["dict_constraints"], ("AP", "PK", "P", "My Table", ["ID", "GONE"], None, None))
-    drafts = suggest.extraction_statements(table(spark, SCHEMAS["dict_columns"], *described), constraints, 2)
-    hints = [
-        (1, "ID", None, ['odd "name"'], True),
-        (2, None, "LAST_UPDATE_DATE", ["IBAN"], True),
-        (3, None, None, [], False),
+    layouts = {"My Table": types, "WIDE": {f"C{number}": "NUMBER" for number in range(960)}}
+    described = [
+        ("AP", name, column, layout[column], 9, None, None, "Y", number, None)
+        for name, layout in layouts.items()
+        for number, column in enumerate(layout)
     ]
-    assert_rows(drafts.drop(*catalog.TABLE, "sql_text"), hints)
-    with duckdb.connect() as database:
-        database.register("shape", pd.DataFrame(columns=list(types)))
-        database.execute('CREATE SCHEMA "AP"; CREATE TABLE "AP"."My Table" AS FROM shape')
-        selected = [database.sql(draft.sql_text).columns for draft in drafts.orderBy("part_no").collect()]
-    assert selected == [["ID", 'odd "name"'], ["IBAN", "LAST_UPDATE_DATE", "ID"], ["LOCK", "ID"]]
+    constraints = table(spark, SCHEMAS["dict_constraints"], ("AP", "PK", "P", "My Table", ["ID", "GONE"], None, None))
+    drafts = suggest.extraction_statements(table(spark, SCHEMAS["dict_columns"], *described), constraints)
+    hints = [("My Table", "ID", "LAST_UPDATE_DATE", ['odd "name"', "IBAN"], False), ("WIDE", None, None, [], True)]
+    assert_rows(drafts.drop("owner_name", "sql_text"), hints)
+    for draft in drafts.collect():
+        with duckdb.connect() as database:
+            database.register("shape", pd.DataFrame(columns=list(layouts[draft.table_name])))
+            database.execute(f'CREATE SCHEMA "AP"; CREATE TABLE "AP"."{draft.table_name}" AS FROM shape')
+            assert database.sql(read_only_query(draft.sql_text)).columns == list(layouts[draft.table_name])
 
 
 def test_every_table_gets_an_undecided_draft(spark, tables, out):
@@ -113,24 +124,33 @@ def test_every_table_gets_an_undecided_draft(spark, tables, out):
 
 def test_dictionary_from_catalog_views(spark, out):
     views = {
-        "all_tab_columns": [
+        "tab_columns": [
             ("AP", "BILLS", "IBAN", "CHAR", "34", "9", "9", "Y", "2"),
             ("AP", "BILLS", "ID", "NUMBER", "22", "15", None, "N", "1"),
             ("GL", "BILLS", "IBAN", "CHAR", "34", None, None, "N", "1"),
         ],
-        "all_col_comments": [("AP", "BILLS", "ID", "Key")],
-        "all_constraints": [("AP", "PK", "P", "BILLS", None, None), ("GL", "PK", "P", "BILLS", None, None)],
-        "all_cons_columns": [("AP", "PK", "ID", "1"), ("GL", "PK", "IBAN", "1")],
+        "col_comments": [("AP", "BILLS", "ID", "Key")],
+        "constraints": [("AP", "PK", "P", "BILLS", None, None), ("GL", "PK", "P", "BILLS", None, None)],
+        "cons_columns": [("AP", "PK", "ID", "1"), ("GL", "PK", "IBAN", "1")],
     }
     for name, rows in views.items():
-        schema = ", ".join(f"{column} string" for column in VIEWS[name].split())
-        publish(table(spark, schema, *rows), f"{out}/{name}")
-    for name, rows in read_dictionary(spark, ParquetSource({name: f"{out}/{name}" for name in views})).items():
-        publish(rows, table_path(out, name))
-    assert discovery.discover_schema(spark, out, owner=" ap", table="bills").drop(*catalog.TABLE).collect() == [
-        ("ID", 1, "NUMBER", "15,0", False, True, "Key", "none"),
-        ("IBAN", 2, "CHAR", "34", True, False, None, "aead_blind_index"),
-    ]
+        listed = table(spark, ", ".join(f"{column} string" for column in ["owner", *VIEWS[name].split()]), *rows)
+        publish(listed, f"{out}/all_{name}")
+        publish(listed.where("owner = 'AP'").drop("owner"), f"{out}/user_{name}")
+    source = ParquetSource({f"{scope}_{name}": f"{out}/{scope}_{name}" for scope in ("all", "user") for name in views})
+
+    listed = [("AP", "IBAN", [], False), ("AP", "ID", ["PK"], True), ("GL", "IBAN", ["PK"], True)]
+    harvests = {"*": listed, " gl": listed[2:], None: [(None, *column[1:]) for column in listed[:2]]}
+    for number, (owner, expected) in enumerate(harvests.items()):
+        harvested = discovery.harvest_catalog(spark, f"{out}/{number}", source=source, owner=owner)
+        assert_rows(harvested.select("owner_name", "column_name", "constraint_names", "is_pk"), expected)
+
+    stored = discovery.discover_schema(spark, f"{out}/0", owner=" ap", table="bills")
+    for described in (stored, discovery.discover_schema(spark, "unused", source=source, table="bills")):
+        assert described.drop(*catalog.TABLE).collect() == [
+            ("ID", 1, "NUMBER", "15,0", False, True, "Key", "none"),
+            ("IBAN", 2, "CHAR", "34", True, False, None, "aead_blind_index"),
+        ]
 
 
 def test_explanations_account_for_every_failure(spark, tables):

@@ -36,6 +36,19 @@ def test_manifest_describes_the_stored_files(spark, out):
     assert spark.read.parquet(manifest.snapshot_path).count() == 10
 
 
+def test_wide_rows_are_spread_over_files_of_bounded_size(spark, out):
+    wide = "array_join(transform(sequence(0, if(id < 30, 60, 0)), n -> sha2(concat(id, ':', n), 256)), '') AS note"
+    rows = spark.range(0, 200, numPartitions=1).selectExpr("id", wide)
+    bronze = Bronze(spark, out, "items", file_bytes=20_000)
+    bronze.write(rows, "one")
+    bronze.write_each(rows, F.lit("007"))
+    for version in ("one", "007"):
+        assert max(path.stat().st_size for path in data_files(out, version)) <= 20_000
+        assert_rows(bronze.read(version), rows.collect())
+    assert_rows(bronze.manifests().select("row_count"), [(200,), (200,)])
+    assert not [path for path in file_contents(out) if "_staging" in path and path.endswith(".parquet")]
+
+
 def test_fingerprint_covers_names_and_types(spark):
     schema = table(spark, "id bigint, amount decimal(18,2), at timestamp_ntz").schema
     signature = b"id:bigint,amount:decimal(18,2),at:timestamp_ntz"

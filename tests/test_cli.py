@@ -4,6 +4,7 @@ import pytest
 
 from waybill import cli
 from waybill.jobs import all_jobs
+from waybill.keys import KEYS_VARIABLE
 
 
 def test_a_job_runs_with_its_options_and_stores_its_report(spark, sample, out):
@@ -14,7 +15,8 @@ def test_a_job_runs_with_its_options_and_stores_its_report(spark, sample, out):
     assert report.count() == sample.arrow("erp_suppliers").num_rows
 
 
-def test_a_job_that_encrypts_needs_its_keys_named(capsys):
+def test_a_job_that_encrypts_needs_its_keys_named(capsys, monkeypatch):
+    monkeypatch.delenv(KEYS_VARIABLE)
     with pytest.raises(SystemExit):
         cli.main(["extract_to_bronze", "anywhere"])
     assert "--keys --rehearsal-keys is required" in capsys.readouterr().err

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import takewhile
 
 from tests.support import by_hand
+from tests.support.arrivals import follow
 from tests.support.by_hand import DATASETS, ZEROS, grouped
 from tests.support.compare import assert_rows
 from waybill.plans import auditing, cutover, extraction, mapping, migration, operations, profiling, quality
@@ -108,7 +109,7 @@ def test_rules_proposed_from_data_fail_as_many_rows_as_they_say(spark, tables):
     assert not any(column in ("vendor_name", "amount") for column, _ in readings)
 
 
-def test_daily_rule_counts_from_a_stream(spark, tables):
+def test_daily_rule_counts_from_a_stream(spark, tables, out):
     rules, rows = judged(tables, "erp_invoices")
     expected = [
         (rule["rule_id"], day, len(own) - len(bad), len(bad), bad[0]["row_id"] if bad else None)
@@ -117,7 +118,7 @@ def test_daily_rule_counts_from_a_stream(spark, tables):
         if rule["rule_type"] != "duplicate"
         for bad in [failing(own, rule)]
     ]
-    assert_rows(cutover.stream_dq_daily(spark, tables.folder, deliveries=tables.deliveries), expected)
+    assert_rows(follow(cutover.stream_dq_daily, spark, tables, out), expected)
 
 
 def test_readiness(spark, tables):
@@ -163,8 +164,8 @@ def test_gold_suppliers_from_a_stream(spark, tables, out):
     suppliers = grouped(gold_rows(tables, "erp_suppliers"), "vendor_id")
     unkeyed = suppliers.pop(None, [])
     current = [{**revisions[-1], "revisions": len(revisions)} for revisions in suppliers.values()]
-    assert_columns_of(cutover.stream_map_to_gold(spark, tables.folder, deliveries=tables.deliveries, out=out), current)
-    assert_columns_of(spark.read.schema("row_id bigint").parquet(f"{out}/quarantine/rows"), unkeyed)
+    assert_columns_of(follow(cutover.stream_map_to_gold, spark, tables, out), current)
+    assert_columns_of(spark.read.schema("row_id bigint").parquet(f"{out}/run/quarantine/rows"), unkeyed)
 
 
 def test_gold_invoices(spark, tables):
@@ -227,14 +228,14 @@ def test_broken_entries(spark, tables):
     assert_columns_of(auditing.audit_broken_entries(spark, tables.folder), broken)
 
 
-def test_trusted_points_from_a_stream(spark, tables):
+def test_trusted_points_from_a_stream(spark, tables, out):
     expected = []
     for chain_id, entries in by_hand.checked_chains(tables.rows("audit_log")).items():
         trusted = list(takewhile(lambda entry: entry["sound"], entries))
         point = (trusted[-1]["audit_id"], trusted[-1]["entry_hash"]) if trusted else (None, ZEROS)
         first_broken = next((entry["audit_id"] for entry in entries[len(trusted) :]), None)
         expected.append((chain_id, len(entries), len(trusted), *point, first_broken))
-    assert_rows(cutover.stream_audit_verify(spark, tables.folder, deliveries=tables.deliveries), expected)
+    assert_rows(follow(cutover.stream_audit_verify, spark, tables, out), expected)
 
 
 def test_signoff(spark, tables):

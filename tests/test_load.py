@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tests.support.compare import assert_rows, file_contents, table
 from waybill.operators import reconcile
 from waybill.plans import loading, reconciliation
-from waybill.sources.evidence import reconcile_with_evidence
+from waybill.sources.evidence import newest_evidence, reconcile_with_evidence
 from waybill.sources.logs import KeyedTable
 from waybill.sources.target import Target
 
@@ -114,8 +114,19 @@ def test_evidence_holds_every_unmatched_key_and_the_totals(spark, out):
     summary = reconcile_with_evidence(spark.range(200), spark.range(199, 201), "id", out, control_totals=totals)
     assert summary.first().missing_keys == sorted(map(str, range(199)))[:50]
     unmatched = [*((number, "missing") for number in range(199)), (200, "unexpected")]
-    assert_rows(spark.read.parquet(f"{out}/unmatched_keys"), unmatched)
-    assert_rows(spark.read.parquet(f"{out}/control_totals"), totals.collect())
+    assert_rows(spark.read.parquet(f"{newest_evidence(spark, out)}/unmatched_keys"), unmatched)
+    assert_rows(spark.read.parquet(f"{newest_evidence(spark, out)}/control_totals"), totals.collect())
+
+
+def test_reconciling_before_and_after_a_replay_keeps_both_proofs(spark, target, out):
+    records, folder = payload(spark, ("Alder", "X1"), ("Birch", None)), f"{out}/evidence"
+    target.submit(records, "k1", "line")
+    assert reconcile_with_evidence(records, target.records(), "name", folder, failed=1).first().status == "partial"
+    target.replay_failed("job-k1", payload(spark, ("Birch", "X2")), "k2", "line")
+    for _ in range(2):
+        assert reconcile_with_evidence(records, target.records(), "name", folder).first().status == "reconciled"
+    proofs = spark.read.parquet(f"{folder}/0*/summary").select("status", "missing_keys")
+    assert_rows(proofs, [("partial", ["Birch"]), ("reconciled", [])])
 
 
 def assert_estimates(estimates, loaded, missing, unexpected):

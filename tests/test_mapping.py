@@ -1,5 +1,6 @@
 """Mapping kinds, approval, and the shaping of composite and ragged fields."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from tests.support.compare import assert_rows, plan_of, table
 from waybill.operators import ragged
 from waybill.operators.mapping import FieldMapping, apply_mappings, approved_mappings, resolve, split_field
 from waybill.sources.tables import SCHEMAS
-from waybill.storage import publish
+from waybill.sources.wide_table import read_field, write_wide_table
 
 APPROVED = datetime(2024, 5, 1)
 
@@ -94,7 +95,23 @@ def test_ragged_records_with_clashing_names_and_broken_json(spark, out):
     rows = table(spark, "id int, record string", *enumerate(records))
     found = ragged.discover_fields(rows, "record", "id").orderBy("first_seen")
     assert_rows(found, [("z", (0, 0), 2), ("a.b`", (0, 1), 1), ("Z", (1, 0), 1), ("id", (1, 1), 1), ("", (1, 2), 1)])
-    wide = publish(ragged.widen(rows, "record", [field.field_name for field in found.collect()], ["id"]), out)
+    write_wide_table(rows, "record", "id", out)
+    assert_rows(read_field(spark, out, "z").dropna(), [(0, "2")])
+    assert_rows(read_field(spark, out, "Z").dropna(), [(1, "")])
+    wide = spark.read.parquet(f"{out}/columns/group-0")
     assert wide.columns == ["id", "z", "a.b`", "Z#3", "id#4", "#5"]
     blank = [(number, *[None] * 5) for number in range(2, len(records))]
     assert_rows(wide, [(0, "2", None, None, None, None), (1, None, None, "", "x", "é"), *blank])
+
+
+def test_over_ten_thousand_ragged_fields(spark, out):
+    records = [json.dumps({f"f{field}": f"{row}" for field in range(row, 10_020, row + 1)}) for row in range(3)]
+    fields = write_wide_table(table(spark, "id int, record string", *enumerate(records)), "record", "id", out)
+    expected = [(f"f{field}", field + 1, 1 + (field % 2 == 1) + (field % 3 == 2)) for field in range(10_020)]
+    assert_rows(fields.select("field_name", "field_no", "filled_rows"), expected)
+    assert_rows(read_field(spark, out, "f10017"), [(0, "0"), (1, "1"), (2, None)])
+
+
+def test_records_without_any_field(spark, out):
+    assert_rows(write_wide_table(table(spark, "id int, record string", (1, None)), "record", "id", out), [])
+    assert_rows(spark.read.parquet(f"{out}/columns/group-0"), [(1,)])

@@ -5,6 +5,7 @@ import hmac
 import json
 from datetime import date
 from decimal import Decimal
+from inspect import signature
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, file_contents, table
 from waybill.functions import crypto
-from waybill.keys import Keyring, MissingKeyError
+from waybill.jobs import all_jobs
+from waybill.keys import KEYS_VARIABLE, Keyring, MissingKeyError
 from waybill.operators.protect import AEAD, AEAD_BLIND_INDEX, NONE, protect, reveal, suggested_choices
 from waybill.plans.extraction import SUPPLIER_CHOICES, extract_to_bronze
 from waybill.plans.protection import decrypt_history
@@ -129,3 +131,10 @@ def test_history_under_several_keys(spark, out):
     withheld = [(number, version, None, outcome) for number, version, _, outcome in quarantined]
     assert_rows(decrypt_history(stored, ["name"], KEYS, out), opened + withheld)
     assert_rows(spark.read.parquet(f"{out}/quarantine"), quarantined)
+
+
+@pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if "keys" in signature(job).parameters])
+def test_no_job_has_keys_of_its_own(spark, sample, monkeypatch, name):
+    monkeypatch.delenv(KEYS_VARIABLE)
+    with pytest.raises(MissingKeyError, match="needs keys"):
+        all_jobs()[name](spark, sample.folder)

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.by_hand import grouped
-from tests.support.compare import assert_rows, plan_of, table
+from tests.support.compare import assert_rows, file_contents, plan_of, table
 from waybill.operators import profile, quality
 from waybill.operators.rules import Rule, load_rules
 from waybill.plans import profiling
-from waybill.plans.inputs import rules_for
+from waybill.plans.inputs import SUPPLIERS, rules_for
 from waybill.sources.tables import SCHEMAS, read_table
 
 SCHEMA = "id bigint, code string, amount decimal(18,2), share double, day date, at timestamp_ntz"
@@ -106,6 +106,37 @@ def test_row_rules_share_one_pruned_scan(spark, sample):
     assert not any(word in plan for word in ("Exchange", "Python", "remit_iban"))
 
 
+def test_rules_take_few_scans_and_leave_no_source_value_in_scratch(spark, sample, at_scale):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    suppliers, rules = read_table(spark, sample.folder, SUPPLIERS), rules_for(spark, sample.folder, SUPPLIERS)
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    before = file_contents(scratch).keys()
+    quality.evaluate(suppliers.mapInArrow(counting, suppliers.schema), rules, "row_id").collect()
+    profile.readiness(suppliers, rules).collect()
+    quality.trend(suppliers, rules, "extract_no").collect()
+    # The row count, all row rules, each duplicate rule, and the samples of all duplicate rules.
+    assert scanned.value <= suppliers.count() * (3 + sum(rule.spans_rows for rule in rules))
+    assert file_contents(scratch).keys() == before
+
+
+def test_samples_are_the_first_failures_of_all_tasks(spark):
+    rows = spark.range(0, 600, numPartitions=7).selectExpr("(id * 37) % 300 AS id", "(id * 37) % 100 AS code")
+    rules = [Rule(1, "business", {"column": "id", "op": "lt", "value": 9}), Rule(2, "duplicate", {"column": "code"})]
+    results = quality.evaluate(rows, rules, "id").select("rule_id", "failed", "sample_row_ids")
+    assert_rows(results, [(1, 582, [9, 9, 10, 10, 11]), (2, 600, [0, 0, 100, 100, 200])])
+
+
+def test_any_number_of_rules_loads(spark):
+    stored = spark.range(10_050).selectExpr("id AS rule_id", "'t' AS dataset", "'null' AS rule_type", "'{}' AS params")
+    assert len(load_rules(stored, "t")) == 10_050
+
+
 def test_orphans_ignore_null_and_repeated_parents(spark):
     rows = table(spark, "id int, parent int", (1, 5), (2, 6), (3, 6), (4, None))
     assert_rows(quality.orphans(rows, "parent", table(spark, "k int", 5, 5, None), "id"), [(6, 2, 2)])

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, file_contents, table
+from tests.support.compare import assert_rows, file_contents, stored_texts, table
 from waybill import storage
 from waybill.keys import Keyring
 from waybill.operators.mapping import FieldMapping
@@ -105,8 +105,16 @@ def test_a_job_started_again_reads_only_the_new_files(spark, sample, tmp_path, o
     for number, (rows, versions) in enumerate([("extract_no > 1", ["v1"]), ("extract_no = 1", ["v1", "v2"])]):
         growing.deliver(invoices.where(rows), number)
         keys = Keyring.for_rehearsal(*versions)
-        totals = cutover.stream_bronze_ingest(spark, str(tmp_path), keys=keys, deliveries=None, out=out)
+        totals = cutover.stream_bronze_ingest(spark, str(tmp_path), keys=keys, out=out)
     assert_rows(totals, sample.sql(stated_sql("stream_bronze_ingest")))
+    accounts = {row["remit_iban"] for row in sample.rows("erp_invoices") if len(row["remit_iban"] or "") > 8}
+    assert accounts and accounts.isdisjoint(stored_texts(out))
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, awkward, out):
+    matches = cutover.stream_reconcile(spark, awkward.folder, batch_bytes=1, out=out)
+    assert_rows(matches, awkward.sql(stated_sql("stream_reconcile")))
+    assert storage.child_names(spark, f"{out}/checkpoint/commits") == ["0", "1", "2"]
 
 
 def test_a_partitioned_table_streams_with_its_partition_column(spark, out):

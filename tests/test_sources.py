@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, plan_of, table
-from waybill.operators.statements import UnsafeStatementError, screen
+from waybill.operators.statements import UnsafeStatementError, read_only_query, screen
 from waybill.sources.payload_files import read_payloads, write_payloads
 from waybill.sources.relational import JdbcSource, ParquetSource
 from waybill.storage import publish
@@ -46,16 +46,49 @@ def test_sql_over_named_datasets(spark, out):
     statement = "WITH big AS (SELECT id FROM numbers WHERE id > 1) SELECT id, '{x}' FROM big ORDER BY id DESC; "
     assert source.query(spark, statement).collect() == [(3, "{x}"), (2, "{x}")]
     assert source.query(spark, "SELECT count(*) FROM numbers -- all").first()[0] == 4
+    assert source.query(spark, "SELECT count(*) FROM numbers; -- all").first()[0] == 4
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
         spark.sql("SELECT * FROM numbers")
     with pytest.raises(UnsafeStatementError):
         source.query(spark, "INSERT INTO numbers VALUES (9)")
 
 
-def test_a_writing_statement_is_refused_before_any_secret_or_connection(spark):
-    source = JdbcSource("jdbc:nowhere:", secret="vault", resolve=pytest.fail)
-    with pytest.raises(UnsafeStatementError, match="not_select"):
-        source.query(spark, "DELETE FROM payees")
+# Made-up statements that hide their intent, and why the gate refuses each. None of them is run.
+ATTACKS = {
+    "DELETE FROM payees": "not_select",
+    "SELECT '--' FROM t; DROP TABLE t": "stacked",
+    "SELECT '--' a FROM t) x; DELETE FROM t; SELECT * FROM (SELECT 1 a": "stacked",
+    "SELECT '/*' FROM t FOR UPDATE /* */": "forbidden",
+    "SELECT 1 \"'\"; DROP TABLE t -- '": "stacked",
+    "SELECT '\\''; DROP TABLE t -- '": "stacked",
+    "SELECT q'[']'; DROP TABLE t -- '": "stacked",
+    "SELECT $$'$$; DROP TABLE t -- '": "stacked",
+    "SELECT 1 /* /* */ ' */; DROP TABLE t -- '": "stacked",
+    "SELECT 1--1; DROP TABLE t\n, 2": "stacked",
+    "SELECT 1 -- \r; DROP TABLE t\n, 2": "stacked",
+    "SELECT * INTO copy FROM t": "forbidden",
+    "SELECT 1 a) x, (SELECT 2 b": "unbalanced",
+    "SELECT 'never closed": "unbalanced",
+    " ; -- nothing": "empty",
+}
+
+
+@pytest.mark.parametrize("statement", ATTACKS)
+def test_a_writing_statement_is_refused_before_any_secret_or_connection(spark, statement):
+    source = JdbcSource("jdbc:nowhere:", secret="vault", connections=1, resolve=pytest.fail)
+    with pytest.raises(UnsafeStatementError, match=ATTACKS[statement]):
+        source.query(spark, statement)
+
+
+def test_the_gate_lets_harmless_words_through_and_cuts_at_the_real_end():
+    query = """/* drop; */ SELECT "update", 'it''s; DELETE --', last_update FROM t -- ; grant\n WHERE a = ';'"""
+    assert read_only_query(f"{query};; -- done") == query
+    assert read_only_query(r"SELECT a$b FROM t WHERE a LIKE '\_' ESCAPE '\'")
+
+
+def test_a_fetch_through_one_task_must_be_asked_for(spark):
+    with pytest.raises(ValueError, match="split_column"):
+        JdbcSource("jdbc:nowhere:", secret="vault", resolve=pytest.fail).query(spark, "SELECT 1")
 
 
 def test_database_rows_arrive_unchanged_however_the_fetch_is_divided(spark, tmp_path):
@@ -67,7 +100,7 @@ def test_database_rows_arrive_unchanged_however_the_fetch_is_divided(spark, tmp_
     rows = table(spark, "ID bigint, NAME string, AMOUNT decimal(18,2), CHANGED timestamp_ntz", *values)
     rows.coalesce(1).write.jdbc(url, "BILLS", properties=account)
     for split_column, partitions in ((None, 1), ("ID", 3)):
-        source = JdbcSource(url, "erp", 2, split_column, connections=3, options={}, resolve=lambda _: account)
+        source = JdbcSource(url, "erp", 2, split_column, connections=partitions, options={}, resolve=lambda _: account)
         fetched = source.query(spark, "SELECT * FROM BILLS;")
         assert_rows(fetched, values)
         assert fetched.dtypes == rows.dtypes
@@ -92,5 +125,6 @@ def test_payload_files_read_back_exactly(spark, out):
     assert_rows(manifest, [(row[0], row[1], row[-1]) for row in placed])
     files = [io.StringIO(path.read_bytes().decode(), newline="") for path in Path(out).rglob("*.csv")]
     assert len(files) == 2 * len(units)
+    assert len({path.parent for path in Path(out).rglob("*.csv")}) == len(units)
     read_elsewhere = {int(record["id"]): record["note"] for file in files for record in csv.DictReader(file)}
     assert read_elsewhere == {n: text or "" for n, text in enumerate(texts)}

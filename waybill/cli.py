@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import os
 import sys
 from collections.abc import Sequence
 
 from waybill.jobs import Job, all_jobs
-from waybill.keys import Keyring
+from waybill.keys import KEYS_VARIABLE, Keyring
 from waybill.session import build_session
 from waybill.sources.relational import JdbcSource
 from waybill.storage import staged, work_folder, write_table
@@ -20,14 +21,15 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         flag = "--" + name.replace("_", "-")
         if name == "keys":
             # The public rehearsal keys must be asked for, so that real data never gets them by default.
-            keys = parser.add_mutually_exclusive_group(required=True)
+            keys = parser.add_mutually_exclusive_group(required=KEYS_VARIABLE not in os.environ)
             keys.add_argument(flag, type=Keyring.from_secret, metavar="HANDLE", help="env:VARIABLE or file:PATH")
-            keys.add_argument("--rehearsal-keys", dest=name, action="store_const", const=parameter.default)
+            keys.add_argument("--rehearsal-keys", dest=name, action="store_const", const=Keyring.for_rehearsal("v1"))
         elif name == "source":
             parser.add_argument(flag, type=lambda text: JdbcSource(**json.loads(text)), help="a JdbcSource as JSON")
         elif parameter.kind is parameter.KEYWORD_ONLY and "DataFrame" not in parameter.annotation:
             is_text = parameter.annotation.startswith("str")
-            parser.add_argument(flag, type=str if is_text else json.loads, metavar="TEXT" if is_text else "JSON")
+            read, shown = (str, "TEXT") if is_text else (json.loads, "JSON")
+            parser.add_argument(flag, type=read, metavar=shown, required=parameter.default is parameter.empty)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -19,6 +19,7 @@ from waybill.literals import local_table
 
 KEY_BYTES = 32
 WRAP_CONTEXT = "data-key"
+KEYS_VARIABLE = "WAYBILL_KEYS"
 
 SecretResolver = Callable[[str], Mapping[str, Any]]
 
@@ -64,6 +65,19 @@ class Keyring:
         index_key = base64.b64decode(secret["index_key"]) if "index_key" in secret else None
         return cls(data_keys, index_key, secret["active_version"])
 
+    @classmethod
+    def from_environment(cls) -> Keyring:
+        """The keys of a job that is given none: the secret in $WAYBILL_KEYS. Without it, MissingKeyError is raised."""
+        if KEYS_VARIABLE not in os.environ:
+            raise MissingKeyError(f"this job needs keys; pass keys= or set {KEYS_VARIABLE}")
+        return cls.from_secret(f"env:{KEYS_VARIABLE}")
+
+    def as_secret(self) -> str:
+        """The JSON that `from_secret` reads, for putting into a secret store."""
+        secret = {"data_keys": dict(self.data_keys), "index_key": self.index_key, "active_version": self.active_version}
+        held = {name: value for name, value in secret.items() if value is not None}
+        return json.dumps(held, default=lambda key: base64.b64encode(key).decode())
+
     @classmethod
     def for_rehearsal(cls, *versions: str) -> Keyring:
         """Derive keys from public labels, the last version being active. They protect nothing real."""

@@ -1,4 +1,4 @@
-"""Small, size-checked tables that pass between Python and Spark: configuration, keys and summaries."""
+"""Small tables that pass between Python and Spark: configuration, keys and summaries."""
 
 from __future__ import annotations
 
@@ -7,13 +7,10 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Each rule, mapping or field becomes an expression in a plan, so more than this is a mistake and not a workload.
-MAX_CONFIG_ROWS = 10_000
-
 
 def as_struct(schema: str | StructType) -> StructType:
     """A schema that may be given as DDL."""
@@ -27,14 +24,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def collect_config(rows: DataFrame, what: str) -> list[Row]:
-    """Fetch a whole configuration table, or raise if it is too large to be one."""
-    fetched = rows.take(MAX_CONFIG_ROWS + 1)
-    if len(fetched) > MAX_CONFIG_ROWS:
-        raise ValueError(f"more than {MAX_CONFIG_ROWS} {what}")
-    return fetched
-
-
 def json_object(text: str | None) -> dict[str, Any]:
     """Read stored JSON settings; text that is not a readable object has none."""
     try:

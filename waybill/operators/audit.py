@@ -24,6 +24,8 @@ TRUST_SCHEMA = """
     chain_id bigint, entries bigint, trusted_entries bigint, last_trusted_id bigint, last_trusted_hash string,
     first_broken_id bigint"""
 
+ANCHOR_SCHEMA = "chain_id bigint, anchor_date date, audit_id bigint, seq bigint, anchor_hash string, day_entries bigint"
+
 # Anything that Spark's JSON writer would spell differently: escapes, non-ASCII text and exponents.
 _UNUSUAL_JSON = r"[^ -\[\]-~]|[0-9][eE][-+]?[0-9]++ *+[,\]}]"
 
@@ -127,11 +129,11 @@ def extend_trust(states: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def chain_heads(log: DataFrame) -> DataFrame:
-    """Where each chain ends: head_id, head_seq and head_hash."""
+def chain_heads(log: DataFrame, length: Column | None = None) -> DataFrame:
+    """Where each chain ends: head_id, head_seq and head_hash. If `log` is only the chains' end, give their `length`."""
     return log.groupBy("chain_id").agg(
         F.max("audit_id").alias("head_id"),
-        F.count("*").alias("head_seq"),
+        (F.count("*") if length is None else length).alias("head_seq"),
         F.max_by("entry_hash", "audit_id").alias("head_hash"),
     )
 
@@ -171,15 +173,36 @@ def daily_anchors(log: DataFrame) -> DataFrame:
 
 
 def check_anchors(anchors: DataFrame, log: DataFrame) -> DataFrame:
-    """Look up anchors (chain_id, audit_id, anchor_hash) in the log, adding found_hash and verdict."""
+    """Look up anchors (chain_id, audit_id, anchor_hash) in the log, adding found_hash and verdict.
+
+    Anchors that also give their entry's `seq` are 'moved' if entries before it have come or gone.
+    """
     heads = chain_heads(log).select("chain_id", "head_id")
     entries = log.select("chain_id", "audit_id", F.col("entry_hash").alias("found_hash"))
-    found = lookup_join(anchors, entries, ["chain_id", "audit_id"])
     verdict = (
         F.when(F.col("head_id").isNull(), "chain_missing")
         .when(F.col("head_id") < F.col("audit_id"), "truncated")
         .when(F.col("found_hash").isNull(), "entry_missing")
         .when(F.col("found_hash") != F.col("anchor_hash"), "rewritten")
-        .otherwise("ok")
     )
-    return lookup_join(found, heads, ["chain_id"], keys_like=anchors).withColumn("verdict", verdict).drop("head_id")
+    if "seq" in anchors.columns:
+        entries = with_positions(entries, ["chain_id"], ["audit_id"])
+        verdict = verdict.when(F.col("position") != F.col("seq"), "moved")
+    found = lookup_join(lookup_join(anchors, entries, ["chain_id", "audit_id"]), heads, ["chain_id"], keys_like=anchors)
+    return found.withColumn("verdict", verdict.otherwise("ok")).drop("head_id", "position")
+
+
+def anchored_through(findings: DataFrame) -> DataFrame:
+    """Sum checked `daily_anchors` up per chain: how many fail, the first that does, and the last day before it."""
+    fails = F.col("verdict") != "ok"
+    failure = F.when(fails, F.struct("anchor_date", "verdict"))
+    # The window sees a chain's anchors, which are about one per day.
+    dated = findings.withColumn("first_failure", F.min(failure).over(Window.partitionBy("chain_id")))
+    day, failed_on = F.col("anchor_date"), F.col("first_failure.anchor_date")
+    return dated.groupBy("chain_id").agg(
+        F.count("*").alias("anchors"),
+        F.count_if(fails).alias("failed_anchors"),
+        F.min(failed_on).alias("first_failed_date"),
+        F.coalesce(F.min("first_failure.verdict"), F.lit("ok")).alias("verdict"),
+        F.max(F.when(failed_on.isNull() | (day < failed_on), day)).alias("matched_through"),
+    )

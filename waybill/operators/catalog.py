@@ -17,6 +17,15 @@ from waybill.operators.skew import lookup_join, reusable, with_positions
 TABLE = ["owner_name", "table_name"]
 COLUMN = [*TABLE, "column_name"]
 CONSTRAINT = ["owner_name", "constraint_name"]
+# The owner under which reports list the account's own tables, whose dictionary names none.
+ACCOUNT_OWNER = ""
+
+
+def with_account_owner(dictionary: DataFrame) -> DataFrame:
+    """Put ACCOUNT_OWNER wherever a dictionary of the account's own tables has no owner."""
+    owners = [name for name in ("owner_name", "r_owner_name") if name in dictionary.columns]
+    account = F.when(F.col("owner_name").isNull(), ACCOUNT_OWNER)
+    return dictionary.withColumns({name: F.coalesce(name, account) for name in owners})
 
 
 def narrowed(dictionary: DataFrame, owner: str | None = None, table: str | None = None) -> DataFrame:
@@ -52,6 +61,17 @@ def describe_columns(columns: DataFrame, constraints: DataFrame) -> DataFrame:
     )
 
 
+def with_constraint_names(columns: DataFrame, constraints: DataFrame) -> DataFrame:
+    """Add the sorted `constraint_names` that list each column, and `is_pk`. A null owner equals a null owner."""
+    members = constraints.select("*", F.explode("column_names").alias("column_name"))
+    listings = members.groupBy(F.struct(*COLUMN).alias("_column")).agg(
+        F.sort_array(F.collect_set("constraint_name")).alias("constraint_names"),
+        F.bool_or(F.col("constraint_type") == "P").alias("is_pk"),
+    )
+    listed = columns.withColumn("_column", F.struct(*COLUMN)).join(listings, "_column", "left").drop("_column")
+    return listed.fillna({"is_pk": False}).withColumn("constraint_names", F.coalesce("constraint_names", F.array()))
+
+
 def describe_tables(columns: DataFrame, constraints: DataFrame) -> DataFrame:
     """One row per table: column_count and pk_columns in column order."""
     key_columns = F.sort_array(F.collect_list(F.when(F.col("is_pk"), F.col("column_order"))))["column_name"]

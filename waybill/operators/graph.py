@@ -1,14 +1,12 @@
 """Hierarchies, dependencies and clusters of any depth.
 
 Every operator takes a two-column table of edges. Each pass ends in a stored table, so a lost executor costs at most
-one, and removes the table that it supersedes. Except in `reachable`, a pass reaches about twice as far as the one
-before, so long chains take few. None has an iteration limit.
+one, and removes the table that it supersedes. A pass reaches up to twice as far as the one before, so long chains take
+few. None has an iteration limit.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,15 +114,23 @@ def dependency_depths(dependencies: DataFrame) -> DataFrame:
 def reachable(edges: DataFrame) -> DataFrame:
     """Every other node that each node reaches, with the fewest edges on the way: node, reached and hops.
 
-    Each pass extends only the pairs that the one before found, by one direct edge, and stores only those that are new.
+    Each pass extends only the farthest pairs, and stores only those that are new. It steps along direct edges, or along
+    longer paths as long as no node has more than a few of those.
     """
-    scratch, pair = Scratch(), ["node", "reached"]
-    direct, found = scratch.store_measuring(edges.toDF(*pair).where("node != reached").distinct(), F.count("*"))
-    levels = [direct.withColumn("hops", F.lit(1))]
-    while found:
-        longer = lookup_join(levels[-1], direct.toDF("reached", "further"), ["reached"], "inner")
-        longer = longer.where("node != further").selectExpr("node", "further AS reached", "hops + 1 AS hops")
-        shortest = reduce(DataFrame.union, levels, longer).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        level, found = scratch.store_measuring(shortest.where(F.col("hops") > len(levels)), F.count("*"))
-        levels.append(level)
-    return reduce(DataFrame.union, levels)
+    scratch, pair, hops = Scratch(), ["node", "reached"], F.col("hops")
+    direct = edges.toDF(*pair).where("node != reached").distinct().withColumn("hops", F.lit(1))
+    newest, farthest = scratch.store_measuring(direct, F.max(hops))
+    known = steps = newest
+    horizon, stride, is_narrow = 1, 1, True
+    # A shortest path beyond the horizon passes a node at exactly that distance.
+    while farthest == horizon:
+        if horizon > 1 and is_narrow:
+            is_narrow = known.groupBy("node").count().where(F.col("count") > _SKIP_WIDTH).isEmpty()
+            steps, stride = (known, horizon) if is_narrow else (steps, stride)
+        onward = steps.toDF("reached", "further", "more_hops")
+        longer = lookup_join(newest.where(hops == horizon), onward, ["reached"], "inner")
+        longer = longer.where("node != further").selectExpr("node", "further AS reached", "hops + more_hops AS hops")
+        shortest = known.union(longer).groupBy(*pair).agg(F.min(hops).alias("hops"))
+        newest, farthest = scratch.store_measuring(shortest.where(hops > horizon), F.max(hops))
+        known, horizon = known.union(newest), horizon + stride
+    return known

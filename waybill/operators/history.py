@@ -90,7 +90,7 @@ def exact_percentiles(
 
     Spark's own exact percentile holds a whole group in one task's memory; ranking the rows does not.
     """
-    values = rows.where(named(value).isNotNull()).select(*by, value, row_key)
+    values = reusable(rows.where(named(value).isNotNull()).select(*by, value, row_key))
     ranked = with_positions(values, by, [value, row_key])
     sized = lookup_join(ranked, reusable(values.groupBy(*by).count()), by, match_nulls=True, keys_like=values)
     picks = [

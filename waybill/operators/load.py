@@ -124,12 +124,15 @@ def replay_outcomes(rejected: DataFrame, accepted: DataFrame, key: str) -> DataF
     )
 
 
-def merge_actions(before: DataFrame, after: DataFrame, key: str, fields: Sequence[str], written: Column) -> DataFrame:
-    """Add `merge_action` to a keyed store by comparing it with its earlier state.
+def merge_actions(earlier: DataFrame, written: DataFrame, key: str, fields: Sequence[str], order: str) -> DataFrame:
+    """Each key's `fields` after an upsert, and its `merge_action`: 'inserted', 'updated', 'unchanged' or 'untouched'.
 
-    A record for which `written` holds is 'inserted', 'updated' or 'unchanged'; any other is 'untouched'.
+    `written` has one row per key. Of a key's `earlier` rows, the one of highest `order` was current.
     """
-    earlier = F.col("_earlier")
-    joined = after.join(before.select(key, F.struct(*fields).alias("_earlier")), key, "left")
-    effect = F.when(earlier.isNull(), "inserted").when(earlier == F.struct(*fields), "unchanged").otherwise("updated")
-    return joined.withColumn("merge_action", F.when(written, effect).otherwise("untouched")).drop("_earlier")
+    record = F.struct(*map(named, fields))
+    sides = [earlier.select(key, record.alias("_before"), order), written.select(key, record.alias("_after"))]
+    before, after = F.max_by("_before", order), F.any_value("_after", True)
+    action = F.when(after.isNull(), "untouched").when(before.isNull(), "inserted").when(before == after, "unchanged")
+    keys = union_shapes(sides).groupBy(key)
+    merged = keys.agg(F.coalesce(after, before).alias("_record"), action.otherwise("updated").alias("merge_action"))
+    return merged.select("_record.*", "merge_action")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from waybill.functions.columns import column_or_null, named, text_form
 from waybill.functions.text import normalized, trimmed
-from waybill.literals import collect_config, json_object, local_table
+from waybill.literals import as_struct, json_object, local_table
 from waybill.operators.profile import value_counts
 from waybill.operators.skew import latest, lookup_join
 
@@ -72,7 +72,7 @@ def approved_mappings(table: DataFrame, dataset: str, version: int, *, strict: b
     `strict` refuses a version without approved mappings, and mappings with a problem.
     """
     in_version = (F.col("dataset") == dataset) & (F.col("version_no") == version)
-    stored = collect_config(table.where(in_version & F.col("approved_at").isNotNull()), f"mappings for {dataset}")
+    stored = table.where(in_version & F.col("approved_at").isNotNull()).collect()
     mappings = _last_per_target(
         [
             FieldMapping(row.target_field, row.source_field, row.kind, json_object(row.transform_json), row.mapping_id)
@@ -145,20 +145,25 @@ def _constant(value: Any) -> Column:
     return F.lit(json.dumps(value) if isinstance(value, (dict, list)) else value)
 
 
-def conform(gold: DataFrame, layout: str) -> DataFrame:
-    """Give Gold the fields and types of a DDL layout; a field that nothing maps is null."""
+def conform(gold: DataFrame, layout: str | T.StructType) -> DataFrame:
+    """Give Gold the fields and types of a layout; a field that nothing maps is null."""
     fields = []
-    for wanted in T.StructType.fromDDL(layout):
+    for wanted in as_struct(layout):
         value, data_type = column_or_null(gold.schema, wanted.name)
         value = text_form(value, data_type) if isinstance(wanted.dataType, T.StringType) else value
         fields.append(value.cast(wanted.dataType).alias(wanted.name))
     return gold.select(*fields)
 
 
-def resolve(rows: DataFrame, master: DataFrame, key: str, default: str | None = None) -> DataFrame:
-    """Add the other columns of `master`, which has one row per `key`; they are `default` where it has no row."""
+def resolve(
+    rows: DataFrame, master: DataFrame, key: str, default: str | None = None, *, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add the other columns of `master`, which has one row per `key`; they are `default` where it has no row.
+
+    If `rows` are costly to compute, give a plain scan with the same frequent keys as `keys_like`.
+    """
     names = [name for name in master.columns if name != key]
-    joined = lookup_join(rows, master.select(key, F.struct(*names).alias("_master")), [key])
+    joined = lookup_join(rows, master.select(key, F.struct(*names).alias("_master")), [key], keys_like=keys_like)
     found = F.col("_master")
     resolved = {name: F.when(found.isNull(), default).otherwise(found[name]) for name in names}
     return joined.withColumns(resolved).drop("_master")

@@ -6,16 +6,16 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from waybill.functions.columns import MONEY, column_or_null, labels_where, named
+from waybill.functions.validity import formatted_instant
 from waybill.literals import local_table
 from waybill.operators.rules import Rule
-from waybill.operators.skew import latest, lookup_join, reusable, spread, top_rows
+from waybill.operators.skew import latest, lookup_join, spread, top_rows
 from waybill.session import side_by_side
-from waybill.storage import materialize_measuring
 
 SAMPLE_ROWS = 5
 
@@ -56,44 +56,82 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[Rule], within: Sequence[s
     flagged = spread(rows).withColumn("failed_rule_ids", _failed_by_itself(rows, rules))
     for rule in (rule for rule in rules if rule.spans_rows):
         columns = _compared_columns(rows, rule, within)
-        # Once stored, the repeated values have a known size. If they are few, the rows need no shuffle.
-        flagged = _with_group(flagged, reusable(_repeated_values(rows, columns)), columns, rows)
+        # The repeated values may be tax ids or accounts, so they are never put into a scratch table.
+        flagged = _with_group(flagged, _repeated_values(rows, columns), columns, rows)
         extended = F.when(F.col("group_size").isNull(), failed).otherwise(F.concat(failed, F.lit([rule.rule_id])))
         flagged = flagged.withColumn("failed_rule_ids", extended).drop("group_size")
     return flagged.withColumn("failed_rule_ids", F.sort_array(failed))
 
 
 def violations(rows: DataFrame, rules: Sequence[Rule], row_key: str) -> DataFrame:
-    """One row per failing row and rule: rule_id, row_key and, for a duplicate, its group's lowest key as group_key."""
-    key = named(row_key)
-    found = [rows.select(F.explode(_failed_by_itself(rows, rules)), key, key)]
-    for rule in (rule for rule in rules if rule.spans_rows):
-        repeated = duplicates(rows, _compared_columns(rows, rule), row_key)
-        found.append(repeated.select(F.lit(rule.rule_id), key, f"first_{row_key}"))
-    return reduce(DataFrame.union, (part.toDF("rule_id", "row_key", "group_key") for part in found))
+    """One row per failing row and rule, for the rules that judge a row by itself: rule_id and row_key."""
+    failed = F.explode(_failed_by_itself(rows, rules)).alias("rule_id")
+    return rows.select(failed, named(row_key).alias("row_key"))
 
 
 def evaluate(rows: DataFrame, rules: Sequence[Rule], row_key: str, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per rule: rule_id, rule_type, column_name, passed, failed and sample_row_ids.
 
     The sample holds the `row_key` of the first failing rows; duplicates are listed group by group.
+
+    Nothing is stored. One scan gives the counts and samples of all row rules. A duplicate rule is counted from the
+    sizes of its groups, and one more scan fetches the rows of the first groups of all duplicate rules.
     """
-    spark = rows.sparkSession
-    per_rule = F.array(*[F.count_if(F.col("rule_id") == rule.rule_id) for rule in rules])
-    (failures, counts), row_count = side_by_side(
-        spark, lambda: materialize_measuring(violations(rows, rules, row_key), per_rule), rows.count
-    )
-    samples = defaultdict(list)
-    first = top_rows(failures, ["rule_id"], ["group_key", "row_key"], sample_rows)
-    # At most `sample_rows` rows per rule.
-    for failure in sorted(first.collect(), key=lambda failure: failure.rank):
+    compared = {rule.rule_id: _compared_columns(rows, rule) for rule in rules if rule.spans_rows}
+    findings = [violations(rows, rules, row_key).selectExpr("*", "1L AS group_size", "0L AS handle")]
+    for rule_id, columns in compared.items():
+        groups = _repeated_values(rows, columns, F.min(named(row_key)).alias("_first"))
+        findings.append(groups.select(F.lit(rule_id), "_first", "group_size", _group_handle(columns)))
+    leading = _leading(reduce(DataFrame.union, findings), sample_rows)
+    firsts, row_count = side_by_side(rows.sparkSession, leading.collect, rows.count)
+
+    failed, samples = defaultdict(int, {first.rule_id: first.failed for first in firsts}), defaultdict(list)
+    sampled = [first for first in firsts if first.rule_id not in compared]
+    if first_groups := [first for first in firsts if first.rule_id in compared]:
+        members = _members(rows, first_groups, compared, row_key)
+        sampled += top_rows(members, ["rule_id"], ["group_rank", "row_key"], sample_rows).collect()
+    for failure in sorted(sampled, key=lambda failure: failure.rank):
         samples[failure.rule_id].append(failure.row_key)
     results = [
-        (rule.rule_id, rule.rule_type, rule.column, row_count - failed, failed, samples[rule.rule_id])
-        for rule, failed in zip(rules, counts, strict=True)
+        (number, rule.rule_type, rule.column, row_count - failed[number], failed[number], samples[number])
+        for rule in rules
+        for number in [rule.rule_id]
     ]
     key_type = rows.schema[row_key].dataType.simpleString()
-    return local_table(spark, results, f"{_RESULT}, sample_row_ids array<{key_type}>")
+    return local_table(rows.sparkSession, results, f"{_RESULT}, sample_row_ids array<{key_type}>")
+
+
+def _group_handle(columns: Sequence[str]) -> Column:
+    """A hash by which the rows of a sampled group are found again, so that no value of theirs gets into a plan."""
+    return F.xxhash64(F.lit(0), *[part for name in columns for part in (named(name).isNull(), named(name))])
+
+
+def _leading(findings: DataFrame, count: int) -> DataFrame:
+    """Each rule's first `count` findings by row_key, with their `rank` and the rule's total of `failed` rows.
+
+    A task sorts its findings and deals them to `count` slots in turn, so the lowest of each slot are its first ones.
+    That is a plain aggregate, which also counts, and a task shuffles only `count` rows per rule.
+    """
+    dealt = findings.sortWithinPartitions("rule_id", "row_key").withColumns(
+        {"task": F.spark_partition_id(), "slot": F.monotonically_increasing_id() % count}
+    )
+    slots = dealt.groupBy("rule_id", "task", "slot").agg(
+        F.sum("group_size").alias("failed"),
+        F.min("row_key").alias("row_key"),
+        F.min_by("handle", "row_key").alias("handle"),
+    )
+    totalled = slots.withColumn("failed", F.sum("failed").over(Window.partitionBy("rule_id")))
+    return top_rows(totalled, ["rule_id"], ["row_key"], count)
+
+
+def _members(rows: DataFrame, groups: Sequence[Row], compared: Mapping[int, Sequence[str]], row_key: str) -> DataFrame:
+    """The rows of a few `_leading` groups of duplicates: rule_id, group_rank and row_key."""
+    places = []
+    for rule_id in sorted({group.rule_id for group in groups}):
+        handles = [group.handle for group in sorted(groups, key=lambda group: group.rank) if group.rule_id == rule_id]
+        rank = F.array_position(F.lit(handles).cast("array<bigint>"), _group_handle(compared[rule_id]))
+        places.append(F.struct(F.lit(rule_id).cast("bigint").alias("rule_id"), rank.alias("group_rank")))
+    return rows.select(F.inline(F.array(*places)), named(row_key).alias("row_key")).where("group_rank > 0")
 
 
 def with_sample_rows(results: DataFrame, rows: DataFrame, row_key: str) -> DataFrame:
@@ -200,6 +238,13 @@ def failing_values(rows: DataFrame, rules: Sequence[Rule], row_key: str) -> Data
     )
 
 
+def check_timestamps(rows: DataFrame, column: str, stamp_format: str) -> DataFrame:
+    """Add `failed`, true for a text that is not in the format, and `epoch_seconds`, the instant of one that is."""
+    read = rows.withColumn("epoch_seconds", formatted_instant(named(column), stamp_format))
+    failed = named(column).isNotNull() & F.col("epoch_seconds").isNull()
+    return read.select(*map(named, rows.columns), failed.alias("failed"), "epoch_seconds")
+
+
 def overlong_cells(rows: DataFrame, widths: Mapping[str, int], row_key: str) -> DataFrame:
     """One row per `row_key` and column whose text is longer than its width: column_name, value_length, max_length."""
     cells = [

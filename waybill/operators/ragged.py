@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from waybill.functions.columns import named
 
@@ -18,16 +20,18 @@ def union_shapes(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tables)
 
 
-def _fields(record: str) -> Column:
-    """A JSON object as a map in written order, repeated names kept; null for any other text."""
+def _parsed(record: str, shape: DataType) -> Column:
+    """A JSON object in the given shape; null for any other text."""
     # from_json ignores what follows a value. Inside a list with a closing marker, such a tail is a syntax error.
-    listed = F.from_json(F.concat(F.lit("["), named(record), F.lit(",{}]")), "array<map<string, string>>", _STRICT_JSON)
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": uuid.uuid4().hex}
+    listed = F.from_json(F.concat(F.lit("["), named(record), F.lit(",{}]")), ArrayType(shape), options)
     return F.when(F.array_size(listed) == 2, F.get(listed, 0))
 
 
 def discover_fields(rows: DataFrame, record: str, row_key: str) -> DataFrame:
     """Every field of a column of JSON objects: field_name, first_seen (row key and position) and present_rows."""
-    names = F.posexplode_outer(F.array_distinct(F.map_keys(_fields(record)))).alias("position", "field_name")
+    written = F.map_keys(_parsed(record, MapType(StringType(), StringType())))
+    names = F.posexplode_outer(F.array_distinct(written)).alias("position", "field_name")
     sightings = rows.select(named(row_key).alias("row_key"), names)
     fields = sightings.groupBy("field_name").agg(
         F.min(F.struct("row_key", "position")).alias("first_seen"), F.count("field_name").alias("present_rows")
@@ -46,12 +50,14 @@ def column_names(fields: Sequence[str], taken: Sequence[str]) -> list[str]:
     return names
 
 
-def widen(rows: DataFrame, record: str, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, then one text column per field; of a name that a record repeats, the last value counts."""
-    entries = F.col("_entries")
-    parsed = rows.select(*map(named, keep), F.reverse(F.map_entries(_fields(record))).alias("_entries"))
-    values = [
-        F.get(entries["value"], F.array_position(entries["key"], field).cast("int") - 1).alias(name)
-        for field, name in zip(fields, column_names(fields, keep), strict=True)
-    ]
-    return parsed.select(*map(named, keep), *values)
+def widen(rows: DataFrame, record: str, columns: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, then a text column for each field that `columns` names one for.
+
+    A record is parsed once for all its fields. Of a name that it repeats, the last value counts.
+    """
+    fields = _parsed(record, _texts(columns)).cast(_texts(columns.values()))
+    return rows.select(*map(named, keep), fields.alias("_fields")).select(*map(named, keep), "_fields.*")
+
+
+def _texts(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

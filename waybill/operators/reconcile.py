@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType
 
 from waybill.functions.columns import MONEY, distinct_estimate, money_total, named, text_form, total
 from waybill.functions.text import has_content, normalized
+from waybill.operators.ragged import union_shapes
 from waybill.operators.skew import lookup_join
 from waybill.storage import materialize
 
@@ -75,6 +76,22 @@ def match_keys(source: DataFrame, actual: DataFrame, key: str, by: Sequence[str]
     )
 
 
+def pair_records(source: DataFrame, revisions: DataFrame, key: str, fields: Sequence[str], order: str) -> DataFrame:
+    """Like `match_keys`, with each key's `fields` as the structs `source` and `actual`, null for a side that lacks it.
+
+    The source has one row per non-null key. The target's `revisions` are merged on the way, by highest `order`.
+    """
+    record = F.struct(*map(named, fields))
+    sides = source.select(key, record.alias("source")), revisions.select(key, record.alias("actual"), order)
+    sent, held = F.any_value("source", True), F.max_by("actual", order)
+    return union_shapes(sides).groupBy(key).agg(
+        F.count("*").alias("key_rows"),
+        match_state(sent.isNotNull(), held.isNotNull()).alias("match_state"),
+        sent.alias("source"),
+        held.alias("actual"),
+    )
+
+
 def match_counts() -> Column:
     """An aggregate over `match_keys`: a struct of the key counts by side and state, and the rows without key."""
     state = F.col("match_state")

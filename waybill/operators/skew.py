@@ -41,7 +41,7 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
     """The size of all the files behind `rows`; an input of unknown size counts as huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
@@ -49,7 +49,7 @@ def _input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` derive from so little data that no key in them can overload a task."""
-    return _input_bytes(rows) <= _setting(rows, SMALL_BYTES)
+    return input_bytes(rows) <= _setting(rows, SMALL_BYTES)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -66,27 +66,28 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan of a few files before costly work on each row. Larger inputs have enough splits as they are."""
-    if rows.isStreaming or (size := _input_bytes(rows)) > _SPLIT_BYTES:
+    if rows.isStreaming or (size := input_bytes(rows)) > _SPLIT_BYTES:
         return rows
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
     return rows.repartition(tasks) if 0 < 2 * len(rows.inputFiles()) < tasks else rows
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """Keep each key's row with the highest `order`, which must not be null. A null key is a key.
+def latest(rows: DataFrame, keys: Sequence[str], order: Column | str, **measures: Column) -> DataFrame:
+    """Keep each key's row with the highest `order`, which must not be null, and add `measures` over all its rows.
 
-    Every task reduces its rows to one per key before the shuffle. Ordered by a named column, each other column is
-    picked on its own, so that unused ones are never read; an expression is evaluated once, for the row as a whole.
+    A null key is a key. Every task reduces its rows to one per key before the shuffle. Ordered by a named column, each
+    other column is picked on its own, so that unused ones are never read; an expression is evaluated once, for the row
+    as a whole.
     """
     others = [name for name in rows.columns if name not in keys]
-    if not others:
+    if not others and not measures:
         return rows.distinct()
-    groups = rows.groupBy(*map(named, keys))
+    groups, more = rows.groupBy(*map(named, keys)), [measure.alias(name) for name, measure in measures.items()]
     if isinstance(order, str):
-        newest = groups.agg(*[F.max_by(named(name), order).alias(name) for name in others])
+        newest = groups.agg(*[F.max_by(named(name), order).alias(name) for name in others], *more)
     else:
-        newest = groups.agg(F.max_by(F.struct(*map(named, others)), order).alias("_row")).select("*", "_row.*")
-    return newest.select(*map(named, rows.columns))
+        newest = groups.agg(F.max_by(F.struct(*map(named, others)), order).alias("_row"), *more).select("*", "_row.*")
+    return newest.select(*map(named, rows.columns), *measures)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -10,20 +10,17 @@ from pyspark.sql.types import StringType, StructType
 
 from waybill.functions.columns import labels_where, total
 from waybill.functions.text import pascal_case
-from waybill.operators.catalog import TABLE, describe_tables, with_primary_keys
+from waybill.operators.catalog import ACCOUNT_OWNER, TABLE, with_primary_keys
 from waybill.operators.profile import per_column
 from waybill.operators.protect import NONE, suggested_choice
 from waybill.operators.rules import DATATYPES, Rule
-from waybill.operators.skew import lookup_join, spread, top_rows, with_positions
+from waybill.operators.skew import spread, top_rows, with_positions
 from waybill.operators.statements import screen
 
 # Confidence in a mapping proposed for a primary key column, and for any other.
 KEY_CONFIDENCE = 0.8
 OTHER_CONFIDENCE = 0.6
 
-# Databases commonly allow 1000 columns in a select list; the rest is room for the key.
-COLUMNS_PER_STATEMENT = 950
-
 # The formats, besides ISO, in which text dates are tried.
 DATE_FORMATS = ("%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y", "%d-%b-%Y", "%d-%b-%y")
 
@@ -42,7 +39,7 @@ def mappings(columns: DataFrame, constraints: DataFrame) -> DataFrame:
 
 
 def rules(columns: DataFrame, constraints: DataFrame) -> DataFrame:
-    """Propose rules from keys and types, numbered within each table in column order."""
+    """Propose rules from keys and types, numbered within each table in column order, with `params` that run as is."""
     data_type, is_pk = F.upper("data_type"), F.col("is_pk")
     earned = labels_where(
         [
@@ -55,12 +52,16 @@ def rules(columns: DataFrame, constraints: DataFrame) -> DataFrame:
     proposed = with_primary_keys(columns, constraints).select(
         *TABLE, "column_name", "column_order", F.posexplode(earned).alias("nth", "rule_type")
     )
+    name, is_duplicate = F.col("column_name"), F.col("rule_type") == "duplicate"
+    datatype = F.when(F.col("rule_type") == "datatype", "number").alias("datatype")
+    tested = [F.when(~is_duplicate, name).alias("column"), F.when(is_duplicate, F.array(name)).alias("columns")]
     return with_positions(proposed, TABLE, ["column_order", "nth"]).select(
         *TABLE,
         F.col("position").cast("int").alias("rule_no"),
         "column_name",
         "rule_type",
-        F.when(F.col("rule_type") == "datatype", "number").alias("datatype"),
+        datatype,
+        F.to_json(F.struct(*tested, datatype), {"ignoreNullFields": "true"}).alias("params"),
     )
 
 
@@ -108,14 +109,11 @@ def _quoted(identifier: Column | str) -> Column:
     return F.concat(quote, F.replace(identifier, quote, F.lit('""')), quote)
 
 
-def extraction_statements(
-    columns: DataFrame, constraints: DataFrame, columns_per_statement: int = COLUMNS_PER_STATEMENT
-) -> DataFrame:
-    """Draft a SELECT for every table, with what an engineer needs to run it well.
+def extraction_statements(columns: DataFrame, constraints: DataFrame) -> DataFrame:
+    """Draft one SELECT of all columns for every table, with what an engineer needs to run it well.
 
-    A table too wide for one statement gets several parts, each with the primary key. split_column is a numeric key
-    column on which the fetch can be divided, change_column a last-update stamp for delta extracts, protected_columns
-    those to encrypt, and `allowed` the verdict of the read-only screen.
+    split_column is a numeric key column on which the fetch can be divided, change_column a last-update stamp for delta
+    extracts, protected_columns those to encrypt, and `allowed` the verdict of the statement audit.
     """
     name, data_type, order = F.col("column_name"), F.upper("data_type"), F.col("column_order")
 
@@ -125,19 +123,15 @@ def extraction_statements(
     def all_where(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, order)))["column_name"]
 
-    numbered = with_positions(with_primary_keys(columns, constraints), TABLE, ["column_order"])
-    part_no = F.ceil(F.col("position") / columns_per_statement).cast("int").alias("part_no")
+    select_list = F.array_join(F.transform(all_where(F.lit(True)), _quoted), ", ")
+    table = F.concat_ws(".", _quoted(F.nullif("owner_name", F.lit(ACCOUNT_OWNER))), _quoted("table_name"))
     stamps_changes = data_type.rlike("^(DATE$|TIMESTAMP)") & name.rlike("(?i)update|modif|chang")
-    parts = numbered.groupBy(*TABLE, part_no).agg(
-        all_where(F.lit(True)).alias("selected"),
+    drafts = with_primary_keys(columns, constraints).groupBy(*TABLE).agg(
+        F.format_string("SELECT %s FROM %s", select_list, table).alias("sql_text"),
         first_where(F.col("is_pk") & data_type.startswith("NUMBER")).alias("split_column"),
         first_where(stamps_changes).alias("change_column"),
         all_where(suggested_choice(name) != NONE).alias("protected_columns"),
     )
-    keyed = lookup_join(parts, describe_tables(columns, constraints), TABLE, keys_like=columns)
-    select_list = F.array_join(F.transform(F.array_union("selected", "pk_columns"), _quoted), ", ")
-    sql_text = F.format_string("SELECT %s FROM %s.%s", select_list, *map(_quoted, TABLE)).alias("sql_text")
-    drafts = keyed.select(*TABLE, "part_no", sql_text, "split_column", "change_column", "protected_columns")
     return screen(drafts, "sql_text").drop("reason")
 
 

@@ -2,7 +2,7 @@
 
 A job takes `(spark, data_dir)` and returns its report as a DataFrame. Jobs that store something also take `out`, by
 default a new folder under `spark.checkpoint.dir`. An output folder belongs to one run: starting a job in it again
-keeps what is complete and does only the rest.
+keeps what is complete and does only the rest, and raises StaleOutputError if what is there came from other input.
 
 Where a report can be stated in SQL, `sql/<job>.sql` states it for DuckDB, and the tests hold the job to it.
 """

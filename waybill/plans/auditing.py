@@ -9,7 +9,7 @@ from waybill.operators import audit
 from waybill.sources.audit_trail import AuditTrail
 from waybill.sources.logs import KeyedTable
 from waybill.sources.tables import read_table
-from waybill.storage import work_folder
+from waybill.storage import publish, work_folder
 
 
 def audit_append(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -49,13 +49,30 @@ def audit_anchor_emit(spark: SparkSession, data_dir: str, *, out: str | None = N
 
     If a day's head has changed since the last run, the new anchor is appended and the old one stays on record.
     """
-    anchors = audit.daily_anchors(read_table(spark, data_dir, "audit_log"))
-    folder = f"{out or work_folder(spark, 'audit')}/anchors"
-    recorded = KeyedTable(spark, folder, anchors.schema, ["chain_id", "anchor_date"])
-    recorded.upsert_changes(anchors)
+    recorded = anchor_table(spark, out or work_folder(spark, "audit"))
+    recorded.upsert_changes(audit.daily_anchors(read_table(spark, data_dir, "audit_log")))
     return recorded.read()
 
 
+def anchor_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The anchors that `audit_anchor_emit` keeps in its output folder."""
+    return KeyedTable(spark, f"{folder}/anchors", audit.ANCHOR_SCHEMA, ["chain_id", "anchor_date"])
+
+
+def verify_anchors(anchors: DataFrame, log: DataFrame, out: str) -> DataFrame:
+    """Store a finding for each daily anchor, and tell up to which day each chain of `log` still matches them."""
+    return audit.anchored_through(publish(audit.check_anchors(anchors, log), f"{out}/anchor_findings"))
+
+
+def check_emitted_anchors(spark: SparkSession, data_dir: str, *, emitted: str, out: str | None = None) -> DataFrame:
+    """Check the audit log against every anchor that `audit_anchor_emit` has put into the folder `emitted`."""
+    on_record = anchor_table(spark, emitted).changes
+    if not on_record.parts():
+        raise FileNotFoundError(f"no anchors have been emitted into {emitted}")
+    log = read_table(spark, data_dir, "audit_log")
+    return verify_anchors(on_record.read().drop("part"), log, out or work_folder(spark, "audit"))
+
+
 def audit_anchor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the anchors that jobs recorded, to catch chains that were cut, deleted or rewritten and still verify."""
     jobs = read_table(spark, data_dir, "job_runs")

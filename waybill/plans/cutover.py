@@ -1,8 +1,8 @@
 """Keep the migration's results current while extracts go on arriving during cutover.
 
 A job streams its tables from where they lie and stops when it has caught up. Started again with the same `out`, it
-reads only the files that have arrived since. With `deliveries` it rehearses that instead: a copy of each table arrives
-in so many parts, and the streams are stopped and restarted between them. The results are the same either way.
+reads only the files that have arrived since. A backlog is taken in micro-batches of `batch_bytes`, and the results do
+not depend on that.
 """
 
 from __future__ import annotations
@@ -19,53 +19,42 @@ from waybill.literals import local_table
 from waybill.operators.mapping import approved_mappings, conform
 from waybill.operators.protect import AEAD
 from waybill.operators.rules import load_rules
-from waybill.plans.inputs import CURRENT_VERSION, INVOICES, REHEARSAL_KEYS, SUPPLIERS
+from waybill.plans.inputs import CURRENT_VERSION, INVOICES, SUPPLIERS
 from waybill.plans.loading import supplier_target
 from waybill.session import side_by_side
 from waybill.sources.bronze import Bronze
 from waybill.sources.tables import SCHEMAS, read_table, table_path
 from waybill.storage import publish, work_folder
 from waybill.streaming import stages
-from waybill.streaming.feeds import Feed, Replay, catch_up
+from waybill.streaming.feeds import BATCH_BYTES, Feed, drain
 
 LIVE_SUPPLIER_GOLD = """
     vendor_id bigint, row_id bigint, revisions bigint, supplier_number string, supplier_name string, tax_id string,
     email string, country string, supplier_type string, status string"""
 
-# The column in whose order each table is replayed.
-ARRIVAL_ORDER = {
-    SUPPLIERS: "row_id",
-    INVOICES: "row_id",
-    "target_invoices": "target_id",
-    "load_records": "submit_id",
-    "audit_log": "audit_id",
-}
 
-
-def _feed(spark: SparkSession, data_dir: str, table: str, out: str, deliveries: int | None) -> Feed:
-    if deliveries:
-        return Replay(read_table(spark, data_dir, table), f"{out}/feeds/{table}", ARRIVAL_ORDER[table], deliveries)
-    return Feed(spark, table_path(data_dir, table), SCHEMAS[table])
+def _arriving(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None) -> DataFrame:
+    return Feed(spark, table_path(data_dir, table), SCHEMAS[table]).stream(batch_bytes)
 
 
 def _frozen(spark: SparkSession, data_dir: str, table: str, out: str) -> DataFrame:
     """A configuration table as it was at the run's first start; state built by one version means nothing to another."""
-    return publish(read_table(spark, data_dir, table), f"{out}/frozen/{table}")
+    return publish(read_table(spark, data_dir, table), f"{out}/frozen/{table}", keep_existing=True)
 
 
 def stream_bronze_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
-    keys: Keyring = REHEARSAL_KEYS,
-    deliveries: int | None = 3,
+    keys: Keyring | None = None,
+    batch_bytes: int = BATCH_BYTES,
     out: str | None = None,
 ) -> DataFrame:
     """Land arriving invoices in encrypted Bronze exactly once, and total each extraction as re-read."""
-    out = out or work_folder(spark, "cutover")
-    feed, bronze = _feed(spark, data_dir, INVOICES, out, deliveries), Bronze(spark, out, "invoices")
-    catch_up([feed], stages.land_in_bronze(feed.stream(), bronze, {"remit_iban": AEAD}, keys, out))
-    plain = bronze.read_plain(keys) if bronze.versions() else local_table(spark, [], feed.schema)
+    out, keys = out or work_folder(spark, "cutover"), keys or Keyring.from_environment()
+    invoices, bronze = _arriving(spark, data_dir, INVOICES, batch_bytes), Bronze(spark, out, "invoices")
+    drain(stages.land_in_bronze(invoices, bronze, {"remit_iban": AEAD}, keys, out))
+    plain = bronze.read_plain(keys) if bronze.versions() else local_table(spark, [], invoices.schema)
     return plain.groupBy("extract_no").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("row_id").alias("distinct_rows"),
@@ -76,28 +65,28 @@ def stream_bronze_ingest(
 
 
 def stream_dq_daily(
-    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, out: str | None = None
+    spark: SparkSession, data_dir: str, *, batch_bytes: int = BATCH_BYTES, out: str | None = None
 ) -> DataFrame:
     """Keep running data-quality counts per rule and day while invoices arrive, by rules frozen at the first start."""
     out = out or work_folder(spark, "cutover")
-    feed = _feed(spark, data_dir, INVOICES, out, deliveries)
-    dated = feed.stream().withColumn("update_day", F.col("last_update_date").cast("date"))
+    invoices = _arriving(spark, data_dir, INVOICES, batch_bytes)
+    dated = invoices.withColumn("update_day", F.col("last_update_date").cast("date"))
     rules = load_rules(_frozen(spark, data_dir, "dq_rules", out), INVOICES)
     counts = stages.count_rule_failures(dated, rules, ["update_day"], "row_id", out)
-    catch_up([feed], counts.writer)
+    drain(counts.writer)
     return counts.table.read().select("rule_id", "update_day", "passed", "failed", "first_failed_row_id")
 
 
 def stream_duplicate_invoices(
-    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, out: str | None = None
+    spark: SparkSession, data_dir: str, *, batch_bytes: int = BATCH_BYTES, out: str | None = None
 ) -> DataFrame:
     """Raise an alert when a supplier's invoice number arrives under a second id, however far apart the two are."""
     out = out or work_folder(spark, "cutover")
-    feed = _feed(spark, data_dir, INVOICES, out, deliveries)
-    identified = feed.stream().dropna(subset=["invoice_id", "vendor_id"])
+    invoices = _arriving(spark, data_dir, INVOICES, batch_bytes)
+    identified = invoices.dropna(subset=["invoice_id", "vendor_id"])
     numbered = identified.withColumn("match_num", normalized("invoice_num")).where(F.col("match_num") != "")
     alerts = stages.alert_on_duplicates(numbered, ["vendor_id", "match_num"], "invoice_id", "last_update_date", out)
-    catch_up([feed], alerts.writer)
+    drain(alerts.writer)
     return alerts.table.read().withColumnsRenamed({"distinct_keys": "invoices", "last_seen": "last_update"})
 
 
@@ -106,64 +95,61 @@ def stream_map_to_gold(
     data_dir: str,
     *,
     version: int = CURRENT_VERSION,
-    deliveries: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
     out: str | None = None,
 ) -> DataFrame:
     """Keep one Gold record per supplier current while revisions arrive, by mappings frozen at the first start."""
     out = out or work_folder(spark, "cutover")
-    feed, field_mappings, xrefs = side_by_side(
-        spark,
-        partial(_feed, spark, data_dir, SUPPLIERS, out, deliveries),
-        partial(_frozen, spark, data_dir, "field_mappings", out),
-        partial(_frozen, spark, data_dir, "xrefs", out),
+    suppliers = _arriving(spark, data_dir, SUPPLIERS, batch_bytes)
+    field_mappings, xrefs = side_by_side(
+        spark, *[partial(_frozen, spark, data_dir, table, out) for table in ("field_mappings", "xrefs")]
     )
     mappings = approved_mappings(field_mappings, SUPPLIERS, version)
-    gold = stages.keep_gold_current(feed.stream(), mappings, xrefs, "vendor_id", "row_id", f"{out}/gold")
-    quarantine = stages.quarantine_unkeyed(feed.stream(), "vendor_id", f"{out}/quarantine")
-    catch_up([feed], gold.writer, quarantine)
+    gold = stages.keep_gold_current(suppliers, mappings, xrefs, "vendor_id", "row_id", f"{out}/gold")
+    quarantine = stages.quarantine_unkeyed(suppliers, "vendor_id", f"{out}/quarantine")
+    drain(gold.writer, quarantine)
     return conform(gold.table.read(), LIVE_SUPPLIER_GOLD)
 
 
 def stream_load_upsert(
-    spark: SparkSession, data_dir: str, *, deliveries: int | None = 2, out: str | None = None
+    spark: SparkSession, data_dir: str, *, batch_bytes: int | None = None, out: str | None = None
 ) -> DataFrame:
     """Load supplier submissions as they arrive, once per idempotency key, and return the final store.
 
-    Submissions must arrive whole and in order; give `deliveries=None` for a table that is known to grow that way.
+    Submissions must arrive whole and in order, so a batch takes all that has arrived. Give `batch_bytes` only if that
+    also holds from file to file.
     """
     out = out or work_folder(spark, "cutover")
-    feed, target = _feed(spark, data_dir, "load_records", out, deliveries), supplier_target(spark, f"{out}/target")
-    catch_up([feed], stages.load_submissions(feed.stream(), target, out))
+    target = supplier_target(spark, f"{out}/target")
+    drain(stages.load_submissions(_arriving(spark, data_dir, "load_records", batch_bytes), target, out))
     return target.records().select(*target.fields, "record_id", "idempotency_key")
 
 
 def stream_reconcile(
-    spark: SparkSession, data_dir: str, *, deliveries: int | None = None, out: str | None = None
+    spark: SparkSession, data_dir: str, *, batch_bytes: int = BATCH_BYTES, out: str | None = None
 ) -> DataFrame:
     """Match arriving source invoices with arriving read-back records, whichever side comes first."""
     out = out or work_folder(spark, "cutover")
-    source, target = side_by_side(
-        spark, *[partial(_feed, spark, data_dir, table, out, deliveries) for table in (INVOICES, "target_invoices")]
-    )
+    source, target = (_arriving(spark, data_dir, table, batch_bytes) for table in (INVOICES, "target_invoices"))
     matches = stages.match_sides(
-        source.stream().selectExpr("invoice_id", "row_id AS revision", "amount AS value"),
-        target.stream().selectExpr("invoice_id", "target_id AS revision", "amount AS value"),
+        source.selectExpr("invoice_id", "row_id AS revision", "amount AS value"),
+        target.selectExpr("invoice_id", "target_id AS revision", "amount AS value"),
         "invoice_id",
         out,
     )
-    catch_up([source, target], matches.writer)
+    drain(matches.writer)
     return matches.table.read().toDF("invoice_id", "match_state", "last_row_id", "last_target_id", "amount_ok")
 
 
 def stream_audit_verify(
-    spark: SparkSession, data_dir: str, *, deliveries: int | None = 2, out: str | None = None
+    spark: SparkSession, data_dir: str, *, batch_bytes: int | None = None, out: str | None = None
 ) -> DataFrame:
     """Verify audit entries as they are appended, keeping the last point of each chain that can still be trusted.
 
-    A chain's entries must arrive in order; give `deliveries=None` for a table that is known to grow that way.
+    A chain's entries must arrive in order, so a batch takes all that has arrived. Give `batch_bytes` only if that also
+    holds from file to file.
     """
     out = out or work_folder(spark, "cutover")
-    feed = _feed(spark, data_dir, "audit_log", out, deliveries)
-    chains = stages.follow_audit_chains(feed.stream(), out)
-    catch_up([feed], chains.writer)
+    chains = stages.follow_audit_chains(_arriving(spark, data_dir, "audit_log", batch_bytes), out)
+    drain(chains.writer)
     return chains.table.read()

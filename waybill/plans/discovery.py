@@ -1,4 +1,7 @@
-"""Explore the source database through its dictionary, and propose how to migrate it. No source row is read."""
+"""Explore the source database through its dictionary, and propose how to migrate it. No source row is read.
+
+The dictionary is read from `data_dir`, or, if a job is given a `source`, harvested from that source's catalog views.
+"""
 
 from __future__ import annotations
 
@@ -7,52 +10,102 @@ from pyspark.sql import functions as F
 
 from waybill.operators import catalog, suggest
 from waybill.plans.inputs import file_for_review
+from waybill.sources.dictionary import ALL_OWNERS, harvest_dictionary
+from waybill.sources.relational import Source
 from waybill.sources.tables import read_table
+from waybill.storage import work_folder
 
 
 def _dictionary(
-    spark: SparkSession, data_dir: str, owner: str | None = None, table: str | None = None
+    spark: SparkSession, data_dir: str, source: Source | None, owner: str | None, table: str | None = None
 ) -> list[DataFrame]:
-    views = (read_table(spark, data_dir, name) for name in ("dict_columns", "dict_constraints"))
-    return [catalog.narrowed(view, owner, table) for view in views]
+    """The columns and constraints. From a source, no `owner` means the account's own tables, and '*' all."""
+    if source:
+        views = harvest_dictionary(spark, source, owner, work_folder(spark, "dictionary"))
+    else:
+        views = [read_table(spark, data_dir, name) for name in ("dict_columns", "dict_constraints")]
+    chosen = None if owner == ALL_OWNERS else owner
+    return [catalog.with_account_owner(catalog.narrowed(view, chosen, table)) for view in views]
+
+
+def harvest_catalog(spark: SparkSession, data_dir: str, *, source: Source, owner: str | None = None) -> DataFrame:
+    """Copy a source's dictionary into `data_dir`, and list each column with the constraints that name it.
+
+    Without an `owner`, the account's own views are read. '*' stands for all owners.
+    """
+    columns, constraints = harvest_dictionary(spark, source, owner, data_dir)
+    shown = columns.select(*catalog.COLUMN, "column_no", "data_type", "comment_text")
+    return catalog.with_constraint_names(shown, constraints)
 
 
 def discover_schema(
-    spark: SparkSession, data_dir: str, *, owner: str | None = None, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: Source | None = None,
+    owner: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Build the column dictionary, with primary keys, lengths and a suggested encryption for each column.
 
     If a `table` is named, its columns come in their order.
     """
-    described = catalog.describe_columns(*_dictionary(spark, data_dir, owner, table))
+    described = catalog.describe_columns(*_dictionary(spark, data_dir, source, owner, table))
     return described.orderBy("owner_name", F.asc_nulls_last("column_no")) if table else described
 
 
-def catalog_tables(spark: SparkSession, data_dir: str, *, owner: str | None = None) -> DataFrame:
+def catalog_tables(
+    spark: SparkSession, data_dir: str, *, source: Source | None = None, owner: str | None = None
+) -> DataFrame:
     """List each owner's tables in name order, with their width and primary key."""
-    return catalog.list_tables(*_dictionary(spark, data_dir, owner))
+    return catalog.list_tables(*_dictionary(spark, data_dir, source, owner))
 
 
-def catalog_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_load_order(
+    spark: SparkSession, data_dir: str, *, source: Source | None = None, owner: str | None = None
+) -> DataFrame:
     """Order all tables into migration waves by their foreign keys, and flag those that cycles block."""
-    return catalog.load_order(*_dictionary(spark, data_dir))
+    return catalog.load_order(*_dictionary(spark, data_dir, source, owner))
 
 
-def catalog_extraction_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_extraction_scope(
+    spark: SparkSession, data_dir: str, *, source: Source | None = None, owner: str | None = None
+) -> DataFrame:
     """List for each table all tables that must be extracted with it."""
-    return catalog.extraction_scope(*_dictionary(spark, data_dir))
+    return catalog.extraction_scope(*_dictionary(spark, data_dir, source, owner))
 
 
-def suggest_mappings(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def suggest_mappings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: Source | None = None,
+    owner: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
     """Propose a target field and a confidence for every source column."""
-    return file_for_review(suggest.mappings(*_dictionary(spark, data_dir)), "mapping", out)
+    return file_for_review(suggest.mappings(*_dictionary(spark, data_dir, source, owner)), "mapping", out)
 
 
-def suggest_dq_rules(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Propose data-quality rules for every table from its keys and column types."""
-    return file_for_review(suggest.rules(*_dictionary(spark, data_dir)), "dq_rule", out)
+def suggest_dq_rules(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: Source | None = None,
+    owner: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Propose data-quality rules for every table from its keys and column types, stored with params that run."""
+    return file_for_review(suggest.rules(*_dictionary(spark, data_dir, source, owner)), "dq_rule", out).drop("params")
 
 
-def suggest_extraction_sql(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def suggest_extraction_sql(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: Source | None = None,
+    owner: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
     """Draft a read-only extraction statement for every table, with hints on how to split and protect it."""
-    return file_for_review(suggest.extraction_statements(*_dictionary(spark, data_dir)), "sql", out)
+    return file_for_review(suggest.extraction_statements(*_dictionary(spark, data_dir, source, owner)), "sql", out)

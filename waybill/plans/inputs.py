@@ -8,7 +8,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.keys import Keyring
 from waybill.operators.rules import Rule, load_rules
 from waybill.operators.skew import latest
 from waybill.session import side_by_side
@@ -21,9 +20,6 @@ INVOICES = "erp_invoices"
 # The mapping version that is in force.
 CURRENT_VERSION = 2
 
-# Public keys for dry runs on invented data. Real data needs `keys=Keyring.from_secret(...)`.
-REHEARSAL_KEYS = Keyring.for_rehearsal("v1")
-
 
 def current(rows: DataFrame, key: str, order: str = "row_id") -> DataFrame:
     """The newest revision of each non-null key."""

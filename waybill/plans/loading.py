@@ -16,7 +16,7 @@ from waybill.plans.inputs import INVOICES, current_invoices, current_suppliers,
 from waybill.sources import payload_files
 from waybill.sources.tables import read_table
 from waybill.sources.target import Target
-from waybill.storage import work_folder
+from waybill.storage import StaleOutputError, work_folder
 
 SUPPLIER_RECORD = """
     supplier_number string, supplier_name string, tax_id string, country string, credit_limit decimal(18,2)"""
@@ -152,14 +152,19 @@ def load_replay_failed(spark: SparkSession, data_dir: str, *, out: str | None =
     return outcomes.select("record_id", "idempotency_key", "supplier_number", "outcome", "recovered_by")
 
 
-def load_merge_invoices(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Upsert the extracted invoices into a copy of the populated target, and tell what happened to each record."""
-    target = invoice_target(spark, out or work_folder(spark, "merge"))
+def load_merge_invoices(
+    spark: SparkSession, data_dir: str, *, idempotency_key: str = "merge-invoices", out: str | None = None
+) -> DataFrame:
+    """Upsert the extracted invoices into a copy of the populated target, and tell what happened to each record.
+
+    Changed invoices need a new `idempotency_key`; under a used one they raise StaleOutputError.
+    """
+    out, invoices = out or work_folder(spark, "merge"), read_table(spark, data_dir, INVOICES)
+    target = invoice_target(spark, out)
+    if target.conflicts(invoices, idempotency_key, order_by="row_id"):
+        raise StaleOutputError(f"the load {idempotency_key!r} in {out}")
     target.seed(stored_invoices(spark, data_dir))
-    target.submit(read_table(spark, data_dir, INVOICES), "merge-invoices", order_by="row_id")
-    written = F.col("idempotency_key").isNotNull()
-    merged = load.merge_actions(target.records(as_of=0), target.records(), target.key, target.fields, written)
-    return merged.select(*target.fields, "merge_action")
+    return target.merge_actions(target.submit(invoices, idempotency_key, order_by="row_id").first().submit_id)
 
 
 def load_payload_files(

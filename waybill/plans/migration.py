@@ -17,20 +17,21 @@ from pyspark.sql.types import StructType
 from waybill.functions.columns import money_total, total
 from waybill.functions.text import trimmed
 from waybill.keys import Keyring
-from waybill.literals import collect_config
 from waybill.operators import quality
 from waybill.operators.mapping import FieldMapping, apply_mappings, approved_mappings, conform, resolve
 from waybill.operators.protect import AEAD, AEAD_BLIND_INDEX
 from waybill.operators.ragged import union_shapes
+from waybill.operators.reconcile import pair_records
 from waybill.operators.rules import load_rules
 from waybill.operators.skew import spread
-from waybill.plans.inputs import CURRENT_VERSION, INVOICES, REHEARSAL_KEYS, SUPPLIERS, current
+from waybill.plans.inputs import CURRENT_VERSION, INVOICES, SUPPLIERS, current
 from waybill.plans.loading import invoice_target
 from waybill.session import background, side_by_side
 from waybill.sources.bronze import Bronze
+from waybill.sources.evidence import newest_evidence
 from waybill.sources.tables import read_table
 from waybill.sources.target import Target
-from waybill.storage import work_folder
+from waybill.storage import StaleOutputError, publish, work_folder
 from waybill.workflows import Run
 
 SUPPLIER_CHOICES = {"vendor_name": AEAD, "tax_id": AEAD_BLIND_INDEX}
@@ -58,7 +59,11 @@ def run_supplier_migration(
     run = Run(spark, out)
     rules, mappings = load_rules(dq_rules, SUPPLIERS), approved_mappings(field_mappings, SUPPLIERS, version)
     run.freeze({"version": version, "rules": rules, "mappings": mappings})
-    bronze = run.extract(spread(source), "suppliers", SUPPLIER_CHOICES, keys)
+    bronze, xrefs = side_by_side(
+        spark,
+        partial(run.extract, spread(source), "suppliers", SUPPLIER_CHOICES, keys),
+        partial(publish, xrefs, f"{out}/configuration/xrefs"),
+    )
     suppliers = bronze.read_plain(keys, run.batch)
 
     def check() -> DataFrame:
@@ -72,7 +77,9 @@ def run_supplier_migration(
         gold = run.table("gold", to_gold)
         target = Target(spark, f"{out}/target", gold.drop("row_id").schema, "supplier_name", SUPPLIER_REQUIRED)
         loaded = run.load(target, gold, order_by="row_id")
-        return {"load": loaded, "reconcile": run.reconcile(gold, target.records(), target.key, loaded.rejected).first()}
+        # No record is ever deleted, so the stored revisions have the same keys as the records merged from them.
+        summary = run.reconcile(gold, target.revisions(), target.key, loaded.rejected)
+        return {"load": loaded, "reconcile": summary.first()}
 
     rule_results, moved, manifest = side_by_side(spark, check, move, bronze.manifests().first)
     run.audit("suppliers", {"extract": manifest, **moved})
@@ -91,16 +98,21 @@ def run_supplier_migration(
 def run_invoice_migration(
     invoices: DataFrame, suppliers: DataFrame, held: DataFrame, *, keys: Keyring, out: str
 ) -> DataFrame:
-    """Migrate invoices into a copy of a target that has `held`, and return the stored control totals per currency."""
+    """Migrate invoices into a copy of a target that has `held`, and return the stored control totals per currency.
+
+    The store has the fields of both, so a record that no invoice replaces keeps all of its own.
+    """
     spark = invoices.sparkSession
     run = Run(spark, out)
-    target = Target(spark, f"{out}/target", StructType.fromDDL(INVOICE_GOLD), "invoice_id", INVOICE_REQUIRED)
-    existing = conform(current(held, target.key, "target_id"), INVOICE_GOLD)
+    layout = StructType.fromDDL(INVOICE_GOLD)
+    layout = StructType([*layout, *(column for column in held.schema.toNullable() if column.name not in layout.names)])
+    target = Target(spark, f"{out}/target", layout, "invoice_id", INVOICE_REQUIRED)
+    existing = conform(current(held, target.key, "target_id"), layout)
     invoice_bronze, supplier_bronze, _ = side_by_side(
         spark,
         lambda: run.extract(spread(invoices), "invoices", INVOICE_CHOICES, keys),
         lambda: run.extract(suppliers.select("row_id", "vendor_id", "vendor_number"), "supplier_numbers", {}, keys),
-        lambda: run.stage("copy-target", lambda: target.seed(existing)),
+        lambda: run.seed(target, existing),
     )
     # No Gold field is encrypted, so the stored form serves and remit_iban stays sealed throughout.
     extracted = invoice_bronze.read()
@@ -109,7 +121,8 @@ def run_invoice_migration(
         master = current(supplier_bronze.read(), "vendor_id")
         numbers = master.selectExpr("vendor_id", "vendor_number AS supplier_number")
         cleaned = {"invoice_num": trimmed("invoice_num"), "currency": F.upper("currency")}
-        return conform(resolve(current(extracted, target.key).withColumns(cleaned), numbers, "vendor_id"), INVOICE_GOLD)
+        newest = current(extracted, target.key).withColumns(cleaned)
+        return conform(resolve(newest, numbers, "vendor_id", keys_like=extracted), INVOICE_GOLD)
 
     def unkeyed() -> DataFrame:
         return extracted.where(F.col(target.key).isNull()).withColumn("reason", F.lit("no invoice_id"))
@@ -120,20 +133,17 @@ def run_invoice_migration(
         lambda: run.table("unkeyed", unkeyed),
         invoice_bronze.manifests().first,
     )
-    loaded = run.load(target, gold, order_by=target.key)
-    stored = target.records()
-    totals = _totals_by_currency(gold, stored, target.errors())
-    summary = run.reconcile(gold, stored, target.key, loaded.rejected, totals)
+    loaded = run.load(target, conform(gold, layout), order_by=target.key)
+    compared = ["currency", "amount"]
+    pairs = run.table("read_back", lambda: pair_records(gold, target.revisions(), target.key, compared, "part"))
+    totals = _totals_by_currency(pairs, target.errors())
+    summary = run.prove(pairs, target.key, loaded.rejected, totals)
     run.audit("invoices", {"extract": manifest, "load": loaded, "reconcile": summary.first()})
-    return spark.read.schema(totals.schema).parquet(f"{run.evidence}/control_totals")
+    return spark.read.schema(totals.schema).parquet(f"{newest_evidence(spark, run.evidence)}/control_totals")
 
 
-def _totals_by_currency(gold: DataFrame, stored: DataFrame, rejected: DataFrame) -> DataFrame:
+def _totals_by_currency(pairs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Count each record under its own currency, and tell whether the other side has its id under any."""
-    record = F.struct("currency", "amount")
-    pairs = gold.select("invoice_id", record.alias("source")).join(
-        stored.select("invoice_id", record.alias("actual")), "invoice_id", "full"
-    )
 
     def side(own: str, other: str) -> Column:
         facts = F.struct(F.lit(own).alias("side"), f"{own}.currency", f"{own}.amount", F.isnull(other).alias("alone"))
@@ -162,12 +172,17 @@ def run_staged_migration(
 
     Batches load strictly in ascending order. Meanwhile later ones are extracted, and earlier ones are reconciled
     against the store as they left it. `on_stored` is given the extract_no once a batch is in the store and before the
-    ledger records it.
+    ledger records it. If a finished batch has gained or lost rows since, StaleOutputError is raised.
     """
     spark = invoices.sparkSession
     target = invoice_target(spark, f"{out}/target")
-    numbers = sorted(row[0] for row in collect_config(invoices.select("extract_no").distinct(), "extractions"))
-    runs = {number: Run(spark, out, batch=f"extract-{number}") for number in numbers}
+    # One row for each batch that is to be run.
+    sizes = dict(sorted(invoices.groupBy("extract_no").count().collect()))
+    runs = {number: Run(spark, out, batch=f"extract-{number}") for number in sizes}
+    bronze = Bronze(spark, out, "invoices")
+    finished = {run.batch: sizes[number] for number, run in runs.items() if run.has_reconciled()}
+    if finished and dict(bronze.manifests(*finished).select("version_id", "row_count").collect()) != finished:
+        raise StaleOutputError(out)
 
     def extract(number: int) -> DataFrame:
         run, rows = runs[number], invoices.where(F.col("extract_no") == number)
@@ -185,7 +200,7 @@ def run_staged_migration(
             reconciliations.append(start(reconcile, run, batch, loaded))
     for reconciliation in reconciliations:
         reconciliation.result()
-    return _stored_by_batch(Bronze(spark, out, "invoices"), target)
+    return _stored_by_batch(bronze, target)
 
 
 def _stored_by_batch(bronze: Bronze, target: Target) -> DataFrame:
@@ -212,21 +227,22 @@ def migrate_suppliers(
     data_dir: str,
     *,
     version: int = CURRENT_VERSION,
-    keys: Keyring = REHEARSAL_KEYS,
+    keys: Keyring | None = None,
     out: str | None = None,
 ) -> DataFrame:
     """Migrate the supplier master end to end, from encrypted Bronze to a verified audit chain."""
     config = {name: read_table(spark, data_dir, name) for name in ("dq_rules", "field_mappings", "xrefs")}
     source, out = read_table(spark, data_dir, SUPPLIERS), out or work_folder(spark, "migration")
-    return run_supplier_migration(source, **config, version=version, keys=keys, out=out)
+    return run_supplier_migration(source, **config, version=version, keys=keys or Keyring.from_environment(), out=out)
 
 
 def migrate_invoices(
-    spark: SparkSession, data_dir: str, *, keys: Keyring = REHEARSAL_KEYS, out: str | None = None
+    spark: SparkSession, data_dir: str, *, keys: Keyring | None = None, out: str | None = None
 ) -> DataFrame:
     """Migrate the invoices into a target that already holds many, and prove it with control totals per currency."""
     tables = (read_table(spark, data_dir, name) for name in (INVOICES, SUPPLIERS, "target_invoices"))
-    return run_invoice_migration(*tables, keys=keys, out=out or work_folder(spark, "migration"))
+    keys, out = keys or Keyring.from_environment(), out or work_folder(spark, "migration")
+    return run_invoice_migration(*tables, keys=keys, out=out)
 
 
 class PlannedStop(Exception):
@@ -234,7 +250,7 @@ class PlannedStop(Exception):
 
 
 def migration_restart(
-    spark: SparkSession, data_dir: str, *, keys: Keyring = REHEARSAL_KEYS, out: str | None = None
+    spark: SparkSession, data_dir: str, *, keys: Keyring | None = None, out: str | None = None
 ) -> DataFrame:
     """Rehearse recovery: stop a staged migration at its worst moment, start it again, and show what is stored.
 
@@ -248,7 +264,7 @@ def migration_restart(
             stops.clear()
             raise PlannedStop
 
-    out = out or work_folder(spark, "migration")
+    keys, out = keys or Keyring.from_environment(), out or work_folder(spark, "migration")
     start = partial(run_staged_migration, invoices, keys=keys, out=out, on_stored=stop_once)
     with suppress(PlannedStop):
         start()

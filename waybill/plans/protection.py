@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waybill.keys import Keyring
 from waybill.operators import matching, profile, protect
 from waybill.operators.skew import spread
-from waybill.plans.inputs import REHEARSAL_KEYS, SUPPLIERS, current_invoices, current_suppliers, per_dataset
+from waybill.plans.inputs import SUPPLIERS, current_invoices, current_suppliers, per_dataset
 from waybill.sources.bronze import Bronze
 from waybill.sources.tables import read_table
 from waybill.storage import publish, work_folder
@@ -21,10 +21,10 @@ CODES = ("country", "vendor_type", "status")
 
 
 def protect_suggested_columns(
-    spark: SparkSession, data_dir: str, *, keys: Keyring = REHEARSAL_KEYS, version: str = "full", out: str | None = None
+    spark: SparkSession, data_dir: str, *, keys: Keyring | None = None, version: str = "full", out: str | None = None
 ) -> DataFrame:
     """Write the extracted tables to Bronze as their column names suggest, and report what each column then holds."""
-    root = out or work_folder(spark, "protect")
+    root, keys = out or work_folder(spark, "protect"), keys or Keyring.from_environment()
 
     def protected(dataset: str, rows: DataFrame) -> DataFrame:
         bronze, choices = Bronze(spark, root, dataset), protect.suggested_choices(rows)
@@ -57,14 +57,16 @@ def blind_index_eligibility(spark: SparkSession, data_dir: str, *, min_distinct_
     return profile.index_eligibility(candidates, min_distinct_share)
 
 
-def blind_index_duplicates(spark: SparkSession, data_dir: str, *, keys: Keyring = REHEARSAL_KEYS) -> DataFrame:
+def blind_index_duplicates(spark: SparkSession, data_dir: str, *, keys: Keyring | None = None) -> DataFrame:
     """Find suppliers that share a tax id, bank account or email, comparing only blind indexes."""
+    keys = keys or Keyring.from_environment()
     cells = matching.index_cells(current_suppliers(spark, data_dir), ["vendor_id"], IDENTIFIERS, keys)
     return matching.shared_values(cells, "vendor_id").withColumnRenamed("holders", "suppliers")
 
 
-def blind_index_join(spark: SparkSession, data_dir: str, *, keys: Keyring = REHEARSAL_KEYS) -> DataFrame:
+def blind_index_join(spark: SparkSession, data_dir: str, *, keys: Keyring | None = None) -> DataFrame:
     """Expose invoices that would be paid to another supplier's account or an unknown one, comparing only indexes."""
+    keys = keys or Keyring.from_environment()
     # An index depends on its column's name, so the invoice's account takes the name that the supplier's has.
     invoices = current_invoices(spark, data_dir).withColumnRenamed("remit_iban", "iban")
     claims = matching.index_cells(invoices, ["invoice_id", "vendor_id"], ["iban"], keys).drop("column_name")
@@ -73,9 +75,9 @@ def blind_index_join(spark: SparkSession, data_dir: str, *, keys: Keyring = REHE
 
 
 def supplier_match_clusters(
-    spark: SparkSession, data_dir: str, *, max_holders: int = 20, keys: Keyring = REHEARSAL_KEYS
+    spark: SparkSession, data_dir: str, *, max_holders: int = 20, keys: Keyring | None = None
 ) -> DataFrame:
     """Group suppliers that are one firm by chains of shared identifiers, and pick each group's survivor."""
     suppliers = current_suppliers(spark, data_dir)
-    cells = matching.index_cells(suppliers, ["vendor_id"], IDENTIFIERS, keys)
+    cells = matching.index_cells(suppliers, ["vendor_id"], IDENTIFIERS, keys or Keyring.from_environment())
     return matching.clusters(suppliers, cells, "vendor_id", "row_id", max_holders)

@@ -11,7 +11,7 @@ from waybill.functions.columns import column_or_null
 from waybill.operators import audit
 from waybill.operators.skew import reusable, with_positions
 from waybill.sources.logs import AppendLog
-from waybill.storage import materialize
+from waybill.storage import Scratch
 
 _ENTRY = """
     chain_id bigint, audit_id bigint, seq bigint, event_id bigint, workspace_id bigint, actor string,
@@ -29,7 +29,10 @@ class AuditTrail:
         self._log = AppendLog(spark, folder, _ENTRY)
 
     def adopt(self, log: DataFrame) -> None:
-        """Start from a copy of an existing log, sound or not. Its entries have no seq or event_id."""
+        """Start from a copy of an existing log, sound or not. Its entries have no seq or event_id.
+
+        Adopting another log later raises StaleOutputError.
+        """
         self._store(log, part=0)
 
     def append(self, events: DataFrame, order: Sequence[str], segment_entries: int = SEGMENT_ENTRIES) -> None:
@@ -43,17 +46,23 @@ class AuditTrail:
             stamped = self.entries().where(F.col("event_id").isNotNull())
             events = reusable(events.join(stamped, ["chain_id", "event_id"], "left_anti"))
         longest = events.groupBy("chain_id").count().orderBy(F.desc("count")).first()
-        segments = [events] if longest else []
-        if longest and longest["count"] > segment_entries:
-            numbered = materialize(with_positions(events, ["chain_id"], order))
-            starts = range(0, longest["count"], segment_entries)
-            segments = [numbered.where(F.col("position").between(done + 1, done + segment_entries)) for done in starts]
-        for segment in segments:
-            self._store(audit.stamp(segment, audit.chain_heads(self.entries()), order))
-
-    def _store(self, entries: DataFrame, part: int | None = None) -> None:
+        if not longest:
+            return
+        heads = audit.chain_heads(self.entries())
+        if longest["count"] <= segment_entries:
+            self._store(audit.stamp(events, heads, order))
+            return
+        scratch = Scratch()
+        numbered = scratch.store(with_positions(events, ["chain_id"], order))
+        for done in range(0, longest["count"], segment_entries):
+            segment = numbered.where(F.col("position").between(done + 1, done + segment_entries))
+            # A chain that goes on has its head in the segment just stored, so the log is not read again.
+            heads = audit.chain_heads(self._store(audit.stamp(segment, heads, order)), length=F.max("seq"))
+        scratch.discard(numbered)
+
+    def _store(self, entries: DataFrame, part: int | None = None) -> DataFrame:
         columns = [column_or_null(entries.schema, c.name)[0].cast(c.dataType).alias(c.name) for c in self._log.schema]
-        self._log.append(entries.select(*columns), part)
+        return self._log.append(entries.select(*columns), part, keep_existing=False)
 
     def entries(self) -> DataFrame:
         """All stored entries."""

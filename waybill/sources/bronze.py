@@ -41,10 +41,18 @@ def schema_fingerprint(schema: StructType) -> str:
 
 
 class Bronze:
-    """The snapshots of one dataset."""
+    """The snapshots of one dataset, in files of at most `file_bytes`."""
 
-    def __init__(self, spark: SparkSession, root: str, dataset: str, workspace: str = DEFAULT_WORKSPACE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        dataset: str,
+        workspace: str = DEFAULT_WORKSPACE,
+        file_bytes: int = storage.MAX_FILE_BYTES,
+    ) -> None:
         self.spark = spark
+        self.file_bytes = file_bytes
         self.workspace = storage.safe_name(workspace)
         self.dataset = storage.safe_name(dataset)
         self.folder = storage.qualified(spark, f"{root}/{workspace}/bronze/{dataset}")
@@ -73,7 +81,7 @@ class Bronze:
         self._refuse_taken([version])
         stored = protect(rows, choices or {}, keys or Keyring())
         draft = storage.staging_path(self.folder)
-        storage.write_table(stored, f"{draft}/data/{_VERSION}={version}")
+        storage.write_bounded_files(stored, f"{draft}/data/{_VERSION}={version}", file_bytes=self.file_bytes)
         self._seal(draft, [version], rows.schema, stored.schema, choices or {}, keys)
 
     def write_each(
@@ -82,7 +90,7 @@ class Bronze:
         """Store one snapshot per value of `version` in a single pass over `rows`, and return the versions."""
         stored = protect(rows.withColumn(_VERSION, version), choices or {}, keys or Keyring())
         draft = storage.staging_path(self.folder)
-        storage.write_table(stored, f"{draft}/data", [_VERSION])
+        storage.write_bounded_files(stored, f"{draft}/data", [_VERSION], self.file_bytes)
         versions = [name.partition("=")[2] for name in storage.child_names(self.spark, f"{draft}/data")]
         self._refuse_taken(versions)
         self._seal(draft, versions, rows.schema, stored.drop(_VERSION).schema, choices or {}, keys)

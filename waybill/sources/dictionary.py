@@ -1,23 +1,27 @@
-"""Fetch a source database's dictionary from its ALL_* catalog views, for all owners at once."""
+"""Fetch a source database's dictionary from its catalog views, for all its tables at once."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.catalog import COLUMN, CONSTRAINT
 from waybill.operators.mapping import conform
+from waybill.session import side_by_side
 from waybill.sources.relational import Source
-from waybill.sources.tables import SCHEMAS
+from waybill.sources.tables import SCHEMAS, table_path
+from waybill.storage import publish
+
+ALL_OWNERS = "*"
 
-# The columns that are read from each catalog view.
+# The columns that are read from each catalog view, besides the owner that only the ALL_ form has.
 VIEWS = {
-    "all_tab_columns": (
-        "owner table_name column_name data_type data_length data_precision data_scale nullable column_id"
-    ),
-    "all_col_comments": "owner table_name column_name comments",
-    "all_constraints": "owner constraint_name constraint_type table_name r_owner r_constraint_name",
-    "all_cons_columns": "owner constraint_name column_name position",
+    "tab_columns": "table_name column_name data_type data_length data_precision data_scale nullable column_id",
+    "col_comments": "table_name column_name comments",
+    "constraints": "constraint_name constraint_type table_name r_owner r_constraint_name",
+    "cons_columns": "constraint_name column_name position",
 }
 
 # Their names in `dict_columns` and `dict_constraints`, where those differ.
@@ -30,19 +34,32 @@ _STORED_AS = {
 }
 
 
-def read_dictionary(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The tables `dict_columns` and `dict_constraints`, as the discovery jobs read them."""
+def read_dictionary(spark: SparkSession, source: Source, owner: str | None = None) -> dict[str, DataFrame]:
+    """The tables `dict_columns` and `dict_constraints` of one owner, named as a user types it, or of ALL_OWNERS.
+
+    Without an owner they come from the account's own USER_ views, and have null where they would name the account.
+    """
+    owner = (owner or "").strip().upper()
 
     def view(name: str) -> DataFrame:
-        columns = VIEWS[name].split()
-        fetched = source.query(spark, f"SELECT {', '.join(columns)} FROM {name}")
-        return fetched.toDF(*[_STORED_AS.get(column, column) for column in columns])
+        columns = ["owner"] * bool(owner) + VIEWS[name].split()
+        listed = ", ".join("NULLIF(r_owner, USER) AS r_owner" if c == "r_owner" and not owner else c for c in columns)
+        fetched = source.query(spark, f"SELECT {listed} FROM {'all' if owner else 'user'}_{name}")
+        rows = fetched.toDF(*[_STORED_AS.get(column, column) for column in columns])
+        return rows if owner in ("", ALL_OWNERS) else rows.where(F.col("owner_name") == owner)
 
+    column, constraint = (names if owner else names[1:] for names in (COLUMN, CONSTRAINT))
     # A database allows a constraint a few dozen columns at most.
     in_order = F.sort_array(F.collect_list(F.struct("position", "column_name")))["column_name"]
-    members = view("all_cons_columns").groupBy(*CONSTRAINT).agg(in_order.alias("column_names"))
+    members = view("cons_columns").groupBy(*constraint).agg(in_order.alias("column_names"))
     tables = {
-        "dict_columns": view("all_tab_columns").join(view("all_col_comments"), COLUMN, "left"),
-        "dict_constraints": view("all_constraints").join(members, CONSTRAINT, "left"),
+        "dict_columns": view("tab_columns").join(view("col_comments"), column, "left"),
+        "dict_constraints": view("constraints").join(members, constraint, "left"),
     }
     return {name: conform(rows, SCHEMAS[name]) for name, rows in tables.items()}
+
+
+def harvest_dictionary(spark: SparkSession, source: Source, owner: str | None, folder: str) -> list[DataFrame]:
+    """Store `read_dictionary` in a folder that the discovery jobs can read, and return the two tables as re-read."""
+    tables = read_dictionary(spark, source, owner)
+    return side_by_side(spark, *[partial(publish, rows, table_path(folder, name)) for name, rows in tables.items()])

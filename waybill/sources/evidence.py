@@ -1,15 +1,18 @@
 """The stored proof of a reconciliation, which an approver reads before signing off.
 
-    <folder>/summary/          one row: counts, the first unmatched keys and the status
-    <folder>/unmatched_keys/   every missing or unexpected key
-    <folder>/control_totals/   if given
+    <folder>/<version>/summary/          one row: counts, the first unmatched keys and the status
+    <folder>/<version>/unmatched_keys/   every missing or unexpected key
+    <folder>/<version>/control_totals/   if given
+
+Every reconciliation reads both sides anew. One that finds something else than the last adds the next version, so a
+folder keeps the proofs from before and after a replay. One that finds the same adds nothing.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from waybill import storage
@@ -34,29 +37,64 @@ def reconcile_with_evidence(
     """Reconcile two key sets, store the evidence in `folder`, and return the stored summary.
 
     `actual` must be re-read from the target, since a load's response does not show what was silently dropped.
-    `failed` is the number of records that the load rejected. Evidence that is already there is kept.
+    `failed` is the number of records that the load rejected.
     """
-    spark = source.sparkSession
-    if not storage.exists(spark, folder):
-        with storage.staged(spark, folder) as draft:
-            writes = [partial(_write_findings, reconcile.match_keys(source, actual, key), key, failed, draft)]
+    keys = reconcile.match_keys(source, actual, key)
+    return store_evidence(keys, key, folder, failed=failed, control_totals=control_totals)
+
+
+def store_evidence(
+    keys: DataFrame, key: str, folder: str, *, failed: int = 0, control_totals: DataFrame | None = None
+) -> DataFrame:
+    """As `reconcile_with_evidence`, for keys that are matched already, with their key_rows and match_state."""
+    spark = keys.sparkSession
+    versions = len(storage.child_names(spark, folder))
+    if not versions or not _is_on_record(keys, key, failed, control_totals, folder):
+        with storage.staged(spark, f"{folder}/{versions + 1:06d}") as draft:
+            writes = [partial(_write_findings, keys, key, failed, draft)]
             if control_totals is not None:
                 writes.append(partial(storage.write_table, control_totals, f"{draft}/control_totals"))
             side_by_side(spark, *writes)
     return read_summary(spark, folder)
 
 
+def newest_evidence(spark: SparkSession, folder: str) -> str:
+    """The folder of the last version."""
+    return f"{folder}/{len(storage.child_names(spark, folder)):06d}"
+
+
 def read_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The one summary row of stored evidence."""
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{folder}/summary")
+    """The one summary row of the last version."""
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{newest_evidence(spark, folder)}/summary")
+
+
+def _is_unmatched() -> Column:
+    return F.col("match_state").isin("missing", "unexpected")
+
+
+def _is_on_record(keys: DataFrame, key: str, failed: int, control_totals: DataFrame | None, folder: str) -> bool:
+    """Whether the last version says just what this reconciliation would."""
+    spark = keys.sparkSession
+    summary, (counts,) = read_summary(spark, folder).first(), keys.select(reconcile.match_counts()).first()
+    figures = {**counts.asDict(), "failed_count": failed}
+    if any(summary[name] != figure for name, figure in figures.items() if name in summary):
+        return False
+
+    def is_stored(rows: DataFrame | None, name: str) -> bool:
+        path = f"{newest_evidence(spark, folder)}/{name}"
+        if not storage.exists(spark, path):
+            return rows is None
+        return rows is not None and storage.same_rows(rows, spark.read.parquet(path))
+
+    unmatched = keys.where(_is_unmatched()).select(key, "match_state")
+    return is_stored(control_totals, "control_totals") and is_stored(unmatched, "unmatched_keys")
 
 
 def _write_findings(keys: DataFrame, key: str, failed: int, folder: str) -> None:
     # The counts are taken while the keys pass by, so the two sides are matched only once.
     counted = Observation()
     passing = keys.observe(counted, reconcile.match_counts().alias("counts"))
-    unmatched = passing.where(F.col("match_state").isin("missing", "unexpected")).select(key, "match_state")
-    unmatched = storage.publish(unmatched, f"{folder}/unmatched_keys")
+    unmatched = storage.publish(passing.where(_is_unmatched()).select(key, "match_state"), f"{folder}/unmatched_keys")
     counts = counted.get["counts"]
     summary = local_table(keys.sparkSession, [counts], ", ".join(f"{name} bigint" for name in counts.asDict())).select(
         "source_count",

@@ -37,10 +37,10 @@ class AppendLog:
         """The folder of a part."""
         return f"{self.folder}/part={part}"
 
-    def append(self, rows: DataFrame, part: int | None = None) -> DataFrame:
-        """Store `rows` as `part`, by default the next, and return that part as re-read."""
+    def append(self, rows: DataFrame, part: int | None = None, *, keep_existing: bool = True) -> DataFrame:
+        """Store `rows` as `part`, by default the next, and return that part as re-read. See `storage.publish`."""
         path = self.path(self.next_part() if part is None else part)
-        return storage.publish(rows.select(*map(named, self.schema.names)), path)
+        return storage.publish(rows.select(*map(named, self.schema.names)), path, keep_existing=keep_existing)
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The rows of `parts`, by default of all that exist now, each with its `part`."""
@@ -85,11 +85,14 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those that were current after part `as_of`."""
+        rows = self.revisions(as_of)
+        return (latest(rows, self.keys, "part") if sum(map(len, self._parts_of(as_of))) > 1 else rows).drop("part")
+
+    def revisions(self, as_of: int | None = None) -> DataFrame:
+        """What `read` merges, for a caller that groups by key anyway: a key's row of highest `part` is current."""
         states, changes = self._parts_of(as_of)
         rows = self.changes.read(changes)
-        if states:
-            rows = rows.unionByName(self._states.read(states))
-        return (latest(rows, self.keys, "part") if len(states) + len(changes) > 1 else rows).drop("part")
+        return rows.unionByName(self._states.read(states)) if states else rows
 
     def _parts_of(self, as_of: int | None) -> tuple[list[int], list[int]]:
         """The newest written-out state up to `as_of`, if any, and the changes after it."""

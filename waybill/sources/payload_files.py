@@ -1,8 +1,8 @@
 """CSV import files of bounded length for a target that loads from files.
 
-    <folder>/files/unit=<unit>/file_no=<n>/   one CSV file with a header
-    <folder>/manifest/                        which record went into which file
-    <folder>/units/                           which folder each unit has
+    <folder>/files/unit=<unit>/   a unit's CSV files, each with a header
+    <folder>/manifest/            the unit and file_no of each record
+    <folder>/index/               the folder and file name of each unit and file_no
 
 Text is quoted as in RFC 4180. An empty field is null and `""` is the empty text.
 """
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from waybill import storage
 from waybill.functions.columns import named
-from waybill.operators.skew import lookup_join, reusable, with_positions
+from waybill.operators.skew import with_positions
 from waybill.session import side_by_side
 
 RECORDS_PER_FILE = 2000
@@ -42,34 +42,54 @@ def _folder_name(unit: Column) -> Column:
 def write_payloads(
     records: DataFrame, folder: str, unit: str, key: str, records_per_file: int = RECORDS_PER_FILE
 ) -> None:
-    """Cut each unit's records, in order of their unique `key`, into files. Files that are already there are kept.
+    """Cut each unit's records, in order of their unique `key`, into files.
 
-    Files are spread over the tasks one by one, so a large unit is written by many.
+    Files are spread over the tasks one by one, so a large unit is written by many. If the folder is there already, it
+    must hold the same files, or StaleOutputError is raised.
     """
-    spark = records.sparkSession
-    if storage.exists(spark, folder):
-        return
-    placed = storage.materialize(
-        with_positions(reusable(records), [unit], [key]).withColumns(
-            {"unit": _folder_name(named(unit)), "file_no": F.expr(f"(position - 1) div {records_per_file:d} + 1")}
-        )
+    spark, scratch = records.sparkSession, storage.Scratch()
+    stored = scratch.store(records)
+    file_no = F.expr(f"(position - 1) div {records_per_file:d} + 1")
+    placed = scratch.store(
+        with_positions(stored, [unit], [key]).withColumns({"unit": _folder_name(named(unit)), "file_no": file_no})
     )
-    content = placed.select("unit", "file_no", *[named(name) for name in records.columns if name != unit])
-    files = content.repartition("unit", "file_no").sortWithinPartitions("unit", "file_no", key)
-    with storage.staged(spark, folder) as draft:
-        side_by_side(
-            spark,
-            lambda: files.write.options(**_CSV).partitionBy("unit", "file_no").csv(f"{draft}/files"),
-            lambda: storage.write_table(placed.select(key, unit, "unit", "file_no"), f"{draft}/manifest"),
-            lambda: storage.write_table(placed.select(unit, "unit").distinct(), f"{draft}/units"),
-        )
+    try:
+        if not storage.exists(spark, folder):
+            with storage.staged(spark, folder) as draft:
+                _write_files(placed, records.schema, draft, unit, key, records_per_file)
+        elif not storage.same_rows(placed.drop("position", "unit"), read_payloads(spark, folder, records.schema, unit)):
+            raise storage.StaleOutputError(folder)
+    finally:
+        scratch.discard(stored, placed)
 
 
-def read_payloads(spark: SparkSession, folder: str, schema: StructType, unit: str) -> DataFrame:
-    """Read the files back as records of `schema`, each with its file_no."""
-    content = [column for column in schema if column.name != unit]
-    layout = StructType([*content, *StructType.fromDDL("unit string, file_no bigint")])
+def _write_files(placed: DataFrame, schema: StructType, folder: str, unit: str, key: str, file_records: int) -> None:
+    # A task gets whole files, and only a unit's last is short, so the writer's own cuts fall exactly between them.
+    files = placed.repartition("unit", "file_no").sortWithinPartitions("unit", key)
+    content = files.select("unit", *[named(name) for name in schema.names if name != unit])
+    writer = content.write.options(**_CSV, maxRecordsPerFile=file_records).partitionBy("unit")
+    manifest = placed.select(key, unit, "unit", "file_no")
+    side_by_side(
+        placed.sparkSession,
+        lambda: writer.csv(f"{folder}/files"),
+        lambda: storage.write_table(manifest, f"{folder}/manifest"),
+    )
+    written = _read_files(placed.sparkSession, folder, schema, unit)
+    names = written.groupBy("unit", "file_name").agg(F.min(key).alias(key))
+    openers = placed.where((F.col("position") - 1) % file_records == 0).select(*manifest.columns)
+    storage.write_table(names.join(openers, ["unit", key]).drop(key), f"{folder}/index")
+
+
+def _read_files(spark: SparkSession, folder: str, schema: StructType, unit: str) -> DataFrame:
+    layout = StructType([column for column in schema if column.name != unit]).add("unit", "string")
     # Spark reads a quoted value as null if it equals nullValue, which by default is the empty text.
     reader = spark.read.schema(layout).options(**_CSV, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    units = spark.read.schema(f"`{unit}` string, unit string").parquet(f"{folder}/units")
-    return lookup_join(reader.csv(f"{folder}/files"), units, ["unit"]).select(*map(named, schema.names), "file_no")
+    return reader.csv(f"{folder}/files").select("*", "_metadata.file_name")
+
+
+def read_payloads(spark: SparkSession, folder: str, schema: StructType, unit: str) -> DataFrame:
+    """Read the files back as records of `schema`, each with its file_no."""
+    layout = f"unit string, file_name string, `{unit}` string, file_no bigint"
+    index = spark.read.schema(layout).parquet(f"{folder}/index")
+    records = _read_files(spark, folder, schema, unit).join(index, ["unit", "file_name"], "left")
+    return records.select(*map(named, schema.names), "file_no")

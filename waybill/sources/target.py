@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill import storage
-from waybill.functions.columns import named
+from waybill.functions.columns import named, total
+from waybill.literals import local_table
 from waybill.operators import load, reconcile
 from waybill.operators.skew import latest, lookup_join, reusable
 from waybill.session import side_by_side
@@ -56,9 +57,12 @@ class Target:
         self._ledger = AppendLog(spark, f"{folder}/ledger", _LEDGER)
 
     def seed(self, records: DataFrame) -> None:
-        """Start the store from what the target already holds, one record per key. They have no origin."""
+        """Start the store from what the target already holds, one record per key. They have no origin.
+
+        Seeding again with other records raises StaleOutputError.
+        """
         no_origin = {column.name: F.lit(None).cast(column.dataType) for column in self._origin}
-        self._store.upsert(records.withColumns(no_origin), _SEED_PART)
+        self._store.changes.append(records.withColumns(no_origin), _SEED_PART, keep_existing=False)
 
     def validate(self, records: DataFrame) -> DataFrame:
         """Add `is_complete`, which tells whether a record would be accepted, and its `missing_fields`."""
@@ -83,9 +87,25 @@ class Target:
             submission = {"idempotency_key": F.lit(idempotency_key), "submit_id": F.lit(part).cast("bigint")}
             origin = {"record_id": named(order_by).cast("bigint"), "replay_of": F.lit(replay_of).cast("string")}
             checked = self.validate(payload).withColumns({**submission, **origin})
-            self._commit(checked, "record_id", checked.agg(*_verdict_counts()).withColumns(submission), part, on_stored)
+            accepted, rejected = self._write(checked, "record_id", part)
+            if on_stored:
+                on_stored()
+            counts = local_table(self.spark, [(accepted, rejected)], "accepted bigint, rejected bigint")
+            self._record(counts.withColumns(submission), part)
         return self.result(idempotency_key)
 
+    def conflicts(self, payload: DataFrame, idempotency_key: str, order_by: str) -> bool:
+        """Whether the key was used for a payload with another effect, so that `submit` would silently ignore this."""
+        if not self._ledger.parts() or not (entry := self.result(idempotency_key).first()):
+            return False
+        checked, fields = self.validate(payload), list(map(named, self.fields))
+        effects = [
+            (latest(checked.where("is_complete"), [self.key], order_by), self._store.changes),
+            (checked.where("NOT is_complete"), self._errors),
+        ]
+        stored = [entry.submit_id]
+        return not all(storage.same_rows(new.select(*fields), log.read(stored).select(*fields)) for new, log in effects)
+
     def submit_all(self, records: DataFrame) -> None:
         """Load any number of submissions at once, with the result of loading them one by one in submit_id order.
 
@@ -102,35 +122,32 @@ class Target:
         else:
             results = reusable(results)
         effective = lookup_join(checked, results.select(*load.SUBMISSION), load.SUBMISSION, "left_semi")
-        self._commit(effective, F.struct("submit_id", "record_id"), results, self._next_part())
+        part = self._next_part()
+        self._write(effective, F.struct("submit_id", "record_id"), part)
+        self._record(results, part)
 
     def _next_part(self) -> int:
         # A load that stopped halfway may have left either table's part behind, so its number is not used again.
         return max(self._store.changes.next_part(), self._errors.next_part(), _SEED_PART + 1)
 
-    def _commit(
-        self,
-        checked: DataFrame,
-        order: Column | str,
-        results: DataFrame,
-        part: int,
-        on_stored: Callable[[], None] | None = None,
-    ) -> None:
-        is_complete = F.col("is_complete")
-        winners = latest(checked.where(is_complete), [self.key], order)
+    def _write(self, checked: DataFrame, order: Column | str, part: int) -> tuple[int, int]:
+        """Store the accepted and the rejected records, and count both as they are written."""
+        is_complete, accepted, rejected = F.col("is_complete"), Observation(), Observation()
+        winners = latest(checked.where(is_complete), [self.key], order, _records=F.count("*"))
         rejects = checked.where(~is_complete).withColumns(
             {"job_id": _label("job"), "error_text": load.error_text("missing_fields")}
         )
-        entries = results.withColumns({"job_id": _label("job"), "file_id": _label("file")})
-        with storage.staged(self.spark, self._ledger.path(part)) as ledger_draft:
-            side_by_side(
-                self.spark,
-                lambda: self._store.upsert(winners, part),
-                lambda: self._errors.append(rejects, part),
-                lambda: storage.write_table(entries, ledger_draft),
-            )
-            if on_stored:
-                on_stored()
+        winners = winners.select(*map(named, self._store.changes.schema.names), "_records")
+        rejects = rejects.select(*map(named, self._errors.schema.names))
+        side_by_side(
+            self.spark,
+            lambda: self._store.upsert(winners.observe(accepted, total("_records").alias("count")), part),
+            lambda: self._errors.append(rejects.observe(rejected, F.count("*").alias("count")), part),
+        )
+        return accepted.get["count"], rejected.get["count"]
+
+    def _record(self, results: DataFrame, part: int) -> None:
+        self._ledger.append(results.withColumns({"job_id": _label("job"), "file_id": _label("file")}), part)
 
     def replay_failed(self, job_id: str, corrected: DataFrame, idempotency_key: str, order_by: str) -> DataFrame:
         """Load the corrected rejects of a job under a new key. The job's own error log stays as it is."""
@@ -143,6 +160,15 @@ class Target:
         """
         return self._store.read(as_of)
 
+    def revisions(self, as_of: int | None = None) -> DataFrame:
+        """The stored revisions of the `records`, for a caller that groups by key; the highest `part` is current."""
+        return self._store.revisions(as_of)
+
+    def merge_actions(self, submit_id: int) -> DataFrame:
+        """The records as a payload left them, each with the `merge_action` that it had on them."""
+        written = self._store.changes.read([submit_id])
+        return load.merge_actions(self.revisions(submit_id - 1), written, self.key, self.fields, "part")
+
     def read_back(self, requests: DataFrame, as_of: int | None = None) -> DataFrame:
         """The stored record for each requested key that has one."""
         return reconcile.read_back(requests, self.records(as_of), self.key)

@@ -2,12 +2,11 @@
 
 Output is written under a hidden staging folder and then renamed into place, so a path that exists is complete. This
 needs an atomic folder rename, as Spark's own streaming checkpoints do. Nothing here overwrites a file, and the only
-thing ever deleted is a scratch table, by the `Scratch` that wrote it.
+things ever deleted are scratch tables and oversized drafts, by the code that named and wrote them.
 """
 
 from __future__ import annotations
 
-import logging
 import os
 import re
 import uuid
@@ -16,14 +15,25 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# Keeps a file small enough for one task to checksum. For very wide rows, set spark.sql.files.maxRecordsPerFile lower.
-MAX_FILE_ROWS = 1_000_000
+from waybill.functions.columns import named
+
+# A checksummed file is read whole by one task, which Spark allows up to 2 GB.
+MAX_FILE_BYTES = 256 << 20
 
 WORK_DIR_VARIABLE = "WAYBILL_WORK_DIR"
 
-_log = logging.getLogger(__name__)
 _SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+class StaleOutputError(FileExistsError):
+    """A write-once output is there already, and came from other input or other parameters."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(f"{path} was written from other input or parameters; use a new folder or version")
 
 
 def safe_name(name: str) -> str:
@@ -113,21 +123,68 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
             stream.close()
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> None:
     """Write zstd Parquet to a path that must be new."""
-    file_rows = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or MAX_FILE_ROWS
-    writer = rows.write.mode("errorifexists").options(compression="zstd", maxRecordsPerFile=file_rows)
+    writer = rows.write.mode("errorifexists").options(compression="zstd", **options)
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store a table once and return it as re-read. A table that is already there is kept, so a run can resume."""
+def write_bounded_files(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_bytes: int = MAX_FILE_BYTES
+) -> None:
+    """Write a table in which only a file with a single row can exceed `file_bytes`. `rows` are computed once.
+
+    Spark can only bound a file by its rows, so a draft with larger files is written again with fewer rows in each.
+    """
+    spark, parent = rows.sparkSession, path.rpartition("/")[0]
+    draft = staging_path(parent)
+    write_table(rows, draft, partition_by)
+    while file_rows := _rows_that_fit(spark, draft, file_bytes):
+        oversized, draft = draft, staging_path(parent)
+        write_table(spark.read.schema(rows.schema).parquet(oversized), draft, partition_by, maxRecordsPerFile=file_rows)
+        _delete(spark, oversized)
+    move(spark, draft, path)
+
+
+def _rows_that_fit(spark: SparkSession, folder: str, file_bytes: int) -> int | None:
+    """The rows per file that would bring the oversized files to half the bound, or None if there are none."""
+    file_system, location = _locate(spark, folder)
+    if file_system.getContentSummary(location).getLength() <= file_bytes:
+        return None
+    footers = spark.read.schema(StructType()).option("recursiveFileLookup", True).parquet(folder)
+    files = footers.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    oversized = files.where((F.col("file_size") > file_bytes) & (F.col("count") > 1))
+    return oversized.select(F.min(F.ceil(F.col("count") / F.col("file_size") * file_bytes / 2))).first()[0]
+
+
+def _delete(spark: SparkSession, own_path: str) -> None:
+    file_system, location = _locate(spark, own_path)
+    file_system.delete(location, True)
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same columns and rows, in any order, by their counts and sums of row hashes."""
+    if sorted(one.columns) != sorted(other.columns):
+        return False
+    content = F.xxhash64(F.to_json(F.struct(*map(named, one.columns)), _EXACT_JSON)).cast("decimal(28,0)")
+    signed = one.select(F.lit(1), content).union(other.select(F.lit(-1), -content)).toDF("rows", "hashes")
+    return not any(signed.select(F.sum("rows"), F.sum("hashes")).first())
+
+
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, keep_existing: bool = False) -> DataFrame:
+    """Store a table once and return it as re-read.
+
+    Publishing the same rows again changes nothing. Other rows raise StaleOutputError, unless `keep_existing` says that
+    the first table counts whatever comes later, as for a step that is repeated after a crash.
+    """
     spark = rows.sparkSession
-    if exists(spark, path):
-        _log.warning("keeping %s from an earlier start", path)
-    else:
+    if not exists(spark, path):
         with staged(spark, path) as draft:
             write_table(rows, draft, partition_by)
+    elif not keep_existing:
+        # A partitioned table without rows has no file to take its columns from.
+        if not same_rows(rows, spark.read.load(path, "parquet", rows.schema if partition_by else None)):
+            raise StaleOutputError(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -154,8 +211,7 @@ class Scratch:
     def discard(self, *tables: DataFrame) -> None:
         """Delete tables that `store` returned and that nothing will read again. Any other table raises KeyError."""
         for table in tables:
-            file_system, location = _locate(table.sparkSession, self._written.pop(table))
-            file_system.delete(location, True)
+            _delete(table.sparkSession, self._written.pop(table))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Tables that grow by arriving Parquet files, and the replay of a stored table as such a feed."""
+"""Tables that grow by arriving Parquet files."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -14,6 +12,9 @@ from waybill import storage
 from waybill.functions.columns import named
 from waybill.literals import as_struct
 
+# How much of a backlog one micro-batch takes by default, and so the most that a failure makes a stream repeat.
+BATCH_BYTES = 64 << 30
+
 
 class Feed:
     """A Parquet table to which files, partitions or whole deliveries are added over time."""
@@ -42,31 +43,6 @@ class Feed:
         """Hand in one delivery as a whole; handing it in again does nothing."""
         storage.publish(rows, f"{self.path}/delivery={number}")
 
-    def advance(self) -> bool:
-        """Let a delivery arrive that is being held back, and tell whether there was one."""
-        return False
-
-
-class Replay(Feed):
-    """A copy of a table that arrives in `deliveries` of ascending, numeric `order`, for rehearsals."""
-
-    def __init__(self, rows: DataFrame, folder: str, order: str, deliveries: int) -> None:
-        super().__init__(rows.sparkSession, f"{folder}/arrived", rows.schema)
-        self._held_back = f"{folder}/held_back"
-        shares = [number / deliveries for number in range(1, deliveries)]
-        cuts = rows.approxQuantile(order, shares, 0.01) if shares else []
-        number = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-        storage.publish(rows.withColumn("delivery", number), self._held_back, ["delivery"])
-        self.advance()
-
-    def advance(self) -> bool:
-        """Let the next delivery arrive, and tell whether there was one."""
-        waiting = storage.child_names(self.spark, self._held_back)
-        if waiting:
-            due = min(waiting, key=lambda name: int(name.partition("=")[2]))
-            storage.move(self.spark, f"{self._held_back}/{due}", f"{self.path}/{due}")
-        return bool(waiting)
-
 
 def drain(*writers: DataStreamWriter) -> None:
     """Start streams from their checkpoints, let them process all that has arrived, and stop them."""
@@ -77,10 +53,3 @@ def drain(*writers: DataStreamWriter) -> None:
             running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-
-
-def catch_up(feeds: Sequence[Feed], *writers: DataStreamWriter) -> None:
-    """Drain the streams, and start them again for each delivery that their feeds still hold back."""
-    drain(*writers)
-    while sum(feed.advance() for feed in feeds):
-        drain(*writers)

@@ -1,7 +1,9 @@
 """The stages of a migration, bound to one output folder and one journal.
 
 Each stage returns what it has stored, re-read, so the next one never works from memory. Running a stage again in the
-same folder skips it if it has finished, and otherwise repeats it without creating anything twice.
+same folder skips it if it has finished, and otherwise repeats it without creating anything twice. A run that was
+stopped goes on from its snapshot, whatever the source holds by then. One that has reconciled refuses other input, so
+that its figures are never taken for current ones.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import hashlib
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,12 +20,13 @@ from pyspark.sql import functions as F
 
 from waybill.keys import Keyring
 from waybill.literals import local_table
+from waybill.operators.reconcile import match_keys
 from waybill.sources.audit_trail import AuditTrail
 from waybill.sources.bronze import Bronze
-from waybill.sources.evidence import read_summary, reconcile_with_evidence
+from waybill.sources.evidence import read_summary, store_evidence
 from waybill.sources.journal import Journal, Result
 from waybill.sources.target import Target
-from waybill.storage import child_names, publish, write_text
+from waybill.storage import StaleOutputError, child_names, publish, same_rows, write_text
 
 _EVENT = "chain_id bigint, event_id bigint, action_name string, object_ref string, details string"
 
@@ -60,12 +64,21 @@ class Run:
                 bronze.write(rows, self.batch, choices, keys)
 
         self.stage(f"extract-{dataset}", snapshot)
+        if self.has_reconciled() and not same_rows(rows, bronze.read_plain(keys, self.batch)):
+            raise StaleOutputError(self.out)
         return bronze
 
+    def seed(self, target: Target, held: DataFrame) -> None:
+        """Start the run's copy of the target from the records that are `held`."""
+        if self.has_reconciled():
+            target.seed(held)
+        else:
+            self.stage("copy-target", partial(target.seed, held))
+
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store the table that `build` describes, such as rule results or Gold."""
         path = f"{self.out}/{name}/{self.batch}"
-        built = self.stage(name, lambda: publish(build(), path))
+        built = self.stage(name, lambda: publish(build(), path, keep_existing=True))
         return self.spark.read.parquet(path) if built is None else built
 
     def load(
@@ -79,11 +92,12 @@ class Run:
         self, source: DataFrame, actual: DataFrame, key: str, failed: int, control_totals: DataFrame | None = None
     ) -> DataFrame:
         """Reconcile the keys, write the evidence and return its summary."""
+        return self.prove(match_keys(source, actual, key), key, failed, control_totals)
 
-        def prove() -> None:
-            reconcile_with_evidence(source, actual, key, self.evidence, failed=failed, control_totals=control_totals)
-
-        self.stage("reconcile", prove)
+    def prove(self, keys: DataFrame, key: str, failed: int, control_totals: DataFrame | None = None) -> DataFrame:
+        """As `reconcile`, for keys that are matched already."""
+        store = partial(store_evidence, keys, key, self.evidence, failed=failed, control_totals=control_totals)
+        self.stage("reconcile", store)
         return self.summary()
 
     def has_reconciled(self) -> bool:
