@@ -69,6 +69,9 @@ def test_pages_in_different_styles_of_markup(spark, classifier):
         f"<div>{LINKS}</div><div>{LONG}</div><article><p>{LONGER}</article><div>Imprint</div>": LONGER,
         f"<div>{LINKS}</div><div><p>{LONG}<p>{LONGER}</div><div>{LINKS}</div><div>© Site</div>": f"{LONG} {LONGER}",
         f"<nav>{LINKS}</nav><div class=ad>{LONG}</div><article><h1>A</h1><p><b>b<br><p>c</article>": "A b c",
+        f"<nav>{LINKS}</nav><article><p>Only this.</article>": "Only this.",
+        f"<article><h1><a href=/self>Linked title</a></h1></article><footer>{LINKS}</footer>": "Linked title",
+        f"<nav>{LINKS}</nav><p>{LONG}": LONG,
     }
     extracted = extract_main_text(corpus(spark, enumerate(pages), PAGES), classifier)
     assert_rows(extracted.select("html", "text"), pages.items())

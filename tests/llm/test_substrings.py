@@ -57,7 +57,7 @@ def test_a_window_of_one_word(spark):
     assert_like_brute_force(spark, [(1, "a b c a"), (2, "d b"), (3, "e")], 1)
 
 
-def test_colliding_hashes_cost_rounds_but_remove_nothing_wrongly(spark, monkeypatch):
+def test_colliding_hashes_cost_passes_but_remove_nothing_wrongly(spark, monkeypatch):
     monkeypatch.setattr(substrings, "window_hashes", lambda hashes, size: hashes * 0)
     assert_like_brute_force(spark, list(enumerate(["a b c d", "e f g h", "x e f g", "i j k l"])), 3)
 

@@ -47,10 +47,10 @@ _ENDED_BY["tr"] = {"td", "th", "tr"}
 # The tags, and the words in classes, ids and roles, with which sites name the parts of a page.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr login menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login menu
+    modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended related replies reply
+    respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _HEADER_WORDS = {"header", "masthead", "topbar"}
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}

@@ -63,7 +63,7 @@ class _Page:
         if is_named and self.chance.random() < 0.4:
             title = self._part("header", title + self._other("p", 2, 8))
         body = [title]
-        for _ in range(self._between(1, 7)):
+        for _ in range(self.chance.choice([1, 1, 2, 3, 5, 7])):
             if self.chance.random() < 0.2:
                 body.append(self._main(self.chance.choice(["h2", "h3"]), 1, 8))
             body.append(self._main("p", 1, 14) if self.chance.random() < 0.25 else self._main("p", 15, 140))
@@ -90,6 +90,7 @@ class _Page:
         words = ["main"] * self._between(least, most)
         self.main_words += words
         linked = self._between(0, len(words) * 2 // 3) if tag == "p" and self.chance.random() < 0.3 else 0
+        linked = len(words) if tag == "h1" and self.chance.random() < 0.1 else linked
         return f"<{tag}><a href='#'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
 
     def _other(self, tag: str, least: int, most: int) -> str:

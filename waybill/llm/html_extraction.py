@@ -40,10 +40,16 @@ def starter_blocks(spark: SparkSession) -> DataFrame:
 
 
 def train_classifier(blocks: DataFrame, *, max_rows: int = 200_000, max_depth: int = 12, min_leaf: int = 3) -> Tree:
-    """Fit a tree on at most `max_rows` of `label_blocks`, drawn at random. Without any, it keeps every block."""
+    """Fit a tree on at most `max_rows` of `label_blocks`, drawn at random. Without any, it keeps every block.
+
+    The first split is always whether a block lies in a declared article. A short line means something else there, and
+    a greedy tree would otherwise judge it by what it learned from short lines elsewhere.
+    """
     rows = blocks.select(*FEATURES, "is_content").dropna().orderBy(F.rand(0)).limit(max_rows).toArrow()
     features = np.column_stack([rows[name].to_numpy() for name in FEATURES]).astype(float)
-    return Tree.fit(features, rows["is_content"].to_numpy(), max_depth, min_leaf)
+    labels, inside = rows["is_content"].to_numpy(), rows["in_article"].to_numpy() > 0.5
+    branches = (Tree.fit(features[side], labels[side], max_depth, min_leaf) for side in (~inside, inside))
+    return Tree(True, FEATURES.index("in_article"), 0.5, *branches)
 
 
 def extract_main_text(pages: DataFrame, classifier: Tree, html_column: str = "html") -> DataFrame:

@@ -33,7 +33,7 @@ from waybill.operators.skew import top_rows
 from waybill.storage import materialize
 
 _SAMPLED_PER_PIVOT = 16
-_LLOYD_ROUNDS = 5
+_LLOYD_STEPS = 5
 _CANDIDATES_AT_ONCE = 512
 # Bounds are widened by this share of their size, which is far more than rounding can move them.
 _ROUNDING = 1e-9
@@ -121,13 +121,13 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _choose_pivots(candidates: DataFrame, count: int) -> np.ndarray:
-    """Run a few rounds of k-means on a sample of fixed size."""
+    """Run a few steps of k-means on a sample of fixed size."""
     sample = candidates.orderBy(F.xxhash64("id")).limit(count * _SAMPLED_PER_PIVOT).toArrow()
     if not len(sample):
         return np.zeros((1, 1))
     points = _matrix(sample["vector"]).astype(float)
     pivots = points[:count]
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         cells = _nearest(points, pivots)
         pivots = np.array([points[cells == cell].mean(axis=0) for cell in np.unique(cells)])
     return pivots
