@@ -62,7 +62,7 @@ def test_a_staged_migration_survives_a_stop_in_every_stage(spark, sample, out, m
     in_two_batches = invoices.withColumn("extract_no", F.least("extract_no", F.lit(2)))
     start = partial(migration.run_staged_migration, in_two_batches, keys=Keyring.for_rehearsal("v1"))
     undisturbed = start(out=f"{out}/calm").collect()
-    outages, move = ["invoices/extract-2", "errors/part=2", "ledger/part=3", "evidence/extract-2"], storage.move
+    outages, move = ["invoices/extract-2", "errors/part=2", "ledger/part=3", "evidence/extract-2/000001"], storage.move
 
     def move_unless_out(session, source, destination):
         if outages and destination.endswith(outages[0]):

@@ -1,3 +1,3 @@
 """Waybill moves ERP tables from one system to another on Spark and proves that they arrived."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
