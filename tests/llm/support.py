@@ -19,7 +19,7 @@ ODD_ROWS = [
     (902, " \t\r\n "),
     (None, "a row without an id"),
     (None, None),
-    (903, "Ünï CÖDE 語 \U0001f642 nul\x00byte\x0bvt\x1cfs"),
+    (903, "Ünï\u00a0CÖDE 語 \U0001f642 nul\x00byte\x0bvt\x1cfs"),
     (904, "a row that is there twice"),
     (904, "a row that is there twice"),
     (904, "another text under the same id"),

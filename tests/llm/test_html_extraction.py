@@ -28,7 +28,7 @@ def classifier(spark):
         ('<title>t</title><script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p>yes', ["yes"]),
         ('<p title="a > b" hidden>no</p><p style="display: none">no<p><button>no</button>yes<svg/>!', ["yes!"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></div>d<script>never closed", ["a", "b", "c", "d"]),
-        (f"a&#{'0' * 5000}66;&#{'9' * 5000};<a href='never closed", ["aB�"]),
+        (f"a&#{'0' * 5000}66;&#{'9' * 5000};<a href='never closed", ["aB\ufffd"]),
     ],
     ids=["inline", "references", "raw", "hidden", "implied ends", "broken"],
 )

@@ -15,7 +15,7 @@ from tests.support.compare import assert_rows, table
 from waybill.llm.bpe import ByteBpe
 from waybill.llm.packing import Capacity, assemble, best_fit, pack, token_pieces
 
-PARTS = [*" \n\t\r'sa1é!<語 　\u0085\x1c\x00", "  ", "the", "'ll", "<|endoftext|>", "\U0001f642"]
+PARTS = [*" \n\t\r'sa1é!<語\u00a0\u3000\u0085\x1c\x00", "  ", "the", "'ll", "<|endoftext|>", "\U0001f642"]
 
 
 @pytest.fixture(scope="module")

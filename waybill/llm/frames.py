@@ -31,7 +31,7 @@ def text_function(
 ) -> Callable[..., Column]:
     """Make a function of columns from `compute(texts, *others)`, which returns one sequence per field of `schema`.
 
-    `compute` gets Arrow arrays, a chunk at a time, with '' in place of a null text.
+    `compute` gets Arrow arrays, a chunk at a time, with '' in place of a null text and U+FFFD for broken UTF-8.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
@@ -45,7 +45,7 @@ def text_function(
         return pa.concat_arrays(parts)
 
     function = F.arrow_udf(apply, struct)
-    return lambda text, *others: function(text.cast("string"), *others)
+    return lambda text, *others: function(F.make_valid_utf8(text.cast("string")), *others)
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:

@@ -216,7 +216,7 @@ class _Flattener:
 
 def flatten(page: str) -> list[Block]:
     """The visible text blocks of a page, in order."""
-    return _Flattener().read(page.removeprefix("﻿"))
+    return _Flattener().read(page.removeprefix("\ufeff"))
 
 
 def describe(pages: Sequence[Sequence[Block]]) -> np.ndarray:
