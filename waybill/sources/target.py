@@ -31,6 +31,10 @@ def _label(prefix: str) -> Column:
     return F.concat(F.lit(f"{prefix}-"), "idempotency_key")
 
 
+def _as_ledger_entries(results: DataFrame) -> DataFrame:
+    return results.withColumns({"job_id": _label("job"), "file_id": _label("file")})
+
+
 def _verdict_counts() -> list[Column]:
     is_complete = F.col("is_complete")
     return [F.count_if(is_complete).alias("accepted"), F.count_if(~is_complete).alias("rejected")]
@@ -91,7 +95,7 @@ class Target:
             if on_stored:
                 on_stored()
             counts = local_table(self.spark, [(accepted, rejected)], "accepted bigint, rejected bigint")
-            self._record(counts.withColumns(submission), part)
+            self._ledger.append(_as_ledger_entries(counts.withColumns(submission)), part)
         return self.result(idempotency_key)
 
     def conflicts(self, payload: DataFrame, idempotency_key: str, order_by: str) -> bool:
@@ -123,8 +127,12 @@ class Target:
             results = reusable(results)
         effective = lookup_join(checked, results.select(*load.SUBMISSION), load.SUBMISSION, "left_semi")
         part = self._next_part()
-        self._write(effective, F.struct("submit_id", "record_id"), part)
-        self._record(results, part)
+        with storage.staged(self.spark, self._ledger.path(part)) as ledger_draft:
+            side_by_side(
+                self.spark,
+                lambda: self._write(effective, F.struct("submit_id", "record_id"), part),
+                lambda: storage.write_table(_as_ledger_entries(results), ledger_draft),
+            )
 
     def _next_part(self) -> int:
         # A load that stopped halfway may have left either table's part behind, so its number is not used again.
@@ -146,9 +154,6 @@ class Target:
         )
         return accepted.get["count"], rejected.get["count"]
 
-    def _record(self, results: DataFrame, part: int) -> None:
-        self._ledger.append(results.withColumns({"job_id": _label("job"), "file_id": _label("file")}), part)
-
     def replay_failed(self, job_id: str, corrected: DataFrame, idempotency_key: str, order_by: str) -> DataFrame:
         """Load the corrected rejects of a job under a new key. The job's own error log stays as it is."""
         return self.submit(corrected, idempotency_key, order_by, replay_of=job_id.removeprefix("job-"))
