@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A batch for Python exists several times over outside the heap, so the default of 64 MB is dear for long texts.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Cutover streams never expire a key, so their state has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
