@@ -116,7 +116,8 @@ def hamming_links(prints: DataFrame, max_distance: int, segments: int = 3, cell_
     reach = F.sequence(F.expr("if(mask = 0, home_cell, 0)"), cells - 1)
     probes = lookup_join(probes, crowded, ["bucket"], keys_like=crowded).withColumn("cell", F.explode(reach))
     probes = probes.where("mask != 0 OR cell != home_cell OR size(probing) > 1").select("bucket", "cell", "probing")
-    matches = probes.join(table, ["bucket", "cell"]).select("probing", "held")
+    # Spark's size estimates know nothing of the balls and would let it broadcast the probes.
+    matches = probes.join(table.hint("merge"), ["bucket", "cell"]).select("probing", "held")
     return matches.mapInArrow(partial(_verify, max_distance), "a bigint, b bigint")
 
 
