@@ -24,6 +24,7 @@ from waybill.llm.words import ALPHANUMERIC, SPAN_FIELDS, HashIndex, Words, scram
 from waybill.operators.skew import top_rows
 
 _RESULT = f"score double, toxic_spans array<struct<{SPAN_FIELDS}, probability: double>>"
+_MODEL = "features array<bigint>, parameters array<double>, least_tokens bigint"
 _BATCH_BYTES = 1 << 17
 _PREFIX_BYTES = (4, 5, 6, 7)
 # How many toxic tokens a feature must be seen on: the word, its prefixes, its size, and the words before and after it.
@@ -36,10 +37,13 @@ _LIFT = 50
 _COPY_SHINGLE = 5
 _COPY_STRIDE = 8
 
+# Tells which of the words of some rows of a sample are toxic.
+_Tags = Callable[[Words, slice], np.ndarray]
+
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that is fetched for fitting, of the toxic documents and again of the clean ones.
+    """The most that is used for fitting, of the toxic documents and again of the clean ones.
 
     Documents are drawn by a hash. One with over a quarter of `text_bytes` is not drawn.
     """
@@ -67,9 +71,7 @@ class ToxicityTagger:
         """
         spans = F.filter("spans", lambda span: span["start"] < span["end"]).alias("spans")
         rows = labelled.select("text", spans).dropna().withColumn("toxic", F.size("spans") > 0)
-        sample = _fetch(top_rows(rows, ["toxic"], [F.xxhash64("text")], bound.documents), bound)
-        texts, spans = (sample[name].combine_chunks() for name in ("text", "spans"))
-        return cls._fit(texts, sample["toxic"].to_numpy(), lambda words, part: _tags_from_spans(words, spans[part]))
+        return cls._fitted(top_rows(rows, ["toxic"], [F.xxhash64("text")], bound.documents), bound, _tags_by_spans)
 
     @classmethod
     def from_documents(
@@ -90,29 +92,20 @@ class ToxicityTagger:
         verdicts = verdicts.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
         drawn = top_rows(verdicts, ["toxic"], [F.xxhash64("id")], bound.documents)
         texts = docs.select(named(id_column).alias("id"), named(text_column).cast("string").alias("text")).dropna()
-        sample = _fetch(texts.join(F.broadcast(drawn), "id").drop("id").distinct(), bound)
-        texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-        lexicon = _toxic_words(texts, toxic)
-        return cls._fit(texts, toxic, lambda words, part: lexicon.holds(words.hashes()) & toxic[part][words.texts])
+        return cls._fitted(texts.join(F.broadcast(drawn), "id").drop("id").distinct(), bound, _tags_by_lexicon)
 
     @classmethod
-    def _fit(cls, texts: pa.Array, verdicts: np.ndarray, tags: Callable[[Words, slice], np.ndarray]) -> ToxicityTagger:
-        def batches() -> Iterator[tuple[Words, np.ndarray]]:
-            for part in text_chunks(texts, _BATCH_BYTES):
-                words = _tokens(texts[part])
-                yield words, tags(words, part)
-
-        seen = [[hashes[toxic] for hashes in _feature_hashes(words)] for words, toxic in batches()]
-        supported = [np.empty(0, np.uint64)]
-        for of_kind, least in zip(zip(*seen), _LEAST_SUPPORT):
-            hashes, support = np.unique(np.concatenate(of_kind), return_counts=True)
-            supported.append(hashes[support >= least])
-        features = HashIndex(np.concatenate(supported))
-        examples = [(_sequences(features, words), toxic) for words, toxic in batches()]
-        crf = ChainCrf.fit(examples, len(features.hashes))
-        chances = [_at_least(crf.marginals(sequences), sequences.bounds) for sequences, _ in examples]
-        rejected = np.hstack([np.empty((_SCORED_TOKENS, 0)), *chances]) >= 0.5
-        return cls(features, crf, 1 + int(np.argmax((rejected == verdicts).sum(axis=1))))
+    def _fitted(cls, drawn: DataFrame, bound: SampleBound, labelling: Callable[[pa.Table], _Tags]) -> ToxicityTagger:
+        """Fit in one task, on the ranked rows of each class up to the bound in bytes."""
+        size = F.octet_length("text")
+        by_rank = Window.partitionBy("toxic").orderBy("rank", "text").rowsBetween(Window.unboundedPreceding, 0)
+        counted = drawn.where(size <= bound.text_bytes // 4).withColumn("so_far", F.sum(size).over(by_rank))
+        sample = counted.where(F.col("so_far") <= bound.text_bytes)
+        sample = sample.withColumns({"text": F.make_valid_utf8("text"), "lot": F.xxhash64("rank", "text")})
+        models = sample.coalesce(1).mapInArrow(partial(_fit_sample, labelling), _MODEL).collect()
+        features, parameters, least_tokens = models[0] if models else ([], ChainCrf.fit([], 0).parameters, 1)
+        features = HashIndex(np.array(features, np.int64).view(np.uint64))
+        return cls(features, ChainCrf(np.array(parameters)), least_tokens)
 
     def tag(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add a `score` from 0 to 1 and the `toxic_spans`, from the text alone.
@@ -157,13 +150,30 @@ def _at_least(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return chances[1:]
 
 
-def _fetch(drawn: DataFrame, bound: SampleBound) -> pa.Table:
-    """Fetch ranked rows of each class up to the bound in bytes, with the classes mixed."""
-    size = F.octet_length("text")
-    by_rank = Window.partitionBy("toxic").orderBy("rank", "text").rowsBetween(Window.unboundedPreceding, 0)
-    counted = drawn.where(size <= bound.text_bytes // 4).withColumn("so_far", F.sum(size).over(by_rank))
-    within = counted.where(F.col("so_far") <= bound.text_bytes)
-    return within.withColumn("lot", F.xxhash64("rank", "text")).toArrow().sort_by("lot")
+def _fit_sample(labelling: Callable[[pa.Table], _Tags], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the CRF on a sample with its classes mixed, and emit the model as one row, or none for an empty sample."""
+    if not (received := [batch for batch in rows if len(batch)]):
+        return
+    sample = pa.Table.from_batches(received).sort_by("lot")
+    texts, tags = sample["text"].combine_chunks(), labelling(sample)
+
+    def batches() -> Iterator[tuple[Words, np.ndarray]]:
+        for part in text_chunks(texts, _BATCH_BYTES):
+            words = _tokens(texts[part])
+            yield words, tags(words, part)
+
+    seen, supported = [[hashes[toxic] for hashes in _feature_hashes(words)] for words, toxic in batches()], []
+    for of_kind, least in zip(zip(*seen), _LEAST_SUPPORT, strict=True):
+        hashes, support = np.unique(np.concatenate(of_kind), return_counts=True)
+        supported.append(hashes[support >= least])
+    features = HashIndex(np.concatenate(supported))
+    examples = [(_sequences(features, words), toxic) for words, toxic in batches()]
+    crf = ChainCrf.fit(examples, len(features.hashes))
+
+    rejected = np.hstack([_at_least(crf.marginals(sequences), sequences.bounds) for sequences, _ in examples]) >= 0.5
+    least_tokens = 1 + np.argmax((rejected == sample["toxic"].to_numpy()).sum(axis=1))
+    model = {"features": features.hashes.view(np.int64), "parameters": crf.parameters, "least_tokens": least_tokens}
+    yield pa.RecordBatch.from_pylist([model])
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -188,13 +198,24 @@ def _sequences(features: HashIndex, words: Words) -> Sequences:
     return Sequences(words.bounds, np.concatenate(tokens, dtype=np.int32), np.concatenate(numbers, dtype=np.int32))
 
 
-def _tags_from_spans(words: Words, spans: pa.Array) -> np.ndarray:
-    # A text has no more code points than bytes, so adding its byte offset keeps the places of all texts in order.
-    every, sizes = np.arange(len(words)), np.diff(words.text_starts) - 1
-    starts, ends = words.text_starts[words.texts] + np.array(words.characters(every, every))
-    rows, *edges = list_fields(spans, "start", "end")
-    start, end = words.text_starts[rows] + np.clip(edges, 0, sizes[rows])
-    return covered(len(words), np.searchsorted(ends, start, "right"), np.searchsorted(starts, end))
+def _tags_by_spans(sample: pa.Table) -> _Tags:
+    spans = sample["spans"].combine_chunks()
+
+    def tags(words: Words, part: slice) -> np.ndarray:
+        # A text has no more code points than bytes, so adding its byte offset keeps the places of all texts in order.
+        every, sizes = np.arange(len(words)), np.diff(words.text_starts) - 1
+        starts, ends = words.text_starts[words.texts] + np.array(words.characters(every, every))
+        rows, *edges = list_fields(spans[part], "start", "end")
+        start, end = words.text_starts[rows] + np.clip(edges, 0, sizes[rows])
+        return covered(len(words), np.searchsorted(ends, start, "right"), np.searchsorted(starts, end))
+
+    return tags
+
+
+def _tags_by_lexicon(sample: pa.Table) -> _Tags:
+    toxic = sample["toxic"].to_numpy()
+    lexicon = _toxic_words(sample["text"].combine_chunks(), toxic)
+    return lambda words, part: lexicon.holds(words.hashes()) & toxic[part][words.texts]
 
 
 def _toxic_words(texts: pa.Array, toxic: np.ndarray) -> HashIndex:
