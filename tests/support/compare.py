@@ -29,9 +29,9 @@ class Tables:
     def rows(self, name):
         return self.arrow(name).to_pylist()
 
-    def sql(self, statement):
+    def sql(self, statement, names=SCHEMAS):
         with duckdb.connect() as database:
-            for name in SCHEMAS:
+            for name in names:
                 database.register(name, self.arrow(name))
             result = database.sql(statement)
             return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
