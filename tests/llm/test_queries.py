@@ -1,4 +1,4 @@
-"""Every query on the sample tables, against SQL, brute force or held-out labels."""
+"""Every query on the sample tables with odd rows added, against SQL, brute force or held-out labels."""
 
 import hashlib
 import html
@@ -7,16 +7,42 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from tests.llm import support
-from tests.support.compare import assert_rows
+from tests.support.compare import Tables, assert_rows
 from waybill.llm import queries
 from waybill.llm.license_templates import BASE_PHRASES
 from waybill.sources.tables import table_path
 
+# Rows made up for the tests. The columns that they leave out are null.
+PASSAGE = support.prose(1, 40)
+ODD_TEXTS = [text for _, text in support.ODD_ROWS]
+ODD_TEXTS += [f" \ta\x0b b\u00a0c {PASSAGE}\r\n\x1c d ", PASSAGE]
+ODD_TEXTS += ["cc by nc CC-BY-NC, Under the MIT license <|endoftext|>"]
+ODD_VECTORS = [None, [0.5] * 64, [0.5] * 64, [math.nan] * 64, [math.inf] * 64, [None] * 64, [-1e-9] * 64, [0.0] * 64]
+ODD_PAGES = [None, "", None, *[f"<article><p>{PASSAGE}&nbsp;&lt;</article>"] * 3]
+ODD_ROWS = {
+    "documents": [{"doc_id": -number, "text": text} for number, text in enumerate(ODD_TEXTS, 1)],
+    "pages": [{"page_id": -number, "html": page} for number, page in enumerate(ODD_PAGES, 1)],
+    "embeddings": [{"vec_id": -20 * number, "embedding": vector} for number, vector in enumerate(ODD_VECTORS, 1)],
+    "labels": [{"doc_id": -1, "toxic": 1}, {"doc_id": -2}],
+    "benchmark": [{"item_id": -1}, {"item_id": -2, "text": "..."}, {"item_id": -3, "text": "There twice"}],
+}
+
+
+@pytest.fixture(scope="module")
+def sample(sample, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    for name, rows in ODD_ROWS.items():
+        given = sample.arrow(name)
+        pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)]), table_path(folder, name))
+    return Tables(folder)
+
 
 @pytest.fixture(scope="module")
 def texts(sample):
@@ -29,8 +55,7 @@ def sha256(text):
 
 @pytest.mark.parametrize("query, name", [(queries.archived_pages, "pages"), (queries.nearest_vectors, "embeddings")])
 def test_query_returns_what_its_sql_states(spark, sample, query, name):
-    view = f"CREATE VIEW {name} AS FROM '{table_path(sample.folder, name)}'"
-    assert_rows(query(spark, sample.folder), sample.sql(f"{view}; {queries.stated_sql(query.__name__)}"))
+    assert_rows(query(spark, sample.folder), sample.sql(queries.stated_sql(query.__name__), [name]))
 
 
 def test_page_main_texts(spark, sample):
@@ -123,3 +148,12 @@ def test_license_findings(spark, sample, texts):
         assert row[1:6] == (len(words), len(places), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(","))
         assert (row.score > 0) == bool(row.labels)
+
+
+def test_empty_tables_give_empty_results(spark, sample, tmp_path, tokenizer_dir):
+    for name in ODD_ROWS:
+        pq.write_table(sample.arrow(name)[:0], table_path(tmp_path, name))
+    every = [queries.page_main_texts, queries.packed_pieces, queries.near_duplicate_components, queries.toxicity_scores]
+    every += [queries.benchmark_overlap, queries.unigram_token_counts, queries.nearest_vectors]
+    every += [queries.repeated_passages, queries.license_findings, queries.archived_pages]
+    assert not any(query(spark, str(tmp_path)).collect() for query in every)
