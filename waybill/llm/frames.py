@@ -20,6 +20,13 @@ from waybill.storage import materialize
 CHUNK_BYTES = 1 << 20
 _ROW_OVERHEAD = 16
 
+# The session settings for the steps that an operator runs itself. A batch for Python exists several times over outside
+# the JVM's heap, and once a step's table is stored, its shuffle files would only take up disk.
+WHILE_STORING = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut non-null texts into chunks of about `chunk_bytes`. A text always stays whole."""
@@ -42,6 +49,7 @@ def text_function(
             results = compute(texts[chunk], *(other[chunk] for other in columns[1:]))
             typed = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(typed, fields=fields))
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     function = F.arrow_udf(apply, struct)

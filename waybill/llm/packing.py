@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from waybill.functions.columns import named
 from waybill.llm.arrays import offsets, owners, struct_lists
 from waybill.llm.bpe import ByteBpe
-from waybill.llm.frames import text_function
+from waybill.llm.frames import WHILE_STORING, text_function
+from waybill.session import settings
 from waybill.storage import materialize_measuring
 
 _PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 _ID_TYPE = np.dtype("<u4")
 # A larger chunk repeats more of its words, and each distinct word is tokenized once.
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 2 << 20
 
 # What a bin would have `left`, and what the piece `takes`, as shares of each capacity. The lowest weighted sum wins.
 RULES = {
@@ -102,16 +103,17 @@ def pack(
     # Every piece starts as a sequence of its own, and a shared sequence keeps the id of its first piece.
     alone = pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})
     misfits = F.count("*") - F.count_if(length.between(0, capacity.longest_piece))
-    stored, (partial_count, misfit_count) = materialize_measuring(
-        alone, F.struct(F.count_if(length < capacity.tokens), misfits)
-    )
+    counts = F.struct(F.count_if(length < capacity.tokens), misfits)
+    with settings(pieces.sparkSession, WHILE_STORING):
+        stored, (partial_count, misfit_count) = materialize_measuring(alone, counts)
     if misfit_count:
         raise ValueError(f"{misfit_count} pieces do not have a length from 0 to {capacity.longest_piece}")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("sequence_id", "ascending")])
-        openers, places = best_fit(shard["length"].to_numpy(), capacity, rule, weights)
-        placed = {"sequence_id": shard["sequence_id"].take(openers), "offset": places}
+        lengths, numbers = shard["length"].to_numpy(), shard["sequence_id"].to_numpy()
+        order = np.lexsort((numbers, -lengths))
+        (openers, places), back = best_fit(lengths[order], capacity, rule, weights), np.argsort(order)
+        placed = {"sequence_id": numbers[order][openers][back], "offset": places[back]}
         return pa.table({name: placed.get(name, shard[name]) for name in shard.column_names})
 
     shard = F.pmod(F.xxhash64("sequence_id"), F.lit(max(1, math.ceil(partial_count / shard_pieces))))

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions.columns import named
 from waybill.llm.arrays import list_bounds, owners, ranges, slices
-from waybill.llm.frames import text_function, with_row_key
+from waybill.llm.frames import WHILE_STORING, text_function, with_row_key
 from waybill.llm.words import utf8
 from waybill.operators.graph import connected_components
 from waybill.operators.skew import lookup_join
+from waybill.session import settings
 from waybill.storage import Scratch, materialize
 
 _BITS = 64
@@ -65,7 +66,8 @@ def near_duplicate_groups(
     gives an empty one.
     """
     bits = fingerprint(named(text_column), shingle_words)
-    prints = materialize(docs.select(named(id_column).alias("id"), bits.alias("node")))
+    with settings(docs.sparkSession, WHILE_STORING):
+        prints = materialize(docs.select(named(id_column).alias("id"), bits.alias("node")))
     scratch = Scratch()
     distinct = scratch.store(prints.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("rows")))
     links = scratch.store(hamming_links(distinct.select("node"), max_distance, segments, cell_size))
