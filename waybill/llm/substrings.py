@@ -6,10 +6,10 @@ so each window is routed to the one shard in which its twins, if it has any, tur
 1. A window's anchor is the lowest hash among its half-length word runs. Equal windows have equal anchors, and
    neighbours mostly share one, so about a tenth as many rows as words are shuffled.
 2. Of the places that share an anchor, one becomes reference text. Reference text is dealt into shards of bounded
-   size, and each shard's suffix automaton is built once.
+   size, each with its suffix automaton.
 3. The other places are streamed through that automaton. Where the matching statistic reaches the window length, both
    the streamed words and the reference words are repeats.
-4. Streamed windows without a match may still equal each other. They go round again, anchored by their own hash.
+4. Streamed windows without a match may still equal each other. They get another pass, anchored by their own hash.
 
 Hashes only decide where text is sent. Whether it repeats is decided by the automata, word for word.
 """
@@ -21,16 +21,18 @@ import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import named, total
+from waybill.literals import local_table
 from waybill.llm.arrays import changes, covered, list_fields, offsets, runs, struct_lists
-from waybill.llm.frames import annotate, text_chunks, text_function, unused_name, with_row_key
+from waybill.llm.frames import WHILE_STORING, annotate, text_chunks, text_function, unused_name, with_row_key
 from waybill.llm.suffix_automaton import SuffixAutomaton, joined
 from waybill.llm.words import NOT_SPACE, SPAN_FIELDS, Words, utf8, window_hashes
 from waybill.operators.skew import lookup_join
@@ -42,23 +44,23 @@ _SECTION = 2048
 # The windows that start at words `first` to `last` of text `key`. Without an anchor, they are known to repeat.
 _WINDOWS = "anchor bigint, key bigint, first bigint, last bigint"
 _ARROW_WINDOWS = pa.schema(dict.fromkeys(["anchor", "key", "first", "last"], pa.int64()))
+_PACKED = "shard bigint, packed binary"
+_VISIT = "shard bigint, is_reference boolean, text string, key bigint, doc bigint, origin bigint, n_words bigint"
 _PASSAGES = "passages array<struct<owner: bigint, is_reference: boolean, first: bigint, n_words: bigint, text: string>>"
 _RESULT = f"n_words bigint, n_removed bigint, removed array<struct<{SPAN_FIELDS}>>, kept_text string"
-# Every step ends in a stored table, after which its shuffle files would only take up disk.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Sharding:
     """Sizes in words. They steer memory and parallelism, and never change the result.
 
-    An automaton takes about 350 bytes per word in memory and 45 on the wire. Up to `broadcast_words` of reference
-    text, all automata are broadcast. Beyond that, each is sent through the shuffle to just the tasks that need it, and
-    a shard that attracts much text is copied to one task for every `stream_words` of it.
+    An automaton takes about 450 bytes per word in memory and 36 on the wire. Up to `broadcast_words` of reference
+    text, all automata are broadcast. Beyond that, a shard's text is copied through the shuffle to just the tasks that
+    need its automaton and build it there: one task for every `stream_words` that are routed to the shard.
     """
 
-    shard_words: int = 100_000
-    broadcast_words: int = 1_000_000
+    shard_words: int = 50_000
+    broadcast_words: int = 500_000
     stream_words: int = 500_000
 
 
@@ -84,7 +86,7 @@ def remove_repeats(
     docs, key = with_row_key(docs, id_column)
     text = named(text_column).cast("string")
     texts = docs.select(F.col(key).alias("key"), F.col(key).alias("doc"), F.lit(0).alias("origin"), text.alias("text"))
-    with settings(docs.sparkSession, _RELEASE_SHUFFLES):
+    with settings(docs.sparkSession, WHILE_STORING):
         repeats = _repeated_windows(texts, window, sharding)
     found = unused_name(docs, "repeats")
     marked = lookup_join(docs, repeats.toDF(key, found), [key])
@@ -93,24 +95,23 @@ def remove_repeats(
 
 def _repeated_windows(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """The key of each document with repeats, and the ranges of its words at which they start."""
-    scratch, rounds, passages = Scratch(), [], None
-    anchored = scratch.store(texts.select("key", "text").mapInArrow(partial(_anchor, window), _WINDOWS))
-    routes, routed = scratch.store_measuring(_route(anchored), F.count("*"))
-    scratch.discard(anchored)
-    # Each round settles the reference windows of every anchor, and a third one takes a collision of 64-bit hashes.
-    while routed:
-        earlier = passages
+    scratch, is_open = Scratch(), F.col("anchor").isNotNull()
+    windows = scratch.store(texts.select("key", "text").mapInArrow(partial(_anchor, window), _WINDOWS))
+    findings, spent = [], [windows]
+    # Each pass settles the reference windows of every anchor, and a third one takes a collision of 64-bit hashes.
+    while not windows.where(is_open).isEmpty():
+        routes = scratch.store(_route(windows.where(is_open)))
         passages, reference_words = scratch.store_measuring(
             _passages(texts, routes, window), total(F.when(F.col("is_reference"), F.col("n_words")))
         )
-        scratch.discard(routes, *([earlier] if rounds else []))
-        rounds.append(scratch.store(_match(passages, reference_words, window, sharding)))
-        texts = passages.select("key", "doc", "origin", "text")
-        routes, routed = scratch.store_measuring(_route(rounds[-1].where("anchor IS NOT NULL")), F.count("*"))
-    settled = reduce(DataFrame.union, rounds, texts.sparkSession.createDataFrame([], _WINDOWS).limit(0))
-    by_document = settled.where("anchor IS NULL").groupBy("key").agg(F.collect_set(F.struct("first", "last")))
-    repeats = scratch.store(by_document.toDF("key", "repeats"))
-    scratch.discard(routes, *rounds, *([passages] if rounds else []))
+        scratch.discard(routes, *spent)
+        texts, spent = passages.select(*texts.columns), [passages]
+        if not reference_words:
+            break
+        findings.append(windows := _match(passages, reference_words, window, sharding, scratch))
+    settled = reduce(DataFrame.union, findings, local_table(texts.sparkSession, [], _WINDOWS)).where(~is_open)
+    repeats = scratch.store(settled.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("repeats")))
+    scratch.discard(*findings, *spent)
     return repeats
 
 
@@ -126,41 +127,37 @@ def _route(anchored: DataFrame) -> DataFrame:
 def _passages(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
     """Cut out the text of the routed windows. Each passage gets a key, and keeps its `origin` among its doc's words."""
     cut = text_function(partial(_cut_passages, window), _PASSAGES)(F.col("text"), F.col("routes"))
-    passages = lookup_join(texts, routes, ["key"], "inner").select("doc", "origin", F.inline_outer(cut["passages"]))
+    passages = texts.join(routes, "key").select("doc", "origin", F.inline_outer(cut["passages"]))
     placed = {"key": F.monotonically_increasing_id(), "origin": F.col("origin") + F.col("first")}
     return passages.withColumns(placed).drop("first")
 
 
-def _match(passages: DataFrame, reference_words: int, window: int, sharding: Sharding) -> DataFrame:
-    """Stream passages through their shards' automata: repeated windows by document, unmatched ones by passage."""
+def _match(passages: DataFrame, reference_words: int, window: int, sharding: Sharding, scratch: Scratch) -> DataFrame:
+    """Stream passages through their shards' automata; store repeated windows by document, unmatched ones by passage."""
     spark, shards = passages.sparkSession, math.ceil(reference_words / sharding.shard_words)
     passages = passages.withColumn("shard", F.pmod("owner", F.lit(shards))).drop("owner")
-    build = passages.where("is_reference").groupBy("shard").applyInArrow
-    automata = build(lambda reference: _build_shard(reference, window), "shard bigint, automaton binary")
-    # An empty passage visits each shard, so that one which repeats only itself is heard of too.
-    visits = spark.range(shards, numPartitions=1).selectExpr(
-        "id AS shard", "false AS is_reference", "'' AS text", "0L AS key", "0L AS doc", "0L AS origin", "1L AS n_words"
-    )
-    streamed = passages.where("NOT is_reference").unionByName(visits)
-
+    is_reference, automata, spent = F.col("is_reference"), {}, []
     if reference_words <= sharding.broadcast_words:
-        sent = spark.sparkContext.broadcast({shard: bytes(packed) for shard, packed in automata.collect()})
-
-        def stream_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, parts in groupby(_split_by_shard(batches), lambda part: part["shard"][0].as_py()):
-                if shard in sent.value:
-                    yield from _stream(sent.value[shard], parts, window)
-
-        return streamed.sortWithinPartitions("shard").mapInArrow(stream_sorted, _WINDOWS)
-
-    def stream_lane(lane: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [part for packed in utf8(shard["automaton"]) for part in _stream(packed, lane.to_batches(), window)]
-        return pa.Table.from_batches(found, _ARROW_WINDOWS)
-
-    loads = streamed.groupBy("shard").agg(F.ceil(F.sum("n_words") / sharding.stream_words).alias("lanes"))
-    lanes = lookup_join(streamed, loads, ["shard"]).withColumn("lane", F.pmod(F.xxhash64("key"), "lanes"))
-    copies = automata.join(loads, "shard").selectExpr("shard", "automaton", "explode(sequence(0L, lanes - 1)) AS lane")
-    return lanes.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane")).applyInArrow(stream_lane, _WINDOWS)
+        by_shard = passages.where(is_reference).repartition(shards, "shard").groupBy("shard")
+        automata = dict(by_shard.applyInArrow(lambda rows: _packed_shard(rows, window), _PACKED).collect())
+        # An empty passage visits each shard, so that one which repeats only itself is heard of too.
+        visits = local_table(spark, [(shard, False, "", 0, 0, 0, 0) for shard in range(shards)], _VISIT)
+        rows = passages.where(~is_reference).unionByName(visits)
+    else:
+        load = F.sum(F.when(is_reference, 1).otherwise(F.col("n_words")))
+        spent.append(scratch.store(passages.groupBy("shard").agg(F.ceil(load / sharding.stream_words).alias("lanes"))))
+        every_lane, own_lane = F.sequence(F.lit(0), F.col("lanes") - 1), F.array(F.pmod(F.xxhash64("key"), "lanes"))
+        rows = lookup_join(passages, *spent, ["shard"])
+        rows = rows.withColumn("lane", F.explode(F.when(is_reference, every_lane).otherwise(own_lane)))
+        rows = rows.withColumn("shard", F.col("shard") + F.col("lane") * shards).drop("lane", "lanes")
+        # Matching costs far more than the size of the text suggests, so the partitions are not left to be coalesced.
+        rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
+    sent = spark.sparkContext.broadcast(automata)
+    ordered = rows.sortWithinPartitions("shard", ~is_reference)
+    found = scratch.store(ordered.mapInArrow(partial(_stream_shards, sent, window), _WINDOWS))
+    sent.destroy()
+    scratch.discard(*spent)
+    return found
 
 
 def _windows(anchors: np.ndarray | None, keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
@@ -202,24 +199,41 @@ def _cut_passages(window: int, texts: pa.Array, routes: pa.Array) -> list[pa.Arr
     return [struct_lists(len(texts), rows, **fields, text=passages.view(pa.string()))]
 
 
-def _build_shard(reference: pa.Table, window: int) -> pa.Table:
-    """Pack a shard's automaton, the places at which a window that it holds twice ends, and where its passages lie."""
+def _build_shard(reference: pa.Table, window: int) -> tuple:
+    """A shard's automaton, the places at which a window that it holds twice ends, and where its passages lie."""
     automaton = SuffixAutomaton.build(joined(text.split() for text in utf8(reference["text"])))
     repeats = np.array(automaton.repeat_lengths()) >= window
     starts = 1 + offsets(reference["n_words"].to_numpy() + 1)[:-1]
-    packed = (tuple(automaton), repeats, starts, reference["doc"].to_numpy(), reference["origin"].to_numpy())
-    return pa.table({"shard": reference["shard"][:1], "automaton": [pickle.dumps(packed)]})
+    return tuple(automaton), repeats, starts, reference["doc"].to_numpy(), reference["origin"].to_numpy()
+
+
+def _packed_shard(reference: pa.Table, window: int) -> pa.Table:
+    return pa.table({"shard": reference["shard"][:1], "packed": [pickle.dumps(_build_shard(reference, window))]})
+
+
+def _stream_shards(sent: Broadcast, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Work through rows sorted by shard. A shard has been broadcast, or else its reference text comes first."""
+    for shard, parts in groupby(_uniform_parts(batches), lambda part: part["shard"][0].as_py()):
+        reference = []
+        while (part := next(parts, None)) and part["is_reference"][0].as_py():
+            reference.append(part)
+        streamed = chain([part] if part else [], parts)
+        if reference:
+            yield from _stream(_build_shard(pa.Table.from_batches(reference), window), streamed, window)
+        elif shard in sent.value:
+            yield from _stream(pickle.loads(sent.value[shard]), streamed, window)
 
 
-def _split_by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _uniform_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, stop in pairwise([*np.flatnonzero(changes(batch["shard"].to_numpy())), len(batch)]):
+        kinds = (batch[name].to_numpy(zero_copy_only=False) for name in ("shard", "is_reference"))
+        for start, stop in pairwise([*np.flatnonzero(changes(*kinds)), len(batch)]):
             yield batch[start:stop]
 
 
-def _stream(packed: bytes, batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _stream(shard: tuple, batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Stream passages through one shard, and at the end report the reference windows that proved to repeat."""
-    parts, reference_repeats, reference_starts, reference_docs, reference_origins = pickle.loads(packed)
+    parts, reference_repeats, reference_starts, reference_docs, reference_origins = shard
     automaton = SuffixAutomaton(*parts)
     first_end = np.array(automaton.first_end)
     for passages in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
