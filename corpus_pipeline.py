@@ -36,7 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     document = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("original"))
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(document.alias("document")).select("document.*")
+    # A filter would be pushed below the projection, and every text would then be cut once for each of the two.
+    return cut.select(F.inline(F.when(F.expr("n_removed = 0 OR n_removed < n_words"), F.array(document))))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
