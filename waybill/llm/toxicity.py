@@ -21,7 +21,6 @@ from waybill.llm.arrays import changes, covered, list_fields, runs, struct_lists
 from waybill.llm.crf import ChainCrf, Sequences
 from waybill.llm.frames import annotate, text_chunks, text_function
 from waybill.llm.words import ALPHANUMERIC, SPAN_FIELDS, HashIndex, Words, scramble, utf8, window_hashes
-from waybill.operators.skew import top_rows
 
 _RESULT = f"score double, toxic_spans array<struct<{SPAN_FIELDS}, probability: double>>"
 _MODEL = "features array<bigint>, parameters array<double>, least_tokens bigint"
@@ -71,7 +70,7 @@ class ToxicityTagger:
         """
         spans = F.filter("spans", lambda span: span["start"] < span["end"]).alias("spans")
         rows = labelled.select("text", spans).dropna().withColumn("toxic", F.size("spans") > 0)
-        return cls._fitted(top_rows(rows, ["toxic"], [F.xxhash64("text")], bound.documents), bound, _tags_by_spans)
+        return cls._fitted(_draw(rows, "text", bound.documents), bound, _tags_by_spans)
 
     @classmethod
     def from_documents(
@@ -90,7 +89,7 @@ class ToxicityTagger:
         """
         verdicts = labels.select(named(id_column).alias("id"), named(label_column).cast("boolean").alias("toxic"))
         verdicts = verdicts.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-        drawn = top_rows(verdicts, ["toxic"], [F.xxhash64("id")], bound.documents)
+        drawn = _draw(verdicts, "id", bound.documents)
         texts = docs.select(named(id_column).alias("id"), named(text_column).cast("string").alias("text")).dropna()
         return cls._fitted(texts.join(F.broadcast(drawn), "id").drop("id").distinct(), bound, _tags_by_lexicon)
 
@@ -150,6 +149,13 @@ def _at_least(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return chances[1:]
 
 
+def _draw(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Of each class, the rows of lowest `rank`, a hash of `column`. Every task keeps its own best before they meet."""
+    ranked = rows.withColumn("rank", F.xxhash64(column))
+    clean, toxic = (ranked.where(F.col("toxic") == label).orderBy("rank").limit(count) for label in (False, True))
+    return clean.union(toxic)
+
+
 def _fit_sample(labelling: Callable[[pa.Table], _Tags], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fit the CRF on a sample with its classes mixed, and emit the model as one row, or none for an empty sample."""
     if not (received := [batch for batch in rows if len(batch)]):
