@@ -8,6 +8,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.support import ODD_ROWS, corpus
 from tests.support.compare import assert_rows
+from waybill.llm import token_counts
 from waybill.llm.token_counts import UnigramVocabulary, count_tokens
 
 # 'ab' costs as much as 'a' and 'b' together, and 'c' is known only inside a longer piece.
@@ -35,6 +36,13 @@ def test_like_brute_force_on_shared_prefixes_ties_and_odd_rows(spark):
     assert_rows(counted.select("doc_id", "n_pretokens", "n_tokens", "log_probability"), expected)
 
 
+def test_texts_in_the_later_chunks_of_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "_CHUNK_BYTES", 100)
+    docs = corpus(spark, [(size, " ".join(["éab"] * size)) for size in range(40)]).coalesce(1)
+    counted = count_tokens(docs, UnigramVocabulary.from_scores(SCORES))
+    assert_rows(counted.select("doc_id", "n_tokens"), [(size, 3 * size) for size in range(40)])
+
+
 def test_one_enormous_word(spark):
     counted = count_tokens(corpus(spark, [(1, "a" * 200_001)]), UnigramVocabulary.from_scores(SCORES))
     assert counted.first().n_tokens == 50_001

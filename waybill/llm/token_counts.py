@@ -100,9 +100,9 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text_column: st
 
 def _count(sent: Broadcast, texts: pa.Array) -> list[np.ndarray]:
     vocabulary = UnigramVocabulary(*sent.value)
-    filled = pc.if_else(pc.equal(texts, ""), None, texts)
-    split = pc.split_pattern(pc.replace_substring(filled, WORD_START, " "), " ")
-    bounds, words = list_bounds(split), split.flatten().dictionary_encode()
+    is_filled = pc.binary_length(texts).to_numpy() > 0
+    split = pc.split_pattern(pc.replace_substring(texts.filter(is_filled), WORD_START, " "), " ")
+    bounds, words = list_bounds(split)[offsets(is_filled)], split.flatten().dictionary_encode()
 
     order = pc.sort_indices(words.dictionary).to_numpy()
     is_short = pc.utf8_length(words.dictionary).to_numpy()[order] < _TRIE_DEPTH
