@@ -1,12 +1,47 @@
 """The benchmark scan, against a search for every window."""
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, corpus, leaks, prose
 from tests.support.compare import assert_rows, table
+from waybill.llm import decontamination
+from waybill.llm.aho_corasick import WordAutomaton
+from waybill.llm.arrays import offsets
 from waybill.llm.decontamination import benchmark_windows, drop_contaminated, find_contamination
 
 ITEMS = "item_id bigint, text string"
+PATTERNS = st.lists(st.lists(st.sampled_from("ab"), min_size=1, max_size=4), max_size=6)
+TEXTS = st.lists(st.text("aaabbbc", max_size=20).map(lambda text: list(text * 5)), max_size=4)
+
+
+@given(PATTERNS, TEXTS)
+@settings(deadline=None, database=None, max_examples=300)
+def test_the_automaton_finds_every_occurrence_and_none_across_texts(patterns, texts):
+    automaton, finals = WordAutomaton.build(pa.array(patterns, pa.list_(pa.string())))
+    bounds = offsets(list(map(len, texts)))
+    expected = {
+        (origin + start, origin + start + len(pattern) - 1, final)
+        for origin, text in zip(bounds, texts)
+        for pattern, final in zip(patterns, finals, strict=True)
+        for start in range(len(text))
+        if text[start : start + len(pattern)] == pattern
+    }
+    words = pa.array([word for text in texts for word in text], pa.large_binary())
+    assert sorted(zip(*automaton.occurrences(words, bounds))) == sorted(expected)
+    assert len(set(finals)) == len(set(map(tuple, patterns)))
+
+
+def test_a_benchmark_of_thousands_of_items_takes_one_automaton(spark, monkeypatch):
+    built, build = [], decontamination._build_matcher
+    monkeypatch.setattr(decontamination, "_build_matcher", lambda windows: built.append(len(windows)) or build(windows))
+    patterns = benchmark_windows(table(spark, ITEMS, *[(number, prose(number, 59)) for number in range(5000)]))
+    docs = corpus(spark, [(1, f"before {prose(4321, 30)} after"), (2, prose("clean", 500))])
+    found = find_contamination(docs, patterns)
+    assert_rows(found.selectExpr("n_hit", "concat_ws(',', item_ids)"), [(30, "4321"), (0, "")])
+    assert built == [250_000]
 
 
 @pytest.mark.parametrize("pattern_bytes", [1 << 20, 150], ids=["one automaton", "several"])

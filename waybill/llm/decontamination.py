@@ -11,23 +11,24 @@ import string
 from collections.abc import Sequence
 from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.columns import named, total
-from waybill.llm.arrays import covered, list_fields, offsets, struct_lists
+from waybill.llm.aho_corasick import WordAutomaton
+from waybill.llm.arrays import covered, list_fields, ranges, struct_lists
 from waybill.llm.frames import annotate, text_function, unused_name
 from waybill.llm.words import ALPHANUMERIC, SPAN_FIELDS, Words, utf8
 from waybill.storage import Scratch
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RESULT = f"n_words bigint, n_hit bigint, hits array<struct<{SPAN_FIELDS}>>, item_ids array<string>"
-# An automaton takes up to 80 bytes of memory per byte of its patterns.
-_PATTERN_BYTES = 4 << 20
+# About a million windows of ten words. An automaton takes some 3 bytes per byte of prose, and at most 8 for its states.
+_PATTERN_BYTES = 64 << 20
 
 
 def benchmark_windows(
@@ -40,8 +41,8 @@ def benchmark_windows(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    text = F.explode(F.array(*[named(name).cast("string") for name in text_columns]))
-    items = benchmark.select(named(id_column).cast("string").alias("item_id"), text.alias("text"))
+    text = F.explode(F.array(*[F.make_valid_utf8(named(name).cast("string")) for name in text_columns]))
+    items = benchmark.select(F.make_valid_utf8(named(id_column).cast("string")).alias("item_id"), text.alias("text"))
     words = F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     patterns = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window), " "))
@@ -82,7 +83,7 @@ def _scan(docs: DataFrame, windows: DataFrame, text_column: str, pattern_bytes:
 
     def scan_for(share: int, *earlier: Column) -> Column:
         patterns = windows.where(F.pmod(F.xxhash64("pattern", "item_id"), F.lit(shares)) == share).toArrow()
-        matcher = docs.sparkSession.sparkContext.broadcast(_build_automaton(patterns))
+        matcher = docs.sparkSession.sparkContext.broadcast(_build_matcher(patterns))
         return text_function(partial(_find_hits, matcher), _RESULT)(named(text_column), *earlier)
 
     rows, result = docs, scan_for(0)
@@ -95,45 +96,27 @@ def _scan(docs: DataFrame, windows: DataFrame, text_column: str, pattern_bytes:
     return rows, result, spare
 
 
-def _build_automaton(windows: pa.Table) -> tuple[ahocorasick.Automaton | None, np.ndarray, list[list[str]]]:
-    """The automaton, which reports pattern numbers, and the word count and the items of each pattern."""
-    items: dict[bytes, list[str]] = {}
-    for pattern, item_id in zip(utf8(windows["pattern"]), windows["item_id"].to_pylist()):
-        items.setdefault(pattern, []).extend([] if item_id is None else [item_id])
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, pattern in enumerate(items):
-        # The spaces keep a pattern from matching parts of words, and Latin-1 makes each byte one symbol.
-        automaton.add_word(f" {pattern.decode('latin-1')} ", number)
-    automaton.make_automaton()
-    word_counts = np.array([pattern.count(b" ") + 1 for pattern in items], np.int64)
-    return automaton if items else None, word_counts, list(items.values())
-
-
-def _normalised(words: Words) -> tuple[str, np.ndarray]:
-    """All words with one space around each, and the place of every space."""
-    kept = words.in_word.copy()
-    kept[0] = kept[words.ends] = True
-    spaced = np.frombuffer(words.data.lower(), np.uint8)[kept]
-    spaces = offsets(words.ends - words.starts + 1)
-    spaced[spaces] = ord(" ")
-    return spaced.tobytes().decode("latin-1"), spaces
+def _build_matcher(windows: pa.Table) -> tuple[tuple, np.ndarray, np.ndarray, list[str]]:
+    """The automaton, the ascending final states of the items' windows, the item number of each, and the items' ids."""
+    automaton, finals = WordAutomaton.build(pc.split_pattern(windows["pattern"].combine_chunks(), " "))
+    listed = pa.table({"state": finals, "item_id": windows["item_id"]}).drop_null().sort_by("state")
+    items = listed["item_id"].combine_chunks().dictionary_encode()
+    return tuple(automaton), listed["state"].to_numpy(), items.indices.to_numpy(), items.dictionary.to_pylist()
 
 
 def _find_hits(matcher: Broadcast, texts: pa.Array, earlier: pa.Array | None = None) -> list:
-    automaton, word_counts, items = matcher.value
-    words = Words(utf8(texts), ALPHANUMERIC)
-    hit, item_ids = np.zeros(len(words), bool), [[] for _ in range(len(texts))]
+    automaton, finals, items, ids = matcher.value
+    words = Words([text.lower() for text in utf8(texts)], ALPHANUMERIC)
+    firsts, lasts, states = WordAutomaton(*automaton).occurrences(words.spelled(), words.bounds)
+    hit, item_ids = covered(len(words), firsts, lasts + 1), [[] for _ in range(len(texts))]
     if earlier is not None:
         rows, first, last = list_fields(earlier.field("hits"), "first_word", "last_word")
-        hit = covered(len(words), words.bounds[rows] + first, words.bounds[rows] + last + 1)
+        hit |= covered(len(words), words.bounds[rows] + first, words.bounds[rows] + last + 1)
         item_ids = earlier.field("item_ids").to_pylist()
-    normalised, spaces = _normalised(words)
-    for row in range(len(texts) if items else 0):
-        first, stop = words.bounds[row : row + 2]
-        if matches := list(automaton.iter(normalised[spaces[first] : spaces[stop] + 1])):
-            ends, patterns = np.array(matches).T
-            stops = np.searchsorted(spaces[first : stop + 1], spaces[first] + ends)
-            hit[first:stop] |= covered(stop - first, stops - word_counts[patterns], stops)
-            item_ids[row] = sorted({*item_ids[row], *(item for number in set(patterns) for item in items[number])})
+    order = np.argsort(lasts)
+    rows, starts = np.unique(words.text_of(lasts[order]), return_index=True)
+    for row, own in zip(rows, map(np.unique, np.split(states[order], starts[1:]))):
+        start, stop = np.searchsorted(finals, [own, own + 1])
+        item_ids[row] = sorted({*item_ids[row], *(ids[item] for item in np.unique(items[ranges(start, stop - start)]))})
     rows, spans = words.spans(hit)
     return [words.counts, words.count_by_text(hit), struct_lists(len(texts), rows, **spans), item_ids]

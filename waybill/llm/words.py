@@ -114,6 +114,11 @@ class Words:
         """The text from each first word to its last."""
         return [self.data[start:end] for start, end in zip(self.starts[firsts].tolist(), self.ends[lasts].tolist())]
 
+    def spelled(self) -> pa.Array:
+        """All the words, as bytes."""
+        buffers = offsets(self.ends - self.starts), np.frombuffer(self.data, np.uint8)[self.in_word]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)])
+
     def hashes(self, prefix_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first bytes."""
         sizes = self.ends - self.starts
