@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
+from io import BytesIO
 from pathlib import Path
 
 import pytest
@@ -22,6 +24,20 @@ def record(number, block=None):
     return encode_record(fields, prose(number, 20).encode() if block is None else block)
 
 
+class Trickle(BytesIO):
+    """A stream that gives one byte at a time."""
+
+    def read(self, size):
+        return super().read(1)
+
+
+def salvaged(archive):
+    """What is found in an archive, which must not depend on how its bytes arrive."""
+    items = list(salvage(BytesIO(archive)))
+    assert list(salvage(Trickle(archive))) == items
+    return items
+
+
 @pytest.mark.parametrize("gzip_level", [1, None])
 def test_round_trip_with_revisits_and_odd_rows(spark, at_scale, out, gzip_level):
     shared, small, nested = "é" * 50, "x" * 99, record(1).decode()
@@ -55,7 +71,7 @@ def test_damage_costs_only_its_record_and_every_byte_is_accounted_for(zipped, vi
     parts = [gzip_member(record(n), 1) if zipped else record(n) for n in range(5)]
     place = int(where * len(parts[victim]))
     parts[victim] = parts[victim][:place] + noise + parts[victim][place + lost :]
-    items = list(salvage(b"".join(parts)))
+    items = salvaged(b"".join(parts))
 
     blocks, originals = {item.block for item in items if isinstance(item, Record)}, [prose(n, 20) for n in range(5)]
     assert set(originals) - {originals[victim]} <= {block.decode() for block in blocks} <= set(originals)
@@ -69,17 +85,30 @@ def test_records_of_other_writers():
         "WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:test:1>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
         f"Note: folded\r\n line\r\nWARC-Block-Digest: sha1:{digest}\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n"
     ).encode()
-    first, gap, last = salvage(gzip.compress(foreign + foreign.replace(b"body", b"bodY") + foreign))
+    first, gap, last = salvaged(gzip.compress(foreign + foreign.replace(b"body", b"bodY") + foreign))
     assert (first.payload, first.fields["note"], last.payload) == (b"body", "folded line", b"body")
     assert gap == Gap(0, first.length, "block does not have its digest")
+    assert [item.fields for item in salvaged(foreign * 2)] == [first.fields] * 2
 
 
-def test_the_quarantine_log_names_the_skipped_bytes(spark, tmp_path):
+def test_memory_grows_neither_with_the_archive_nor_with_its_damage():
+    sound, boasting = record(1, b"x" * 100_000), record(2, b"x").replace(b"Length: 1", b"Length: 99999999999")
+    archive = BytesIO(sound * 200 + boasting + bytes(20 << 20) + gzip_member(sound, 0) * 200)
+    tracemalloc.start()
+    kinds = [type(item) for item in salvage(archive)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [*[Record] * 200, Gap, *[Record] * 200]
+    assert peak < 6 << 20
+
+
+@pytest.mark.parametrize("whole_bytes", [1 << 20, 500, 0], ids=["fetched", "mixed", "streamed"])
+def test_the_quarantine_log_names_the_skipped_bytes(spark, tmp_path, whole_bytes):
     first, second, third = (gzip_member(record(n), 1) for n in range(3))
     (tmp_path / "a.warc.gz").write_bytes(first + second[:-6] + b"\xff" * 6 + third + third[:30])
-    (tmp_path / "b.warc").write_bytes(b"junk" + record(3))
+    (tmp_path / "b 100% é.warc").write_bytes(b"junk" + record(3))
     (tmp_path / "empty.warc").write_bytes(b"")
-    rows = read_archives(spark, str(tmp_path))
+    rows = read_archives(spark, str(tmp_path), whole_bytes=whole_bytes)
     assert_rows(rows.select("record_id").dropna(), [("<urn:test:0>",), ("<urn:test:2>",), ("<urn:test:3>",)])
     assert_rows(
         quarantined(rows).drop("archive"),
@@ -91,6 +120,11 @@ def test_the_quarantine_log_names_the_skipped_bytes(spark, tmp_path):
     )
 
 
+def test_broken_utf8_is_repaired_in_a_url_and_kept_in_a_payload(spark, out):
+    write_archives(spark.sql("SELECT 1 AS page_id, string(X'75FF') AS url, string(X'68FF') AS html"), out)
+    assert [(row.url, row.payload) for row in read_archives(spark, out).collect()] == [("u\ufffd", b"h\xff")]
+
+
 def test_empty_table_and_a_folder_that_is_taken(spark, out):
     write_archives(corpus(spark, [], PAGES), out)
     assert read_archives(spark, out).collect() == []

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+import string
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,7 +55,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     payload = F.coalesce(named(html_column).cast("binary"), F.lit(b""))
-    rows = pages.select(named(id_column).cast("bigint"), named(url_column).cast("string"), payload)
+    rows = pages.select(named(id_column).cast("bigint"), F.make_valid_utf8(named(url_column).cast("string")), payload)
     rows = rows.toDF("page_id", "url", "payload").withColumn("digest", F.sha2("payload", 256))
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     copies = copies.agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
@@ -73,16 +77,22 @@ def write_archives(
     scratch.discard(originals)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read the `.warc` and `.warc.gz` files under a path, each of under 2 GB and by one task.
+def read_archives(spark: SparkSession, path: str, *, whole_bytes: int = 128 << 20) -> DataFrame:
+    """Read the `.warc` and `.warc.gz` files under a path, each by one task.
 
     Every row has its `archive`, `offset` and `length`. A sound record has `record_type`, `record_id`, `date` and
     `payload`, and where it states them `refers_to_record`, `url` and `page_id`. A run of bytes that had to be skipped
     has only a `problem`; those rows are the quarantine log. Damage never fails the read. An empty file gives no rows.
+
+    Spark's reader fetches files of up to `whole_bytes` in one piece. A task streams a larger one, with the same result,
+    through PyArrow's file systems, which must then be able to reach that storage.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    schema = StructType.fromDDL(_ROWS)
-    return reader.load(path).select("path", "content").mapInArrow(partial(_read, to_arrow_schema(schema)), schema)
+    files, is_small, schema = reader.load(path), F.col("length") <= whole_bytes, StructType.fromDDL(_ROWS)
+    fetched = files.where(is_small).select("path", "content")
+    streamed = files.where(~is_small).select("path", F.col("_metadata.file_path").alias("uri"))
+    archives = streamed.unionByName(fetched, allowMissingColumns=True)
+    return archives.mapInArrow(partial(_read, to_arrow_schema(schema)), schema)
 
 
 def quarantined(rows: DataFrame) -> DataFrame:
@@ -161,13 +171,22 @@ def _row(item: Record | Gap) -> dict:
     }
 
 
+def _open(uri: pa.Scalar, content: pa.Scalar) -> BinaryIO:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    # Hadoop has schemes of its own for S3, and leaves characters beyond ASCII unescaped.
+    file_system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri.as_py()), string.punctuation))
+    return file_system.open_input_stream(path, compression=None)
+
+
 def _read(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, content in (archive for batch in batches for archive in zip(batch["path"], batch["content"])):
+    for path, *source in (file for batch in batches for file in zip(batch["path"], batch["uri"], batch["content"])):
         name, rows, size = path.as_py(), [], 0
-        for item in salvage(content.as_py()):
-            rows.append({"archive": name, **_row(item)})
-            size += sum(len(value) for value in rows[-1].values() if isinstance(value, (str, bytes)))
-            if size >= _RUN_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
+        with _open(*source) as archive:
+            for item in salvage(archive):
+                rows.append({"archive": name, **_row(item)})
+                size += sum(len(value) for value in rows[-1].values() if isinstance(value, (str, bytes)))
+                if size >= _RUN_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)

@@ -7,18 +7,22 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from io import BytesIO
+from typing import BinaryIO, NamedTuple
 
 _GZIP_WINDOW = 31
 _MEMBER_START = b"\x1f\x8b\x08"
 _RECORD_END = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_MEMBER_START) + b"|" + _VERSION_LINE.pattern)
-_FIELD = re.compile(rb"([!-9;-~]++):([^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+)\r\n")
+_LONGEST_START = len(b"WARC/1.1\r\n")
+_FOLDED_LINE = re.compile(rb"[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+")
+_FIELD = re.compile(rb"([!-9;-~]++):(%b)\r\n" % _FOLDED_LINE.pattern)
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_READ_STEP = 1 << 20
 _INFLATE_STEP = 1 << 14
 # A record has to fit into one cell of a table.
-_MAX_MEMBER_BYTES = 1 << 30
+_MAX_RECORD_BYTES = 1 << 30
 
 
 class Record(NamedTuple):
@@ -48,6 +52,40 @@ class _Damaged(Exception):
     """A check failed."""
 
 
+class _Cursor:
+    """An `offset` in a stream, and the bytes `ahead` of it that have been read so far."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.stream, self.offset, self.ahead = stream, 0, bytearray()
+
+    def sees(self, count: int) -> bool:
+        """Read until so many bytes lie ahead, and tell whether the stream had them."""
+        while len(self.ahead) < count and (more := self.stream.read(_READ_STEP)):
+            self.ahead += more
+        return len(self.ahead) >= count
+
+    def sees_line(self, start: int) -> bool:
+        """Read the header line from `start`, its line end, and the byte that shows it is not folded onto the next."""
+        while len(self.ahead) < (needed := _FOLDED_LINE.match(self.ahead, start).end() + len(b"\r\n ")):
+            if needed > _MAX_RECORD_BYTES or not self.sees(needed):
+                return False
+        return True
+
+    def skip(self, count: int) -> None:
+        """Move past bytes that have been seen."""
+        del self.ahead[:count]
+        self.offset += count
+
+    def skip_to_next(self, starts: re.Pattern[bytes]) -> None:
+        """Move on to the next place at which a record or member may start, or to the end."""
+        self.skip(1)
+        while not (found := starts.search(self.ahead)):
+            self.skip(max(0, len(self.ahead) - _LONGEST_START))
+            if not self.sees(len(self.ahead) + 1):
+                break
+        self.skip(found.start() if found else len(self.ahead))
+
+
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with its length and block digest. Null fields are left out, and control characters percent-encoded."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
@@ -66,71 +104,77 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return zlib.compress(content, level, _GZIP_WINDOW)
 
 
-def salvage(archive: bytes, *, may_be_compressed: bool = True) -> Iterator[Record | Gap]:
+def salvage(archive: BinaryIO, *, may_be_compressed: bool = True) -> Iterator[Record | Gap]:
     """Read plain or gzipped records in order. After a failed check, go on at the next place where one passes.
 
     A record must have its version line, required fields, declared length, closing line ends and any block digest
-    right, and a member its checksum. Damage inside a sound member is reported at the place of that member.
+    right, and a member its checksum. Damage inside a sound member is reported at the place of that member. The archive
+    is read once, from start to end, and only the record or member that is being tried is held in memory.
     """
     starts = _ANY_START if may_be_compressed else _VERSION_LINE
-    offset, gap = 0, None
-    while offset < len(archive):
+    cursor, gap = _Cursor(archive), None
+    while cursor.sees(1):
+        offset = cursor.offset
         try:
-            if may_be_compressed and archive.startswith(_MEMBER_START, offset):
-                content, length = _inflate(archive, offset)
-                found = salvage(content, may_be_compressed=False)
+            if may_be_compressed and cursor.sees(len(_MEMBER_START)) and cursor.ahead.startswith(_MEMBER_START):
+                content, length = _inflate(cursor)
+                found = salvage(BytesIO(content), may_be_compressed=False)
             else:
-                found = [_parse(archive, offset)]
+                found = [_parse(cursor)]
                 length = found[0].length
         except _Damaged as problem:
             gap = gap or Gap(offset, 0, str(problem))
-            candidate = starts.search(archive, offset + 1)
-            offset = candidate.start() if candidate else len(archive)
+            cursor.skip_to_next(starts)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
+        cursor.skip(length)
         yield from (item._replace(offset=offset, length=length) for item in found)
-        offset, gap = offset + length, None
+        gap = None
     if gap:
-        yield gap._replace(length=offset - gap.offset)
+        yield gap._replace(length=cursor.offset - gap.offset)
 
 
-def _inflate(archive: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at `start`, and its length in the archive."""
-    inflater, content, stop = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
+def _inflate(cursor: _Cursor) -> tuple[bytearray, int]:
+    """The content of the gzip member at the cursor, and its length in the archive."""
+    inflater, content, stop = zlib.decompressobj(_GZIP_WINDOW), bytearray(), 0
     while not inflater.eof:
-        if not (step := archive[stop : stop + _INFLATE_STEP]):
+        if not cursor.sees(stop + 1):
             raise _Damaged("gzip member is cut short")
+        step = cursor.ahead[stop : stop + _INFLATE_STEP]
         try:
             content += inflater.decompress(step)
         except zlib.error:
             raise _Damaged("gzip member is corrupt") from None
-        if len(content) > _MAX_MEMBER_BYTES:
-            raise _Damaged("gzip member holds more than 1 GiB")
         stop += len(step)
-    return bytes(content), stop - len(inflater.unused_data) - start
+        if max(len(content), stop) > _MAX_RECORD_BYTES:
+            raise _Damaged("gzip member holds more than 1 GiB")
+    return content, stop - len(inflater.unused_data)
 
 
-def _parse(archive: bytes, start: int) -> Record:
-    if not (version := _VERSION_LINE.match(archive, start)):
+def _parse(cursor: _Cursor) -> Record:
+    data = cursor.ahead
+    if not (cursor.sees(_LONGEST_START) and (version := _VERSION_LINE.match(data))):
         raise _Damaged("no version line")
     fields, offset = {}, version.end()
-    while field := _FIELD.match(archive, offset):
+    while cursor.sees_line(offset) and (field := _FIELD.match(data, offset)):
         name = field[1].decode().lower()
         if name in fields and name in _REQUIRED_FIELDS:
             raise _Damaged("header runs into another record")
         fields[name], offset = field[2].replace(b"\r\n", b"").strip().decode(errors="replace"), field.end()
-    if not archive.startswith(b"\r\n", offset):
+    if not data.startswith(b"\r\n", offset):
         raise _Damaged("header is malformed")
     if not all(map(fields.get, _REQUIRED_FIELDS)) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("header lacks a required field")
     stop = offset + 2 + int(fields["content-length"])
-    if not archive.startswith(_RECORD_END, stop):
+    if stop > _MAX_RECORD_BYTES:
+        raise _Damaged("record declares more than 1 GiB")
+    if not (cursor.sees(stop + len(_RECORD_END)) and data.startswith(_RECORD_END, stop)):
         raise _Damaged("block does not have its declared length")
-    block = archive[offset + 2 : stop]
+    block = bytes(data[offset + 2 : stop])
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damaged("block does not have its digest")
-    return Record(start, stop + len(_RECORD_END) - start, fields, block)
+    return Record(cursor.offset, stop + len(_RECORD_END), fields, block)
 
 
 def _has_digest(block: bytes, labelled: str) -> bool:
