@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, corpus, hamming_groups, prose, simhash_of
 from tests.support.compare import assert_rows, table
+from waybill.llm import simhash
 from waybill.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 
 
@@ -46,6 +47,15 @@ def test_groups_of_near_copies_long_texts_and_odd_rows(spark, at_scale):
     assert_rows(near_duplicate_groups(corpus(spark, rows)), expected)
 
 
+def test_a_huge_corpus_is_searched_in_two_segments_with_the_same_result(spark, monkeypatch):
+    docs, used = corpus(spark, [(seed, f"{prose(seed % 2, 400)} {prose(seed, 2)}") for seed in range(8)]), []
+    monkeypatch.setattr(simhash, "hamming_links", lambda *given: used.append(given[2]) or hamming_links(*given))
+    expected = near_duplicate_groups(docs).collect()
+    monkeypatch.setattr(simhash, "_MOST_FOR_THREE_SEGMENTS", 1)
+    assert_rows(near_duplicate_groups(docs), expected)
+    assert used == [3, 2]
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = corpus(spark, [(2, "same text"), (1, "Same  text"), *ODD_ROWS])
     kept = drop_near_duplicates(docs)

@@ -34,6 +34,8 @@ _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 20
 # A bucket is its segment's number above the segment's bits.
 _SEGMENT_SHIFT = 32
+# Beyond so many distinct fingerprints, the full buckets of three segments cost more than the larger balls of two.
+_MOST_FOR_THREE_SEGMENTS = 1 << 32
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -53,13 +55,14 @@ def near_duplicate_groups(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    segments: int = 3,
+    segments: int | None = None,
     cell_size: int = 4096,
 ) -> DataFrame:
     """One row per input row: its id, `fingerprint` and `component_id`.
 
     Fingerprints are linked if they differ in at most `max_distance` bits, and `component_id` is the smallest id that
-    links lead to. `segments` and `cell_size` steer only the cost; see `hamming_links`.
+    links lead to. `segments` and `cell_size` steer only the cost; see `hamming_links`. By default the number of
+    segments follows that of the distinct fingerprints.
 
     Null and empty texts have fingerprint 0 and link like any other. Long texts are hashed whole. Repeated rows stay
     repeated, and a row without an id links but lends its group no id. Other columns are not read, and an empty table
@@ -69,7 +72,10 @@ def near_duplicate_groups(
     with settings(docs.sparkSession, WHILE_STORING):
         prints = materialize(docs.select(named(id_column).alias("id"), bits.alias("node")))
     scratch = Scratch()
-    distinct = scratch.store(prints.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("rows")))
+    copies = prints.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("rows"))
+    distinct, count = scratch.store_measuring(copies, F.count("*"))
+    if segments is None:
+        segments = 3 if count <= _MOST_FOR_THREE_SEGMENTS else 2
     links = scratch.store(hamming_links(distinct.select("node"), max_distance, segments, cell_size))
     # Most documents are alone, and need no row in the table that is joined back.
     grouped = distinct.join(connected_components(links), "node", "left").where("rows > 1 OR component IS NOT NULL")
