@@ -79,3 +79,16 @@ def test_positions_spread_a_hot_key(spark, at_scale):
         numbered = with_positions(half_hot(spark), ["key"], ["id"]).where("position > 0")
         assert largest_task_share(numbered) < 0.3
         assert numbered.where("key = 0 AND position != id / 2 + 1").isEmpty()
+
+
+def test_positions_read_their_input_for_the_cuts_the_handovers_and_the_rows_only(spark, at_scale):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = half_hot(spark).mapInArrow(counting, "id bigint, key bigint")
+    assert with_positions(rows, ["key"], ["id"]).select(F.max("position")).first()[0] == 20_000
+    assert scanned.value <= 3 * 40_000

@@ -206,12 +206,13 @@ def _handovers(placed: DataFrame, cuts: pa.Array, previous: Sequence[str], highe
 
 def _sample_cuts(rows: DataFrame, place: Column) -> pa.Array | None:
     """Draw the rows at which blocks begin, sorted. Fetching them makes every task and retry see the same blocks."""
-    row_count = 0 if is_small(rows) else rows.count()
-    wanted = min(row_count // _setting(rows, GROUP_ROWS), _BLOCKS_PER_PARTITION * _setting(rows, _SHUFFLE_PARTITIONS))
-    if not wanted:
+    if is_small(rows):
         return None
-    sample = rows.select(place.alias("place")).sample(wanted / row_count, seed=0)
-    return sample.orderBy("place").limit(2 * wanted).toArrow()["place"].combine_chunks()
+    lots = rows.select(place.alias("place"), F.rand(0).alias("lot"))
+    drawn = lots.where(F.col("lot") * _setting(rows, GROUP_ROWS) < 1)
+    # The lowest lots are an even sample however many rows there are, so the rows need not be counted first.
+    sample = drawn.orderBy("lot").limit(_BLOCKS_PER_PARTITION * _setting(rows, _SHUFFLE_PARTITIONS))
+    return sample.select("place").orderBy("place").toArrow()["place"].combine_chunks()
 
 
 def _with_block(rows: DataFrame, cuts: pa.Array) -> DataFrame:
