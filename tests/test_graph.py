@@ -32,6 +32,12 @@ def tangle(first, nodes, edges):
     return list({(first + chance.randrange(nodes), first + chance.randrange(nodes)) for _ in range(edges)})
 
 
+def recorded_strides(monkeypatch):
+    strides, choose = [], graph._stride
+    monkeypatch.setattr(graph, "_stride", lambda *given: strides.append(choose(*given)) or strides[-1])
+    return strides
+
+
 def test_climbing(spark):
     links = [*chain(range(130)), *chain([200, 201, 202, 203, 204, 201]), (205, 205), *dict(tangle(300, 60, 90)).items()]
     parents, expected = dict(links), []
@@ -49,7 +55,7 @@ def test_components(spark):
     assert_rows(graph.connected_components(table(spark, EDGE, *edges)), expected)
 
 
-def test_depths_and_reach(spark):
+def test_depths_and_reach(spark, monkeypatch):
     dense = [(one, other) for one, other in tangle(100, 24, 400) if one > other]
     edges = [*chain(range(70)), *dense, *tangle(200, 40, 45), (69, 123), (300, 0), (300, 301), (301, 301)]
     needs, reach = grouped(edges, 0), distances(edges)
@@ -62,7 +68,17 @@ def test_depths_and_reach(spark):
     depths = [(node, None if looping & reached.keys() else depth(node)) for node, reached in reach.items()]
     assert_rows(graph.dependency_depths(table(spark, EDGE, *edges)), depths)
     pairs = [(node, *hop) for node, reached in reach.items() for hop in reached.items() if hop[0] != node]
+    strides = recorded_strides(monkeypatch)
+    assert_rows(graph.reachable(table(spark, EDGE, *edges)), pairs)
+    assert strides == [1, 2, 4, 8, 16, 32, 64]
+
+
+def test_a_closure_does_not_skip_where_paths_multiply(spark, monkeypatch):
+    edges = [(one, other) for one in range(100) for other in range(100) if other // 20 == one // 20 + 1]
+    pairs = [(node, *hop) for node, reached in distances(edges).items() for hop in reached.items()]
+    strides = recorded_strides(monkeypatch)
     assert_rows(graph.reachable(table(spark, EDGE, *edges)), pairs)
+    assert strides[:2] == [1, 1]
 
 
 def test_no_edges(spark):

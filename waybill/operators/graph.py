@@ -7,6 +7,8 @@ few. None has an iteration limit.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ _FAR = 2**31 - 1
 _SKIP_WIDTH = 16
 # Once the links are broadcast, a further jump needs no shuffle and is much cheaper than a further pass.
 _BROADCAST_JUMPS = 7
+# A pass of a closure shuffles the known pairs anyway, so a few new paths for each cost little more.
+_PATHS_PER_PAIR = 4
+_LONGEST_STRIDE = 1024
 
 
 def climb(links: DataFrame) -> DataFrame:
@@ -114,23 +119,32 @@ def dependency_depths(dependencies: DataFrame) -> DataFrame:
 def reachable(edges: DataFrame) -> DataFrame:
     """Every other node that each node reaches, with the fewest edges on the way: node, reached and hops.
 
-    Each pass extends only the farthest pairs, and stores only those that are new. It steps along direct edges, or along
-    longer paths as long as no node has more than a few of those.
+    Each pass extends only the farthest pairs, and stores only those that are new. It steps along direct edges, and
+    along longer paths as far as the join then stays within a few times the pairs that are known.
     """
     scratch, pair, hops = Scratch(), ["node", "reached"], F.col("hops")
     direct = edges.toDF(*pair).where("node != reached").distinct().withColumn("hops", F.lit(1))
-    newest, farthest = scratch.store_measuring(direct, F.max(hops))
-    known = steps = newest
-    horizon, stride, is_narrow = 1, 1, True
+    extent = F.struct(F.max(hops), F.count("*"))
+    newest, (farthest, size) = scratch.store_measuring(direct, extent)
+    known, horizon = newest, 1
     # A shortest path beyond the horizon passes a node at exactly that distance.
     while farthest == horizon:
-        if horizon > 1 and is_narrow:
-            is_narrow = known.groupBy("node").count().where(F.col("count") > _SKIP_WIDTH).isEmpty()
-            steps, stride = (known, horizon) if is_narrow else (steps, stride)
-        onward = steps.toDF("reached", "further", "more_hops")
-        longer = lookup_join(newest.where(hops == horizon), onward, ["reached"], "inner")
+        frontier = newest.where(hops == horizon)
+        stride = _stride(frontier, known, min(horizon, _LONGEST_STRIDE), _PATHS_PER_PAIR * size)
+        onward = known.where(hops <= stride).toDF("reached", "further", "more_hops")
+        longer = lookup_join(frontier, onward, ["reached"], "inner")
         longer = longer.where("node != further").selectExpr("node", "further AS reached", "hops + more_hops AS hops")
         shortest = known.union(longer).groupBy(*pair).agg(F.min(hops).alias("hops"))
-        newest, farthest = scratch.store_measuring(shortest.where(hops > horizon), F.max(hops))
-        known, horizon = known.union(newest), horizon + stride
+        newest, (farthest, added) = scratch.store_measuring(shortest.where(hops > horizon), extent)
+        known, size, horizon = known.union(newest), size + added, horizon + stride
     return known
+
+
+def _stride(frontier: DataFrame, known: DataFrame, longest: int, most_paths: int) -> int:
+    """The most hops, from 1 to `longest`, by which the frontier can go on without giving over `most_paths` rows."""
+    if longest == 1:
+        return 1
+    arriving = frontier.groupBy("reached").count().toDF("node", "arriving")
+    leaving = known.where(F.col("hops") <= longest).groupBy("node", "hops").agg(F.count("*").alias("leaving"))
+    paths = dict(leaving.join(arriving, "node").groupBy("hops").agg(F.expr("sum(arriving * leaving)")).collect())
+    return max(1, sum(total <= most_paths for total in accumulate(paths.get(hop + 1, 0) for hop in range(longest))))
