@@ -151,6 +151,35 @@ def test_profile_of_special_numbers_and_odd_names(spark):
     assert_rows(profile.profile(rows.limit(0)), [("a.b", 0, 0, 0, 0, *[None] * 6)])
 
 
+@pytest.mark.parametrize("size", [100_000, 500_000])
+def test_values_that_one_task_counts_do_not_grow_with_the_table(spark, at_scale, size):
+    counts = profile.value_counts(spark.range(size))
+    in_tasks = [row["count"] for row in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_tasks) == size and max(in_tasks) < 20_000
+
+
+def test_a_large_scan_counts_values_in_chunks_that_add_up_exactly(spark, at_scale):
+    rows = spark.range(0, 90_000, numPartitions=1).selectExpr("id", "if(id % 3 = 0, null, repeat('x', 900)) AS hot")
+    counts = profile.value_counts(rows)
+    assert "Aggregate" not in plan_of(counts).rpartition("Exchange")[2]
+    once = [("id", str(number), 1) for number in range(90_000)]
+    assert_rows(counts, [("hot", None, 30_000), ("hot", "x" * 900, 60_000), *once])
+    assert 2 < profile._chunk_counts(rows.select("hot")).count() < 10
+
+
+def test_large_profile_of_special_values_and_odd_names(spark, at_scale):
+    values = [(0.0, ""), (-0.0, "é"), (math.nan, "é"), (math.nan, "a\0"), (2.5, "a"), (None, None)]
+    # Spark does not know the size of rows that come from a Python list.
+    rows = spark.createDataFrame(values, "`a.b` double, `c``d` string").withColumn("none", F.lit(None).cast("date"))
+    expected = [
+        ("a.b", 6, 1, 0, 3, 0.0, 2.5, None, None, None, None),
+        ("c`d", 6, 1, 1, 4, None, None, "", "é", 0, 2),
+        ("none", 6, 6, 0, 0, *[None] * 6),
+    ]
+    assert_rows(profile.profile(rows), expected)
+    assert_rows(profile.profile(rows.limit(0)), [(name, 0, 0, 0, 0, *[None] * 6) for name in rows.columns])
+
+
 def test_distinct_estimates(spark, tables):
     exact = {}
     for dataset in ("erp_suppliers", "erp_invoices"):

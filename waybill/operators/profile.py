@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +14,7 @@ from waybill.functions.text import masked, normalized
 from waybill.literals import local_table
 from waybill.operators.quality import with_failed_rules
 from waybill.operators.rules import Rule
-from waybill.operators.skew import spread, top_rows
+from waybill.operators.skew import is_small, small_parts, spread, top_rows
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -21,6 +22,8 @@ _HLL_LOG_REGISTERS = 14
 _KLL_SIZE = 16_384
 _MERGE_SHARES = 256
 _LONG_DIGITS = 18
+# The text that a scanning task counts at a time.
+_CHUNK_BYTES = 16 << 20
 _VALUE_COUNTS = "column_name string, value_text string, row_count bigint"
 
 
@@ -31,10 +34,42 @@ def _identifying_text(column: T.StructField) -> Column:
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
-    """How often each value, null included, occurs in each column: column_name, value_text and row_count."""
+    """How often each value, null included, occurs in each column: column_name, value_text and row_count.
+
+    A distinct value takes many times more room in a task's hash table than in a file or a shuffle, by whose bytes Spark
+    sizes its tasks. So a large input is counted in chunks, and the more input there is, the more tasks add these up.
+    """
+    cell = ("column_name", "value_text")
     texts = rows.select(*[_identifying_text(column).alias(column.name) for column in rows.schema])
-    cells = texts.unpivot([], None, "column_name", "value_text")
-    return cells.groupBy("column_name", "value_text").agg(F.count("*").alias("row_count"))
+    if is_small(rows):
+        return texts.unpivot([], None, *cell).groupBy(*cell).agg(F.count("*").alias("row_count"))
+    dealt = _chunk_counts(texts).repartition(small_parts(rows), *cell)
+    return dealt.groupBy(*cell).agg(total("row_count").alias("row_count"))
+
+
+def _chunk_counts(texts: DataFrame) -> DataFrame:
+    """The value counts of each chunk of rows. A frequent value is shuffled once per chunk, and a task keeps none."""
+    names, fields = texts.columns, T.StructType.fromDDL(_VALUE_COUNTS).names
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= _CHUNK_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            for name, column in zip(names, chunk.columns, strict=True):
+                values, counts = column.value_counts().flatten()
+                yield pa.record_batch([pa.repeat(pa.scalar(name, values.type), len(values)), values, counts], fields)
+
+    # mapInArrow cannot take columns whose names hold dots or backticks.
+    return texts.toDF(*[f"text_{number}" for number in range(len(names))]).mapInArrow(count_values, _VALUE_COUNTS)
 
 
 def per_column(rows: DataFrame, *measures: Column) -> DataFrame:
