@@ -69,6 +69,23 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(frame):
+    """Compute `frame`, and give the column names and the number of rows of each shuffle, from the last to the first."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        found = [shuffle for n in range(node.children().size()) for shuffle in below(node.children().apply(n))]
+        if node.nodeName() == "Exchange":
+            found.insert(0, (list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+        return found
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def stored_texts(folder):
     """Every text in every Parquet file below a folder."""
     files = filter(Path.is_file, Path(folder).rglob("*.parquet"))

@@ -3,8 +3,12 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from tests.support.compare import assert_rows, table
+import pytest
+
+from tests.support.compare import AT_SCALE, assert_rows, shuffles_of, table
 from waybill.operators import audit, history, load, matching, reconcile
+from waybill.operators.skew import GROUP_ROWS
+from waybill.session import settings
 
 
 def test_variance_bridges_the_source_total_to_the_target_total(spark):
@@ -16,6 +20,34 @@ def test_variance_bridges_the_source_total_to_the_target_total(spark):
     assert_rows(reconcile.variance(source, actual, "id", ["payee"], "amount", "target_id"), expected)
 
 
+@pytest.mark.parametrize("size", [{}, AT_SCALE], ids=["small", "large"])
+def test_variance_copes_with_nulls_repeats_and_empty_sides(spark, size):
+    sent = [(1, "a", 10), (1, "a", 10), (2, None, None), (3, "", 4), (None, "b", 6)]
+    held = [(n, 1, "a", n) for n in range(1, 13)]
+    held += [(20, 2, None, 5), (20, 2, None, 5), (21, None, "", None), (22, None, "b", 8)]
+    source = table(spark, "id int, payee string, amount int", *sent)
+    actual = table(spark, "target_id int, id int, payee string, amount int", *held)
+
+    def bridge(*sides):
+        return reconcile.variance(*sides, "id", ["payee"], "amount", "target_id")
+
+    with settings(spark, size):
+        expected = [("a", 10, 0, 0, 66, 2, 78), (None, 0, 0, 0, 5, 5, 10), ("", 4, 4, 0, 0, 0, 0)]
+        assert_rows(bridge(source, actual), [*expected, ("b", 6, 0, 0, 0, 2, 8)])
+        assert_rows(bridge(source.where("id = 1"), actual.limit(0)), [("a", 10, 10, 0, 0, 0, 0)])
+        assert_rows(bridge(source.limit(0), actual.where("id = 1")), [("a", 0, 0, 78, 0, 0, 78)])
+        assert_rows(bridge(source.limit(0), actual.limit(0)), [])
+
+
+def test_variance_shuffles_bare_records_and_then_one_row_per_group(spark, at_scale):
+    source = spark.range(4_000).selectExpr("id", "id % 200 AS payee", "id AS amount")
+    actual = source.selectExpr("*", "-id AS target_id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", GROUP_ROWS: "100"}):
+        totals, records = shuffles_of(reconcile.variance(source, actual, "id", ["payee"], "amount", "target_id"))
+    assert totals[1] == 200
+    assert records == (["payee", "id", "amount", "target_id", "is_source"], 8_000)
+
+
 def test_each_difference_gets_the_first_cause_that_explains_it(spark):
     schema, day, amount = "id int, note string, amount decimal(18,2), day date", date(2024, 5, 2), Decimal("9.60")
     notes = {1: ("new", "old"), 2: ("text", None), 3: (" ", "n/a"), 4: ("Mixed ", "MIXED"), 5: ("a long note", "a lo")}

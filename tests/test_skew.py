@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, plan_of, table
-from waybill.operators.skew import GROUP_ROWS, latest, lookup_join, top_rows, with_positions
+from tests.support.compare import assert_rows, plan_of, shuffles_of, table
+from waybill.operators.skew import GROUP_ROWS, aggregate_within, latest, lookup_join, top_rows, with_positions
 from waybill.session import settings
 
 UNMERGED = {"spark.sql.adaptive.enabled": "false", GROUP_ROWS: "200"}
@@ -59,6 +59,39 @@ def test_only_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" not in plan_of(lookup_join(half_hot(spark), large, ["key"]))
 
 
+@pytest.mark.parametrize("by", [["payee", "unit"], []])
+@pytest.mark.parametrize("group_rows", ["1", "20", "5000"])
+def test_aggregate_within_equals_a_plain_aggregate(spark, at_scale, by, group_rows):
+    chance = random.Random(5)
+    cells = [
+        (*map(chance.choice, ([None, "", "hot", f"p{n // 9}"], [None, "u"], [None, 0, n // 4])), n) for n in range(600)
+    ]
+    rows = table(spark, "payee string, unit string, key int, n int", *cells, *cells[:50])
+    expected = rows.groupBy("key", *by).agg(F.sum("n"), F.max_by("unit", "n")).collect()
+    with settings(spark, {GROUP_ROWS: group_rows}):
+        assert_rows(aggregate_within(rows, by, "key", total=F.sum("n"), last=F.max_by("unit", "n")), expected)
+
+
+def test_aggregate_within_spreads_a_hot_group(spark, at_scale):
+    with settings(spark, UNMERGED):
+        assert largest_task_share(aggregate_within(half_hot(spark), ["key"], "id", size=F.count("*"))) < 0.3
+
+
+def test_aggregate_within_spreads_more_hot_groups_than_it_can_list(spark, at_scale, monkeypatch):
+    monkeypatch.setattr("waybill.operators.skew._SALTED_KEYS", 1)
+    rows = half_hot(spark).selectExpr("id", "id % 2 AS half")
+    with settings(spark, UNMERGED):
+        assert largest_task_share(aggregate_within(rows, ["half"], "id", size=F.count("*"))) < 0.3
+
+
+def test_aggregate_within_combines_a_hot_key_before_the_shuffle(spark, at_scale):
+    rows = half_hot(spark).selectExpr("key", "-key AS payee")
+    with settings(spark, UNMERGED):
+        sizes = aggregate_within(rows, ["payee"], "key", size=F.count("*"))
+        # Each of the 16 tasks sends one row for the hot key.
+        assert sorted(shuffled for _, shuffled in shuffles_of(sizes)) == [16, 20_000]
+
+
 @pytest.mark.parametrize("group_rows", ["1", "7", "150"])
 def test_positions_equal_a_plain_window(spark, at_scale, group_rows):
     chance = random.Random(3)

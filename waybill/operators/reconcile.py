@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType
 from waybill.functions.columns import MONEY, distinct_estimate, money_total, named, text_form, total
 from waybill.functions.text import has_content, normalized
 from waybill.operators.ragged import union_shapes
-from waybill.operators.skew import lookup_join
+from waybill.operators.skew import aggregate_within, lookup_join
 from waybill.storage import materialize
 
 LISTED_KEYS = 50
@@ -204,26 +204,37 @@ def difference_causes(differences: DataFrame, revisions: DataFrame, key: str) ->
 
 
 def variance(
-    source: DataFrame, actual: DataFrame, key: str, by: Sequence[str], amount: str, target_id: str
+    source: DataFrame,
+    actual: DataFrame,
+    key: str,
+    by: Sequence[str],
+    amount: str,
+    target_id: str,
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Bridge each group's source total to its target total by missing, unexpected, doubled and changed amounts.
 
     The source has one row per non-null key. Of several target records for a key, the highest `target_id` is the
-    match and the others are doubles.
+    match and the others are doubles. `keys_like` is a cheaper table in which to look for hot groups, with `key` and
+    the first column of `by` as both sides have them.
     """
     unnumbered = source.withColumn(target_id, F.lit(None).cast(actual.schema[target_id].dataType))
     is_source, value = F.col("is_source"), F.zeroifnull(named(amount))
-    keys = _stacked(unnumbered, actual, [*by, key, amount, target_id]).groupBy(*by, key).agg(
-        match_state(F.bool_or(is_source), ~F.bool_and(is_source)).alias("state"),
-        F.max(F.when(is_source, value)).alias("sent"),
-        F.sum(F.when(~is_source, value)).alias("held"),
-        F.max_by(value, target_id).alias("matched"),
+    keys = aggregate_within(
+        _stacked(unnumbered, actual, [*by, key, amount, target_id]),
+        by,
+        key,
+        keys_like=keys_like,
+        sent=F.max(F.when(is_source, value)),
+        held=F.sum(F.when(~is_source, value)),
+        matched=F.max_by(value, target_id),
     )
+    sent, held, matched = F.col("sent"), F.col("held"), F.col("matched")
 
     def amount_if(state: str, part: Column) -> Column:
-        return money_total(F.when(F.col("state") == state, part))
+        return money_total(F.when(match_state(sent.isNotNull(), held.isNotNull()) == state, part))
 
-    sent, held, matched = F.col("sent"), F.col("held"), F.col("matched")
     return keys.groupBy(*by).agg(
         money_total(sent).alias("source_total"),
         amount_if("missing", sent).alias("missing_amount"),

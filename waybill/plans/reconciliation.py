@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.text import code_form
 from waybill.operators import reconcile
+from waybill.operators.ragged import union_shapes
 from waybill.plans.inputs import INVOICES, current_invoices, stored_invoices
 from waybill.sources.evidence import reconcile_with_evidence
 from waybill.sources.tables import read_table
@@ -100,4 +101,5 @@ def reconcile_difference_causes(spark: SparkSession, data_dir: str) -> DataFrame
 def reconcile_supplier_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each supplier's difference in totals by missing, unexpected, doubled and changed invoices."""
     source, target = _books(spark, data_dir, "vendor_id", "invoice_id")
-    return reconcile.variance(source, target, "invoice_id", ["vendor_id", "currency"], "amount", "target_id")
+    by, keys_like = ["vendor_id", "currency"], union_shapes(_rows(spark, data_dir))
+    return reconcile.variance(source, target, "invoice_id", by, "amount", "target_id", keys_like=keys_like)
