@@ -41,6 +41,12 @@ def test_partial_success_then_replay(spark, target):
     assert_rows(target.errors("job-unknown"), [])
 
 
+def test_a_payload_whose_records_tie_does_not_conflict_with_itself(spark, target):
+    tied = table(spark, f"line int, {RECORD}", (1, "Alder", "X1"), (1, "Alder", "X2")).coalesce(1)
+    target.submit(tied, "k1", "line")
+    assert not target.conflicts(tied, "k1", "line")
+
+
 def test_a_known_key_changes_nothing_whatever_it_brings(spark, target, out):
     result = target.submit(payload(spark), "k1", "line").collect()
     before = file_contents(out)

@@ -29,6 +29,23 @@ def test_latest_keeps_the_whole_row_with_its_nulls(spark):
     assert_rows(latest(rows, ["k"], "n"), [("a", 2, None), (None, 3, "y")])
 
 
+def test_latest_shuffles_the_order_once_and_only_the_columns_in_use(spark):
+    rows = half_hot(spark).selectExpr("*", "string(id) AS note", "-id AS amount", "id * 2 AS unused")
+    [(columns, shuffled)] = shuffles_of(latest(rows, ["key"], "id").select("key", "note", "amount"))
+    assert sorted(columns) == ["amount", "id", "key", "note"]
+    # Each of the 16 tasks sends one row for the hot key.
+    assert shuffled == 20_000 + 16
+
+
+def test_latest_copes_with_copies_missing_orders_and_odd_names(spark):
+    schema = "`k.1` string, n int, rank string, `v.1` int"
+    cells = [("a", 2, "", 1), ("a", 2, "", 1), ("a", None, "x", 2), ("a", -1, "y", 3), ("", None, "z", 4)]
+    newest = latest(table(spark, schema, *cells), ["k.1"], "n")
+    assert newest.columns == ["k.1", "n", "rank", "v.1"]
+    assert_rows(newest, [("a", 2, "", 1), ("", None, None, None)])
+    assert_rows(latest(table(spark, schema), ["k.1"], "n"), [])
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = top_rows(half_hot(spark).where("key < 2"), ["key"], ["id"], 2)
     assert_rows(top, [(0, 0, 1), (2, 0, 2), (1, 1, 1)])

Shuffle the revision id once per row in reconcile_fields

Symptom: reconcile_fields wrote and read 202 MB of shuffle for 0.067 GB of input.
Evidence: Both shuffles (108 and 94 MB) come from picking each invoice's newest row. latest() took one max_by per column, and each of the seven carried its own copy of row_id or target_id.
Fix: Ordered by a column, latest() now uses a group limit, which sends the id once and still drops older rows and unused columns before the shuffle. Every job that reads current rows shares it. Target.conflicts keeps the aggregate, so that it settles ties as a load does. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 392 -> 302 s, shuffle 2.03 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1260 -> 926 s, shuffle 12.19 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 373 -> 307 s, shuffle 2.02 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -90,13 +90,19 @@ def spread(rows: DataFrame) -> DataFrame:
 def latest(rows: DataFrame, keys: Sequence[str], order: Column | str, **measures: Column) -> DataFrame:
     """Keep each key's row with the highest `order`, which must not be null, and add `measures` over all its rows.
 
-    A null key is a key. Every task reduces its rows to one per key before the shuffle. Ordered by a named column, each
-    other column is picked on its own, so that unused ones are never read; an expression is evaluated once, for the row
-    as a whole.
+    A null key is a key, and of rows that tie any one is kept. Every task reduces its rows to one per key before the
+    shuffle. Ordered by a named column, unused columns are never read; an expression is evaluated once, for the row as
+    a whole.
     """
     others = [name for name in rows.columns if name not in keys]
     if not others and not measures:
         return rows.distinct()
+    if isinstance(order, str) and not measures:
+        # A group limit shuffles `order` once per row, where max_by shuffles a copy of it beside every column.
+        rank = F.row_number().over(Window.partitionBy(*map(named, keys)).orderBy(F.desc(order)))
+        newest = rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+        # As with max_by, a row without an order gives no values.
+        return newest.withColumns({name: F.when(F.col(order).isNotNull(), named(name)) for name in others})
     groups, more = rows.groupBy(*map(named, keys)), [measure.alias(name) for name, measure in measures.items()]
     if isinstance(order, str):
         newest = groups.agg(*[F.max_by(named(name), order).alias(name) for name in others], *more)

@@ -104,7 +104,8 @@ class Target:
             return False
         checked, fields = self.validate(payload), list(map(named, self.fields))
         effects = [
-            (latest(checked.where("is_complete"), [self.key], order_by), self._store.changes),
+            # The same aggregate as in `_write`, so that records which tie on `order_by` are settled alike.
+            (latest(checked.where("is_complete"), [self.key], order_by, _records=F.count("*")), self._store.changes),
             (checked.where("NOT is_complete"), self._errors),
         ]
         stored = [entry.submit_id]
