@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import AT_SCALE, assert_rows, shuffles_of, table
 from waybill.operators import audit, history, load, matching, reconcile
-from waybill.operators.skew import GROUP_ROWS
+from waybill.operators.skew import GROUP_ROWS, latest
 from waybill.session import settings
 
 
@@ -48,6 +48,28 @@ def test_variance_shuffles_bare_records_and_then_one_row_per_group(spark, at_sca
     assert records == (["payee", "id", "amount", "target_id", "is_source"], 8_000)
 
 
+@pytest.mark.parametrize("size", [{}, AT_SCALE], ids=["small", "large"])
+@pytest.mark.parametrize("key_type", ["int", "string"])
+def test_read_back_answers_every_request_that_finds_a_record(spark, size, key_type):
+    asked = table(spark, "id int", *[None] * 20, *[1] * 20, *[9] * 20, 2, 2, 8)
+    requests = asked.select(asked.id.cast(key_type))
+    stored = table(spark, "id int, note string", (None, "no key"), (1, ""), (2, None), (3, "not asked for"))
+    with settings(spark, size):
+        assert_rows(reconcile.read_back(requests, stored, "id"), [(1, "")] * 20 + [(2, None)] * 2)
+        assert_rows(reconcile.read_back(requests.limit(0), stored, "id"), [])
+        assert_rows(reconcile.read_back(requests, stored.limit(0), "id"), [])
+
+
+@pytest.mark.parametrize("frequent, most_rows", [("NULL", 6_000), ("1", 8_100)])
+def test_read_back_does_not_shuffle_all_records_again_for_a_frequent_key(spark, at_scale, frequent, most_rows):
+    requests = spark.range(4_000).selectExpr(f"if(id % 2 = 0, {frequent}, id) AS key")
+    stored = latest(spark.range(4_000).selectExpr("id", "id + 1 AS key", "-id AS note"), ["key"], "id")
+    with settings(spark, {GROUP_ROWS: "100"}):
+        shuffles = shuffles_of(reconcile.read_back(requests, stored, "key"))
+    # Each record and each request with a key once, and a few copies of a hot key's record.
+    assert 0 < sum(rows for _, rows in shuffles) <= most_rows
+
+
 def test_each_difference_gets_the_first_cause_that_explains_it(spark):
     schema, day, amount = "id int, note string, amount decimal(18,2), day date", date(2024, 5, 2), Decimal("9.60")
     notes = {1: ("new", "old"), 2: ("text", None), 3: (" ", "n/a"), 4: ("Mixed ", "MIXED"), 5: ("a long note", "a lo")}

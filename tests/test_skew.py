@@ -8,7 +8,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, plan_of, shuffles_of, table
-from waybill.operators.skew import GROUP_ROWS, aggregate_within, latest, lookup_join, top_rows, with_positions
+from waybill.operators.skew import (
+    GROUP_ROWS,
+    aggregate_within,
+    latest,
+    lookup_in_place,
+    lookup_join,
+    top_rows,
+    with_positions,
+)
 from waybill.session import settings
 
 UNMERGED = {"spark.sql.adaptive.enabled": "false", GROUP_ROWS: "200"}
@@ -70,6 +78,12 @@ def test_join_spreads_a_hot_key(spark, at_scale):
         assert largest_task_share(lookup_join(half_hot(spark), known, ["key"])) < 0.3
 
 
+def test_lookup_in_place_spreads_a_hot_key(spark, at_scale):
+    known = spark.range(40_000).selectExpr("id AS key", "-id AS label")
+    with settings(spark, UNMERGED):
+        assert largest_task_share(lookup_in_place(half_hot(spark), known, ["key"])) < 0.3
+
+
 def test_only_a_small_table_is_broadcast(spark):
     small, large = (spark.range(size).selectExpr("id AS key", "-id AS label") for size in (10, 10**9))
     assert "BroadcastHashJoin" in plan_of(lookup_join(half_hot(spark), small, ["key"]))

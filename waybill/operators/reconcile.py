Shuffle the target's records only once in target_readback

Symptom: The shuffle of target_readback grew faster than its input: 53 MB written and read for 2.2 million rows, 1,163 MB for 22 million (0.51 GB).
Evidence: At that size the requests without an invoice id passed for a hot key. Any hot key salted the whole join, which shuffled every target record a second time (605 MB), although they were already partitioned by invoice id.
Fix: Requests without a key are dropped before the sample. Real hot keys are salted in a join of their own, at the price of a second scan, so all other records are joined where they lie. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 319 -> 237 s, shuffle 1.54 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 872 -> 645 s, shuffle 9.29 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 314 -> 238 s, shuffle 1.53 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType
 from waybill.functions.columns import MONEY, distinct_estimate, money_total, named, text_form, total
 from waybill.functions.text import has_content, normalized
 from waybill.operators.ragged import union_shapes
-from waybill.operators.skew import aggregate_within, lookup_join
+from waybill.operators.skew import aggregate_within, lookup_in_place, lookup_join
 from waybill.storage import materialize
 
 LISTED_KEYS = 50
@@ -42,7 +42,9 @@ def read_back(requests: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The stored record, one per key, for each request that finds one; a key requested twice comes back twice."""
     alike = requests.schema[key].dataType == stored.schema[key].dataType
     wanted = (named(key) if alike else named(key).cast("string")).alias("_wanted")
-    return lookup_join(requests.select(wanted), stored.select("*", wanted), ["_wanted"], "inner").drop("_wanted")
+    # Requests without a key find nothing, and enough of them would pass for a hot key.
+    keyed = requests.where(named(key).isNotNull())
+    return lookup_in_place(keyed.select(wanted), stored.select("*", wanted), ["_wanted"]).drop("_wanted")
 
 
 def coverage(expected: DataFrame, actual: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:

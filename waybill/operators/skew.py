@@ -155,6 +155,19 @@ def lookup_join(
     return rows.join(right, equal, how).drop("_salt", "_table_salt", *table_keys.values())
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` with a `table` that is partitioned by its key already, as `latest` leaves it.
+
+    Salting would shuffle the whole table again, so hot keys are joined apart. Both sides are then scanned twice. A key
+    has the same type on both sides.
+    """
+    hot = [] if _fits_broadcast(table) else _hot_key_hashes(rows, on)
+    is_hot = F.xxhash64(*map(named, on)).isin(hot)
+    # None of the remaining keys is hot, so there is nothing to sample for them.
+    usual = lookup_join(rows.where(~is_hot), table, on, "inner", keys_like=rows.limit(0))
+    return usual.union(lookup_join(rows.where(is_hot), table.where(is_hot), on, "inner")) if hot else usual
+
+
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     if rows.isStreaming or is_small(rows):
         return []
